@@ -1,0 +1,38 @@
+"""Choose the matrix columns that the trees get to see.
+
+Spark's tree learners keep every training row as a dense array: 80 kB at 20,015 columns, for a text
+of some 50 bytes. They also limit depth, which trees over mostly empty columns need most. Keeping
+only the terms that say most about the label makes training several times faster and, at equal
+depth, raises recall.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reqsieve.functions.labels import count_per_label
+from reqsieve.functions.numbers import ratio
+from reqsieve.model.features import FeatureSpace, block_widths, vector_parts
+
+
+def informative_columns(matrix: DataFrame, space: FeatureSpace, sizes: dict[str, int], per_block: int) -> list[int]:
+    """All hand-made columns, and the word and character terms with the highest chi-squared.
+
+    ``sizes`` holds the matrix's rows per label. Of the terms that occur in exactly the same rows,
+    as the pieces of one keyword do, only one competes.
+    """
+    n_words, n_chars, _ = block_widths(space.vocabularies).values()
+    first_manual, column_no = n_words + n_chars, F.col("column_no")
+    share = sum(F.col(f"n_{label}") for label in sizes) / sum(sizes.values())
+    deviation = sum((F.col(f"n_{label}") - share * size) ** 2 / size for label, size in sizes.items())
+    best_first = Window.partitionBy(column_no < n_words).orderBy(F.desc("chi_squared"), column_no)
+    chosen = (
+        matrix.select("row_id", "label", F.explode(vector_parts()["indices"]).alias("column_no"))
+        .where(column_no < first_manual)
+        .groupBy(column_no)
+        .agg(*count_per_label(), F.bit_xor(F.xxhash64("row_id")).alias("holders"))
+        .groupBy("holders", ratio(deviation, share * (1 - share)).alias("chi_squared"))
+        .agg(F.min(column_no).alias("column_no"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= per_block)
+    )
+    return sorted(row.column_no for row in chosen.collect()) + list(range(first_manual, space.width))

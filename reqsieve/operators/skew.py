@@ -1,0 +1,35 @@
+"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SALT = 500_000
+MAX_SALTED_KEYS = 100_000
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: list[str], size: str, row_key: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Inner join with a ``lookup`` that has one row per key and knows, in ``size``, how many match.
+
+    The rows of the largest keys are dealt by ``row_key`` over as many salts as they need, and the
+    lookup row is repeated for each. Every other key joins with salt 0, so the limit on salted keys
+    only bounds the broadcast and never changes the result.
+    """
+    key_hash = F.xxhash64(*on).alias("key_hash")
+    largest = (
+        lookup.where(F.col(size) > rows_per_salt)
+        .groupBy(key_hash)
+        .agg(F.ceil(F.max(size) / rows_per_salt).alias("n_salts"))
+        .orderBy(F.desc("n_salts"), "key_hash")
+        .limit(MAX_SALTED_KEYS)
+    )
+    n_salts = F.coalesce("n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(F.broadcast(largest), "key_hash", "left")
+        return marked.select(*side.columns, salt.alias("salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(row_key), n_salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(repeated, [*on, "salt"]).drop("salt")
