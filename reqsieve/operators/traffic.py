@@ -46,11 +46,11 @@ def latest_review(column: str) -> Column:
     return F.max_by(column, F.struct("reviewed_at", "review_id")).alias(column)
 
 
-def verdicts(request_reviews: DataFrame) -> DataFrame:
+def verdicts(request_reviews: DataFrame, *also_by: Column) -> DataFrame:
     """Per request, its latest validly labelled review, how many it has and whether they disagree."""
     return (
         labelled(request_reviews)
-        .groupBy("request_id")
+        .groupBy("request_id", *also_by)
         .agg(
             *map(latest_review, ("review_id", "reviewed_at", "label")),
             F.count("*").alias("n_reviews"),

@@ -21,43 +21,58 @@ REVIEWED_SOURCE = "reviewed_live_traffic"
 MAX_DELIVERIES = 100_000
 
 
-def deliveries(rows: DataFrame, period: Column) -> Iterator[tuple[str, DataFrame]]:
-    """Cut rows into deliveries by a date, oldest first; each is named after its date."""
-    for (start,) in sorted(collect_at_most(rows.select(period).distinct(), MAX_DELIVERIES, "deliveries")):
-        yield start.isoformat(), rows.where(period == start)
+def _deliveries(rows: DataFrame, count: str) -> Iterator[tuple[str, DataFrame]]:
+    """Cut rows that are aggregated per key and ``period`` into deliveries, oldest first.
+
+    A delivery is named after its period and its size, so a period that has grown since it was
+    merged is delivered again. ``by_period`` lets its new counts replace its old ones.
+    """
+    rows = materialize(rows, "period").withColumn("by_period", F.create_map("period", count))
+    for start, size in sorted(collect_at_most(rows.groupBy("period").sum(count), MAX_DELIVERIES, "deliveries")):
+        yield f"{start}_{size}", rows.where(F.col("period") == start)
 
 
-def released_corpus(releases: Releases) -> KeyedTable:
-    """A de-duplicated corpus whose row ids, once published, never change."""
-    return KeyedTable(releases, f"{CORPUS_SCHEMA}, added_in date, copies long, last_seen timestamp", PAIR)
+def _recount(count: str) -> list[Column]:
+    """Upsert aggregates for ``by_period`` and its sum, from a stored and one delivered row."""
+    stored, delivered = (
+        F.first(F.when(F.col(STORED) == side, F.col("by_period")), ignorenulls=True) for side in (True, False)
+    )
+    by_period = F.map_zip_with(F.coalesce(stored, delivered), delivered, lambda _, old, new: F.coalesce(new, old))
+    total = F.aggregate(F.map_values(by_period), F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+    return [by_period.alias("by_period"), total.alias(count)]
 
 
-def merge_monthly_collections(corpus: KeyedTable, payloads: DataFrame) -> None:
-    """Merge each UTC month of raw rows that the corpus hasn't seen yet. The input is read once."""
+def merge_collections(releases: Releases, payloads: DataFrame) -> DataFrame:
+    """Merge raw rows, a UTC month at a time, into a stored corpus whose published ids never change."""
+    schema = f"{CORPUS_SCHEMA}, added_in date, copies long, last_seen timestamp, by_period map<date, long>"
+    corpus = KeyedTable(releases, schema, PAIR)
     monthly = (
         usable(payloads)
-        .groupBy(*PAIR, utc_month("collected_at").alias("added_in"))
+        .groupBy(*PAIR, utc_month("collected_at").alias("period"))
         .agg(*first_occurrence(), F.count("*").alias("copies"), F.max("collected_at").alias("last_seen"))
     )
     published = [F.max_by(name, STORED).alias(name) for name in ("row_id", "source", "added_in")]
-    combine = [*published, F.sum("copies").alias("copies"), F.max("last_seen").alias("last_seen")]
-    for month, pairs in deliveries(materialize(monthly, "added_in"), F.col("added_in")):
-        corpus.upsert(month, pairs, combine)
+    combine = [*published, *_recount("copies"), F.max("last_seen").alias("last_seen")]
+    for name, pairs in _deliveries(monthly, "copies"):
+        corpus.upsert(name, pairs.withColumnRenamed("period", "added_in"), combine)
+    return corpus.read().drop("by_period")
 
 
-def verdict_table(releases: Releases) -> KeyedTable:
-    """The current analyst verdict for each request."""
-    return KeyedTable(releases, f"{VERDICT_SCHEMA}, n_reviews long, disputed boolean", ["request_id"])
+def merge_reviews(releases: Releases, request_reviews: DataFrame, period: Column) -> DataFrame:
+    """Merge reviews, a ``period`` at a time, into a stored table of each request's current verdict.
 
-
-def merge_reviews(table: KeyedTable, delivery: str, request_reviews: DataFrame) -> None:
-    """Apply a delivery of reviews. The order of deliveries doesn't matter: the latest review wins."""
+    The order of deliveries doesn't matter: the latest review wins, not the last to arrive.
+    """
+    schema = f"{VERDICT_SCHEMA}, n_reviews long, disputed boolean, by_period map<date, long>"
+    table = KeyedTable(releases, schema, ["request_id"])
     combine = [
         *map(latest_review, ("review_id", "reviewed_at", "label")),
-        F.sum("n_reviews").alias("n_reviews"),
+        *_recount("n_reviews"),
         (F.max("disputed") | (F.min("label") != F.max("label"))).alias("disputed"),
     ]
-    table.upsert(delivery, verdicts(request_reviews), combine)
+    for name, delivery in _deliveries(verdicts(request_reviews, period.alias("period")), "n_reviews"):
+        table.upsert(name, delivery, combine)
+    return table.read().drop("by_period")
 
 
 def reviewed_corpus(releases: Releases) -> AppendLog:

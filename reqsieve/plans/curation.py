@@ -64,6 +64,5 @@ def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_new_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each month's rows into the stored corpus, keeping the ids that are already published."""
-    corpus = upserts.released_corpus(Releases.of_job(spark, "merge_new_collections", out_dir))
-    upserts.merge_monthly_collections(corpus, read_table(spark, data_dir, "payloads"))
-    return corpus.read()
+    releases = Releases.of_job(spark, "merge_new_collections", out_dir)
+    return upserts.merge_collections(releases, read_table(spark, data_dir, "payloads"))

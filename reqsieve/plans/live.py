@@ -88,12 +88,10 @@ def upsert_review_verdicts(
 ) -> DataFrame:
     """Bring the stored table of analyst verdicts up to date, one period of reviews at a time."""
     reviews = read_table(spark, data_dir, "request_reviews")
-    table = upserts.verdict_table(Releases.of_job(spark, "upsert_review_verdicts", out_dir))
-    day = utc_day("reviewed_at")
-    for name, delivery in upserts.deliveries(reviews, day - F.pmod(F.unix_date(day), F.lit(days_per_delivery))):
-        upserts.merge_reviews(table, name, delivery)
     summarise("reviews without a valid label", reviews.agg(F.count_if(~has_valid_label()).alias("ignored")))
-    return table.read()
+    day = utc_day("reviewed_at")
+    period = day - F.pmod(F.unix_date(day), F.lit(days_per_delivery))
+    return upserts.merge_reviews(Releases.of_job(spark, "upsert_review_verdicts", out_dir), reviews, period)
 
 
 def merge_reviewed_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -104,15 +104,12 @@ def parse_requests(lines: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
     """``file_id, line_no, payload`` per request; the payload is its target and its body."""
     blocks = materialize(_summarise_blocks(_place_in_blocks(lines, chunk_bits), chunk_bits))
     in_chunk = Window.partitionBy(_CHUNK).orderBy("first_line")
+    # A whole chunk is a step of the same kind: it may set the bit, and then flips it some times.
     last_anchor = F.max_by("anchor", F.when(F.col("anchor").isNotNull(), F.col("first_line")))
     chunks = (
         _follow_bit(blocks, in_chunk, F.lit(0))
         .groupBy(_CHUNK)
-        .agg(
-            (last_anchor + F.sum("flips")).alias("sets"),
-            F.sum("flips").alias("flips"),
-            F.min_by("lead", "first_line").alias("lead"),
-        )
+        .agg(last_anchor.alias("sets"), F.sum("flips").alias("flips"), F.min_by("lead", "first_line").alias("lead"))
     )
     carried = _follow_bit(chunks, _chunks_in_order(), F.lit(0)).select(
         *_CHUNK, F.col("awaited").alias("on_entry"), F.lead("lead").over(_chunks_in_order()).alias("lead_after")

@@ -96,6 +96,8 @@ class Releases:
         number = previous.number + 1 if previous else 1
         release = Release(self.spark, self.root, f"release-{number:08d}-{uuid.uuid4().hex[:8]}", number)
         yield release
+        if files.last_match(self.spark, f"{self.root}/published/{number:08d}.*.json"):
+            raise FileExistsError(f"another job published release {number} under {self.root} in the meantime")
         note = json.dumps({"name": release.name, "number": number, "report": release.report}, indent=2, default=str)
         files.write_text(self.spark, f"{self.root}/published/{number:08d}.{tag}.json", note)
         log.info("published under %s: %s", self.root, note)

@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 
 from reqsieve.storage import files
 
-# RFC 4180 quoting. By default Spark would escape with backslashes and trim each value.
+# RFC 4180 quoting. By default Spark would escape with backslashes, trim values and drop NUL.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
