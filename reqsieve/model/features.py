@@ -43,7 +43,7 @@ def _unscaled_cells(vocabularies: Sequence[Vocabulary], inputs: pa.StructArray)
 def _sparse_vectors(cells: Cells, n_rows: int, scales: np.ndarray) -> pa.StructArray:
     """Scaled cells in the layout of Spark ML's sparse vectors."""
     row, column, value = cells
-    order = np.argsort(row << 32 | column)
+    order = np.argsort(row << 32 | column, kind="stable")
     offsets = pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=n_rows))), pa.int32())
     fields = {
         "type": np.zeros(n_rows, np.int8),

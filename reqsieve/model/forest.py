@@ -21,11 +21,16 @@ from reqsieve.storage import files
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. ``terms_per_block=None`` hands it every column, unscreened."""
+    """How a forest is grown.
+
+    ``min_gain`` ends branches that are pure but for a few wrong labels. ``terms_per_block=None``
+    hands the trees every column, unscreened.
+    """
 
     trees: int = 300
     max_depth: int = 12
     min_leaf_rows: int = 2
+    min_gain: float = 0.001
     max_bins: int = 4
     terms_per_block: int | None = 192
     oversample: bool = True
@@ -100,6 +105,7 @@ class Forest:
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=settings.min_gain,
             maxBins=settings.max_bins,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,

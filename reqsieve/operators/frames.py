@@ -46,6 +46,6 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def constant(value: list, data_type: str) -> Column:
+def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal, handed to Spark in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

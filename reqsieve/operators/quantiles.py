@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsieve.functions.numbers import is_finite
+from reqsieve.operators.frames import collect_at_most, constant
 
 SKETCH_ACCURACY = 20_000
+MAX_GROUPS = 10_000
 
 
 def exact_quantile(rows: DataFrame, key: str, value: str, q: float, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Per key, the linearly interpolated ``quantile`` of the finite values.
+    """The linearly interpolated ``quantile`` of the finite values, for each of a few text keys.
 
     Spark's ``percentile`` holds all of a group's values in one task's memory. Here a sketch first
     brackets the answer. Values outside the bracket are clamped to its ends, which keeps all ranks,
@@ -19,16 +21,16 @@ def exact_quantile(rows: DataFrame, key: str, value: str, q: float, accuracy: in
     # The sketch is off by at most n / accuracy ranks. Once n reaches the accuracy, four times that
     # margin also covers rounding and the two ranks between which the answer lies.
     margin = 4 / accuracy
-    ends = F.percentile_approx("value", [max(q - margin, 0.0), min(q + margin, 1.0)], accuracy)
-    brackets = rows.groupBy(key).agg(F.count("*").alias("n"), F.when(F.count("*") >= accuracy, ends).alias("ends"))
-    clamped = F.least(F.greatest("value", F.col("ends")[0]), F.col("ends")[1]).alias("value")
+    sketch = F.percentile_approx("value", [max(q - margin, 0.0), min(q + margin, 1.0)], accuracy)
+    brackets = rows.groupBy(key).agg(F.when(F.count("*") >= accuracy, sketch))
+    ends = constant(dict(collect_at_most(brackets, MAX_GROUPS, key)), "map<string, array<double>>")[F.col(key)]
+    group = Window.partitionBy(key)
     position = (F.col("n") - 1) * q
     below, above = (F.min(F.when(F.col("reached") > rank(position), F.col("value"))) for rank in (F.floor, F.ceil))
     return (
-        rows.join(brackets, key)
-        .groupBy(key, "n", clamped)
+        rows.groupBy(key, F.least(F.greatest("value", ends[0]), ends[1]).alias("value"))
         .count()
-        .withColumn("reached", F.sum("count").over(Window.partitionBy(key).orderBy("value")))
+        .withColumns({"n": F.sum("count").over(group), "reached": F.sum("count").over(group.orderBy("value"))})
         .groupBy(key, "n")
         .agg((below + (above - below) * (position - F.floor(position))).alias("quantile"))
         .drop("n")

@@ -47,6 +47,9 @@ class Vocabulary(NamedTuple):
     def weigh(self, prepared: pa.Array) -> Cells:
         """``(1 + ln tf) * idf`` for the known terms, scaled to unit length in each row."""
         row, term_no, count = self.count_known(prepared)
+        # Summed in column order, so that equal texts get equal weights to the last bit in any batch.
+        order = np.argsort(row << 32 | term_no)
+        row, term_no, count = row[order], term_no[order], count[order]
         weight = (1 + np.log(count)) * self.idf[term_no]
         return row, term_no, weight / np.sqrt(np.bincount(row, weight * weight))[row]
 

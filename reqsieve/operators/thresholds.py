@@ -14,6 +14,8 @@ from reqsieve.operators.frames import one_row_each
 from reqsieve.operators.metrics import MAX_FALSE_POSITIVE_RATE, VERSION, scored_in
 from reqsieve.operators.sampling import TEST, VAL
 
+NEVER_BLOCKS = 101
+
 
 def _percent_reached(probability: Column) -> Column:
     """The highest whole percent p with ``probability >= p / 100``, compared as doubles."""
@@ -21,10 +23,6 @@ def _percent_reached(probability: Column) -> Column:
     return nearest - (probability < nearest / 100).cast("int")
 
 
-def _every_percent() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(100)))
-
-
 def policy_outcomes(scores: DataFrame) -> DataFrame:
     """Per version and blocking policy, the validation rows that it blocks, by true label."""
     policies = {
@@ -60,7 +58,7 @@ def sweep(scores: DataFrame) -> DataFrame:
     flagged = (F.col("reached") >= F.col("threshold_pct")).cast("long")
     caught, false = F.sum(F.col("attacks") * flagged), F.sum(F.col("benign") * flagged)
     return (
-        histogram.withColumn("threshold_pct", _every_percent())
+        histogram.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
         .groupBy(VERSION, "attack_class", "threshold_pct")
         .agg(
             caught.alias("n_caught"),
@@ -71,6 +69,27 @@ def sweep(scores: DataFrame) -> DataFrame:
     )
 
 
+def _passing_counts(histogram: DataFrame, counts: list[str]) -> DataFrame:
+    """From counts per percents reached to counts of the rows that each pair of thresholds lets pass.
+
+    A running sum along each axis in turn, repeated up to the next occupied cell. An empty cell at
+    the origin makes every pair appear. A version has at most 101 x 101 cells.
+    """
+    axes = ["sqli_pct", "xss_pct"]
+    cell, origin = {name: F.col(name) for name in axes + counts}, dict.fromkeys(axes + counts, 0)
+    grid = histogram.repartition(VERSION).select(VERSION, one_row_each([cell, origin]))
+    for axis, other in (axes, axes[::-1]):
+        along = Window.partitionBy(VERSION, other).orderBy(axis)
+        running = [F.sum(F.sum(name)).over(along).alias(name) for name in counts]
+        grid = (
+            grid.groupBy(VERSION, *axes)
+            .agg(*running, F.lead(axis, default=NEVER_BLOCKS).over(along).alias("until"))
+            .withColumn(axis, F.explode(F.sequence(F.col(axis) + 1, "until")))
+            .drop("until")
+        )
+    return grid
+
+
 def best_threshold_pair(scores: DataFrame, max_fpr: float = MAX_FALSE_POSITIVE_RATE) -> DataFrame:
     """Per version, the percents (1 to 101) that block most validation attacks within ``max_fpr``.
 
@@ -82,21 +101,12 @@ def best_threshold_pair(scores: DataFrame, max_fpr: float = MAX_FALSE_POSITIVE_R
         for rate, members in (("detection", is_attack()), ("fpr", is_benign()))
     }
     levels = [_percent_reached(F.col(f"proba_{name}")).alias(f"{name}_pct") for name in ATTACKS]
-    grid = (
+    histogram = (
         scored_in(scores, VAL, TEST)
         .groupBy(VERSION, *levels)
         .agg(*[F.count_if(members).alias(name) for name, members in groups.items()])
     )
-    # Cumulate along each axis in turn. A cell then counts the rows that its two thresholds let pass.
-    for axis in ("sqli_pct", "xss_pct"):
-        passes = (F.col("reached") < F.col(axis)).cast("long")
-        grid = (
-            grid.withColumnRenamed(axis, "reached")
-            .withColumn(axis, _every_percent())
-            .withColumn(axis, F.col(axis) + 1)
-            .groupBy(VERSION, "sqli_pct", "xss_pct")
-            .agg(*[F.sum(F.col(name) * passes).alias(name) for name in groups])
-        )
+    grid = _passing_counts(histogram, list(groups))
     version = Window.partitionBy(VERSION)
     sizes = {name: F.max(name).over(version) for name in groups}
     rates = {name: ratio(size - F.col(name), size) for name, size in sizes.items()}

@@ -23,6 +23,7 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 
+LARGE_FILE_BYTES = 8 << 20
 RECORD_COLUMNS = ("file_id", "record_no", "payload", "label", "source")
 
 
@@ -61,26 +62,39 @@ def _open(files: DataFrame) -> DataFrame:
     )
 
 
+def _cut_into_records(files: DataFrame) -> DataFrame:
+    usable = F.when(F.col("status") == "ok", F.slice("records", 2, F.size("records")))
+    return (
+        _open(files)
+        .withColumns({"used_column": F.get("header", F.col("column_no")), "n_columns": F.array_size("header")})
+        .select("*", F.posexplode_outer(usable).alias("position", "record"))
+        .drop("records", "header")
+    )
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per record after the header of each ``content``, given the wanted ``text_column``.
 
     A record's ``outcome`` is 'too_long', 'empty' or 'loaded'. A file that is skipped, or has only
     a header, still gives one row with its ``status`` and a null ``record_no`` and ``outcome``.
+
+    Ordinary files are parsed where they are read. Of a large file, that task only finds the ends
+    of the records, which are then dealt out so that all later work on them is shared.
     """
-    usable = F.when(F.col("status") == "ok", F.slice("records", 2, F.size("records")))
+    is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > LARGE_FILE_BYTES
+    dealt = _cut_into_records(files.where(is_large)).repartition("file_id", "position")
     outcome = (
         F.when(F.array_size("fields") > F.col("n_columns"), "too_long")
         .when(F.col("payload") != "", "loaded")
         .when(F.col("record_no").isNotNull(), "empty")
     )
     return (
-        _open(files)
-        .withColumns({"used_column": F.get("header", F.col("column_no")), "n_columns": F.array_size("header")})
-        .select("*", F.posexplode_outer(usable).alias("position", "record"))
+        _cut_into_records(files.where(~is_large))
+        .unionByName(dealt)
         .withColumns({"record_no": F.col("position").cast("long") + 1, "fields": _raw_fields(F.col("record"))})
         .transform(with_computed, "payload", _unquote(F.get("fields", F.col("column_no"))))
         .withColumns({"outcome": outcome, "source": F.col("file_name")})
-        .drop("records", "header", "record", "fields", "position", "column_no", "n_columns")
+        .drop("record", "fields", "position", "column_no", "n_columns")
     )
 
 

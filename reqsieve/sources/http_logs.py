@@ -64,7 +64,7 @@ def _summarise_blocks(lines: DataFrame, chunk_bits: int) -> DataFrame:
         F.when(leads, text).alias("lead"),
         F.when(text.rlike(_REQUEST_LINE), F.struct(line_no, target)).alias("request"),
         F.when(text.rlike(_LENGTH_HEADER), text.rlike(_POSITIVE_LENGTH_HEADER)).alias("positive"),
-    )
+    ).where("leads OR line_no = block OR request IS NOT NULL OR positive IS NOT NULL")
     last_length = F.max(F.when(F.col("positive").isNotNull(), line_no))
     blocks = relevant.groupBy("file_id", "block").agg(
         F.min(line_no).alias("first_line"),

@@ -12,6 +12,7 @@ from reqsieve import plans
 from reqsieve.errors import MissingInputError
 from reqsieve.plans.collection import INTERIM_SCHEMA
 from reqsieve.plans.collection_sql import WORDLIST_ENTRIES
+from reqsieve.sources import csv_files
 from reqsieve.sources.http_logs import parse_requests
 from reqsieve.sources.raw_folder import land_raw_files
 from reqsieve.sources.tables import read_table
@@ -96,6 +97,11 @@ def test_csv_audit(spark, data):
     assert_rows(plans.audit_csv_files(spark, data.dir), expected)
 
 
+def test_large_csv_files_give_the_same_records_when_dealt_out(spark, hostile, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 40)
+    assert_rows(plans.read_csv_sources(spark, hostile.dir), csv_records(hostile))
+
+
 def test_csv_with_huge_fields_and_very_many_columns(spark, folder):
     quoted, width = 'a""\n' * 200_000, 50_000
     content = f'Query{"," * width}\n"{quoted}"\nlast{",x" * width}\n'.encode()
