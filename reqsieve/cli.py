@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     land = command("land", _land, "turn a folder of raw files into input tables")
-    land.add_argument("--raw", required=True, help="folder of the raw files and their list, files.csv")
+    land.add_argument("--raw", required=True, help="folder of the raw files and their list, source_files.csv")
 
     run = command("run", _run, "run the six stages, resuming an unfinished run")
     run.add_argument("--out", required=True, help="folder for the stages' outputs")

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+MAX_MERGED_PARTITIONS = 256
+# monotonically_increasing_id() keeps the position within the partition in this many low bits.
+POSITION_BITS = 33
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -28,6 +31,18 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def top_rows(grouped: DataFrame, limit: int, *order: Column | str) -> DataFrame:
+    """The first ``limit`` rows of an aggregation's result in the given order.
+
+    Spark merges the leaders of all partitions in one task. When there are thousands of partitions,
+    their leaders are first merged in groups.
+    """
+    if int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_MERGED_PARTITIONS:
+        position = F.monotonically_increasing_id() % (1 << POSITION_BITS)
+        grouped = grouped.sortWithinPartitions(*order).where(position < limit).repartition(MAX_MERGED_PARTITIONS)
+    return grouped.orderBy(*order).limit(limit)
+
+
 def record(fields: dict[str, Column | str | float]) -> Column:
     """A struct with the given fields; plain values are literals."""
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])

@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 from reqsieve.functions.causes import false_positive_group
 from reqsieve.functions.decisions import attack_probability, blocks_likeliest, is_usable, likeliest_class
-from reqsieve.functions.labels import ATTACKS, is_attack, is_benign, label_number, source_or_unknown
+from reqsieve.functions.labels import ATTACKS, BENIGN, SQLI, XSS, is_attack, is_benign, label_number, source_or_unknown
 from reqsieve.functions.numbers import percentage
 from reqsieve.operators.curation import labelled, with_defaults
-from reqsieve.operators.frames import collect_at_most
+from reqsieve.operators.frames import collect_at_most, spread
 from reqsieve.operators.metrics import VERSION, scored_in
-from reqsieve.operators.sampling import TEST, VAL
+from reqsieve.operators.ngrams import WORDS
+from reqsieve.operators.profiles import rank_by_gap, term_holders
+from reqsieve.operators.sampling import TEST, VAL, label_sizes
+from reqsieve.operators.skew import join_salted
+from reqsieve.operators.terms import term_counts
 from reqsieve.storage import files
 from reqsieve.storage.text_formats import VERSION_FOLDER, version_folder, write_csv
+from reqsieve.storage.workspace import materialize
 
 TOP_FALSE_POSITIVES = 30
 EXCERPT_LENGTH = 60
+CUES_PER_ALARM = 3
 MAX_VERSIONS = 10_000
 
 
@@ -85,6 +91,24 @@ def advice_by_group(alarms: DataFrame, fp_advice: DataFrame) -> DataFrame:
     return advised.select(VERSION, "fp_group", "n_false", "pct", "advice")
 
 
+def misleading_terms(alarms: DataFrame, documents: DataFrame, top: int = CUES_PER_ALARM) -> DataFrame:
+    """For each false positive, its word terms most typical of the attack class that it was taken for.
+
+    A term's ``gap`` is its share of that class's documents minus its share of the harmless ones.
+    """
+    sizes, as_sqli = label_sizes(documents), F.col("predicted") == SQLI
+    held = term_counts(alarms.select(VERSION, "row_id", "predicted", "payload"), WORDS)
+    compared = join_salted(held, materialize(term_holders(spread(documents))), ["term"], "n_benign", "row_id")
+    shares = {
+        "n_in": F.when(as_sqli, F.col("n_sqli")).otherwise(F.col("n_xss")),
+        "inside": F.when(as_sqli, sizes.get(SQLI, 1)).otherwise(sizes.get(XSS, 1)),
+        "n_out": F.col("n_benign"),
+        "outside": F.lit(sizes.get(BENIGN, 1)),
+    }
+    cues = rank_by_gap(compared.withColumns(shares), [VERSION, "row_id"], top).where(F.col("gap") > 0)
+    return cues.select(VERSION, "row_id", "predicted", "rank_no", "term", "gap")
+
+
 def false_positive_rates_by_source(scores: DataFrame) -> DataFrame:
     """Per version and source, how many of its harmless validation rows were taken for attacks."""
     sources = (

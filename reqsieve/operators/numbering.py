@@ -6,12 +6,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsieve.operators.frames import constant
+from reqsieve.operators.frames import POSITION_BITS, constant
 from reqsieve.storage.workspace import materialize
 
-# monotonically_increasing_id() keeps the position within the partition in this many low bits.
-_POSITION_BITS = 33
-
 
 def with_row_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``row_id``, from 0 in the given order, which must be free of ties.
@@ -20,8 +17,8 @@ def with_row_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     positions are shifted by the sizes of the partitions before it.
     """
     placed = materialize(rows.orderBy(*order).withColumn("place", F.monotonically_increasing_id()))
-    partition = F.shiftright("place", _POSITION_BITS).cast("int")
+    partition = F.shiftright("place", POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
-    row_id = F.get(constant(starts, "array<long>"), partition) + F.col("place") % (1 << _POSITION_BITS)
+    row_id = F.get(constant(starts, "array<long>"), partition) + F.col("place") % (1 << POSITION_BITS)
     return placed.select(row_id.alias("row_id"), *rows.columns)

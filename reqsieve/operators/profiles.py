@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reqsieve.functions.labels import LABELS, count_per_label
 from reqsieve.functions.structure import FEATURE_NAMES, KEYWORDS, has_free_keyword, structure_features
 from reqsieve.functions.text import or_empty
-from reqsieve.operators.frames import one_row_each, with_computed
+from reqsieve.operators.frames import one_row_each, top_rows, with_computed
 from reqsieve.operators.ngrams import WORDS, Analyzer
 from reqsieve.operators.terms import term_counts
 
@@ -62,34 +62,38 @@ def keyword_hits(documents: DataFrame) -> DataFrame:
     )
 
 
+def term_holders(documents: DataFrame) -> DataFrame:
+    """For each word ``term``, how many documents of each label hold it."""
+    return term_counts(documents.select("label", "payload"), WORDS).groupBy("term").agg(*count_per_label())
+
+
+def rank_by_gap(terms: DataFrame, within: list[str], top: int) -> DataFrame:
+    """Keep the ``top`` terms by ``gap = n_in / inside - n_out / outside``; adds it and ``rank_no``."""
+    # Both shares over their common denominator, in decimals: doubles would blur ties.
+    exact_gap = F.expr("CAST(n_in AS DECIMAL(16)) * outside - CAST(n_out AS DECIMAL(16)) * inside")
+    rank_no = F.row_number().over(Window.partitionBy(within).orderBy(exact_gap.desc(), "term"))
+    ranked = terms.withColumns({"rank_no": rank_no, "gap": F.expr("n_in / inside - n_out / outside")})
+    return ranked.where(F.col("rank_no") <= top)
+
+
 def marker_terms(documents: DataFrame, sizes: dict[str, int], top: int = MARKER_TERMS) -> DataFrame:
     """Per label, the word terms whose share of its texts most exceeds their share of the others'.
 
     ``sizes`` gives the number of documents of each label that occurs.
     """
-    sizes = dict.fromkeys(LABELS, 0) | sizes
-    total = sum(sizes.values())
-    holders = term_counts(documents.select("label", "payload"), WORDS).groupBy("term").agg(*count_per_label())
-    n_all = sum(F.col(f"n_{label}") for label in LABELS)
+    total, n_all = sum(sizes.values()), sum(F.col(f"n_{label}") for label in LABELS)
     records = (
         {
             "label": label,
             "n_in": F.col(f"n_{label}"),
             "n_out": n_all - F.col(f"n_{label}"),
-            "inside": F.lit(size).cast("long"),
-            "outside": F.lit(max(total - size, 1)).cast("long"),
+            "inside": sizes.get(label, 0),
+            "outside": max(total - sizes.get(label, 0), 1),
         }
-        for label, size in sizes.items()
-    )
-    # Both shares over their common denominator, in decimals: doubles would blur ties.
-    exact_gap = F.expr("CAST(n_in AS DECIMAL(16)) * outside - CAST(n_out AS DECIMAL(16)) * inside")
-    return (
-        holders.select("term", one_row_each(records))
-        .where(F.col("n_in") >= 2)
-        .withColumn("rank_no", F.row_number().over(Window.partitionBy("label").orderBy(exact_gap.desc(), "term")))
-        .where(F.col("rank_no") <= top)
-        .selectExpr("label", "term", "rank_no", "n_in", "n_out", "n_in / inside - n_out / outside AS gap")
+        for label in LABELS
     )
+    candidates = term_holders(documents).select("term", one_row_each(records)).where(F.col("n_in") >= 2)
+    return rank_by_gap(candidates, ["label"], top).select("label", "term", "rank_no", "n_in", "n_out", "gap")
 
 
 def _keep_heaviest(tables: list[pa.Table], counters: int) -> pa.Table:
@@ -121,11 +125,10 @@ def frequent_terms(
         if pending:
             yield from _keep_heaviest(pending, counters).to_batches()
 
-    return (
+    estimates = (
         documents.select(analyzer.prepare(F.col("payload")).alias("prepared"))
         .mapInArrow(summarise, "term string, n long")
         .groupBy("term")
         .agg(F.greatest(F.sum("n"), F.lit(1)).alias("est_count"))
-        .orderBy(F.desc("est_count"), "term")
-        .limit(top)
     )
+    return top_rows(estimates, top, F.desc("est_count"), "term")

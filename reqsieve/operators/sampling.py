@@ -28,16 +28,16 @@ def _per_stratum(stratum: Column, values: dict[str, object]) -> Column:
 class Lottery:
     """The rows of each stratum in random order, without ever sorting them.
 
-    A row's place is given by a hash of its ``row_id``, which is one-to-one on 64-bit integers. To
+    A row's place is given by a hash of its unique id, which is one-to-one on 64-bit integers. To
     be among the first k is to have a hash at or below some cut-off. Cut-offs are found digit by
     digit from small histograms: two or three scans of the id column, five for a trillion rows.
     A window over each label would instead sort a third of all rows in a single task.
     """
 
-    def __init__(self, rows: DataFrame, purpose: str, seed: int = SEED, stratum: Column | None = None):
+    def __init__(self, rows: DataFrame, purpose: str, seed: int, stratum: Column | None = None, key: str = "row_id"):
         """``stratum`` takes a handful of values, by default the labels; null rows don't take part."""
         self._stratum = F.when(has_valid_label(), F.col("label")) if stratum is None else stratum
-        self._ticket = Draw.of(F.col("row_id"), purpose, seed).bits
+        self._ticket = Draw.of(F.col(key), purpose, seed).bits
         self._tickets = rows.select(self._stratum.alias("stratum"), self._ticket.alias("ticket")).dropna()
         self._top = self._histogram(self._tickets, 64 - _DIGIT_BITS)
         self.sizes: Quota = {name: sum(cells.values()) for name, cells in self._top.items()}
@@ -103,9 +103,12 @@ def drawn_attacks(rows: DataFrame, share: float = ATTACK_SAMPLE_SHARE, seed: int
     return lottery.among_first({name: round(share * size) for name, size in lottery.sizes.items()})[0]
 
 
-def with_split(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``split``: 30% of each label is held out, and half of that is for the test."""
-    lottery = Lottery(rows, "split", seed)
+def with_split(rows: DataFrame, seed: int = SEED, group: str = "row_id") -> DataFrame:
+    """Add ``split``: 30% of each label is held out, and half of that is for the test.
+
+    Rows that share ``group``, the id of one of them, count as one and stay together.
+    """
+    lottery = Lottery(rows.where(F.col(group) == F.col("row_id")), "split", seed, key=group)
     n_held_out = math.ceil(HELD_OUT_SHARE * sum(lottery.sizes.values()))
     held_out = apportion(lottery.sizes, n_held_out)
     is_test, is_held_out = lottery.among_first(apportion(held_out, (n_held_out + 1) // 2), held_out)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reqsieve.operators.frames import top_rows
 from reqsieve.operators.ngrams import CHARS, WORDS, Analyzer
 
 
@@ -110,13 +111,9 @@ def term_statistics(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def vocabulary_terms(documents: DataFrame, rule: VocabularyRule, n_documents: int) -> DataFrame:
     """The ``term_statistics`` that the rule keeps, with a smoothed ``idf``; ties go to lower terms."""
-    return (
-        term_statistics(documents, rule.analyzer)
-        .where(F.col("doc_count") >= rule.min_documents)
-        .orderBy(F.desc("total_count"), "term")
-        .limit(rule.size)
-        .withColumn("idf", F.log((n_documents + 1) / (F.col("doc_count") + 1)) + 1)
-    )
+    eligible = term_statistics(documents, rule.analyzer).where(F.col("doc_count") >= rule.min_documents)
+    idf = F.log((n_documents + 1) / (F.col("doc_count") + 1)) + 1
+    return top_rows(eligible, rule.size, F.desc("total_count"), "term").withColumn("idf", idf)
 
 
 def fit_vocabulary(documents: DataFrame, rule: VocabularyRule, n_documents: int) -> Vocabulary:

@@ -65,7 +65,7 @@ def confirmed_errors(live_requests: DataFrame, live_scores: DataFrame, request_r
     overruled = verdicts(request_reviews).join(decisions.distinct(), "request_id")
     overruled = overruled.where(F.col("ml_decision") == is_benign()).select("request_id", "label")
     return (
-        cleaned(request_texts(live_requests.join(overruled, "request_id")))
+        cleaned(with_payload(once_per_request(live_requests).join(overruled, "request_id")))
         .where(is_long_enough("payload"))
         .groupBy("payload", "label")
         .agg(F.count("*").alias("n_requests"), F.min("request_id").alias("first_request_id"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsieve.functions.labels import is_attack, source_or_unknown
+from reqsieve.functions.labels import source_or_unknown
 from reqsieve.functions.variants import respellings
 from reqsieve.operators.components import connected_components
 from reqsieve.operators.curation import cleaned
@@ -47,14 +47,14 @@ def distinct_texts(rows: DataFrame) -> DataFrame:
     return pairs.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
 
 
-def families(payloads: DataFrame) -> DataFrame:
-    """For each attack row, the family of rows that chains of respellings connect it to.
+def families(rows: DataFrame) -> DataFrame:
+    """For each row with a text, the family of its copies and of what chains of respellings link it to.
 
     Copies are folded into one node first, and a node has at most eight outgoing edges, so the
     graph is linear in the number of distinct texts.
     """
-    attacks = payloads.where(is_attack()).select("row_id", "payload", "label")
-    texts = materialize(distinct_texts(attacks).withColumnRenamed("row_id", "node"))
+    rows = rows.select("row_id", "payload", "label")
+    texts = materialize(distinct_texts(rows).withColumnRenamed("row_id", "node"))
     respelled = variants_of(texts).select("payload", "label", F.col("node").alias("a"))
     edges = respelled.join(texts, ["payload", "label"]).select("a", F.col("node").alias("b"))
     members = materialize(
@@ -63,7 +63,7 @@ def families(payloads: DataFrame) -> DataFrame:
     totals = members.groupBy("component").agg(
         F.min("node").alias("family_id"), F.sum("copies").alias("n_rows"), F.count("*").alias("n_texts")
     )
-    placed = join_salted(attacks, members, ["payload", "label"], size="copies", row_key="row_id")
+    placed = join_salted(rows, members, ["payload", "label"], size="copies", row_key="row_id")
     described = join_salted(placed, totals, ["component"], size="n_rows", row_key="row_id")
     return described.select("row_id", "label", "family_id", "n_rows", "n_texts")
 

@@ -78,6 +78,7 @@ from reqsieve.plans.live import (
 )
 from reqsieve.plans.mistakes import (
     false_positive_advice,
+    false_positive_cues,
     false_positive_report,
     false_positives_by_source,
     missed_attacks,
@@ -88,6 +89,7 @@ from reqsieve.plans.splits import (
     class_weights,
     export_dataset,
     oversample_training,
+    split_by_family,
     split_grouped,
     split_leakage_audit,
     split_sizes,
@@ -160,6 +162,7 @@ __all__ = [
     "class_marker_terms",
     "split_stratified",
     "split_grouped",
+    "split_by_family",
     "stratified_folds",
     "oversample_training",
     "class_weights",
@@ -188,6 +191,7 @@ __all__ = [
     "false_positive_report",
     "top_false_positives",
     "false_positive_advice",
+    "false_positive_cues",
     "false_positives_by_source",
     "missed_attacks",
     "prediction_changes",

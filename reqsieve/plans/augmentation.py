@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsieve.functions.draws import SEED, Draw
-from reqsieve.functions.labels import SQLI, XSS
+from reqsieve.functions.labels import SQLI, XSS, is_attack
 from reqsieve.functions.requests import draw_context, place_in_context
 from reqsieve.operators.frames import spread
 from reqsieve.operators.sampling import ATTACK_SAMPLE_SHARE, drawn_attacks, label_sizes
@@ -44,8 +44,9 @@ def top_up_benign(spark: SparkSession, data_dir: str, out_dir: str | None = None
     The corpus is written with them as ``payloads.parquet``, so its release can serve as a data folder.
     """
     payloads = read_table(spark, data_dir, "payloads")
-    shortfall = benign_shortfall(label_sizes(payloads))
-    generated = load_templates(spark, data_dir).generate_benign(shortfall, seed)
+    sizes = label_sizes(payloads)
+    shortfall = benign_shortfall(sizes)
+    generated = load_templates(spark, data_dir).generate_benign(shortfall, seed, f"top-up at {sum(sizes.values())}")
     row_id = payloads.agg(F.max("row_id")).scalar() + F.col("gen_id") + 1
     additions = generated.withColumns({"row_id": row_id, "collected_at": F.current_timestamp()})
     with Releases.of_job(spark, "top_up_benign", out_dir).publish() as release:
@@ -86,4 +87,4 @@ def xss_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attack rows are respellings of one another, so that a split can keep them together."""
-    return families(read_table(spark, data_dir, "payloads"))
+    return families(read_table(spark, data_dir, "payloads").where(is_attack()))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reqsieve.operators import mistakes
+from reqsieve.operators.curation import labelled
 from reqsieve.operators.metrics import DEPLOYED_VERSION, PREVIOUS_VERSION
 from reqsieve.plans.evaluation import recorded_scores
 from reqsieve.sources.tables import read_table, read_tables
@@ -32,6 +33,11 @@ def false_positive_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return mistakes.advice_by_group(_alarms(spark, data_dir), read_table(spark, data_dir, "fp_advice"))
 
 
+def false_positive_cues(spark: SparkSession, data_dir: str, top: int = mistakes.CUES_PER_ALARM) -> DataFrame:
+    """The terms that make each false alarm look like an attack, which new templates should contain."""
+    return mistakes.misleading_terms(_alarms(spark, data_dir), labelled(read_table(spark, data_dir, "payloads")), top)
+
+
 def false_positives_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The false-alarm rate of each source's harmless rows."""
     return mistakes.false_positive_rates_by_source(recorded_scores(spark, data_dir))

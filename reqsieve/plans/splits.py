@@ -36,6 +36,15 @@ def split_grouped(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     return rows.select(F.col("row_id").alias("origin_id"), "variant_no", "payload", "label", "split")
 
 
+def split_by_family(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Split a corpus that already holds copies and respellings, without parting any from another.
+
+    The 70/15/15 shares apply to the families of each label, not to their rows.
+    """
+    rows = materialize(variants.families(labelled(read_table(spark, data_dir, "payloads"))))
+    return sampling.with_split(rows, seed, group="family_id").select("row_id", "label", "family_id", "split")
+
+
 def stratified_folds(
     spark: SparkSession, data_dir: str, version: str = DEPLOYED_VERSION, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:

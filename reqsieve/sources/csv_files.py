@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsieve.functions.text import is_utf8
-from reqsieve.operators.frames import with_computed
+from reqsieve.operators.frames import spread, with_computed
 from reqsieve.sources.delivery import CSV, listed
 
 # A quote opens quoting only at the start of a field; text may follow the closing quote.
@@ -99,7 +99,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def _expected(source_files: DataFrame, csv_files: DataFrame) -> DataFrame:
-    return csv_files.join(listed(source_files, CSV), "file_id")
+    return spread(csv_files).join(listed(source_files, CSV), "file_id")
 
 
 def _for_every_listed(source_files: DataFrame, findings: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Turn a folder of downloaded files into the tables that the collection stage reads.
 
-The folder holds the files and a ``files.csv`` that lists them, with the columns of the table
-``source_files``. A listed ``file_name`` is the file's path relative to the folder.
+The folder holds the files and a ``source_files.csv`` that lists them, in which ``file_name`` is a
+path relative to the folder. The hand-written tables may lie next to it, also as ``<table>.csv``.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from reqsieve.sources.delivery import CSV, HTTP_LOG, WORDLIST, listed
 from reqsieve.sources.tables import SCHEMAS
 from reqsieve.storage import files
 
-FILE_LIST = "files.csv"
+HAND_WRITTEN_TABLES = ("payload_templates", "slot_words", "fp_advice")
 
 
 def _listed_rows(rows: DataFrame, raw_dir: str, source_files: DataFrame, kind: str) -> DataFrame:
@@ -46,15 +46,22 @@ def read_lines(spark: SparkSession, raw_dir: str, source_files: DataFrame, kind:
     return _listed_rows(rows, raw_dir, source_files, kind).select("file_id", line_no.alias("line_no"), "line")
 
 
+def _read_hand_written(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+    path = files.require(spark, f"{raw_dir}/{table}.csv", f"table {table}")
+    return spark.read.csv(path, SCHEMAS[table], header=True, escape='"', multiLine=True, mode="FAILFAST")
+
+
 def land_raw_files(spark: SparkSession, raw_dir: str, data_dir: str) -> None:
-    """Write ``source_files``, ``csv_files``, ``http_log_lines`` and ``wordlist_lines`` as new tables."""
-    list_path = files.require(spark, f"{raw_dir}/{FILE_LIST}", "the list of raw files")
-    source_files = spark.read.csv(list_path, SCHEMAS["source_files"], header=True, escape='"', mode="FAILFAST")
+    """Write the folder's files, their list and any hand-written tables as new tables in ``data_dir``."""
+    source_files = _read_hand_written(spark, raw_dir, "source_files")
     tables = {
         "source_files": source_files,
         "csv_files": read_whole_files(spark, raw_dir, source_files),
         "http_log_lines": read_lines(spark, raw_dir, source_files, HTTP_LOG),
         "wordlist_lines": read_lines(spark, raw_dir, source_files, WORDLIST),
     }
+    for name in HAND_WRITTEN_TABLES:
+        if files.exists(spark, f"{raw_dir}/{name}.csv"):
+            tables[name] = _read_hand_written(spark, raw_dir, name).fillna("")
     for name, rows in tables.items():
         rows.write.parquet(f"{data_dir}/{name}.parquet")

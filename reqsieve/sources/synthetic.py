@@ -76,10 +76,13 @@ class Templates:
             words[slot].append(word)
         return cls(payload_templates.sparkSession, patterns, {slot: tuple(found) for slot, found in words.items()})
 
-    def generate_benign(self, n_rows: int = BENIGN_ROWS, seed: int = SEED) -> DataFrame:
-        """Harmless requests that resemble attacks, each from a uniformly chosen template."""
+    def generate_benign(self, n_rows: int = BENIGN_ROWS, seed: int = SEED, series: str = "corpus") -> DataFrame:
+        """Harmless requests that resemble attacks, each from a uniformly chosen template.
+
+        Each ``series`` has its own draws, so that rows added later don't repeat the earlier ones.
+        """
         templates = self._labelled(BENIGN, at_least=MIN_BENIGN_TEMPLATES)
-        draw = Draw.of(F.col("gen_id"), "benign traffic", seed)
+        draw = Draw.of(F.col("gen_id"), f"benign {series}", seed)
         rows = self._fill(n_rows, templates, draw.below(len(templates)), draw)
         return rows.select(
             "gen_id", "template_id", "payload", F.lit(BENIGN).alias("label"), F.lit(BENIGN_SOURCE).alias("source")

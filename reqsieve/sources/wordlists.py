@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reqsieve.functions.draws import SEED, Draw
 from reqsieve.functions.labels import XSS, is_attack
 from reqsieve.functions.text import strip
-from reqsieve.operators.frames import with_computed
+from reqsieve.operators.frames import top_rows, with_computed
 from reqsieve.sources.delivery import WORDLIST, listed
 
 MAX_XSS_PAYLOADS = 20_000
@@ -29,5 +29,5 @@ def read_entries(source_files: DataFrame, wordlist_lines: DataFrame) -> DataFram
 def cap_xss_entries(entries: DataFrame, limit: int = MAX_XSS_PAYLOADS, seed: int = SEED) -> DataFrame:
     """Keep a uniform draw of at most ``limit`` xss entries, so that they can't swamp the corpus."""
     is_xss = F.col("label") == XSS
-    drawn = entries.where(is_xss).orderBy(Draw.of(F.col("payload"), "wordlist", seed).bits, "payload").limit(limit)
+    drawn = top_rows(entries.where(is_xss), limit, Draw.of(F.col("payload"), "wordlist", seed).bits, "payload")
     return drawn.unionByName(entries.where(~is_xss))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reqsieve.functions.labels import ATTACKS
 from reqsieve.functions.times import MINUTE_MICROS, period_start, utc_day
+from reqsieve.operators.traffic import once_per_request
 from reqsieve.storage.incremental import AppendLog, KeyedTable
 from reqsieve.streaming.decisions import recorded_decisions
 from reqsieve.streaming.runner import StreamJob
@@ -50,7 +51,7 @@ def track_bursts(job: StreamJob) -> DataFrame:
 
     def handle(delivery: str, requests: DataFrame) -> None:
         blocked = (
-            requests.where(F.col("client_id").isNotNull())
+            once_per_request(requests.where(F.col("client_id").isNotNull()))
             .join(recorded_decisions(job, requests).where(~F.col("allow")), "request_id")
             .select("request_id", "client_id", "ts", "threat", utc_day("ts").alias("day"))
         )

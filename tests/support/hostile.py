@@ -86,7 +86,8 @@ def raw_files(rng: random.Random) -> dict[str, list[dict]]:
         return [{"file_id": file_id, "line_no": n, "line": line} for n, line in zip(numbers, lines)]
 
     kinds = ["csv"] * 200 + ["http_log"] * 40 + ["wordlist"] * 20
-    contents = [None, b"", b"\xef\xbb\xbf", b"\xef\xbb\xbfQuery\n\xe9\xe9\xe9\xe9"] + [csv_content() for _ in range(190)]
+    contents = [None, b"", b"\xef\xbb\xbf", b"\xef\xbb\xbfQuery\n\xe9\xe9\xe9\xe9"]
+    contents += [csv_content() for _ in range(190)]
     entries = [text.replace("\n", "") for text in texts(rng, 100)]
     log_lines = [row for n in range(198, 236) for row in numbered(n, rng.choices(LOG_LINES, k=rng.randint(1, 200)))]
     return {

@@ -79,8 +79,8 @@ def requests_by_file(log_lines):
 
 
 def logged_requests(data):
-    found = requests_by_file(data.http_log_lines)
-    return [(f.file_id, *request, f.label, f.file_name) for f in listed(data, "http_log") for request in found[f.file_id]]
+    logs, found = listed(data, "http_log"), requests_by_file(data.http_log_lines)
+    return [(log.file_id, *request, log.label, log.file_name) for log in logs for request in found[log.file_id]]
 
 
 def test_csv_records_and_skipped_files(spark, data, out_dir):
@@ -158,10 +158,10 @@ def test_wordlist_cap_draws_only_from_xss_and_is_repeatable(spark, data, folder)
 
 
 def test_collected_corpus_holds_every_source_in_order(spark, data, out_dir):
-    generated = [plans.generate_benign_traffic(spark, data.dir, 300), plans.generate_xss_by_category(spark, data.dir, 400)]
     entries = sorted(tuples(data.query(WORDLIST_ENTRIES)), key=lambda entry: entry[3:5])
     gathered = [row[-3:] for row in csv_records(data) + logged_requests(data)]
-    gathered += [row[-3:] for rows in generated for row in sorted(tuples(rows))]
+    gathered += [row[-3:] for row in sorted(tuples(plans.generate_benign_traffic(spark, data.dir, 300)))]
+    gathered += [row[-3:] for row in sorted(tuples(plans.generate_xss_by_category(spark, data.dir, 400)))]
     gathered += [(text, label, source) for label, text, source, *_ in entries]
     long_enough = [(text.strip(), label, source) for text, label, source in gathered if len(text.strip()) >= 4]
     kept = [row for row in long_enough if row[1] in plain.LABELS]
@@ -205,7 +205,8 @@ def test_raw_folder_is_landed_in_order_even_when_files_are_split(spark, tmp_path
     (raw / "set é.csv").write_bytes(b"Query\ncaf\xe9 or 1=1\n")
     (raw / "lists" / "xss 100%.txt").write_bytes(b"# list\r\n<svg \xff>\r\n")
     (raw / "unlisted.txt").write_text("ignored")
-    (raw / "files.csv").write_text(
+    (raw / "slot_words.csv").write_text('slot,word\nname,"O\'Neil, ""Jo"""\n')
+    (raw / "source_files.csv").write_text(
         "file_id,file_name,kind,label,text_column\n1,set é.csv,csv,sqli,Query\n2,traffic.log,http_log,benign,\n"
         "3,lists/xss 100%.txt,wordlist,xss,\n4,absent.txt,wordlist,sqli,\n"
     )
@@ -215,5 +216,6 @@ def test_raw_folder_is_landed_in_order_even_when_files_are_split(spark, tmp_path
     land_raw_files(in_small_splits, str(raw), folder.dir)
 
     assert [line for _, line in sorted({row.line_no: row.line for row in folder.http_log_lines}.items())] == lines
-    assert [row.payload for row in records(plans.read_csv_sources(spark, folder.dir))] == ["café or 1=1"]
-    assert [row.payload for row in records(plans.read_wordlists(spark, folder.dir))] == ["<svg \N{REPLACEMENT CHARACTER}>"]
+    assert_rows(plans.read_csv_sources(spark, folder.dir).select("payload"), [("café or 1=1",)])
+    assert_rows(plans.read_wordlists(spark, folder.dir).select("payload"), [("<svg \N{REPLACEMENT CHARACTER}>",)])
+    assert_rows(folder.arrow("slot_words"), [("name", 'O\'Neil, "Jo"')])

@@ -14,10 +14,11 @@ from hypothesis import strategies as st
 
 from reqsieve import plans
 from reqsieve.functions.structure import FEATURE_NAMES, KEYWORDS
-from reqsieve.operators import ngrams
+from reqsieve.operators import frames, ngrams
 from reqsieve.operators.curation import labelled
 from reqsieve.operators.profiles import frequent_terms
 from reqsieve.operators.terms import WORD_RULE
+from reqsieve.plans.mistakes_sql import FALSE_POSITIVES
 from reqsieve.sources.tables import read_table
 from reqsieve.storage.releases import Releases
 from tests.support import hostile as hostile_rows
@@ -36,7 +37,8 @@ def space(documents):
 
 
 def vocabulary_rows(vocabulary):
-    return [(t, n, vocabulary.totals[t], vocabulary.documents[t], vocabulary.idf[t]) for t, n in vocabulary.numbers.items()]
+    columns = vocabulary.numbers, vocabulary.totals, vocabulary.documents, vocabulary.idf
+    return [(term, *(column[term] for column in columns)) for term in vocabulary.numbers]
 
 
 def test_hand_made_features_of_known_texts(spark, folder):
@@ -44,12 +46,16 @@ def test_hand_made_features_of_known_texts(spark, folder):
     sql = "SELECT union select union insert drop update delete where having exec xp_ information_schema sleep benchmark"
     xss = "<script onerror onload =alert javascript iframe document.cookie eval(src=\"href=\" onclick>;"
     folder.add(payloads=[{"row_id": 1, "payload": f"{sql} cast convert'1=1-----/*/*%"}, {"row_id": 2, "payload": xss}])
-    expected = [(1, len(sql) + 27, 1, 0, 0, 0, 0, 0, 1, 2, 2, 15, 0, 1, 0, 0), (2, len(xss), 0, 2, 1, 1, 1, 1, 0, 0, 0, 0, 12, 0, 1, 1)]
+    expected = [
+        (1, len(sql) + 27, 1, 0, 0, 0, 0, 0, 1, 2, 2, 15, 0, 1, 0, 0),
+        (2, len(xss), 0, 2, 1, 1, 1, 1, 0, 0, 0, 0, 12, 0, 1, 1),
+    ]
     assert_rows(plans.manual_features(spark, folder.dir), expected)
 
 
 def test_hand_made_features(spark, data, folder):
-    fuzzed = [{"row_id": -n, "payload": text} for n, text in enumerate(hostile_rows.texts(random.Random(1), 20_000), 99)]
+    texts = hostile_rows.texts(random.Random(1), 20_000)
+    fuzzed = [{"row_id": -n, "payload": text} for n, text in enumerate(texts, 99)]
     folder.add(payloads=data.arrow("payloads")).add(payloads=fuzzed)
     expected = [(row.row_id, *plain.features(row.payload)) for row in folder.payloads]
     assert_rows(plans.manual_features(spark, folder.dir), expected)
@@ -65,11 +71,12 @@ def test_scaled_features_and_their_saved_scales(spark, data, documents, out_dir)
 
 
 def test_feature_profile(spark, data, documents):
-    expected = [
-        (label, name, len(values), sum(map(bool, values)), statistics.fmean(values), statistics.pstdev(values), max(values))
-        for label in plain.LABELS
-        for name, values in zip(FEATURE_NAMES, zip(*[plain.features(r.payload) for r in documents if r.label == label]))
-    ]
+    expected = []
+    for label in plain.LABELS:
+        columns = zip(*[plain.features(row.payload) for row in documents if row.label == label])
+        for name, values in zip(FEATURE_NAMES, columns):
+            moments = statistics.fmean(values), statistics.pstdev(values)
+            expected.append((label, name, len(values), sum(map(bool, values)), *moments, max(values)))
     assert_rows(plans.feature_profile_by_label(spark, data.dir), expected)
 
 
@@ -104,7 +111,7 @@ def test_counts_do_not_depend_on_how_a_batch_is_sliced(rows, slice_symbols):
             for counts in ngrams.CHARS.count_terms(padded)
             for row, term, tf in zip(counts.row, counts.term, counts.tf)
         ]
-    expected = [(row, *count) for row, pieces in enumerate(rows) for count in plain.char_terms(" ".join(pieces)).items()]
+    expected = [(n, *count) for n, pieces in enumerate(rows) for count in plain.char_terms(" ".join(pieces)).items()]
     assert sorted(found) == sorted(expected)
 
 
@@ -113,7 +120,9 @@ def test_vocabularies(spark, data, space):
     assert_rows(plans.char_vocabulary(spark, data.dir), vocabulary_rows(space.chars))
 
 
-def test_a_full_vocabulary_breaks_ties_by_code_point(spark, hostile):
+@pytest.mark.parametrize("merged_partitions", [2, 256])
+def test_a_full_vocabulary_breaks_ties_by_code_point(spark, hostile, monkeypatch, merged_partitions):
+    monkeypatch.setattr(frames, "MAX_MERGED_PARTITIONS", merged_partitions)
     texts = [row.payload for row in plain.labelled(hostile.payloads)]
     expected = vocabulary_rows(plain.Vocabulary(texts, plain.word_terms, 300, 2))
     assert_rows(plans.word_vocabulary(spark, hostile.dir, WORD_RULE._replace(size=300)), expected)
@@ -121,7 +130,8 @@ def test_a_full_vocabulary_breaks_ties_by_code_point(spark, hostile):
 
 @pytest.mark.parametrize(("job", "block"), [(plans.word_tfidf, "words"), (plans.char_tfidf, "chars")])
 def test_tfidf_weights(spark, data, documents, space, job, block):
-    expected = [(row.row_id, *weight) for row in documents for weight in getattr(space, block).weights(row.payload).items()]
+    vocabulary = getattr(space, block)
+    expected = [(row.row_id, *weight) for row in documents for weight in vocabulary.weights(row.payload).items()]
     assert_rows(job(spark, data.dir), expected)
 
 
@@ -167,12 +177,27 @@ def test_marker_terms(spark, data, documents, space):
         for term, n_in in Counter(term for text in texts for term in plain.word_terms(text)).items():
             n_out = space.words.documents[term] - n_in
             if n_in >= 2:
-                gaps.append((Fraction(n_out, len(documents) - len(texts)) - Fraction(n_in, len(texts)), term, n_in, n_out))
+                gap = Fraction(n_in, len(texts)) - Fraction(n_out, len(documents) - len(texts))
+                gaps.append((-gap, term, n_in, n_out))
         ranked = enumerate(sorted(gaps)[:100], 1)
         expected += [(label, term, rank, n_in, n_out, float(-gap)) for rank, (gap, term, n_in, n_out) in ranked]
     assert_rows(plans.class_marker_terms(spark, data.dir), expected)
 
 
+def test_false_positive_cues(spark, data, documents):
+    sizes = Counter(row.label for row in documents)
+    holders = Counter((row.label, term) for row in documents for term in plain.word_terms(row.payload))
+
+    def share(label, term):
+        return Fraction(holders[label, term], sizes[label])
+
+    expected = []
+    for version, row_id, text, _, _, _, predicted, *_ in tuples(data.query(FALSE_POSITIVES)):
+        ranked = enumerate(sorted((share("benign", t) - share(predicted, t), t) for t in plain.word_terms(text))[:3], 1)
+        expected += [(version, row_id, predicted, rank, term, float(-gap)) for rank, (gap, term) in ranked if gap < 0]
+    assert_rows(plans.false_positive_cues(spark, data.dir), expected)
+
+
 def assert_frequent_terms(estimates, totals, top, counters):
     estimates, error = dict(tuples(estimates)), -(-totals.total() // counters)
     assert len(estimates) == min(top, len(totals))
@@ -194,5 +219,5 @@ def test_vocabulary_drift(spark, data, space):
         unknown = sum(tf for term, tf in counts.items() if term not in space.words.idf)
         days.setdefault(request.ts.date(), []).append((1, counts.total(), unknown, 2 * unknown > counts.total()))
     totals = {day: list(map(sum, zip(*requests))) for day, requests in days.items()}
-    expected = [(day, n, terms, unknown, unknown / terms, mostly) for day, (n, terms, unknown, mostly) in totals.items()]
+    expected = [(day, n, terms, new, new / terms, mostly) for day, (n, terms, new, mostly) in totals.items()]
     assert_rows(plans.vocabulary_drift(spark, data.dir), expected)

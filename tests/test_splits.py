@@ -80,7 +80,7 @@ def test_repeated_row_ids_are_refused(spark):
 
 
 def test_attack_sample_is_exact_and_uniform(spark, data):
-    attacks = sorted((row.row_id, row.payload, row.label, row.source) for row in data.payloads if row.label in plain.ATTACKS)
+    attacks = sorted((r.row_id, r.payload, r.label, r.source) for r in data.payloads if r.label in plain.ATTACKS)
     drawn = tuples(plans.sample_attacks(spark, data.dir))
     assert len(drawn) == len(set(drawn) & set(attacks)) == round(0.2 * len(attacks))
     tenths = [attacks[len(attacks) * n // 10 : len(attacks) * (n + 1) // 10] for n in range(10)]
@@ -102,6 +102,17 @@ def test_variants_follow_their_original_into_its_split(spark, data):
     assert_stratified([(label, splits[origin_id]) for (_, label), origin_id in originals.items()])
 
 
+def test_a_split_by_family_parts_no_text_from_its_copies_or_respellings(spark, data):
+    rows = records(plans.split_by_family(spark, data.dir))
+    texts = {row.row_id: row.payload for row in plain.labelled(data.payloads) if row.payload is not None}
+    assert sorted(row.row_id for row in rows) == sorted(texts)
+    splits = {(texts[row.row_id], row.label): row.split for row in rows}
+    for row in rows:
+        spellings = [texts[row.row_id], *(text for _, text in plain.variants(texts[row.row_id], row.label))]
+        assert {splits.get((text, row.label), row.split) for text in spellings} == {row.split}
+    assert_stratified([(row.label, row.split) for row in rows if row.row_id == row.family_id])
+
+
 def test_folds(spark, data):
     rows = tuples(plans.stratified_folds(spark, data.dir))
     assert_rows([row[:2] for row in rows], [(row.row_id, row.label) for row in training_rows(data)])
@@ -139,7 +150,7 @@ def test_exported_files_hold_exactly_the_rows_of_their_split(spark, data, out_di
     exported = plans.export_dataset(spark, data.dir, out_dir)
     release, everything = Releases(spark, out_dir).latest(), []
     for split, published in (("train", "treino"), ("val", "validacao"), ("test", "teste")):
-        members = [corpus.get(row.row_id) for row in data.eval_scores if (row.model_version, row.split) == ("v2", split)]
+        members = [corpus.get(r.row_id) for r in data.eval_scores if (r.model_version, r.split) == ("v2", split)]
         expected = [
             (row.row_id, row.payload or "", row.label, plain.LABELS.index(row.label), plain.source(row), published)
             + tuple(plain.features(row.payload))
