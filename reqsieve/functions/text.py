@@ -72,26 +72,28 @@ def clean(text: Column) -> Column:
 def clean_until_stable(text: Column) -> Column:
     """Clean repeatedly until nothing changes; gives ``struct<stable_text, rounds>``.
 
-    A pass that changes the text shortens it, unless it only turns plus signs into spaces, and new
-    plus signs only come from a pass that shortened it by two. So the text's length bounds the
-    passes, and the loop runs inside the row, without a limit and without a job per pass.
+    The loop runs inside the row, without a job per pass. Only a text with an escape needs a second
+    pass, and decoding an escape shortens it, so its length bounds the passes. Since a fold can't
+    stop early, passes come in runs of 1, 2, 4, ... and a stable text skips whole runs.
     """
 
     def state(current: Column, changes: Column) -> Column:
         return F.struct(current.alias("text"), clean(current).alias("next"), changes.alias("changes"))
 
-    def is_stable(now: Column) -> Column:
-        return now["text"] == now["next"]
+    def unless_stable(now: Column, later: Column) -> Column:
+        return F.when(now["text"] == now["next"], now).otherwise(later)
 
-    def step(now: Column, _: Column) -> Column:
-        return F.when(is_stable(now), now).otherwise(state(now["next"], now["changes"] + 1))
+    def one_pass(now: Column, _: Column) -> Column:
+        return unless_stable(now, state(now["next"], now["changes"] + 1))
+
+    def one_run(now: Column, run_no: Column) -> Column:
+        return unless_stable(now, F.aggregate(F.array_repeat(F.lit(0), F.pow(2, run_no).cast("int")), now, one_pass))
 
     def result(last: Column) -> Column:
         return F.struct(last["text"].alias("stable_text"), last["changes"].alias("rounds"))
 
-    # Without an escape, one pass does all there is to do.
-    passes = F.when(text.contains("%"), F.length(text) + 1).otherwise(1)
-    return F.aggregate(F.sequence(F.lit(1), passes), state(text, F.lit(0)), step, result)
+    last_run = F.when(text.contains("%"), F.ceil(F.log2(F.length(text)))).otherwise(0)
+    return F.aggregate(F.sequence(F.lit(0), last_run), state(text, F.lit(0)), one_run, result)
 
 
 def is_utf8(data: Column) -> Column:

@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from reqsieve.functions.labels import SQLI, XSS
 from reqsieve.functions.text import DIGIT
 
+# The text up to the next script element that only calls alert(<digits>), and those digits. Other
+# script tags are consumed whole; searching inside them would take quadratic time on unclosed ones.
+_NEXT_ALERT_SCRIPT = (
+    rf"(?i)\G((?:[^<]++|<(?!script)|<script[^>]*+(?!>alert\({DIGIT}++\)</script>))*+)"
+    rf"<script[^>]*+>alert\(({DIGIT}++)\)</script>"
+)
+
 
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
@@ -31,9 +38,7 @@ def xss_respellings(text: Column) -> Column:
         F.regexp_replace(text, "<(?i)script", "<SCRIPT"),
         F.regexp_replace(text, "<(?i)script", "<scr\x00ipt"),
         _replace(text, "alert", r"al\u0065rt"),
-        F.regexp_replace(
-            text, rf"<(?i)script[^>]*+>alert\(({DIGIT}+)\)</script>", "<img src=x onerror=alert($1)>"
-        ),
+        F.regexp_replace(text, _NEXT_ALERT_SCRIPT, "$1<img src=x onerror=alert($2)>"),
         F.regexp_replace(text, "(?i)javascript:", "JaVaScRiPt:"),
         F.regexp_replace(text, "<(?i:script|img|svg|body)", '<div id="x">$0'),
     )

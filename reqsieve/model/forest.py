@@ -17,6 +17,7 @@ from reqsieve.model.screening import informative_columns
 from reqsieve.operators.frames import with_computed
 from reqsieve.operators.sampling import class_weight, label_sizes, oversample
 from reqsieve.storage import files
+from reqsieve.storage.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class TrainingSet:
         n_rows = sum(sizes.values())
         ordered = rows.repartition(_partitions(n_rows), "row_id", "copy_no").sortWithinPartitions("row_id", "copy_no")
         weight = class_weight(sizes) if settings.class_weights else F.lit(1.0)
-        return cls(ordered.select("label", "screened", weight.alias("weight")), n_rows, slicer)
+        return cls(checkpoint(ordered.select("label", "screened", weight.alias("weight"))), n_rows, slicer)
 
 
 @dataclass(frozen=True)

@@ -34,6 +34,14 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay exactly as they are."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors.
 

@@ -11,10 +11,11 @@ from tests.support.tables import DataFolder
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder under TEST_DATA_DIR to use as sample data")
+    parser.addoption("--spark", action="append", default=[], metavar="KEY=VALUE", help="a further Spark setting")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
     """A session in a time zone half an hour off the hour, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -22,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
     }
+    settings.update(option.split("=", 1) for option in request.config.getoption("--spark"))
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
