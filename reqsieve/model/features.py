@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsieve.concurrency import map_concurrently
+from reqsieve.functions.numbers import percentage
 from reqsieve.functions.structure import FEATURE_NAMES, structure_features
+from reqsieve.operators.frames import record
 from reqsieve.operators.ngrams import CHARS, WORDS
 from reqsieve.operators.terms import CHAR_RULE, WORD_RULE, Cells, Vocabulary, VocabularyRule, fit_vocabulary
 from reqsieve.storage import files
@@ -99,6 +102,22 @@ def column_profile(documents: DataFrame, vocabularies: Sequence[Vocabulary]) ->
     )
 
 
+def block_statistics(documents: DataFrame, n_documents: int) -> DataFrame:
+    """Shape and density of each ``block`` of the documents' matrix, and of 'all' of it."""
+    vocabularies = fit_vocabularies(documents, n_documents)
+    widths = block_widths(vocabularies)
+
+    def statistics(block: str, first: int, width: int) -> Column:
+        filled = F.sum(F.when(F.col("column_no").between(first, first + width - 1), F.col("n_nonzero")))
+        shape = {"block": block, "n_rows": F.lit(n_documents).cast("long"), "n_columns": width}
+        return record(shape | {"n_nonzero": F.coalesce(filled, F.lit(0))})
+
+    firsts = accumulate(widths.values(), initial=0)
+    blocks = [*map(statistics, widths, firsts, widths.values()), statistics("all", 0, sum(widths.values()))]
+    density = percentage(F.col("n_nonzero"), F.col("n_rows") * F.col("n_columns"))
+    return column_profile(documents, vocabularies).agg(F.inline(F.array(*blocks))).withColumn("density_pct", density)
+
+
 @dataclass(frozen=True)
 class FeatureSpace:
     """All that is fitted to turn a text into a vector; training and scoring share one instance."""

@@ -29,10 +29,10 @@ class ForestSettings:
     """
 
     trees: int = 300
-    max_depth: int = 12
+    max_depth: int = 14
     min_leaf_rows: int = 2
     min_gain: float = 0.001
-    max_bins: int = 4
+    max_bins: int = 8
     terms_per_block: int | None = 192
     oversample: bool = True
     class_weights: bool = True

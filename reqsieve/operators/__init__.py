@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where tables are kept."""
+"""Transformations from DataFrames to DataFrames. None of them reads an input table itself."""

@@ -3,8 +3,9 @@
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 MAX_MERGED_PARTITIONS = 256
@@ -61,6 +62,12 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def empty(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimiser knows to have no rows, so that joins and unions with it vanish."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(1).select(nulls).limit(0)
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal, handed to Spark in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

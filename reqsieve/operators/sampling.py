@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsieve.functions.draws import SEED, Draw
-from reqsieve.functions.labels import LABELS, count_per_label, has_valid_label, is_attack
+from reqsieve.functions.labels import ATTACKS, BENIGN, LABELS, count_per_label, has_valid_label, is_attack
 
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
 HELD_OUT_SHARE = Fraction(3, 10)
@@ -152,6 +152,11 @@ def label_sizes(rows: DataFrame) -> Quota:
     return {label: size for label, size in zip(LABELS, rows.agg(*count_per_label()).first()) if size}
 
 
+def benign_shortfall(sizes: Quota) -> int:
+    """How many harmless rows are lacking for them to match the attacks."""
+    return max(sum(sizes.get(label, 0) for label in ATTACKS) - sizes.get(BENIGN, 0), 0)
+
+
 def class_weight(sizes: Quota) -> Column:
     """A row's weight such that every label weighs the same and the mean weight is 1."""
     weights = {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}

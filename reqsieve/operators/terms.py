@@ -1,6 +1,6 @@
 """Term counts, vocabularies and TF-IDF weights over the ``payload`` column."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -59,8 +59,8 @@ def _prepared(analyzer: Analyzer) -> Column:
     return analyzer.prepare(F.col("payload")).alias("prepared")
 
 
-def _expand_rows(documents: DataFrame, analyzer: Analyzer, expand, added: str) -> DataFrame:
-    """Replace ``payload`` by the columns that ``expand`` yields, repeating the other columns."""
+def _expand_rows(documents: DataFrame, analyzer: Analyzer, expand: Callable, added: str) -> DataFrame:
+    """Replace ``payload`` by ``added`` columns; ``expand`` yields row numbers followed by their values."""
     kept = documents.drop("payload").schema
     schema = StructType([*kept, *StructType.fromDDL(added)])
 
@@ -76,7 +76,7 @@ def _expand_rows(documents: DataFrame, analyzer: Analyzer, expand, added: str) -
 def term_counts(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """One row per document and distinct ``term``, with its occurrences ``tf``."""
 
-    def expand(prepared: pa.Array):
+    def expand(prepared: pa.Array) -> Iterator[tuple]:
         for counts in analyzer.count_terms(prepared):
             yield counts.row, counts.terms.take(counts.term), counts.tf.astype(np.int32)
 
@@ -86,7 +86,7 @@ def term_counts(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
 def term_weights(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per document and vocabulary ``term`` in it, with its TF-IDF ``weight``."""
 
-    def expand(prepared: pa.Array):
+    def expand(prepared: pa.Array) -> Iterator[tuple]:
         row, term_no, weight = vocabulary.weigh(prepared)
         yield row, vocabulary.terms.take(term_no), weight
 

@@ -7,19 +7,14 @@ from reqsieve.functions.draws import SEED, Draw
 from reqsieve.functions.labels import SQLI, XSS, is_attack
 from reqsieve.functions.requests import draw_context, place_in_context
 from reqsieve.operators.frames import spread
-from reqsieve.operators.sampling import ATTACK_SAMPLE_SHARE, drawn_attacks, label_sizes
+from reqsieve.operators.sampling import ATTACK_SAMPLE_SHARE, benign_shortfall, drawn_attacks, label_sizes
 from reqsieve.operators.variants import families, variants_of
-from reqsieve.reports import benign_shortfall, summarise
-from reqsieve.sources.synthetic import BENIGN_ROWS, XSS_ROWS, Templates
-from reqsieve.sources.tables import read_table, read_tables
+from reqsieve.reports import summarise
+from reqsieve.sources.synthetic import BENIGN_ROWS, TEMPLATE_TABLES, XSS_ROWS, load_templates
+from reqsieve.sources.tables import read_table
 from reqsieve.storage.releases import Releases
 
 
-def load_templates(spark: SparkSession, data_dir: str) -> Templates:
-    """The templates and slot words of a data folder."""
-    return Templates.load(*read_tables(spark, data_dir, "payload_templates", "slot_words"))
-
-
 def _texts_labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     return read_table(spark, data_dir, "payloads").where((F.col("label") == label) & F.col("payload").isNotNull())
 
@@ -41,7 +36,7 @@ def generate_xss_by_category(spark: SparkSession, data_dir: str, n_rows: int = X
 def top_up_benign(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Just enough generated harmless rows to match the attacks.
 
-    The corpus is written with them as ``payloads.parquet``, so its release can serve as a data folder.
+    The release is itself a data folder, with the grown corpus and the templates that were used.
     """
     payloads = read_table(spark, data_dir, "payloads")
     sizes = label_sizes(payloads)
@@ -51,6 +46,8 @@ def top_up_benign(spark: SparkSession, data_dir: str, out_dir: str | None = None
     additions = generated.withColumns({"row_id": row_id, "collected_at": F.current_timestamp()})
     with Releases.of_job(spark, "top_up_benign", out_dir).publish() as release:
         release.write("payloads.parquet", payloads.unionByName(additions.select(payloads.columns)))
+        for name in TEMPLATE_TABLES:
+            release.write(f"{name}.parquet", read_table(spark, data_dir, name))
         release.report["added_rows"] = shortfall
     return generated
 

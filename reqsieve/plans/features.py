@@ -5,20 +5,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reqsieve.functions.numbers import percentage
 from reqsieve.functions.structure import FEATURE_NAMES, structure_features
 from reqsieve.model.detector import FEATURE_SPACE_FILE
-from reqsieve.model.features import (
-    FeatureSpace,
-    block_widths,
-    column_profile,
-    fit_vocabularies,
-    vector_parts,
-    vector_summary,
-)
+from reqsieve.model.features import FeatureSpace, block_statistics, vector_parts, vector_summary
 from reqsieve.operators import profiles, terms
 from reqsieve.operators.curation import labelled
-from reqsieve.operators.frames import record, spread
+from reqsieve.operators.frames import spread
 from reqsieve.operators.ngrams import CHARS, WORDS
 from reqsieve.operators.sampling import label_sizes
 from reqsieve.operators.terms import CHAR_RULE, WORD_RULE, VocabularyRule
@@ -27,6 +19,7 @@ from reqsieve.sources.tables import read_table
 from reqsieve.stages.vectorize import vectorize
 from reqsieve.storage import files
 from reqsieve.storage.releases import Releases
+from reqsieve.storage.workspace import materialize
 
 
 def _all_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +44,7 @@ def manual_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_manual_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The hand-made features divided by their maxima, which are saved as ``scales.json``."""
-    features = spread(_documents(spark, data_dir)).select("row_id", *structure_features(F.col("payload")))
+    features = materialize(spread(_documents(spark, data_dir)).select("row_id", *structure_features(F.col("payload"))))
     peaks = features.agg(*[F.max(name).alias(name) for name in FEATURE_NAMES]).first()
     scales = {name: peaks[name] or 1 for name in FEATURE_NAMES}
     with Releases.of_job(spark, "scale_manual_features", out_dir).publish() as release:
@@ -119,18 +112,7 @@ def char_tfidf(spark: SparkSession, data_dir: str, rule: VocabularyRule = CHAR_R
 def matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape and density of each block of the feature matrix, without building it."""
     documents = _documents(spark, data_dir)
-    n_rows = documents.count()
-    vocabularies = fit_vocabularies(spread(documents), n_rows)
-    spans, start = {}, 0
-    for block, width in block_widths(vocabularies).items():
-        spans[block], start = range(start, start + width), start + width
-    blocks = []
-    for block, span in (spans | {"all": range(start)}).items():
-        filled = F.when(F.col("column_no").between(span.start, span.stop - 1), F.col("n_nonzero")).otherwise(0)
-        shape = {"block": block, "n_rows": F.lit(n_rows).cast("long"), "n_columns": len(span)}
-        blocks.append(record(shape | {"n_nonzero": F.coalesce(F.sum(filled), F.lit(0))}))
-    stats = column_profile(spread(documents), vocabularies).agg(F.inline(F.array(*blocks)))
-    return stats.withColumn("density_pct", percentage(F.col("n_nonzero"), F.col("n_rows") * F.col("n_columns")))
+    return block_statistics(spread(documents), documents.count())
 
 
 def vectorize_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

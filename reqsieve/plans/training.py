@@ -14,8 +14,8 @@ from reqsieve.model.experiments import SplitMatrix
 from reqsieve.model.forest import ForestSettings
 from reqsieve.operators.metrics import recorded_split
 from reqsieve.operators.sampling import TRAIN, in_split, with_split
-from reqsieve.plans.augmentation import load_templates
 from reqsieve.plans.curation import dedup_payloads
+from reqsieve.sources.synthetic import load_templates
 from reqsieve.sources.tables import read_table
 from reqsieve.stages.analyse import analyse
 from reqsieve.stages.collect import CollectSettings

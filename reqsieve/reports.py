@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsieve.functions.labels import ATTACKS, BENIGN
 from reqsieve.operators.frames import collect_at_most
+from reqsieve.operators.sampling import benign_shortfall
 from reqsieve.storage.releases import Release
 
 MAX_SUMMARY_ROWS = 10_000
@@ -30,11 +30,6 @@ def report_skipped_files(release: Release, skipped: DataFrame) -> None:
         log.warning("%d files were skipped; see %s for the reasons", n_skipped, release.path("skipped_files"))
 
 
-def benign_shortfall(sizes: dict[str, int]) -> int:
-    """How many harmless rows are lacking for them to match the attacks."""
-    return max(sum(sizes.get(label, 0) for label in ATTACKS) - sizes.get(BENIGN, 0), 0)
-
-
 def warn_if_benign_minority(sizes: dict[str, int]) -> None:
     """A corpus with too few harmless rows tends to give a detector with many false alarms."""
     if shortfall := benign_shortfall(sizes):

@@ -16,7 +16,9 @@ from reqsieve.functions.draws import HEX_ALPHABET, SEED, TOKEN_ALPHABET, Draw
 from reqsieve.functions.labels import BENIGN, XSS
 from reqsieve.functions.requests import draw_context, place_in_context
 from reqsieve.operators.frames import collect_at_most, constant
+from reqsieve.sources.tables import read_tables
 
+TEMPLATE_TABLES = ("payload_templates", "slot_words")
 BENIGN_ROWS = 150_000
 XSS_ROWS = 200_000
 BENIGN_SOURCE = "synthetic_legit"
@@ -145,3 +147,8 @@ class Templates:
             of_template([t.category for t in templates], "string").alias("category"),
             F.array_join(F.transform(choices, choose), "").alias("payload"),
         )
+
+
+def load_templates(spark: SparkSession, data_dir: str) -> Templates:
+    """The templates and slot words of a data folder."""
+    return Templates.load(*read_tables(spark, data_dir, *TEMPLATE_TABLES))

@@ -53,7 +53,7 @@ def collect(release: Release, data_dir: str, settings: CollectSettings = Collect
     listing, csv, log_lines, list_lines = read_tables(
         release.spark, data_dir, "source_files", "csv_files", "http_log_lines", "wordlist_lines"
     )
-    templates = synthetic.Templates.load(*read_tables(release.spark, data_dir, "payload_templates", "slot_words"))
+    templates = synthetic.load_templates(release.spark, data_dir)
     skipped = (
         csv_files.skipped_files(listing, csv)
         .unionByName(delivery.missing_files(listing, delivery.HTTP_LOG, log_lines))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reqsieve.operators.frames import empty
 from reqsieve.storage.releases import Release, Releases
 
 # Up to this many 8-byte key hashes are broadcast, so that the stored rows are scanned but not
@@ -36,7 +37,7 @@ class _PartedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last complete delivery."""
-        return self._current(self._scan(self._parts()))
+        return self._rows_of(self._parts())
 
     def apply(
         self,
@@ -76,16 +77,19 @@ class _PartedTable:
         return latest.report["parts"] if latest else []
 
     def _empty(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(self.schema)]
-        return self.releases.spark.range(1).select(nulls).limit(0)
+        return empty(self.releases.spark, self.schema)
 
     def _read_part(self, path: str) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
         return self.releases.spark.read.schema(schema).parquet(f"{self.releases.root}/{path}").select(schema.names)
 
-    def _scan(self, parts: list[dict]) -> DataFrame:
+    def _rows_of(self, parts: list[dict], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows of some parts. ``narrow`` picks keys before their versions are compared."""
         frames = [self._read_part(part["path"]) for part in parts] or [self._empty()]
-        return reduce(DataFrame.unionByName, (rows.withColumn("part_no", F.lit(no)) for no, rows in enumerate(frames)))
+        if len(frames) == 1:
+            return narrow(frames[0])
+        versions = [rows.withColumn("part_no", F.lit(part_no)) for part_no, rows in enumerate(frames)]
+        return self._current(narrow(reduce(DataFrame.unionByName, versions)))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; adaptive execution splits large ones."""
@@ -93,14 +97,19 @@ class _PartedTable:
 
     def _matching(self, parts: list[dict], incoming: DataFrame, match_on: Sequence[str] | None) -> DataFrame:
         n_rows, *touched = incoming.agg(F.count("*"), *map(F.collect_set, self.partition_by)).first()
-        versions = self._scan(parts)
-        for column, values in zip(self.partition_by, touched):
-            versions = versions.where(F.col(column).isin(values))
-        key_hash = F.xxhash64(*(match_on or self.key))
+        # A hash depends on the type as well as the value, so incoming keys take the stored types.
+        fields = StructType.fromDDL(self.schema)
+        key_hash = F.xxhash64(*[F.col(name).cast(fields[name].dataType) for name in match_on or self.key])
         wanted = incoming.select(key_hash.alias("key_hash"))
         if n_rows <= MAX_BROADCAST_KEYS:
             wanted = F.broadcast(wanted)
-        return self._current(versions.join(wanted, key_hash == F.col("key_hash"), "left_semi"))
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            for column, values in zip(self.partition_by, touched):
+                stored = stored.where(F.col(column).isin(values))
+            return stored.join(wanted, key_hash == F.col("key_hash"), "left_semi")
+
+        return self._rows_of(parts, narrow)
 
     def _compact(self, parts: list[dict], release: Release) -> list[dict]:
         kept, newest = parts[:-PARTS_PER_GENERATION], parts[-PARTS_PER_GENERATION:]
@@ -108,7 +117,7 @@ class _PartedTable:
         if len(newest) < PARTS_PER_GENERATION or newest[0]["generation"] != generation:
             return parts
         name = f"generation-{generation + 1}"
-        release.write(name, self._clustered(self._current(self._scan(newest))), *self.partition_by)
+        release.write(name, self._clustered(self._rows_of(newest)), *self.partition_by)
         return self._compact([*kept, {"path": f"{release.name}/{name}", "generation": generation + 1}], release)
 
 

@@ -18,8 +18,8 @@ from reqsieve.model.detector import Detector
 from reqsieve.model.enrichment import EnrichmentSettings, targeted_rows
 from reqsieve.model.features import FeatureSpace
 from reqsieve.model.forest import Forest, ForestSettings
-from reqsieve.plans.augmentation import load_templates
 from reqsieve.plans.live import RETRAINING_CUT_OFF
+from reqsieve.sources.synthetic import load_templates
 from reqsieve.storage.releases import Releases
 from reqsieve.streaming.decisions import filter_arriving_requests
 from reqsieve.streaming.runner import StreamJob
