@@ -9,9 +9,9 @@ from reqsieve.functions.text import decode_utf8, is_utf8, or_empty, strip
 METHODS_WITH_BODY = ("POST", "PUT", "PATCH")
 # Query and form parameters through which injected text commonly arrives.
 PARAMETER_NAMES = (
-    "q search name input value data text comment message title content body redirect url ref src "
-    "href page next return"
-).split()
+    "q", "search", "name", "input", "value", "data", "text", "comment", "message", "title",
+    "content", "body", "redirect", "url", "ref", "src", "href", "page", "next", "return",
+)
 # Chance of each place for a bare payload, in twentieths.
 CONTEXT_CHANCES = {"raw": 11, "qs": 3, "form": 3, "path": 3}
 

@@ -23,11 +23,14 @@ COUNTED_SYMBOLS = {
 }
 # Attack keywords, looked for anywhere in the lower-cased text, by family.
 KEYWORDS = {
-    "sql": (
-        "select union insert drop update delete where having exec xp_ information_schema sleep "
-        "benchmark cast convert"
-    ).split(),
-    "xss": "script onerror onload alert javascript iframe document. cookie eval( src= href= onclick".split(),
+    "sql": [
+        "select", "union", "insert", "drop", "update", "delete", "where", "having", "exec", "xp_",
+        "information_schema", "sleep", "benchmark", "cast", "convert",
+    ],
+    "xss": [
+        "script", "onerror", "onload", "alert", "javascript", "iframe", "document.", "cookie", "eval(",
+        "src=", "href=", "onclick",
+    ],
 }
 # Shapes of a tautology (1=1), a script tag and an event handler (onload=). The handler's name is
 # read only up to the next place where one could start, so "ononon..." costs linear time.
