@@ -17,7 +17,7 @@ from reqsieve.concurrency import map_concurrently
 from reqsieve.functions.numbers import percentage
 from reqsieve.functions.structure import FEATURE_NAMES, structure_features
 from reqsieve.operators.frames import record
-from reqsieve.operators.ngrams import CHARS, WORDS
+from reqsieve.operators.ngrams import CHARS, WORDS, in_slices
 from reqsieve.operators.terms import CHAR_RULE, WORD_RULE, Cells, Vocabulary, VocabularyRule, fit_vocabulary
 from reqsieve.storage import files
 
@@ -88,7 +88,7 @@ def column_profile(documents: DataFrame, vocabularies: Sequence[Vocabulary]) ->
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         peak, filled = np.zeros(width), np.zeros(width, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             _, column, value = _unscaled_cells(vocabularies, batch["inputs"])
             np.maximum.at(peak, column, value)
             filled += np.bincount(column, minlength=width)
@@ -139,7 +139,10 @@ class FeatureSpace:
 
     def encode(self, inputs: pa.StructArray) -> pa.StructArray:
         """The vectors of one Arrow batch of prepared texts. Runs inside tasks."""
-        return _sparse_vectors(_unscaled_cells(self.vocabularies, inputs), len(inputs), self.scales)
+        return pa.concat_arrays(
+            _sparse_vectors(_unscaled_cells(self.vocabularies, texts), len(texts), self.scales)
+            for texts in in_slices([inputs])
+        )
 
     def vectorize(self, text: Column) -> Column:
         """The text's sparse Spark ML vector. Nothing is refitted, so values may exceed 1."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+MIN_BYTES_PER_TASK = 16 << 10
 MAX_MERGED_PARTITIONS = 256
 # monotonically_increasing_id() keeps the position within the partition in this many low bits.
 POSITION_BITS = 33
@@ -20,7 +21,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if estimated_bytes < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    tasks = min(cores, estimated_bytes // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,10 +1,23 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Joins between sides of very different size, or with a key that holds a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 500_000
 MAX_SALTED_KEYS = 100_000
+MAX_BROADCAST_KEYS = 4_000_000
+
+
+def narrow_to_keys(large: DataFrame, wanted: DataFrame, n_wanted: int, *key: Column | str) -> DataFrame:
+    """At least those rows of ``large`` whose key occurs among the ``n_wanted`` rows of ``wanted``.
+
+    If those are few enough, their 8-byte key hashes are broadcast and ``large`` is filtered where
+    it is read, ahead of any shuffle. Otherwise it is left whole for the exact join that follows.
+    """
+    if n_wanted > MAX_BROADCAST_KEYS:
+        return large
+    hashes = wanted.select(F.xxhash64(*key).alias("key_hash"))
+    return large.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
 
 
 def join_salted(

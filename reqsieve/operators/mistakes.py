@@ -11,11 +11,11 @@ from reqsieve.functions.labels import ATTACKS, BENIGN, SQLI, XSS, is_attack, is_
 from reqsieve.functions.numbers import percentage
 from reqsieve.operators.curation import labelled, with_defaults
 from reqsieve.operators.frames import collect_at_most, spread
+from reqsieve.operators.joins import join_salted
 from reqsieve.operators.metrics import VERSION, scored_in
 from reqsieve.operators.ngrams import WORDS
 from reqsieve.operators.profiles import rank_by_gap, term_holders
 from reqsieve.operators.sampling import TEST, VAL, label_sizes
-from reqsieve.operators.skew import join_salted
 from reqsieve.operators.terms import term_counts
 from reqsieve.storage import files
 from reqsieve.storage.text_formats import VERSION_FOLDER, version_folder, write_csv

@@ -6,8 +6,8 @@ the input through an aggregation. Here an n-gram is an integer, and only a batch
 n-grams ever become strings.
 """
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pandas as pd
@@ -17,8 +17,10 @@ from pyspark.sql import Column
 
 from reqsieve.functions.tokens import padded_pieces, word_tokens
 
-# Batches are worked through in slices of about this many symbols, to bound a task's memory.
-SLICE_SYMBOLS = 500_000
+# Counting needs about a hundred times the memory of the texts, so batches are taken in slices.
+SLICE_BYTES = 2 << 20
+
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 
 class TermCounts(NamedTuple):
@@ -42,23 +44,29 @@ class Analyzer(NamedTuple):
     count_terms: Callable[[pa.Array], Iterator[TermCounts]]
 
 
-def _slices(lengths: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Cut a batch between rows; yields each slice and the row number of each of its symbols."""
-    slice_no = (np.cumsum(lengths) - lengths) // SLICE_SYMBOLS
-    starts = np.flatnonzero(np.diff(slice_no, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(lengths)]):
-        yield slice(start, end), np.repeat(np.arange(start, end), lengths[start:end])
+def in_slices(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The same rows in pieces of at most ``SLICE_BYTES``; a larger row is a piece of its own."""
+    for batch in batches:
+        if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
+            yield from in_slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        else:
+            yield batch
 
 
 def _count_grams(
     alphabet: pa.Array,
     symbol: np.ndarray,
-    row: np.ndarray,
+    lengths: pa.Array,
     sizes: range,
     separator: str,
     is_edge: np.ndarray | bool = False,
 ) -> Iterator[TermCounts]:
-    """Count runs of symbols in each row. Edge symbols may start or end a run but not be inside."""
+    """Count the runs of each size in rows whose symbols, positions in ``alphabet``, lie end to end.
+
+    A run is numbered by the pair of the shorter run before it and its last symbol. Edge symbols
+    may start or end a run but not be inside one.
+    """
+    row = np.repeat(np.arange(len(lengths)), lengths)
     has_next = np.diff(row, append=-1) == 0
     is_inner = has_next & np.logical_not(is_edge)
     end, gram, terms = np.arange(len(symbol)), symbol, alphabet
@@ -75,18 +83,16 @@ def _count_grams(
 
 
 def _count_word_terms(tokens: pa.Array) -> Iterator[TermCounts]:
-    for rows, row in _slices(pc.list_value_length(tokens).to_numpy()):
-        encoded = tokens[rows].flatten().cast(pa.string()).dictionary_encode()
-        symbol = encoded.indices.to_numpy().astype(np.int64)
-        yield from _count_grams(encoded.dictionary, symbol, row, range(1, 3), " ")
+    encoded = tokens.flatten().cast(pa.string()).dictionary_encode()
+    symbol = encoded.indices.to_numpy().astype(np.int64)
+    return _count_grams(encoded.dictionary, symbol, pc.list_value_length(tokens), range(1, 3), " ")
 
 
 def _count_char_terms(texts: pa.Array) -> Iterator[TermCounts]:
-    for rows, row in _slices(pc.utf8_length(texts).to_numpy()):
-        code_points = np.frombuffer("".join(texts[rows].to_pylist()).encode("utf-32-le"), "<u4")
-        symbol, used = pd.factorize(code_points)
-        alphabet = pa.array(map(chr, used), pa.string())
-        yield from _count_grams(alphabet, symbol, row, range(3, 6), "", code_points == ord(" "))
+    code_points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")
+    symbol, used = pd.factorize(code_points)
+    alphabet = pa.array(map(chr, used), pa.string())
+    return _count_grams(alphabet, symbol, pc.utf8_length(texts), range(3, 6), "", code_points == ord(" "))
 
 
 WORDS = Analyzer("word", word_tokens, _count_word_terms)

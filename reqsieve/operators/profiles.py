@@ -11,7 +11,7 @@ from reqsieve.functions.labels import LABELS, count_per_label
 from reqsieve.functions.structure import FEATURE_NAMES, KEYWORDS, has_free_keyword, structure_features
 from reqsieve.functions.text import or_empty
 from reqsieve.operators.frames import one_row_each, top_rows, with_computed
-from reqsieve.operators.ngrams import WORDS, Analyzer
+from reqsieve.operators.ngrams import WORDS, Analyzer, in_slices
 from reqsieve.operators.terms import term_counts
 
 MARKER_TERMS = 100
@@ -117,7 +117,7 @@ def frequent_terms(
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for batch in batches:
+        for batch in in_slices(batches):
             for counts in analyzer.count_terms(batch["prepared"]):
                 pending.append(pa.table({"term": counts.terms, "n": counts.totals()}))
                 if sum(map(len, pending)) > 4 * counters:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsieve.operators.frames import top_rows
-from reqsieve.operators.ngrams import CHARS, WORDS, Analyzer
+from reqsieve.operators.ngrams import CHARS, WORDS, Analyzer, in_slices
 
 
 class VocabularyRule(NamedTuple):
@@ -65,7 +65,7 @@ def _expand_rows(documents: DataFrame, analyzer: Analyzer, expand: Callable, add
     schema = StructType([*kept, *StructType.fromDDL(added)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for row, *values in expand(batch["prepared"]):
                 repeated = [batch[name].take(row) for name in kept.names]
                 yield pa.record_batch([*repeated, *values], names=schema.names)
@@ -100,7 +100,7 @@ def term_statistics(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for counts in analyzer.count_terms(batch["prepared"]):
                 held = np.bincount(counts.term)
                 yield pa.record_batch({"term": counts.terms, "total": counts.totals(), "held": held})
@@ -125,9 +125,12 @@ def fit_vocabulary(documents: DataFrame, rule: VocabularyRule, n_documents: int)
 def known_occurrences(prepared: Column, vocabulary: Vocabulary) -> Column:
     """How many of a prepared text's term occurrences the vocabulary knows."""
 
+    def per_row(texts: pa.Array) -> pa.Array:
+        row, _, count = vocabulary.count_known(texts)
+        return pa.array(np.bincount(row, count, len(texts)).astype(np.int64))
+
     @F.arrow_udf("long")
     def count_known(batch: pa.Array) -> pa.Array:
-        row, _, count = vocabulary.count_known(batch)
-        return pa.array(np.bincount(row, count, len(batch)).astype(np.int64))
+        return pa.concat_arrays([per_row(texts) for texts in in_slices([batch])])
 
     return count_known(prepared)

@@ -8,8 +8,8 @@ from reqsieve.functions.variants import respellings
 from reqsieve.operators.components import connected_components
 from reqsieve.operators.curation import cleaned
 from reqsieve.operators.frames import one_row_each
+from reqsieve.operators.joins import join_salted
 from reqsieve.operators.sampling import TEST, TRAIN, VAL
-from reqsieve.operators.skew import join_salted
 from reqsieve.storage.workspace import materialize
 
 VARIANT_SUFFIX = "_obfuscated"

@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsieve.operators.frames import empty
+from reqsieve.operators.joins import narrow_to_keys
 from reqsieve.storage.releases import Release, Releases
 
-# Up to this many 8-byte key hashes are broadcast, so that the stored rows are scanned but not
-# shuffled. Larger deliveries are matched by an ordinary join.
-MAX_BROADCAST_KEYS = 4_000_000
 # This many parts of one generation are rewritten as one of the next. Both the number of parts and
 # the number of times that a row is rewritten grow only with the logarithm of the deliveries.
 PARTS_PER_GENERATION = 8
@@ -99,15 +97,12 @@ class _PartedTable:
         n_rows, *touched = incoming.agg(F.count("*"), *map(F.collect_set, self.partition_by)).first()
         # A hash depends on the type as well as the value, so incoming keys take the stored types.
         fields = StructType.fromDDL(self.schema)
-        key_hash = F.xxhash64(*[F.col(name).cast(fields[name].dataType) for name in match_on or self.key])
-        wanted = incoming.select(key_hash.alias("key_hash"))
-        if n_rows <= MAX_BROADCAST_KEYS:
-            wanted = F.broadcast(wanted)
+        key = [F.col(name).cast(fields[name].dataType) for name in match_on or self.key]
 
         def narrow(stored: DataFrame) -> DataFrame:
             for column, values in zip(self.partition_by, touched):
                 stored = stored.where(F.col(column).isin(values))
-            return stored.join(wanted, key_hash == F.col("key_hash"), "left_semi")
+            return narrow_to_keys(stored, incoming, n_rows, *key)
 
         return self._rows_of(parts, narrow)
 

@@ -11,6 +11,7 @@ from reqsieve.functions.decisions import BLOCK_THRESHOLD
 from reqsieve.functions.times import utc_day
 from reqsieve.model.detector import Detector
 from reqsieve.operators.frames import spread
+from reqsieve.operators.joins import narrow_to_keys
 from reqsieve.operators.traffic import with_decision, with_payload
 from reqsieve.storage.incremental import AppendLog
 from reqsieve.streaming.runner import StreamJob
@@ -24,8 +25,9 @@ def recorded_decisions(job: StreamJob, batch: DataFrame) -> DataFrame:
     The batch's range of ids is pushed into the scan, which skips the rest of the scores' history
     wherever ids grow with time.
     """
-    lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-    decided = with_decision(job.read("live_scores").where(F.col("request_id").between(lowest, highest)))
+    n_rows, lowest, highest = batch.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
+    in_range = job.read("live_scores").where(F.col("request_id").between(lowest, highest))
+    decided = with_decision(narrow_to_keys(in_range, batch, n_rows, "request_id"))
     return decided.select("request_id", "scored_at", "model_version", "threat", "confidence", "allow").distinct()
 
 

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pathlib import Path
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -17,7 +18,7 @@ from reqsieve.functions.structure import FEATURE_NAMES, KEYWORDS
 from reqsieve.operators import frames, ngrams
 from reqsieve.operators.curation import labelled
 from reqsieve.operators.profiles import frequent_terms
-from reqsieve.operators.terms import WORD_RULE
+from reqsieve.operators.terms import WORD_RULE, Vocabulary
 from reqsieve.plans.mistakes_sql import FALSE_POSITIVES
 from reqsieve.sources.tables import read_table
 from reqsieve.storage.releases import Releases
@@ -102,17 +103,20 @@ def test_term_counts(spark, data, job, terms_of):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.text("ab😀\0", min_size=1, max_size=7), max_size=4)), st.integers(1, 50))
-def test_counts_do_not_depend_on_how_a_batch_is_sliced(rows, slice_symbols):
-    padded = pa.array([" ".join(["", *pieces, ""]) for pieces in rows], pa.string())
-    with mock.patch.object(ngrams, "SLICE_SYMBOLS", slice_symbols):
-        found = [
-            (row, counts.terms[term].as_py(), tf)
-            for counts in ngrams.CHARS.count_terms(padded)
-            for row, term, tf in zip(counts.row, counts.term, counts.tf)
-        ]
-    expected = [(n, *count) for n, pieces in enumerate(rows) for count in plain.char_terms(" ".join(pieces)).items()]
-    assert sorted(found) == sorted(expected)
+@given(st.lists(st.lists(st.text("ab😀\0", min_size=1, max_size=7), max_size=4)), st.integers(1, 200))
+def test_weights_do_not_depend_on_the_batch_to_the_last_bit(rows, slice_bytes):
+    def weights_per_row(batch):
+        row, term_no, weight = vocabulary.weigh(batch)
+        return [dict(zip(term_no[row == n], weight[row == n])) for n in range(len(batch))]
+
+    texts = [" ".join(["", *pieces, ""]) for pieces in rows]
+    expected, batch = plain.Vocabulary(texts, plain.char_terms, 50, 1), pa.array(texts, pa.string())
+    vocabulary = Vocabulary(ngrams.CHARS, pa.array(list(expected.idf), pa.string()), np.array([*expected.idf.values()]))
+    with mock.patch.object(ngrams, "SLICE_BYTES", slice_bytes):
+        sliced = [weights for piece in ngrams.in_slices([batch]) for weights in weights_per_row(piece)]
+    assert sliced == weights_per_row(batch)
+    for weights, text in zip(sliced, texts, strict=True):
+        assert weights == pytest.approx({expected.numbers[term]: w for term, w in expected.weights(text).items()})
 
 
 def test_vocabularies(spark, data, space):

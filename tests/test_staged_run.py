@@ -4,11 +4,12 @@ from pathlib import Path
 import pytest
 
 from reqsieve import cli, plans
-from reqsieve.errors import StageError
+from reqsieve.errors import MissingInputError, StageError
 from reqsieve.model.forest import ForestSettings
 from reqsieve.plans.curation_sql import LABEL_BALANCE
 from reqsieve.stages.collect import CollectSettings
 from reqsieve.stages.run import STAGE_NAMES, RunSettings, run_stage
+from reqsieve.stages.train import train
 from reqsieve.storage.releases import Releases
 from tests.support.tables import assert_rows, records
 
@@ -49,6 +50,13 @@ def test_a_stage_checks_for_its_inputs(spark, folder, out_dir):
         run_stage(spark, "train_and_validate", folder.dir, out_dir, SETTINGS)
 
 
+def test_training_refuses_a_matrix_without_labels(spark, out_dir):
+    with Releases(spark, out_dir).publish() as features:
+        features.write("matrix", spark.range(3).toDF("row_id"))
+    with pytest.raises(MissingInputError, match="lacks the columns .'label', 'features'."):
+        train(features, features)
+
+
 def test_a_single_job_from_the_command_line(spark, hostile, out_dir):
     assert cli.main(["job", "label_distribution", "--data", hostile.dir, "--result", out_dir]) == 0
     assert_rows(spark.read.parquet(out_dir), hostile.query(LABEL_BALANCE))

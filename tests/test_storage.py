@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reqsieve.errors import MissingInputError
+from reqsieve.operators import joins
+from reqsieve.operators.joins import join_salted
 from reqsieve.operators.numbering import with_row_id
-from reqsieve.operators.skew import join_salted
 from reqsieve.storage import incremental
 from reqsieve.storage.incremental import AppendLog, KeyedTable
 from reqsieve.storage.releases import Releases
@@ -39,7 +40,7 @@ def test_two_writers_cannot_publish_the_same_release(spark, out_dir):
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_upserts_survive_compaction(spark, out_dir, monkeypatch, broadcast_limit):
     monkeypatch.setattr(incremental, "PARTS_PER_GENERATION", 2)
-    monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
     table = KeyedTable(Releases(spark, out_dir), "id long, n long", ["id"])
     assert table.read().count() == 0
     for first in (0, 1, 2, 3, 1, 4):
