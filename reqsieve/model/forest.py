@@ -41,7 +41,7 @@ class ForestSettings:
 
 def _partitions(n_rows: int) -> int:
     """Bootstrap draws depend on the partitioning, so it follows from the rows and not the cluster."""
-    return max(1, min(n_rows // 1_000, 8), n_rows // 50_000)
+    return max(1, min(n_rows // 500, 8), n_rows // 50_000)
 
 
 def class_index(code: Column, n_classes: int) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from reqsieve.functions.causes import false_positive_group
 from reqsieve.functions.decisions import PROBABILITIES
 from reqsieve.functions.labels import is_attack
-from reqsieve.model import enrichment, experiments
+from reqsieve.model import experiments
 from reqsieve.model.boosting import BoostingSettings
 from reqsieve.model.detector import Detector
-from reqsieve.model.enrichment import EnrichmentSettings
+from reqsieve.model.enrichment import HISTORY_SCHEMA, Enrichment, EnrichmentSettings
 from reqsieve.model.experiments import SplitMatrix
 from reqsieve.model.forest import ForestSettings
 from reqsieve.operators.metrics import recorded_split
@@ -121,9 +121,10 @@ def enrich_until_gate_passes(
 ) -> DataFrame:
     """Retrain with harmless rows aimed at the false alarms until the limits hold; a row per attempt."""
     corpus = with_split(materialize(dedup_payloads(spark, data_dir)), forest.seed)
-    templates, fp_advice = load_templates(spark, data_dir), read_table(spark, data_dir, "fp_advice")
+    loop = Enrichment(load_templates(spark, data_dir), read_table(spark, data_dir, "fp_advice"), forest, settings)
     with Releases.of_job(spark, "enrich_until_gate_passes", out_dir).publish() as release:
-        detector, release.report["attempts"] = enrichment.enrich(corpus, templates, fp_advice, forest, settings)
+        detector, grown, release.report["attempts"] = loop.run(corpus)
         detector.save(release)
-        release.write("split", corpus.select("row_id", "split"))
-    return spark.createDataFrame(release.report["attempts"], enrichment.HISTORY_SCHEMA)
+        release.write("corpus", grown.drop("split"))
+        release.write("split", grown.select("row_id", "split"))
+    return spark.createDataFrame(release.report["attempts"], HISTORY_SCHEMA)

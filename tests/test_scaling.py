@@ -1,4 +1,4 @@
-"""Properties that results alone don't show: the shape of plans, and time on adversarial texts."""
+"""Properties that results alone don't show: plan shapes, recovery, and time on adversarial texts."""
 
 import re
 import time
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reqsieve import plans
 from reqsieve.sources.tables import SCHEMAS
-from tests.support.tables import DataFolder
+from tests.support.tables import DataFolder, assert_rows, tuples
 
 
 def plan_of(result, capsys) -> str:
@@ -47,6 +47,16 @@ def test_metrics_read_no_text_and_push_their_split_into_the_scan(spark, hostile,
     assert "EqualTo(split,test)" in plan
 
 
+@pytest.mark.parametrize("job", [plans.variant_families, plans.merge_new_collections])
+def test_a_result_survives_the_loss_of_everything_that_executors_hold(spark, hostile, job):
+    result = job(spark, hostile.dir)
+    before, environment = tuples(result), spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    assert_rows(result, before)
+
+
 @pytest.fixture(scope="module")
 def repetitive(spark, tmp_path_factory):
     """Made-up megabyte texts on which a backtracking pattern or a wasteful loop would take minutes."""
