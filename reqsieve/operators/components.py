@@ -1,26 +1,18 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by local contraction (Lacki, Mirrokni and Wlodarczyk, 2018)."""
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsieve.functions.draws import Draw
 from reqsieve.storage.workspace import materialize
 
-# Once contraction has left no more edges than this (32 MB), one task resolves them.
-MAX_REMAINING_EDGES = 2_000_000
-
 
 def _leaders(edges: DataFrame, level: int) -> DataFrame:
-    """Each node's ``leader``: whichever of itself and its neighbours draws the lowest number."""
-    ends = F.explode(F.array("a", "b"))
-    neighbours = edges.withColumn("node", ends).withColumn("other", ends)
-    draw = Draw.of(F.col("other"), "contraction", level)
-    return neighbours.groupBy("node").agg(F.min_by("other", draw.bits).alias("leader"))
+    """Each node's ``leader``: whichever node within two steps of it draws the lowest number."""
+    lowest = F.min_by("leader", Draw.of(F.col("leader"), "contraction", level).bits).alias("leader")
+    steps = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "via"))
+    one_step = steps.select("via", F.explode(F.array("via", "node")).alias("leader")).groupBy("via").agg(lowest)
+    return steps.join(one_step, "via").groupBy("node").agg(lowest)
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -30,32 +22,18 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _resolve_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Components of a small graph, by hooking roots to lower ones and halving the paths."""
-    ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack([batch["a"], batch["b"]]) for batch in batches)])
-    nodes, (a, b) = np.unique(ends), np.searchsorted(np.unique(ends), ends)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-
-def connected_components(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the ends of the undirected edges ``a, b``; a component is a member's id.
 
-    Each level merges nodes into a random neighbour, which shrinks any graph by a constant factor,
-    so long chains need only logarithmically many levels. Both sides of every join are stored
-    tables, which lets adaptive execution split the partition of a node with very many edges.
+    Each level merges nodes into a random one nearby, until no edge is left. That shrinks any graph
+    by a constant factor, so long chains need only logarithmically many levels, and a star needs one.
+    Adaptive execution splits the partition of a node with very many edges.
     """
     edges, levels = materialize(edges), []
-    for level in count():
-        levels.append(materialize(_leaders(edges, level)))
+    while not levels or not edges.isEmpty():
+        levels.append(materialize(_leaders(edges, len(levels))))
         edges = materialize(_contract(edges, levels[-1]))
-        if edges.count() <= max_remaining:
-            break
-    components = edges.coalesce(1).mapInArrow(_resolve_remainder, "node long, component long")
+    components = levels.pop().toDF("node", "component")
     for leaders in reversed(levels):
         followed = leaders.join(components.toDF("leader", "component"), "leader", "left")
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
