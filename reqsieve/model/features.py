@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from reqsieve.concurrency import map_concurrently
 from reqsieve.functions.numbers import percentage
 from reqsieve.functions.structure import FEATURE_NAMES, structure_features
+from reqsieve.operators.batches import in_slices
 from reqsieve.operators.frames import record
-from reqsieve.operators.ngrams import CHARS, WORDS, in_slices
+from reqsieve.operators.ngrams import CHARS, WORDS
 from reqsieve.operators.terms import CHAR_RULE, WORD_RULE, Cells, Vocabulary, VocabularyRule, fit_vocabulary
 from reqsieve.storage import files
 

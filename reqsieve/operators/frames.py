@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 MIN_BYTES_PER_TASK = 16 << 10
 MAX_MERGED_PARTITIONS = 256
+COPIES_PER_BLOCK = 64
 # monotonically_increasing_id() keeps the position within the partition in this many low bits.
 POSITION_BITS = 33
 
@@ -34,13 +35,33 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def repeated(rows: DataFrame, copies: str, key: str, largest_mean: float) -> DataFrame:
+    """Each row as often as its column ``copies`` says, with a ``copy_no`` from 0.
+
+    Copies are made in blocks, so no row ever holds them all. If some rows are expected to need
+    several blocks, by ``largest_mean``, the blocks are first dealt out over all partitions.
+    """
+    last, first = F.col(copies).cast("long") - 1, F.col("first_copy")
+    block_starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))
+    blocks = rows.where(last >= 0).withColumn("first_copy", F.explode(block_starts))
+    if largest_mean > COPIES_PER_BLOCK:
+        blocks = blocks.repartition(shuffle_partitions(rows.sparkSession), key, first)
+    copy_no = F.explode(F.sequence(first, F.least(last, first + COPIES_PER_BLOCK - 1)))
+    return blocks.withColumn("copy_no", copy_no).drop("first_copy")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def top_rows(grouped: DataFrame, limit: int, *order: Column | str) -> DataFrame:
     """The first ``limit`` rows of an aggregation's result in the given order.
 
     Spark merges the leaders of all partitions in one task. When there are thousands of partitions,
     their leaders are first merged in groups.
     """
-    if int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_MERGED_PARTITIONS:
+    if shuffle_partitions(grouped.sparkSession) > MAX_MERGED_PARTITIONS:
         position = F.monotonically_increasing_id() % (1 << POSITION_BITS)
         grouped = grouped.sortWithinPartitions(*order).where(position < limit).repartition(MAX_MERGED_PARTITIONS)
     return grouped.orderBy(*order).limit(limit)

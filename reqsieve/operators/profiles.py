@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from reqsieve.functions.labels import LABELS, count_per_label
 from reqsieve.functions.structure import FEATURE_NAMES, KEYWORDS, has_free_keyword, structure_features
 from reqsieve.functions.text import or_empty
+from reqsieve.operators.batches import in_slices
 from reqsieve.operators.frames import one_row_each, top_rows, with_computed
-from reqsieve.operators.ngrams import WORDS, Analyzer, in_slices
+from reqsieve.operators.ngrams import WORDS, Analyzer
 from reqsieve.operators.terms import term_counts
 
 MARKER_TERMS = 100

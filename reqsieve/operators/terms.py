@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reqsieve.operators.batches import in_slices
 from reqsieve.operators.frames import top_rows
-from reqsieve.operators.ngrams import CHARS, WORDS, Analyzer, in_slices
+from reqsieve.operators.ngrams import CHARS, WORDS, Analyzer
 
 
 class VocabularyRule(NamedTuple):

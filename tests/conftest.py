@@ -31,6 +31,8 @@ def spark(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample(request) -> DataFolder:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data: sf0.001, sf0.01 and sf0.1", False)
     return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample"))
 
 

@@ -5,7 +5,6 @@ import statistics
 from collections import Counter
 from fractions import Fraction
 from pathlib import Path
-from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,7 @@ from hypothesis import strategies as st
 from reqsieve import plans
 from reqsieve.functions.structure import FEATURE_NAMES, KEYWORDS
 from reqsieve.operators import frames, ngrams
+from reqsieve.operators.batches import in_slices
 from reqsieve.operators.curation import labelled
 from reqsieve.operators.profiles import frequent_terms
 from reqsieve.operators.terms import WORD_RULE, Vocabulary
@@ -112,8 +112,7 @@ def test_weights_do_not_depend_on_the_batch_to_the_last_bit(rows, slice_bytes):
     texts = [" ".join(["", *pieces, ""]) for pieces in rows]
     expected, batch = plain.Vocabulary(texts, plain.char_terms, 50, 1), pa.array(texts, pa.string())
     vocabulary = Vocabulary(ngrams.CHARS, pa.array(list(expected.idf), pa.string()), np.array([*expected.idf.values()]))
-    with mock.patch.object(ngrams, "SLICE_BYTES", slice_bytes):
-        sliced = [weights for piece in ngrams.in_slices([batch]) for weights in weights_per_row(piece)]
+    sliced = [weights for piece in in_slices([batch], slice_bytes) for weights in weights_per_row(piece)]
     assert sliced == weights_per_row(batch)
     for weights, text in zip(sliced, texts, strict=True):
         assert weights == pytest.approx({expected.numbers[term]: w for term, w in expected.weights(text).items()})
