@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsieve.llm.arrays import BASE
-from reqsieve.llm.frames import IDENTITY_TYPE, carry, identity, is_first_repeat, restore, stage, text_of
+from reqsieve.llm.frames import IDENTITY_TYPE, carry, identity, is_first_repeat, restore, stage, text_of, with_texts
 from reqsieve.operators.joins import join_salted
 
 # A chunk's hash is summed in two halves of this many bits, which keeps it within 64.
@@ -112,7 +112,7 @@ def exact_duplicates(docs: DataFrame, method: Fingerprinting = Fingerprinting())
     pending, confirmed = stage(method.fingerprints(texts)), []
     # Only after a collision is anything left for another pass, under a new leader.
     while not confirmed or not pending.isEmpty():
-        compared = stage(_compare_with_leaders(texts.join(_with_leaders(pending), "doc"), method))
+        compared = stage(_compare_with_leaders(with_texts(_with_leaders(pending), texts), method))
         confirmed.append(compared.where("same"))
         pending = compared.where("not same").select(pending.columns)
     members = reduce(DataFrame.unionByName, confirmed)

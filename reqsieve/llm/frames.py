@@ -22,6 +22,14 @@ def identity() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
+def with_texts(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join findings with whole documents on ``doc``, their ``identity``, without sorting the documents.
+
+    The findings grow with the corpus, so they are never broadcast on the strength of an estimate.
+    """
+    return texts.join(found.hint("shuffle_hash"), "doc")
+
+
 def is_first_repeat(key: str) -> Column:
     """True for one of the rows that share an ``identity``."""
     return F.row_number().over(Window.partitionBy(key).orderBy(key)) == 1

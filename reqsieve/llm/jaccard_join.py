@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsieve.llm.frames import carry, identity, is_first_repeat, restore, stage, text_of
+from reqsieve.llm.frames import carry, identity, is_first_repeat, restore, stage, text_of, with_texts
 from reqsieve.llm.lsh_forest import LshForest
 from reqsieve.llm.shingles import SHINGLE_WORDS, jaccard_matrix
 from reqsieve.operators.components import connected_components
@@ -74,7 +74,7 @@ def _links(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """The output of ``verify`` for every tile. Adaptive execution splits the joins of a very full bucket."""
     buckets = stage(join.forest.buckets(nodes, join.forest.prefix_length(nodes, join.threshold)))
     blocks = _home_blocks(buckets, nodes, join)
-    residents = stage(texts.join(blocks, "doc").dropDuplicates(["doc"]).drop("doc"))
+    residents = stage(with_texts(blocks, texts).dropDuplicates(["doc"]).drop("doc"))
     placed = buckets.join(residents.select("node", "block"), "node")
     visits = buckets.join(placed.select(*BUCKET, F.col("block").alias("other")).distinct(), BUCKET)
     tile = F.sort_array(F.array("block", "other")).alias("tile")
