@@ -40,7 +40,7 @@ def is_long_enough(text: Column | str) -> Column:
 
 
 def percent_decode(text: Column) -> Column:
-    """Undo one layer of form encoding; never fails.
+    """Undo one layer of form encoding; never raises.
 
     ``+`` becomes a space and runs of ``%XX`` are read as UTF-8, with one U+FFFD per maximal
     ill-formed subpart. A ``%`` that starts no escape stays.
@@ -48,7 +48,7 @@ def percent_decode(text: Column) -> Column:
     # Java's decoder rejects a stray percent sign, and reports an encoded surrogate as one error
     # where Unicode counts one per byte. %FF is a byte that is always an error of its own.
     well_formed = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
-    return F.url_decode(F.regexp_replace(well_formed, "%[Ee][Dd](?=%[ABab])", "%FF"))
+    return F.try_url_decode(F.regexp_replace(well_formed, "%[Ee][Dd](?=%[ABab])", "%FF"))
 
 
 def remove_zero_width(text: Column) -> Column:

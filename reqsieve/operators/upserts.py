@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsieve.functions.times import utc_month
-from reqsieve.operators.curation import first_occurrence, usable
+from reqsieve.operators.curation import keep_first, usable
 from reqsieve.operators.frames import collect_at_most
+from reqsieve.operators.joins import narrow_to_keys
 from reqsieve.operators.numbering import with_row_id
 from reqsieve.operators.traffic import latest_review, verdicts
-from reqsieve.storage.incremental import STORED, AppendLog, KeyedTable
+from reqsieve.storage.incremental import STORED, AppendLog, KeyedTable, nearby_ids
 from reqsieve.storage.releases import Releases
 from reqsieve.storage.workspace import materialize
 
@@ -21,58 +22,54 @@ REVIEWED_SOURCE = "reviewed_live_traffic"
 MAX_DELIVERIES = 100_000
 
 
-def _deliveries(rows: DataFrame, count: str) -> Iterator[tuple[str, DataFrame]]:
-    """Cut rows that are aggregated per key and ``period`` into deliveries, oldest first.
+def _deliveries(releases: Releases, rows: DataFrame, id_column: str) -> Iterator[tuple[str, DataFrame]]:
+    """The rows that were never delivered before, by ``period``, oldest first, each time under a new name.
 
-    A delivery is named after its period and its size, so a period that has grown since it was
-    merged is delivered again. ``by_period`` lets its new counts replace its old ones.
+    A ledger holds the ids of all delivered rows. A delivery is entered there with its rows before it is
+    handed out, and the newest entry is always handed out again, so a stop between the two loses nothing.
     """
-    rows = materialize(rows, "period").withColumn("by_period", F.create_map("period", count))
-    for start, size in sorted(collect_at_most(rows.groupBy("period").sum(count), MAX_DELIVERIES, "deliveries")):
-        yield f"{start}_{size}", rows.where(F.col("period") == start)
+    ledger = AppendLog(releases.nested("ledger"), f"{id_column} long", [id_column], bucket_by=nearby_ids(id_column))
 
+    def newest_entry() -> tuple[str, DataFrame]:
+        entry = ledger.releases.latest()
+        return f"entry-{entry.number}", entry.spark.read.schema(rows.schema).parquet(entry.path("changes"))
 
-def _recount(count: str) -> list[Column]:
-    """Upsert aggregates for ``by_period`` and its sum, from a stored and one delivered row."""
-    stored, delivered = (
-        F.first(F.when(F.col(STORED) == side, F.col("by_period")), ignorenulls=True) for side in (True, False)
-    )
-    by_period = F.map_zip_with(F.coalesce(stored, delivered), delivered, lambda _, old, new: F.coalesce(new, old))
-    total = F.aggregate(F.map_values(by_period), F.lit(0).cast("long"), lambda so_far, n: so_far + n)
-    return [by_period.alias("by_period"), total.alias(count)]
+    if ledger.releases.latest():
+        yield newest_entry()
+        new_ids = materialize(rows.select(id_column).join(ledger.matching(rows), id_column, "left_anti"))
+        rows = narrow_to_keys(rows, new_ids, new_ids.count(), id_column).join(new_ids, id_column, "left_semi")
+    rows = materialize(rows, "period")
+    for (period,) in sorted(collect_at_most(rows.select("period").distinct(), MAX_DELIVERIES, "deliveries")):
+        ledger.append(rows.where(F.col("period") == period))
+        yield newest_entry()
 
 
 def merge_collections(releases: Releases, payloads: DataFrame) -> DataFrame:
-    """Merge raw rows, a UTC month at a time, into a stored corpus whose published ids never change."""
-    schema = f"{CORPUS_SCHEMA}, added_in date, copies long, last_seen timestamp, by_period map<date, long>"
-    corpus = KeyedTable(releases, schema, PAIR)
-    monthly = (
-        usable(payloads)
-        .groupBy(*PAIR, utc_month("collected_at").alias("period"))
-        .agg(*first_occurrence(), F.count("*").alias("copies"), F.max("collected_at").alias("last_seen"))
-    )
+    """Merge new raw rows, a UTC month at a time, into a stored corpus whose published ids never change."""
+    corpus = KeyedTable(releases, f"{CORPUS_SCHEMA}, added_in date, copies long, last_seen timestamp", PAIR)
     published = [F.max_by(name, STORED).alias(name) for name in ("row_id", "source", "added_in")]
-    combine = [*published, *_recount("copies"), F.max("last_seen").alias("last_seen")]
-    for name, pairs in _deliveries(monthly, "copies"):
-        corpus.upsert(name, pairs.withColumnRenamed("period", "added_in"), combine)
-    return corpus.read().drop("by_period")
+    combine = [*published, F.sum("copies").alias("copies"), F.max("last_seen").alias("last_seen")]
+    for name, rows in _deliveries(releases, payloads.withColumn("period", utc_month("collected_at")), "row_id"):
+        pairs = keep_first(usable(rows), added_in=F.min("period"), last_seen=F.max("collected_at"))
+        corpus.upsert(name, pairs, combine)
+    return corpus.read()
 
 
 def merge_reviews(releases: Releases, request_reviews: DataFrame, period: Column) -> DataFrame:
-    """Merge reviews, a ``period`` at a time, into a stored table of each request's current verdict.
+    """Merge new reviews, a ``period`` at a time, into a stored table of each request's current verdict.
 
-    The order of deliveries doesn't matter: the latest review wins, not the last to arrive.
+    How reviews are divided and ordered doesn't matter: each counts once, and the latest wins, not the last to arrive.
     """
-    schema = f"{VERDICT_SCHEMA}, n_reviews long, disputed boolean, by_period map<date, long>"
-    table = KeyedTable(releases, schema, ["request_id"])
+    schema = f"{VERDICT_SCHEMA}, n_reviews long, disputed boolean"
+    table = KeyedTable(releases, schema, ["request_id"], bucket_by=nearby_ids("request_id"))
     combine = [
         *map(latest_review, ("review_id", "reviewed_at", "label")),
-        *_recount("n_reviews"),
+        F.sum("n_reviews").alias("n_reviews"),
         (F.max("disputed") | (F.min("label") != F.max("label"))).alias("disputed"),
     ]
-    for name, delivery in _deliveries(verdicts(request_reviews, period.alias("period")), "n_reviews"):
-        table.upsert(name, delivery, combine)
-    return table.read().drop("by_period")
+    for name, reviews in _deliveries(releases, request_reviews.withColumn("period", period), "review_id"):
+        table.upsert(name, verdicts(reviews), combine)
+    return table.read()
 
 
 def reviewed_corpus(releases: Releases) -> AppendLog:
@@ -83,17 +80,18 @@ def reviewed_corpus(releases: Releases) -> AppendLog:
 def merge_errors(corpus: AppendLog, errors: DataFrame) -> DataFrame:
     """Append the confirmed errors that the corpus lacks; returns all errors with their ``action``.
 
-    New rows get ids above all existing ones, in the order of their first request.
+    New rows get ids above all existing ones, in the order of their first request. A pair that an
+    earlier merge inserted is still reported as inserted, and isn't added again.
     """
     stored = corpus.read()
-    known = stored.select(*PAIR, F.lit("known").alias("action"))
-    judged = materialize(errors.join(known, list(PAIR), "left").fillna({"action": "inserted"}))
+    action = F.when(F.col("source") != REVIEWED_SOURCE, "known").otherwise("inserted")
+    judged = materialize(errors.join(stored.select(*PAIR, "source"), list(PAIR), "left").withColumn("action", action))
     next_id = F.coalesce(stored.agg(F.max("row_id") + 1).scalar(), F.lit(0))
-    additions = with_row_id(judged.where(F.col("action") == "inserted"), ["first_request_id"]).select(
+    additions = with_row_id(judged.where(F.isnull("source")), ["first_request_id"]).select(
         (F.col("row_id") + next_id).alias("row_id"),
         *PAIR,
         F.lit(REVIEWED_SOURCE).alias("source"),
         F.col("n_requests").alias("copies"),
     )
     corpus.append(additions)
-    return judged
+    return judged.drop("source")

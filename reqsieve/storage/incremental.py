@@ -2,6 +2,9 @@
 
 A delivery writes only the rows that it adds or changes, as a release tagged with its name. The
 table is the union of those parts, in which a key's newest row wins.
+
+Each part is divided by a hash of the key into as many buckets as its size calls for. A delivery
+reads only the buckets that its own keys fall into.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,54 +22,102 @@ from reqsieve.storage.releases import Release, Releases
 # This many parts of one generation are rewritten as one of the next. Both the number of parts and
 # the number of times that a row is rewritten grow only with the logarithm of the deliveries.
 PARTS_PER_GENERATION = 8
+ROWS_PER_BUCKET = 250_000
+# A part's buckets number a power of two up to this, so the finest bucket of a key gives its bucket in any part.
+MAX_BUCKETS = 1 << 16
 
 STORED = "stored"
 """In the aggregates of an upsert, this boolean column is true for the row already in the table."""
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def nearby_ids(column: str) -> str:
+    """A ``bucket_by`` that keeps runs of ids together, so that a batch of recent ids touches few buckets."""
+    return f"shiftright({column}, 12)"
+
 
 @dataclass(frozen=True)
 class _PartedTable:
-    """Parts and deliveries. If given, ``partition_by`` must be the same in all rows of a key."""
+    """Parts and deliveries. If given, ``partition_by`` must be the same in all rows of a key.
+
+    Deliveries are matched on ``match_on``, by default the whole key. ``bucket_by`` is the SQL for what
+    is hashed of those columns, by default all of them.
+    """
 
     releases: Releases
     schema: str
     key: Sequence[str]
     partition_by: Sequence[str] = ()
+    match_on: Sequence[str] = ()
+    bucket_by: str | None = None
 
     def read(self) -> DataFrame:
         """The table as of the last complete delivery."""
         return self._rows_of(self._parts())
 
+    def matching(self, incoming: DataFrame) -> DataFrame:
+        """At least the current rows that share ``match_on`` with an incoming row."""
+        if not (parts := self._parts()):
+            return self._empty()
+        touched = map(F.collect_set, [self._bucket(MAX_BUCKETS), *self.partition_by])
+        n_rows, buckets, *partitions = self._typed(incoming).agg(F.count("*"), *touched).first()
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            for column, values in zip(self.partition_by, partitions):
+                stored = stored.where(F.col(column).isin(values))
+            return narrow_to_keys(stored, self._typed(incoming), n_rows, *(self.match_on or self.key))
+
+        return self._rows_of(parts, buckets, narrow) if n_rows else self._empty()
+
     def apply(
-        self,
-        delivery: str,
-        incoming: DataFrame,
-        change: Callable[[DataFrame, DataFrame], DataFrame],
-        match_on: Sequence[str] | None = None,
-        **counts: Column,
+        self, delivery: str, incoming: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame], **counts: Column
     ) -> DataFrame:
-        """Store ``change(incoming, stored)`` unless the delivery is known; return what it stored.
+        """Store ``change(incoming, matching)`` unless the delivery is known; return what it stored.
 
-        ``stored`` holds at least the current rows that share ``match_on``, by default the whole
-        key, with an incoming row. ``counts`` are aggregates over the changes, for the report.
+        ``counts`` are aggregates over the changes, for the report.
         """
         release = self.releases.latest(delivery)
         if release is None:
-            parts = self._parts()
             try:
-                stored = self._matching(parts, incoming.persist(), match_on) if parts else self._empty()
-                release = self._add_part(parts, delivery, change(incoming, stored), **counts)
+                n_rows = incoming.persist().count()
+                release = self._add_part(delivery, change(incoming, self.matching(incoming)), n_rows, **counts)
             finally:
                 incoming.unpersist()
-        return self._read_part(f"{release.name}/changes")
+        return self._read_part({"path": f"{release.name}/changes"})
 
-    def _add_part(self, parts: list[dict], delivery: str, rows: DataFrame, **counts: Column) -> Release:
+    def _add_part(self, delivery: str, rows: DataFrame, n_expected: int, **counts: Column) -> Release:
+        parts = self._parts()
         with self.releases.publish(delivery) as release:
-            release.write_counted("changes", self._clustered(rows), *self.partition_by, written=F.count("*"), **counts)
-            parts = [*parts, {"path": f"{release.name}/changes", "generation": 0}]
-            release.report.update(delivery=delivery, parts=self._compact(parts, release))
+            part = self._write_part(release, "changes", rows, n_expected, written=F.count("*"), **counts)
+            parts.append(part | {"generation": 0, "rows": release.report["written"]})
+            release.report["parts"] = self._compact(parts, release)
         return release
 
+    def _compact(self, parts: list[dict], release: Release) -> list[dict]:
+        kept, newest = parts[:-PARTS_PER_GENERATION], parts[-PARTS_PER_GENERATION:]
+        generation, n_rows = newest[-1]["generation"] + 1, sum(part["rows"] for part in newest)
+        if len(newest) < PARTS_PER_GENERATION or newest[0]["generation"] != generation - 1:
+            return parts
+        name = f"generation_{generation}"
+        merged = self._write_part(release, name, self._rows_of(newest), n_rows, **{name: F.count("*")})
+        return self._compact([*kept, merged | {"generation": generation, "rows": release.report[name]}], release)
+
+    def _write_part(self, release: Release, name: str, rows: DataFrame, n_expected: int, **counts: Column) -> dict:
+        n_buckets = min(1 << (n_expected // ROWS_PER_BUCKET).bit_length(), MAX_BUCKETS)
+        rows, folders = self._typed(rows).withColumn("bucket", self._bucket(n_buckets)), [*self.partition_by, "bucket"]
+        # Each folder's rows are gathered into few files; adaptive execution splits large ones.
+        release.write_counted(name, rows.hint("rebalance", *folders), *folders, **counts)
+        return {"path": f"{release.name}/{name}", "buckets": n_buckets}
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """A hash depends on the type as well as the value, so keys take the stored types."""
+        fields = StructType.fromDDL(self.schema)
+        return rows.withColumns({name: F.col(name).cast(fields[name].dataType) for name in self.match_on or self.key})
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.expr(f"int(pmod(xxhash64({self.bucket_by or ', '.join(self.match_on or self.key)}), {n_buckets}))")
+
     def _current(self, versions: DataFrame) -> DataFrame:
         return versions.drop("part_no")
 
@@ -77,55 +128,31 @@ class _PartedTable:
     def _empty(self) -> DataFrame:
         return empty(self.releases.spark, self.schema)
 
-    def _read_part(self, path: str) -> DataFrame:
-        schema = StructType.fromDDL(self.schema)
-        return self.releases.spark.read.schema(schema).parquet(f"{self.releases.root}/{path}").select(schema.names)
+    def _read_part(self, part: dict, buckets: Sequence[int] = ()) -> DataFrame:
+        reader = self.releases.spark.read.schema(f"{self.schema}, bucket int")
+        rows = reader.parquet(f"{self.releases.root}/{part['path']}")
+        if buckets:
+            rows = rows.where(f"bucket IN ({', '.join({str(bucket % part['buckets']) for bucket in buckets})})")
+        return rows.select(StructType.fromDDL(self.schema).names)
 
-    def _rows_of(self, parts: list[dict], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows of some parts. ``narrow`` picks keys before their versions are compared."""
-        frames = [self._read_part(part["path"]) for part in parts] or [self._empty()]
+    def _rows_of(self, parts: list[dict], buckets: Sequence[int] = (), narrow: Step = lambda rows: rows) -> DataFrame:
+        """The current rows of some parts. ``buckets`` and ``narrow`` pick keys before versions are compared."""
+        frames = [self._read_part(part, buckets) for part in parts if part["rows"]] or [self._empty()]
         if len(frames) == 1:
             return narrow(frames[0])
         versions = [rows.withColumn("part_no", F.lit(part_no)) for part_no, rows in enumerate(frames)]
         return self._current(narrow(reduce(DataFrame.unionByName, versions)))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; adaptive execution splits large ones."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    def _matching(self, parts: list[dict], incoming: DataFrame, match_on: Sequence[str] | None) -> DataFrame:
-        n_rows, *touched = incoming.agg(F.count("*"), *map(F.collect_set, self.partition_by)).first()
-        # A hash depends on the type as well as the value, so incoming keys take the stored types.
-        fields = StructType.fromDDL(self.schema)
-        key = [F.col(name).cast(fields[name].dataType) for name in match_on or self.key]
-
-        def narrow(stored: DataFrame) -> DataFrame:
-            for column, values in zip(self.partition_by, touched):
-                stored = stored.where(F.col(column).isin(values))
-            return narrow_to_keys(stored, incoming, n_rows, *key)
-
-        return self._rows_of(parts, narrow)
-
-    def _compact(self, parts: list[dict], release: Release) -> list[dict]:
-        kept, newest = parts[:-PARTS_PER_GENERATION], parts[-PARTS_PER_GENERATION:]
-        generation = newest[-1]["generation"]
-        if len(newest) < PARTS_PER_GENERATION or newest[0]["generation"] != generation:
-            return parts
-        name = f"generation-{generation + 1}"
-        release.write(name, self._clustered(self._rows_of(newest)), *self.partition_by)
-        return self._compact([*kept, {"path": f"{release.name}/{name}", "generation": generation + 1}], release)
-
 
 class AppendLog(_PartedTable):
     """A table whose rows never change once written, so that reading it is a plain scan."""
 
-    def append(self, rows: DataFrame) -> None:
-        """Append rows whose keys the caller knows to be new."""
-        self._add_part(self._parts(), "append", rows)
+    def append(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Append rows without looking at their keys, unless a ``delivery`` of that name is known."""
+        if delivery is None or self.releases.latest(delivery) is None:
+            self._add_part(delivery or "append", rows, rows.count())
 
-    def append_new(
-        self, delivery: str, incoming: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def append_new(self, delivery: str, incoming: DataFrame, complete: Step = lambda rows: rows) -> DataFrame:
         """Append one row per key not seen before, after passing those rows through ``complete``."""
 
         def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -4,16 +4,19 @@ Each run of a job writes its tables into a folder of its own and then publishes
 small JSON note, which also holds the run's report::
 
     <root>/release-00000002-9f31c0de/corpus/part-*.parquet
-    <root>/published/00000002.run.json
+    <root>/published/00000002.json
 
 Readers follow the newest note. So a rerun replaces the output, a run that stops halfway leaves the
 previous output readable, and nothing is ever deleted. A root has one writer at a time.
+
+Notes are numbered without gaps, so the newest is found by bisection and the folder is never listed.
 """
 
 import json
 import logging
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -36,6 +39,7 @@ class Release:
     root: str
     name: str
     number: int
+    tag: str
     report: dict = field(default_factory=dict)
 
     def path(self, part: str) -> str:
@@ -75,10 +79,13 @@ class Releases:
         """A separate series of releases in a subfolder."""
         return Releases(self.spark, f"{self.root}/{name}")
 
-    def latest(self, tag: str = "*") -> Release | None:
+    def latest(self, tag: str | None = None) -> Release | None:
         """The newest published release, optionally among those with a given tag."""
-        note = files.last_match(self.spark, f"{self.root}/published/*.{tag}.json")
-        return Release(self.spark, self.root, **json.loads(files.read_text(self.spark, note))) if note else None
+        newest = self._read(self._count())
+        if newest is None or tag in (None, newest.tag):
+            return newest
+        entry = files.last_match(self.spark, f"{self.root}/tags/{tag}/*")
+        return self._read(int(entry.rpartition("/")[2])) if entry else None
 
     def require(self, what: str) -> Release:
         """The newest published release, or an error that names what is missing."""
@@ -93,11 +100,30 @@ class Releases:
         if not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"a tag holds only letters, digits, '_' and '-', not {tag!r}")
         previous = self.latest()
+        if previous:
+            files.make_folder(self.spark, f"{self.root}/tags/{previous.tag}/{previous.number:08d}")
         number = previous.number + 1 if previous else 1
-        release = Release(self.spark, self.root, f"release-{number:08d}-{uuid.uuid4().hex[:8]}", number)
+        release = Release(self.spark, self.root, f"release-{number:08d}-{uuid.uuid4().hex[:8]}", number, tag)
         yield release
-        if files.last_match(self.spark, f"{self.root}/published/{number:08d}.*.json"):
+        if files.exists(self.spark, self._note(number)):
             raise FileExistsError(f"another job published release {number} under {self.root} in the meantime")
-        note = json.dumps({"name": release.name, "number": number, "report": release.report}, indent=2, default=str)
-        files.write_text(self.spark, f"{self.root}/published/{number:08d}.{tag}.json", note)
+        fields = {"name": release.name, "number": number, "tag": tag, "report": release.report}
+        files.write_text(self.spark, self._note(number), note := json.dumps(fields, indent=2, default=str))
         log.info("published under %s: %s", self.root, note)
+
+    def _note(self, number: int) -> str:
+        return f"{self.root}/published/{number:08d}.json"
+
+    def _count(self) -> int:
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._note(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=is_absent)
+
+    def _read(self, number: int) -> Release | None:
+        if number == 0:
+            return None
+        return Release(self.spark, self.root, **json.loads(files.read_text(self.spark, self._note(number))))

@@ -39,7 +39,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    try:
+        # Without a cached copy, writing the checkpoint would compute the rows a second time.
+        return rows.persist().checkpoint()
+    finally:
+        rows.unpersist()
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -27,7 +27,7 @@ def collect_arriving_files(job: StreamJob) -> DataFrame:
             with skipped.publish(delivery) as release:
                 report_skipped_files(release, rejected_arrivals(job.read("source_files"), files))
 
-    job.follow("csv_files", handle)
+    job.follow(job.stream("csv_files"), handle)
     return records.read()
 
 
@@ -46,5 +46,5 @@ def curate_arriving_rows(job: StreamJob) -> DataFrame:
         pairs = keep_first(usable(payloads), first_seen=F.min("collected_at"), last_seen=F.max("collected_at"))
         corpus.upsert(delivery, pairs, combine)
 
-    job.follow("payloads", handle)
+    job.follow(job.stream("payloads"), handle)
     return corpus.read()

@@ -4,6 +4,10 @@ Copies of a request share its time stamp. The logs are partitioned by day, so a
 earlier copies only in the days that it touches.
 """
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,55 +15,71 @@ from reqsieve.functions.decisions import BLOCK_THRESHOLD
 from reqsieve.functions.times import utc_day
 from reqsieve.model.detector import Detector
 from reqsieve.operators.frames import spread
-from reqsieve.operators.joins import narrow_to_keys
-from reqsieve.operators.traffic import with_decision, with_payload
-from reqsieve.storage.incremental import AppendLog
+from reqsieve.operators.traffic import once_per_request, with_payload
+from reqsieve.storage.incremental import AppendLog, KeyedTable, Step
+from reqsieve.storage.workspace import materialize
 from reqsieve.streaming.runner import StreamJob
+from reqsieve.streaming.scores import follow_with_scores
 
 _OUTCOME = "method string, path string, status string, threat string, confidence double, allow boolean"
+_JOB_FAILURES = (PySparkException, Py4JJavaError)
+
 
+def _attempt(decide: Step, requests: DataFrame) -> DataFrame | None:
+    try:
+        return materialize(decide(requests))
+    except _JOB_FAILURES:
+        return None
 
-def recorded_decisions(job: StreamJob, batch: DataFrame) -> DataFrame:
-    """The deployed model's decisions, one per request, for at least the requests of a batch.
 
-    The batch's range of ids is pushed into the scan, which skips the rest of the scores' history
-    wherever ids grow with time.
+def _isolate_failures(decide: Step, requests: DataFrame) -> DataFrame:
+    """Decide on requests that failed together, halving them until single ones are to blame and let through.
+
+    If even a request without a payload fails, none of them is to blame, and all are let through.
     """
-    n_rows, lowest, highest = batch.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
-    in_range = job.read("live_scores").where(F.col("request_id").between(lowest, highest))
-    decided = with_decision(narrow_to_keys(in_range, batch, n_rows, "request_id"))
-    return decided.select("request_id", "scored_at", "model_version", "threat", "confidence", "allow").distinct()
+    lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    blank = requests.limit(1).withColumns({"query": F.lit(""), "body": F.lit(b"")})
+    if lowest == highest or _attempt(decide, blank) is None:
+        undecided = "'error' AS status", "string(NULL) AS threat", "double(NULL) AS confidence", "true AS allow"
+        return requests.selectExpr("*", *undecided)
+    is_lower = F.col("request_id") <= (lowest + highest) // 2
+    halves = requests.where(is_lower), requests.where(~is_lower)
+    lower, upper = (_attempt(decide, half) or _isolate_failures(decide, half) for half in halves)
+    return lower.unionByName(upper)
 
 
 def filter_arriving_requests(job: StreamJob, detector: Detector, threshold: float = BLOCK_THRESHOLD) -> DataFrame:
-    """Score each new request with the detector and log the decision; one that fails is allowed."""
+    """Score each new request with the detector and log the decision; one that fails at any step is allowed."""
     schema = f"request_id long, ts timestamp, {_OUTCOME}, day date"
     log = AppendLog(job.releases("decisions"), schema, ["request_id"], ["day"])
 
     def decide(requests: DataFrame) -> DataFrame:
+        status = F.when(F.isnull("threat"), "error").otherwise("scored").alias("status")
         decided = detector.decide(with_payload(spread(requests)), threshold)
-        return decided.withColumn("status", F.when(F.col("threat").isNull(), "error").otherwise("scored"))
+        return decided.select(*requests.columns, status, "threat", "confidence", "allow")
 
     def handle(delivery: str, requests: DataFrame) -> None:
-        log.append_new(delivery, requests.withColumn("day", utc_day("ts")), decide)
+        try:
+            log.append_new(delivery, requests, decide)
+        except _JOB_FAILURES:
+            logging.getLogger(__name__).exception("%s could not be scored as a whole", delivery)
+            log.append_new(delivery, requests, lambda new: _isolate_failures(decide, materialize(new)))
 
-    job.follow("live_requests", handle)
+    job.follow(job.stream("live_requests").withColumn("day", utc_day("ts")), handle)
     return log.read().drop("day")
 
 
 def log_recorded_decisions(job: StreamJob) -> DataFrame:
-    """Log for each new request what the deployed model's score made of it, if it has one."""
-    log = AppendLog(job.releases("decisions"), f"request_id long, day date, {_OUTCOME}", ["request_id"], ["day"])
-    status = (
-        F.when(F.col("scored_at").isNull(), "unscored").when(F.col("threat").isNull(), "error").otherwise("scored")
-    )
+    """Log what the deployed model's score made of each request. A late score appends a correction."""
+    log = KeyedTable(job.releases("decisions"), f"request_id long, day date, {_OUTCOME}", ["request_id"], ["day"])
+    status = F.when(F.isnull("scored_at"), "unscored").when(F.isnull("threat"), "error").otherwise("scored")
 
-    def handle(delivery: str, batch: DataFrame) -> None:
-        def match(requests: DataFrame) -> DataFrame:
-            matched = requests.join(recorded_decisions(job, batch), "request_id", "left")
-            return matched.withColumn("status", status).fillna({"allow": True})
+    def news(entries: DataFrame, stored: DataFrame) -> DataFrame:
+        return entries.join(stored, ["request_id", "status"], "left_anti").select(stored.columns)
 
-        log.append_new(delivery, batch.select("request_id", utc_day("ts").alias("day"), "method", "path"), match)
+    def handle(delivery: str, requests: DataFrame) -> None:
+        log.apply(delivery, once_per_request(requests).withColumn("status", status).fillna({"allow": True}), news)
 
-    job.follow("live_requests", handle)
+    requests = job.stream("live_requests").select("request_id", utc_day("ts").alias("day"), "method", "path")
+    follow_with_scores(job, requests, handle)
     return log.read()

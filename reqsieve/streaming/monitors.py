@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from reqsieve.functions.labels import ATTACKS, is_benign
 from reqsieve.functions.numbers import ratio
 from reqsieve.functions.times import utc_day, utc_hour
+from reqsieve.operators.curation import labelled
 from reqsieve.operators.frames import one_row_each
 from reqsieve.operators.metrics import MAX_FALSE_POSITIVE_RATE, VERSION
-from reqsieve.operators.traffic import latest_review, verdicts, with_decision
+from reqsieve.operators.traffic import latest_review, with_decision
 from reqsieve.operators.upserts import VERDICT_SCHEMA
 from reqsieve.storage.incremental import STORED, AppendLog, KeyedTable
 from reqsieve.storage.releases import Releases
-from reqsieve.streaming.decisions import recorded_decisions
 from reqsieve.streaming.runner import StreamJob
+from reqsieve.streaming.scores import follow_with_scores
 
 
 class RunningCounts:
@@ -49,7 +50,7 @@ def monitor_block_rate(job: StreamJob) -> DataFrame:
         decided = with_decision(scores).select("request_id", VERSION, "threat", "allow", *periods)
         hourly.add(delivery, ledger.append_new(delivery, decided), F.lit(1))
 
-    job.follow("live_scores", handle)
+    job.follow(job.stream("live_scores"), handle)
     return hourly.table.read().withColumn("block_rate", F.expr("(n_blocked_sqli + n_blocked_xss) / n_requests"))
 
 
@@ -66,12 +67,11 @@ def monitor_false_alarms(job: StreamJob) -> DataFrame:
     daily = RunningCounts(job.releases("daily"), "day", "date", conditions)
 
     def handle(delivery: str, reviews: DataFrame) -> None:
-        scored = recorded_decisions(job, reviews).where(F.col("threat").isNotNull())
-        scored = scored.select("request_id", VERSION, "allow", utc_day("scored_at").alias("day"))
-        changed = ledger.upsert(delivery, verdicts(reviews).join(scored, "request_id"), combine)
+        scored = labelled(reviews).dropna(subset="threat").withColumn("day", utc_day("scored_at"))
+        changed = ledger.upsert(delivery, scored, combine)
         moves = [{"verdict": F.col("label"), "sign": 1}, {"verdict": F.col("previous_label"), "sign": -1}]
         daily.add(delivery, changed.select("day", VERSION, allow, one_row_each(moves)), F.col("sign"))
 
-    job.follow("request_reviews", handle)
+    follow_with_scores(job, job.stream("request_reviews"), handle)
     fpr = ratio("n_false", "n_benign")
     return daily.table.read().withColumns({"fpr": fpr, "alert": fpr > MAX_FALSE_POSITIVE_RATE})

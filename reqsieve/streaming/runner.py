@@ -40,12 +40,15 @@ class StreamJob:
         """An input table as it is now."""
         return read_table(self.spark, self.data_dir, table)
 
-    def follow(self, table: str, handle: Callable[[str, DataFrame], object]) -> None:
-        """Call ``handle(delivery, rows)`` for each batch that arrives in an input table."""
+    def stream(self, table: str) -> DataFrame:
+        """An input table as a stream of the files that arrive in it."""
+        return stream_table(self.spark, self.data_dir, table, self.pace.files_per_batch)
+
+    def follow(self, stream: DataFrame, handle: Callable[[str, DataFrame], object]) -> None:
+        """Call ``handle(delivery, rows)`` for each batch of a stream."""
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         (
-            stream_table(self.spark, self.data_dir, table, self.pace.files_per_batch)
-            .writeStream.foreachBatch(lambda rows, batch_no: handle(f"batch-{batch_no}", rows))
+            stream.writeStream.foreachBatch(lambda rows, batch_no: handle(f"batch-{batch_no}", rows))
             .option("checkpointLocation", f"{self.out_dir}/checkpoint")
             .trigger(**trigger)
             .start()

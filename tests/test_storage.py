@@ -2,6 +2,7 @@ from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from reqsieve.errors import MissingInputError
 from reqsieve.operators import joins
 from reqsieve.operators.joins import join_salted
 from reqsieve.operators.numbering import with_row_id
-from reqsieve.storage import incremental
+from reqsieve.storage import files, incremental
 from reqsieve.storage.incremental import AppendLog, KeyedTable
 from reqsieve.storage.releases import Releases
 from reqsieve.storage.workspace import materialize, shared_folder
@@ -55,12 +56,37 @@ def test_a_delivery_reads_only_the_partitions_that_it_touches(spark, out_dir):
     schema, first, second = "id long, day date", date(2025, 1, 1), date(2025, 1, 2)
     log = AppendLog(Releases(spark, out_dir), schema, ["id"], ["day"])
     log.append_new("a", spark.createDataFrame([(1, first), (2, second)], schema))
-    (untouched,) = Path(out_dir).glob(f"*/changes/day={first}/*.parquet")
+    (untouched,) = Path(out_dir).glob(f"*/changes/day={first}/*/*.parquet")
     untouched.write_bytes(b"damaged on purpose: reading this would fail")
     added = log.append_new("b", spark.createDataFrame([(2, second), (3, second), (3, second)], schema))
     assert_rows(added, [(3, second)])
 
 
+def test_a_delivery_to_a_table_keyed_by_text_reads_only_its_buckets(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 20)
+    table, total = KeyedTable(Releases(spark, out_dir), "text string, n long", ["text"]), [F.sum("n").alias("n")]
+    texts = spark.range(100).selectExpr("concat('text ', id) AS text", "1L AS n")
+    table.upsert("all", texts, total)
+    parts = list(Path(out_dir).glob("*/changes/bucket=*/*.parquet"))
+    assert len(parts) == 8
+    for part in parts:
+        if "text 7" not in pq.read_table(part)["text"].to_pylist():
+            part.write_bytes(b"damaged on purpose: reading this would fail")
+    assert_rows(table.upsert("one", texts.where("text = 'text 7'"), total), [("text 7", 2)])
+
+
+def test_finding_a_release_does_not_list_the_history(spark, out_dir):
+    releases = Releases(spark, out_dir)
+    for number in range(1, 71):
+        with releases.publish(f"batch-{number}") as release:
+            assert release.number == number
+    with mock.patch.object(files, "_locate", wraps=files._locate) as accesses:
+        assert releases.latest("batch-5").number == 5
+    assert accesses.call_count < 20
+    assert [call.args[1] for call in accesses.call_args_list if "*" in call.args[1]] == [f"{out_dir}/tags/batch-5/*"]
+    assert releases.latest("batch-71") is None
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     paths = materialize(spark.range(3)).inputFiles()
     assert paths and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)

@@ -47,6 +47,13 @@ def test_result_survives_batching_and_crashes(spark, hostile, folder, out_dir, m
     assert_rows(job(spark, folder.dir, out_dir, pace), hostile.query(sql))
 
 
+@pytest.mark.parametrize("job", [plans.stream_decision_log, plans.stream_fpr_monitor, plans.stream_attack_bursts])
+def test_scores_may_come_after_their_requests_and_reviews(spark, hostile, folder, out_dir, job):
+    (followed, sql), scores = STREAMS[job], hostile.arrow("live_scores")
+    job(spark, folder.add(live_scores=scores[:100], **{followed: hostile.arrow(followed)}).dir, out_dir)
+    assert_rows(job(spark, folder.add(live_scores=scores[50:]).dir, out_dir), hostile.query(sql))
+
+
 def test_late_requests_extend_and_join_bursts(spark, folder, out_dir):
     def at(minute):
         return START + timedelta(minutes=minute)

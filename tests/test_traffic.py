@@ -1,6 +1,9 @@
 import math
 from collections import defaultdict
+from datetime import timedelta
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from reqsieve import plans
@@ -8,9 +11,11 @@ from reqsieve.operators import upserts
 from reqsieve.plans.curation_sql import FIRST_OCCURRENCES
 from reqsieve.plans.live_sql import CURRENT_VERDICTS
 from reqsieve.plans.streams_sql import DECISION_LOG
-from reqsieve.sources.tables import read_table
+from reqsieve.sources.tables import SCHEMAS, read_table
+from reqsieve.storage.incremental import KeyedTable
 from reqsieve.storage.releases import Releases
 from tests.support import plain
+from tests.support.hostile import START
 from tests.support.tables import assert_rows, tuples
 
 
@@ -47,6 +52,28 @@ def test_verdicts_do_not_depend_on_how_reviews_are_delivered(spark, hostile, out
     assert Releases(spark, out_dir).latest().number == 3
 
 
+def test_deliveries_of_one_period_and_size_all_count_once(spark, out_dir):
+    reviews = {1: (10, "benign"), 2: (11, "xss"), 3: (10, "sqli"), 4: (12, "xss"), 5: (11, "xss")}
+    for review_ids in ([3, 4], [1, 2], [5, 3], [1, 2]):
+        rows = [(n, reviews[n][0], START + timedelta(minutes=n), reviews[n][1]) for n in review_ids]
+        delivery = spark.createDataFrame(rows, SCHEMAS["request_reviews"])
+        table = upserts.merge_reviews(Releases(spark, out_dir), delivery, F.lit(START.date()))
+    expected = [(10, 3, "sqli", 2, True), (11, 5, "xss", 2, False), (12, 4, "xss", 1, False)]
+    assert_rows(table.drop("reviewed_at"), expected)
+
+
+def test_late_rows_of_a_merged_month_count_once_even_after_a_crash(spark, out_dir, monkeypatch):
+    def merge(*texts: tuple[int, str]):
+        delivery = spark.createDataFrame([(*text, "xss", "s", START) for text in texts], SCHEMAS["payloads"])
+        return upserts.merge_collections(Releases(spark, out_dir), delivery).select("row_id", "payload", "copies")
+
+    assert_rows(merge((5, "known"), (6, "known")), [(5, "known", 2)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(KeyedTable, "upsert", mock.Mock(side_effect=[None, OSError("simulated crash")]))
+        merge((7, "first"), (8, "second"))
+    assert_rows(merge((1, "known"), (7, "first")), [(5, "known", 3), (7, "first", 1), (8, "second", 1)])
+
+
 def test_reviews_that_arrive_after_a_run_are_counted_by_the_next(spark, hostile, folder, out_dir, reports):
     reviews = hostile.arrow("request_reviews")
     plans.upsert_review_verdicts(spark, folder.add(request_reviews=reviews[:400]).dir, out_dir)
@@ -66,8 +93,8 @@ def test_confirmed_errors_join_the_corpus_once(spark, data, out_dir):
             errors[text, verdict].append(request.request_id)
     expected = [(*pair, len(ids), min(ids), "known" if pair in known else "inserted") for pair, ids in errors.items()]
 
-    assert_rows(plans.merge_reviewed_errors(spark, data.dir, out_dir), expected)
-    assert_rows(plans.merge_reviewed_errors(spark, data.dir, out_dir), [(*row[:-1], "known") for row in expected])
+    for _ in range(2):
+        assert_rows(plans.merge_reviewed_errors(spark, data.dir, out_dir), expected)
 
     stored = tuples(upserts.reviewed_corpus(Releases(spark, out_dir)).read())
     assert len({row[0] for row in stored}) == len(stored)
