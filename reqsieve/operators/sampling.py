@@ -1,4 +1,4 @@
-"""Exact, repeatable samples, splits, folds and class balancing, none of which shuffles the rows."""
+"""Exact, repeatable samples, splits, folds and class balancing, none of which sorts the rows."""
 
 import math
 from collections import defaultdict
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reqsieve.functions.draws import SEED, Draw
 from reqsieve.functions.labels import ATTACKS, BENIGN, LABELS, count_per_label, has_valid_label, is_attack
+from reqsieve.operators.frames import repeated
 
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
 HELD_OUT_SHARE = Fraction(3, 10)
@@ -143,8 +144,9 @@ def oversample(rows: DataFrame, seed: int = SEED) -> DataFrame:
     largest = max(lottery.sizes.values(), default=0)
     (one_more,) = lottery.among_first({label: largest % size for label, size in lottery.sizes.items()})
     copies = _per_stratum(F.col("label"), {label: largest // size for label, size in lottery.sizes.items()})
-    last_copy = copies.cast("int") + one_more.cast("int") - 1
-    return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(0), last_copy)))
+    counted = rows.withColumn("n_copies", copies.cast("int") + one_more.cast("int"))
+    balanced = repeated(counted, "n_copies", "row_id", largest / min(lottery.sizes.values(), default=1))
+    return balanced.select(*rows.columns, F.col("copy_no").cast("int").alias("copy_no"))
 
 
 def label_sizes(rows: DataFrame) -> Quota:

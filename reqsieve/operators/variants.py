@@ -47,25 +47,40 @@ def distinct_texts(rows: DataFrame) -> DataFrame:
     return pairs.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
 
 
-def families(rows: DataFrame) -> DataFrame:
+def _respelling_links(texts: DataFrame) -> DataFrame:
+    respelled = variants_of(texts).select("payload", "label", F.col("node").alias("a"))
+    return respelled.join(texts, ["payload", "label"]).select("a", F.col("node").alias("b"))
+
+
+def _cleaning_links(texts: DataFrame) -> DataFrame:
+    """From each text to the first that is equal to it once cleaned, whatever their labels."""
+    alike = cleaned(texts).select("payload", F.col("node").alias("a"))
+    firsts = alike.groupBy("payload").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
+    return alike.join(firsts, "payload").where("a != b").select("a", "b")
+
+
+def families(rows: DataFrame, once_cleaned: bool = False) -> DataFrame:
     """For each row with a text, the family of its copies and of what chains of respellings link it to.
 
-    Copies are folded into one node first, and a node has at most eight outgoing edges, so the
-    graph is linear in the number of distinct texts.
+    With ``once_cleaned``, texts that are equal after cleaning are linked too, even across labels. A family
+    takes its id and its ``family_label`` from its first row. Copies are folded into one node first, and a
+    node has at most nine outgoing edges, so the graph is linear in the number of distinct texts.
     """
     rows = rows.select("row_id", "payload", "label")
     texts = materialize(distinct_texts(rows).withColumnRenamed("row_id", "node"))
-    respelled = variants_of(texts).select("payload", "label", F.col("node").alias("a"))
-    edges = respelled.join(texts, ["payload", "label"]).select("a", F.col("node").alias("b"))
+    edges = _respelling_links(texts).union(_cleaning_links(texts)) if once_cleaned else _respelling_links(texts)
     members = materialize(
         texts.join(connected_components(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
     )
     totals = members.groupBy("component").agg(
-        F.min("node").alias("family_id"), F.sum("copies").alias("n_rows"), F.count("*").alias("n_texts")
+        F.min("node").alias("family_id"),
+        F.min_by("label", "node").alias("family_label"),
+        F.sum("copies").alias("n_rows"),
+        F.count("*").alias("n_texts"),
     )
     placed = join_salted(rows, members, ["payload", "label"], size="copies", row_key="row_id")
     described = join_salted(placed, totals, ["component"], size="n_rows", row_key="row_id")
-    return described.select("row_id", "label", "family_id", "n_rows", "n_texts")
+    return described.select("row_id", "label", "family_id", "n_rows", "n_texts", "family_label")
 
 
 def split_leakage(rows: DataFrame) -> DataFrame:

@@ -39,10 +39,14 @@ def split_grouped(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 def split_by_family(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Split a corpus that already holds copies and respellings, without parting any from another.
 
-    The 70/15/15 shares apply to the families of each label, not to their rows.
+    Texts that are equal once cleaned are copies, whatever their labels, and a null text is empty. The
+    70/15/15 shares apply to the families of each label, not to their rows.
     """
-    rows = materialize(variants.families(labelled(read_table(spark, data_dir, "payloads"))))
-    return sampling.with_split(rows, seed, group="family_id").select("row_id", "label", "family_id", "split")
+    rows = labelled(read_table(spark, data_dir, "payloads")).fillna({"payload": ""})
+    members = materialize(variants.families(rows, once_cleaned=True))
+    by_family = members.selectExpr("row_id", "family_id", "label AS own_label", "family_label AS label")
+    split = sampling.with_split(by_family, seed, group="family_id")
+    return split.select("row_id", F.col("own_label").alias("label"), "family_id", "split")
 
 
 def stratified_folds(

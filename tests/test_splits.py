@@ -104,8 +104,10 @@ def test_variants_follow_their_original_into_its_split(spark, data):
 
 def test_a_split_by_family_parts_no_text_from_its_copies_or_respellings(spark, data):
     rows = records(plans.split_by_family(spark, data.dir))
-    texts = {row.row_id: row.payload for row in plain.labelled(data.payloads) if row.payload is not None}
-    assert sorted(row.row_id for row in rows) == sorted(texts)
+    texts = {row.row_id: row.payload or "" for row in plain.labelled(data.payloads)}
+    assert_rows([(row.row_id, row.label) for row in rows], [(r.row_id, r.label) for r in plain.labelled(data.payloads)])
+    once_cleaned = {(plain.clean(texts[row.row_id]), row.split) for row in rows}
+    assert len(once_cleaned) == len(dict(once_cleaned))
     splits = {(texts[row.row_id], row.label): row.split for row in rows}
     for row in rows:
         spellings = [texts[row.row_id], *(text for _, text in plain.variants(texts[row.row_id], row.label))]
