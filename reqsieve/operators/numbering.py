@@ -3,12 +3,23 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsieve.operators.frames import POSITION_BITS, constant
 from reqsieve.storage.workspace import materialize
 
+RUN_BITS = 14
+
+
+def _placed(rows: DataFrame, order: Sequence[str], size: Column) -> DataFrame:
+    """Sorted rows with their ``place``, their ``partition`` and the total ``size`` of the partitions ``before``."""
+    placed = materialize(rows.orderBy(*order).withColumn("place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("partition", F.shiftright("place", POSITION_BITS).cast("int"))
+    sizes = dict(placed.groupBy("partition").agg(F.sum(size)).collect())
+    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
+    return placed.withColumn("before", F.get(constant(starts, "array<long>"), "partition"))
+
 
 def with_row_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``row_id``, from 0 in the given order, which must be free of ties.
@@ -16,9 +27,18 @@ def with_row_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     The rows are range-sorted and stored, which fixes their partitions; then each partition's
     positions are shifted by the sizes of the partitions before it.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("place", F.monotonically_increasing_id()))
-    partition = F.shiftright("place", POSITION_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
-    row_id = F.get(constant(starts, "array<long>"), partition) + F.col("place") % (1 << POSITION_BITS)
-    return placed.select(row_id.alias("row_id"), *rows.columns)
+    row_id = F.col("before") + F.col("place") % (1 << POSITION_BITS)
+    return _placed(rows, order, F.lit(1)).select(row_id.alias("row_id"), *rows.columns)
+
+
+def with_row_id_by_position(rows: DataFrame, file: Sequence[str], position: str) -> DataFrame:
+    """``with_row_id`` for rows in order of their ``file`` and their integer ``position`` in it.
+
+    Only the counts of runs of positions are sorted and stored, not the rows.
+    """
+    run, in_runs = [*file, "run_no"], rows.withColumn("run_no", F.shiftright(position, RUN_BITS))
+    runs = _placed(in_runs.groupBy(run).count(), run, F.col("count"))
+    so_far = F.sum("count").over(Window.partitionBy("partition").orderBy("place"))
+    starts = runs.select(*run, (F.col("before") + so_far - F.col("count")).alias("before"))
+    row_id = F.col("before") + F.row_number().over(Window.partitionBy(run).orderBy(position)) - 1
+    return in_runs.join(starts, run).select(row_id.alias("row_id"), *rows.columns)

@@ -9,7 +9,7 @@ from reqsieve.functions.requests import draw_context, place_in_context
 from reqsieve.operators.frames import spread
 from reqsieve.operators.sampling import ATTACK_SAMPLE_SHARE, benign_shortfall, drawn_attacks, label_sizes
 from reqsieve.operators.variants import families, variants_of
-from reqsieve.reports import summarise
+from reqsieve.reports import publish_summary
 from reqsieve.sources.synthetic import BENIGN_ROWS, TEMPLATE_TABLES, XSS_ROWS, load_templates
 from reqsieve.sources.tables import read_table
 from reqsieve.storage.releases import Releases
@@ -26,10 +26,13 @@ def generate_benign_traffic(
     return load_templates(spark, data_dir).generate_benign(n_rows, seed)
 
 
-def generate_xss_by_category(spark: SparkSession, data_dir: str, n_rows: int = XSS_ROWS, seed: int = SEED) -> DataFrame:
+def generate_xss_by_category(
+    spark: SparkSession, data_dir: str, n_rows: int = XSS_ROWS, seed: int = SEED, out_dir: str | None = None
+) -> DataFrame:
     """Script injections for training, spread evenly over the techniques that the templates cover."""
     generated = load_templates(spark, data_dir).generate_xss(n_rows, seed)
-    summarise("generated rows per category", generated.groupBy("source").count())
+    releases = Releases.of_job(spark, "generate_xss_by_category", out_dir)
+    publish_summary(releases, "generated rows per category", generated.groupBy("source").count())
     return generated
 
 
@@ -84,4 +87,4 @@ def xss_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attack rows are respellings of one another, so that a split can keep them together."""
-    return families(read_table(spark, data_dir, "payloads").where(is_attack()))
+    return families(read_table(spark, data_dir, "payloads").where(is_attack())).drop("family_label")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from reqsieve.functions.draws import SEED
 from reqsieve.functions.labels import UNKNOWN_SOURCE
 from reqsieve.operators.curation import validate
-from reqsieve.reports import report_skipped_files, summarise
-from reqsieve.sources import csv_files, delivery, http_logs, wordlists
+from reqsieve.reports import publish_summary, report_skipped_files
+from reqsieve.sources import csv_files, delivery, http_logs, raw_folder, wordlists
 from reqsieve.sources.tables import read_table, read_tables
 from reqsieve.stages.collect import CollectSettings, collect, composition
+from reqsieve.storage import files
 from reqsieve.storage.releases import Releases
 from reqsieve.storage.text_formats import read_csv, write_csv
 
@@ -24,6 +25,23 @@ def collect_corpus(
         return composition(collect(release, data_dir, settings))
 
 
+def land_raw_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
+) -> DataFrame:
+    """Load a folder of raw files into the tables that collection reads; returns each line and CSV digest.
+
+    The files lie in ``raw_dir``, by default ``raw`` in the data folder, as ``<kind>/<file_id>``. The newest
+    release is a data folder with the landed tables.
+    """
+    listing = read_table(spark, data_dir, "source_files")
+    with Releases.of_job(spark, "land_raw_files", out_dir).publish() as release:
+        raw_folder.land_files(release, raw_dir or f"{data_dir}/raw", listing, raw_folder.by_kind_and_id())
+        for name in raw_folder.HAND_WRITTEN_TABLES:
+            if files.exists(spark, f"{data_dir}/{name}.parquet"):
+                release.write(f"{name}.parquet", read_table(spark, data_dir, name))
+    return raw_folder.landed_contents(release)
+
+
 def check_source_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files are missing, unlisted or badly labelled, to be looked at before collecting."""
     tables = read_tables(spark, data_dir, "source_files", "csv_files", "http_log_lines", "wordlist_lines")
@@ -32,10 +50,10 @@ def check_source_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The payloads of third-party CSV files. Files that can't be used are reported, not fatal."""
-    tables = read_tables(spark, data_dir, "source_files", "csv_files")
+    records, skipped = csv_files.load_files(*read_tables(spark, data_dir, "source_files", "csv_files"))
     with Releases.of_job(spark, "read_csv_sources", out_dir).publish() as release:
-        report_skipped_files(release, csv_files.skipped_files(*tables))
-    return csv_files.read_records(*tables)
+        report_skipped_files(release, skipped)
+    return records
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +90,9 @@ def reload_interim_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return reloaded.fillna({"payload": "", "label": "", "source": UNKNOWN_SOURCE})
 
 
-def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each raw row's stripped text and label code, and why it is refused if it is."""
     checked = validate(read_table(spark, data_dir, "payloads"))
-    summarise("refused rows", checked.where(F.col("outcome") != "ok").groupBy("outcome").count())
+    refused = checked.where(F.col("outcome") != "ok").groupBy("outcome").count()
+    publish_summary(Releases.of_job(spark, "validate_payloads", out_dir), "refused rows", refused)
     return checked.select("row_id", "payload", "outcome", "label_num")

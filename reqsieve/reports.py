@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reqsieve.operators.frames import collect_at_most
 from reqsieve.operators.sampling import benign_shortfall
-from reqsieve.storage.releases import Release
+from reqsieve.storage.releases import Release, Releases
 
 MAX_SUMMARY_ROWS = 10_000
 
@@ -23,6 +23,12 @@ def summarise(title: str, summary: DataFrame) -> list[dict]:
     return records
 
 
+def publish_summary(releases: Releases, title: str, summary: DataFrame) -> None:
+    """``summarise``, keeping the rows as the ``summary`` in the report of a new release."""
+    with releases.publish() as release:
+        release.report.update(title=title, summary=summarise(title, summary))
+
+
 def report_skipped_files(release: Release, skipped: DataFrame) -> None:
     """Store every skipped file with its reason as the table ``skipped_files``, and warn if there are any."""
     release.write_counted("skipped_files", skipped, skipped_files=F.count("*"))

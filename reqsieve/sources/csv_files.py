@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reqsieve.functions.text import is_utf8
 from reqsieve.operators.frames import spread, with_computed
 from reqsieve.sources.delivery import CSV, listed
+from reqsieve.storage.workspace import materialize
 
 # A quote opens quoting only at the start of a field; text may follow the closing quote.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
@@ -23,7 +24,7 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 
-LARGE_FILE_BYTES = 8 << 20
+RECORDS_PER_RUN = 10_000
 RECORD_COLUMNS = ("file_id", "record_no", "payload", "label", "source")
 
 
@@ -72,32 +73,34 @@ def _cut_into_records(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per record after the header of each ``content``, given the wanted ``text_column``.
-
-    A record's ``outcome`` is 'too_long', 'empty' or 'loaded'. A file that is skipped, or has only
-    a header, still gives one row with its ``status`` and a null ``record_no`` and ``outcome``.
-
-    Ordinary files are parsed where they are read. Of a large file, that task only finds the ends
-    of the records, which are then dealt out so that all later work on them is shared.
-    """
-    is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > LARGE_FILE_BYTES
-    dealt = _cut_into_records(files.where(is_large)).repartition("file_id", "position")
+def _parse_records(records: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.array_size("fields") > F.col("n_columns"), "too_long")
         .when(F.col("payload") != "", "loaded")
         .when(F.col("record_no").isNotNull(), "empty")
     )
     return (
-        _cut_into_records(files.where(~is_large))
-        .unionByName(dealt)
-        .withColumns({"record_no": F.col("position").cast("long") + 1, "fields": _raw_fields(F.col("record"))})
+        records.withColumn("record_no", F.col("position").cast("long") + 1)
+        .withColumn("fields", _raw_fields(F.col("record")))
         .transform(with_computed, "payload", _unquote(F.get("fields", F.col("column_no"))))
         .withColumns({"outcome": outcome, "source": F.col("file_name")})
         .drop("record", "fields", "position", "column_no", "n_columns")
     )
 
 
+def parse_files(files: DataFrame) -> DataFrame:
+    """One row per record after the header of each ``content``, given the wanted ``text_column``.
+
+    A record's ``outcome`` is 'too_long', 'empty' or 'loaded'. A file that is skipped, or has only
+    a header, still gives one row with its ``status`` and a null ``record_no`` and ``outcome``.
+
+    The task that reads a file only finds the ends of its records. These are then dealt out in runs,
+    so that all later work on a large file is shared.
+    """
+    runs = _cut_into_records(files).repartition("file_id", F.floor(F.col("position") / RECORDS_PER_RUN))
+    return _parse_records(runs)
+
+
 def _expected(source_files: DataFrame, csv_files: DataFrame) -> DataFrame:
     return spread(csv_files).join(listed(source_files, CSV), "file_id")
 
@@ -116,14 +119,19 @@ def _reasons(files: DataFrame, status: Column) -> DataFrame:
     return files.where(status != "ok").select(F.lit(CSV).alias("kind"), "file_id", "file_name", status.alias("reason"))
 
 
-def skipped_files(source_files: DataFrame, csv_files: DataFrame) -> DataFrame:
-    """``kind, file_id, file_name, reason`` of the listed files that can't be loaded."""
-    statuses = _open(_expected(source_files, csv_files)).select("file_id", "status")
-    return _reasons(_for_every_listed(source_files, statuses), F.col("status"))
+def load_files(source_files: DataFrame, csv_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan of the files: their loadable records, and the listed files that can't be loaded.
+
+    The records are stored before their fields are parsed, which lets many tasks share a large file.
+    """
+    records = materialize(_cut_into_records(_expected(source_files, csv_files)))
+    statuses = records.where(F.zeroifnull("position") == 0).select("file_id", "status")
+    loaded = _parse_records(records).where(F.col("outcome") == "loaded").select(*RECORD_COLUMNS)
+    return loaded, _reasons(_for_every_listed(source_files, statuses), F.col("status"))
 
 
 def rejected_arrivals(source_files: DataFrame, csv_files: DataFrame) -> DataFrame:
-    """Like ``skipped_files``, but of the delivered files, including those that nobody listed."""
+    """The delivered files that can't be loaded, including those that nobody listed, each with its ``reason``."""
     opened = _open(csv_files.join(listed(source_files, CSV), "file_id", "left"))
     return _reasons(opened, F.when(F.col("file_name").isNull(), "unlisted").otherwise(F.col("status")))
 

@@ -1,49 +1,116 @@
-"""Turn a folder of downloaded files into the tables that the collection stage reads.
+"""Turn a folder of downloaded files into the tables that the collection stage reads."""
 
-The folder holds the files and a ``source_files.csv`` that lists them, in which ``file_name`` is a
-path relative to the folder. The hand-written tables may lie next to it, also as ``<table>.csv``.
-"""
+import re
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reqsieve.functions.text import decode_utf8
-from reqsieve.sources.delivery import CSV, HTTP_LOG, WORDLIST, listed
+from reqsieve.operators.frames import collect_at_most
+from reqsieve.reports import report_skipped_files
+from reqsieve.sources.delivery import CSV, HTTP_LOG, WORDLIST
 from reqsieve.sources.tables import SCHEMAS
 from reqsieve.storage import files
+from reqsieve.storage.releases import Release
+from reqsieve.storage.workspace import materialize
 
 HAND_WRITTEN_TABLES = ("payload_templates", "slot_words", "fp_advice")
+LINE_TABLES = {HTTP_LOG: "http_log_lines", WORDLIST: "wordlist_lines"}
+BYTE_ORDER_MARK = "﻿"
+# Spark plans a scan from a list of its files. A larger delivery has to be landed in parts.
+MAX_FILES = 5_000_000
 
 
-def _listed_rows(rows: DataFrame, raw_dir: str, source_files: DataFrame, kind: str) -> DataFrame:
-    """Keep the rows that come from listed files of a kind, and attach their ``file_id``."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    folder = files.qualified(rows.sparkSession, raw_dir)
-    wanted = listed(source_files, kind).select("file_id", F.concat(F.lit(f"{folder}/"), "file_name").alias("path"))
-    return rows.withColumn("path", path).join(wanted, "path")
+def by_kind_and_id() -> Column:
+    """The path of a listed file in a folder with one subfolder per kind."""
+    return F.concat_ws("/", "kind", "file_id")
 
 
-def read_whole_files(spark: SparkSession, raw_dir: str, source_files: DataFrame) -> DataFrame:
-    """The listed ``*.csv`` files as ``file_id, arrived_at, content``."""
-    rows = spark.read.format("binaryFile").load(raw_dir, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    arrived_at = F.col("modificationTime").alias("arrived_at")
-    return _listed_rows(rows, raw_dir, source_files, CSV).select("file_id", arrived_at, "content")
+def _present_files(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ``uri`` and the relative ``path`` of every file, including the empty ones that a scan passes over."""
+    uris = spark.read.format("binaryFile").load(raw_dir, recursiveFileLookup=True).inputFiles()
+    folder = re.sub(r"\A\w+:(//[^/]*)?", "", files.qualified(spark, raw_dir))
+    paths = [unquote(urlsplit(uri).path).removeprefix(f"{folder}/") for uri in uris]
+    locations = pa.array([urlsplit(uri).path for uri in uris], pa.string())
+    return spark.createDataFrame(pa.table({"uri": locations, "path": pa.array(paths, pa.string())}))
 
 
-def read_lines(spark: SparkSession, raw_dir: str, source_files: DataFrame, kind: str) -> DataFrame:
-    """The listed text files of a kind as ``file_id, line_no, line``.
+def _scan(reader: DataFrameReader, raw_dir: str, wanted: DataFrame) -> DataFrame:
+    """The rows of the ``wanted`` files as far as they can be read, with ``kind``, ``file_id`` and a ``read_no``."""
+    found = collect_at_most(wanted.select("path").distinct(), MAX_FILES, "the list of raw files")
+    paths = [f"{raw_dir}/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in found]
+    rows = reader.load(paths, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    uri = F.regexp_replace("_metadata.file_path", r"\A\w+:(//[^/]*)?", "").alias("uri")
+    numbered = rows.select("*", "_metadata", uri, F.monotonically_increasing_id().alias("read_no"))
+    return numbered.join(wanted.select("uri", "kind", "file_id"), "uri")
 
-    Large files are read in splits. A split's lines are numbered from its byte offset, which keeps
-    them in order, with gaps, without knowing how many lines came before.
+
+def _read_whole_files(raw_dir: str, wanted: DataFrame) -> DataFrame:
+    """``file_id, arrived_at, content``. A file that even a scan of sizes passes over is empty."""
+    rows = _scan(wanted.sparkSession.read.format("binaryFile"), raw_dir, wanted)
+    blank = wanted.join(rows, "file_id", "left_anti").select("file_id", F.current_timestamp(), F.lit(b""))
+    return rows.select("file_id", F.col("modificationTime").alias("arrived_at"), "content").union(blank)
+
+
+def _read_lines(raw_dir: str, wanted: DataFrame) -> DataFrame:
+    """``kind, file_id, line_no, line``. A line ends at LF, CRLF or a lone CR.
+
+    Large files are read in splits, and each split's lines are numbered after those of the splits before it.
+    Counting bytes shows which files couldn't be read to their end, and where the reader dropped a byte order mark.
     """
-    rows = spark.read.text(raw_dir, recursiveFileLookup=True).select(
-        "_metadata", decode_utf8(F.col("value")).alias("line"), F.monotonically_increasing_id().alias("read_no")
+    records = _scan(wanted.sparkSession.read.format("text").option("lineSep", "\n"), raw_dir, wanted)
+    pieces = F.posexplode(F.split(F.regexp_replace(decode_utf8(F.col("value")), r"\r\z", ""), "\r"))
+    lines = materialize(
+        records.withColumn("n_bytes", F.octet_length("value") + 1)
+        .select("kind", "file_id", "_metadata.file_size", "_metadata.file_block_start", "read_no", "n_bytes", pieces)
+        .withColumn("n_bytes", F.when(F.col("pos") == 0, F.col("n_bytes")))
     )
-    offset = F.col("_metadata.file_block_start")
-    line_no = offset + F.row_number().over(Window.partitionBy("file_id", offset).orderBy("read_no"))
-    # The first split also reads the line that starts right at its end, so it can hold one more.
-    line_no += (offset > 0).cast("int")
-    return _listed_rows(rows, raw_dir, source_files, kind).select("file_id", line_no.alias("line_no"), "line")
+    split, file = ["file_id", "file_block_start", "file_size"], Window.partitionBy("file_id")
+    splits = lines.groupBy(split).agg(F.count("*").alias("n_lines"), F.sum("n_bytes").alias("split_bytes"))
+    totals = {
+        "lines_before": F.sum("n_lines").over(file.orderBy("file_block_start")) - F.col("n_lines"),
+        "bytes_unread": F.col("file_size") - F.sum("split_bytes").over(file),
+    }
+    complete = splits.withColumns(totals).where(F.col("bytes_unread") <= len(BYTE_ORDER_MARK.encode()))
+    line_no = F.col("lines_before") + F.row_number().over(Window.partitionBy(split).orderBy("read_no", "pos"))
+    mark = F.when((F.col("line_no") == 1) & (F.col("bytes_unread") > 0), BYTE_ORDER_MARK)
+    numbered = lines.join(complete, split).withColumn("line_no", line_no)
+    return numbered.select("kind", "file_id", "line_no", F.concat_ws("", mark, "col").alias("line"))
+
+
+def land_files(release: Release, raw_dir: str, source_files: DataFrame, path: Column) -> None:
+    """Make the release a data folder with the listed files, each of which lies at its ``path`` in ``raw_dir``.
+
+    CSV files keep their bytes; other files are read as UTF-8. Missing, unreadable and unlisted files are reported.
+    """
+    spark, is_csv = release.spark, F.col("kind") == CSV
+    listing = release.write("source_files.parquet", source_files).withColumn("path", path)
+    present = _present_files(spark, files.require(spark, raw_dir, "the folder of raw files"))
+    known = materialize(listing.join(present, "path", "full"))
+    wanted = known.dropna(subset=["uri", "file_id"])
+    landed = release.write("csv_files.parquet", _read_whole_files(raw_dir, wanted.where(is_csv))).select("file_id")
+    lines = _read_lines(raw_dir, wanted.where(~is_csv))
+    for kind, table in LINE_TABLES.items():
+        stored = release.write(f"{table}.parquet", lines.where(F.col("kind") == kind).drop("kind"))
+        landed = landed.union(stored.select("file_id").distinct())
+    not_empty = _scan(spark.read.format("binaryFile"), raw_dir, wanted).select("file_id")
+    unreadable = not_empty.join(landed, "file_id", "left_anti").withColumn("reason", F.lit("unreadable"))
+    reason = F.when(F.isnull("uri"), "missing").when(F.isnull("file_id"), "unlisted").otherwise(F.col("reason"))
+    name = F.coalesce("file_name", "path").alias("file_name")
+    skipped = known.join(unreadable, "file_id", "left").select("kind", "file_id", name, reason.alias("reason"))
+    report_skipped_files(release, skipped.dropna(subset="reason"))
+
+
+def landed_contents(release: Release) -> DataFrame:
+    """A row for each landed line, and one with ``line_no`` 0 and a ``sha256`` for each CSV file."""
+    contents = release.read("csv_files.parquet").selectExpr(
+        f"'{CSV}' AS kind", "file_id", "0L AS line_no", "string(NULL) AS line", "sha2(content, 256) AS sha256"
+    )
+    for kind, table in LINE_TABLES.items():
+        contents = contents.unionByName(release.read(f"{table}.parquet").withColumn("kind", F.lit(kind)), True)
+    return contents
 
 
 def _read_hand_written(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
@@ -51,17 +118,12 @@ def _read_hand_written(spark: SparkSession, raw_dir: str, table: str) -> DataFra
     return spark.read.csv(path, SCHEMAS[table], header=True, escape='"', multiLine=True, mode="FAILFAST")
 
 
-def land_raw_files(spark: SparkSession, raw_dir: str, data_dir: str) -> None:
-    """Write the folder's files, their list and any hand-written tables as new tables in ``data_dir``."""
-    source_files = _read_hand_written(spark, raw_dir, "source_files")
-    tables = {
-        "source_files": source_files,
-        "csv_files": read_whole_files(spark, raw_dir, source_files),
-        "http_log_lines": read_lines(spark, raw_dir, source_files, HTTP_LOG),
-        "wordlist_lines": read_lines(spark, raw_dir, source_files, WORDLIST),
-    }
+def land_download_folder(release: Release, raw_dir: str) -> None:
+    """Land a folder that lists its own files in ``source_files.csv``, with their relative paths as ``file_name``.
+
+    The hand-written tables may lie next to that list, also as ``<table>.csv``.
+    """
+    land_files(release, raw_dir, _read_hand_written(release.spark, raw_dir, "source_files"), F.col("file_name"))
     for name in HAND_WRITTEN_TABLES:
-        if files.exists(spark, f"{raw_dir}/{name}.csv"):
-            tables[name] = _read_hand_written(spark, raw_dir, name).fillna("")
-    for name, rows in tables.items():
-        rows.write.parquet(f"{data_dir}/{name}.parquet")
+        if files.exists(release.spark, f"{raw_dir}/{name}.csv"):
+            release.write(f"{name}.parquet", _read_hand_written(release.spark, raw_dir, name).fillna(""))

@@ -11,7 +11,7 @@ from reqsieve.functions.labels import LABELS, has_valid_label
 from reqsieve.functions.text import is_long_enough, strip
 from reqsieve.operators.curation import label_balance, labelled
 from reqsieve.operators.frames import with_computed
-from reqsieve.operators.numbering import with_row_id
+from reqsieve.operators.numbering import with_row_id_by_position
 from reqsieve.reports import report_skipped_files, warn_if_benign_minority
 from reqsieve.sources import csv_files, delivery, http_logs, synthetic, wordlists
 from reqsieve.sources.tables import read_tables
@@ -54,27 +54,25 @@ def collect(release: Release, data_dir: str, settings: CollectSettings = Collect
         release.spark, data_dir, "source_files", "csv_files", "http_log_lines", "wordlist_lines"
     )
     templates = synthetic.load_templates(release.spark, data_dir)
-    skipped = (
-        csv_files.skipped_files(listing, csv)
-        .unionByName(delivery.missing_files(listing, delivery.HTTP_LOG, log_lines))
-        .unionByName(delivery.missing_files(listing, delivery.WORDLIST, list_lines))
-    )
+    csv_records, skipped = csv_files.load_files(listing, csv)
+    for kind, lines in ((delivery.HTTP_LOG, log_lines), (delivery.WORDLIST, list_lines)):
+        skipped = skipped.unionByName(delivery.missing_files(listing, kind, lines))
     report_skipped_files(release, skipped)
 
     entries = wordlists.read_entries(listing, list_lines).where(is_long_enough("payload"))
     entries = wordlists.cap_xss_entries(entries, settings.max_wordlist_xss, settings.seed)
     gathered = _in_collection_order(
         {
-            delivery.CSV: (csv_files.read_records(listing, csv), "record_no"),
+            delivery.CSV: (csv_records, "record_no"),
             delivery.HTTP_LOG: (http_logs.read_requests(listing, log_lines), "line_no"),
             GENERATED_BENIGN: (templates.generate_benign(settings.benign_rows, settings.seed), "gen_id"),
             GENERATED_XSS: (templates.generate_xss(settings.xss_rows, settings.seed), "gen_id"),
             delivery.WORDLIST: (entries, "line_no"),
         }
     )
-    # Stored first, since sorting reads its input twice.
+    # Stored first, since numbering counts the rows before it reads them.
     gathered = materialize(with_computed(gathered, "payload", strip("payload")).where(is_long_enough("payload")))
-    numbered = with_row_id(labelled(gathered), ["kind_no", "file_id", "position"])
+    numbered = with_row_id_by_position(labelled(gathered), ["kind_no", "file_id"], "position")
     corpus = release.write_counted(
         "corpus",
         numbered.select("row_id", "payload", "label", "source", "kind"),

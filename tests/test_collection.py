@@ -1,4 +1,5 @@
 import csv
+import hashlib
 import io
 import random
 import re
@@ -14,14 +15,14 @@ from reqsieve.plans.collection import INTERIM_SCHEMA
 from reqsieve.plans.collection_sql import WORDLIST_ENTRIES
 from reqsieve.sources import csv_files
 from reqsieve.sources.http_logs import parse_requests
-from reqsieve.sources.raw_folder import land_raw_files
-from reqsieve.sources.tables import read_table
+from reqsieve.sources.raw_folder import land_download_folder
+from reqsieve.sources.tables import read_table, read_tables
 from reqsieve.stages.collect import CollectSettings
 from reqsieve.storage.releases import Releases
 from reqsieve.storage.text_formats import read_csv
 from tests.support import hostile as hostile_rows
 from tests.support import plain
-from tests.support.tables import assert_rows, records, tuples
+from tests.support.tables import DataFolder, assert_rows, records, tuples
 
 
 def listed(data, kind):
@@ -98,8 +99,16 @@ def test_csv_audit(spark, data):
 
 
 def test_large_csv_files_give_the_same_records_when_dealt_out(spark, hostile, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 40)
-    assert_rows(plans.read_csv_sources(spark, hostile.dir), csv_records(hostile))
+    monkeypatch.setattr(csv_files, "RECORDS_PER_RUN", 2)
+    loaded = csv_files.read_records(*read_tables(spark, hostile.dir, "source_files", "csv_files"))
+    assert_rows(loaded, csv_records(hostile))
+
+
+def test_csv_files_are_scanned_once(spark, hostile, capsys):
+    results = csv_files.load_files(*read_tables(spark, hostile.dir, "source_files", "csv_files"))
+    assert not [path for result in results for path in result.inputFiles() if "csv_files" in path]
+    plans.audit_csv_files(spark, hostile.dir).explain("formatted")
+    assert len(re.findall("ReadSchema: .*content:binary", capsys.readouterr().out)) == 1
 
 
 def test_csv_with_huge_fields_and_very_many_columns(spark, folder):
@@ -197,7 +206,7 @@ def test_missing_interim_files_are_named(spark, out_dir):
         read_csv(spark, out_dir, INTERIM_SCHEMA)
 
 
-def test_raw_folder_is_landed_in_order_even_when_files_are_split(spark, tmp_path, folder):
+def test_raw_folder_is_landed_in_order_even_when_files_are_split(spark, tmp_path, out_dir):
     raw = tmp_path / "raw files+1"
     (raw / "lists").mkdir(parents=True)
     lines = [f"line {n}" if n % 7 == 0 else "" for n in range(3_000)] + [""] * 3_000 + ["last"]
@@ -213,9 +222,40 @@ def test_raw_folder_is_landed_in_order_even_when_files_are_split(spark, tmp_path
     in_small_splits = spark.newSession()
     in_small_splits.conf.set("spark.sql.files.maxPartitionBytes", "1000")
 
-    land_raw_files(in_small_splits, str(raw), folder.dir)
+    with Releases(in_small_splits, out_dir).publish() as release:
+        land_download_folder(release, str(raw))
 
-    assert [line for _, line in sorted({row.line_no: row.line for row in folder.http_log_lines}.items())] == lines
+    folder = DataFolder(Path(release.path("")))
+    assert sorted((row.line_no, row.line) for row in folder.http_log_lines) == list(enumerate(lines, 1))
     assert_rows(plans.read_csv_sources(spark, folder.dir).select("payload"), [("café or 1=1",)])
     assert_rows(plans.read_wordlists(spark, folder.dir).select("payload"), [("<svg \N{REPLACEMENT CHARACTER}>",)])
     assert_rows(folder.arrow("slot_words"), [("name", 'O\'Neil, "Jo"')])
+
+
+def test_landing_keeps_hostile_text_and_reports_what_it_skips(spark, folder, out_dir):
+    # Made-up files. The checksum beside wordlist 6 is wrong on purpose, which makes it unreadable.
+    contents = {
+        "csv/1": b"\xff\r\n",
+        "csv/2": b"",
+        "http_log/3": b"\xef\xbb\xbfa\r\n\r\r\n \x00\xff \rlast",
+        "wordlist/4": b"\xef\xbb\xbf\n\xef\xbb\xbfx\nx\n",
+        "wordlist/5": b"",
+        "wordlist/6": b"lost\n",
+        "wordlist/.6.crc": b"crc\x00\x00\x00\x02\x00\x00\x00\x00\x00",
+        "wordlist/7": b"listed under another kind\n",
+    }
+    for path, content in contents.items():
+        (folder.path / "raw" / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder.path / "raw" / path).write_bytes(content)
+    kinds = ["csv", "csv", "http_log", "wordlist", "wordlist", "wordlist", "csv"]
+    folder.add(source_files=[{"file_id": n, "file_name": f"f{n}", "kind": kind} for n, kind in enumerate(kinds, 1)])
+
+    expected = [("csv", n, 0, None, hashlib.sha256(contents[f"csv/{n}"]).hexdigest()) for n in (1, 2)]
+    lines = {("http_log", 3): ["\ufeffa", "", "", " \x00\ufffd ", "last"], ("wordlist", 4): ["\ufeff", "\ufeffx", "x"]}
+    expected += [(*file, line_no, line, None) for file in lines for line_no, line in enumerate(lines[file], 1)]
+    assert_rows(plans.land_raw_files(spark, folder.dir, out_dir), expected)
+    skipped = Releases(spark, out_dir).latest().read("skipped_files").select("file_name", "reason")
+    assert_rows(skipped, [("f6", "unreadable"), ("f7", "missing"), ("wordlist/7", "unlisted")])
+
+    (folder.path / "nothing").mkdir()
+    assert plans.land_raw_files(spark, folder.dir, out_dir, str(folder.path / "nothing")).isEmpty()
