@@ -11,27 +11,36 @@ from reqsieve import plans
 from reqsieve.errors import MissingInputError, StageError
 from reqsieve.model.forest import ForestSettings
 from reqsieve.session import build_session
-from reqsieve.sources.raw_folder import land_raw_files
+from reqsieve.sources.raw_folder import land_download_folder
 from reqsieve.stages.collect import CollectSettings
 from reqsieve.stages.curate import CurateSettings
 from reqsieve.stages.run import STAGE_NAMES, RunSettings, run_stage, run_stages
+from reqsieve.storage.releases import Releases
 from reqsieve.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
 # The options of the job command, by the parameter of a job that each sets.
-JOB_OPTIONS = {"out_dir": "--out", "model_dir": "--model", "threshold": "--threshold", "pace": "--every"}
+JOB_OPTIONS = {
+    "out_dir": "--out",
+    "model_dir": "--model",
+    "raw_dir": "--raw",
+    "threshold": "--threshold",
+    "pace": "--every",
+}
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    land_raw_files(spark, args.raw, args.data)
+    with Releases(spark, args.data).publish() as release:
+        land_download_folder(release, args.raw)
+    print(release.path(""))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = RunSettings(
         CollectSettings(benign_rows=args.benign_rows, xss_rows=args.xss_rows),
         CurateSettings(variant_share=args.variant_share),
-        ForestSettings(trees=args.trees, max_depth=args.max_depth, terms_per_block=args.terms_per_block or None),
+        ForestSettings(trees=args.trees, max_depth=args.max_depth, max_rows_per_label=args.rows_per_label or None),
     )
     if args.stage:
         run_stage(spark, args.stage, args.data, args.out, settings)
@@ -61,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         return sub
 
-    land = command("land", _land, "turn a folder of raw files into input tables")
+    land = command("land", _land, "turn a folder of raw files into a new release of input tables, and print its path")
     land.add_argument("--raw", required=True, help="folder of the raw files and their list, source_files.csv")
 
     run = command("run", _run, "run the six stages, resuming an unfinished run")
@@ -73,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--variant-share", type=float, default=CurateSettings.variant_share)
     run.add_argument("--trees", type=int, default=ForestSettings.trees)
     run.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
-    run.add_argument("--terms-per-block", type=int, default=ForestSettings.terms_per_block, help="0 keeps all terms")
+    run.add_argument("--rows-per-label", type=int, default=ForestSettings.max_rows_per_label, help="0 fits on all")
 
     summaries = (f"  {name}\n      {inspect.getdoc(getattr(plans, name)).splitlines()[0]}" for name in plans.__all__)
     listing = {"epilog": "jobs:\n" + "\n".join(summaries), "formatter_class": argparse.RawDescriptionHelpFormatter}
@@ -81,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=plans.__all__, metavar="name")
     job.add_argument("--out", dest="out_dir", help="folder for what the job stores")
     job.add_argument("--model", dest="model_dir", help="output folder of the job that trained the detector")
+    job.add_argument("--raw", dest="raw_dir", help="folder of the raw files to land")
     job.add_argument("--threshold", type=float, help="confidence above which an attack is blocked")
     job.add_argument(
         "--every", dest="pace", type=lambda text: Pace(interval=text), help="keep a stream running, e.g. '1 minute'"

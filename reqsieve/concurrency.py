@@ -21,8 +21,3 @@ def map_concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
-
-
-def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """The results of a few different jobs, all started at once."""
-    return map_concurrently(spark, lambda job: job(), jobs, len(jobs))

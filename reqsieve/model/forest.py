@@ -2,9 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,38 +10,33 @@ from pyspark.sql import functions as F
 from reqsieve.functions.decisions import PROBABILITIES, likeliest_class
 from reqsieve.functions.draws import SEED
 from reqsieve.functions.labels import LABELS, label_number
-from reqsieve.model.features import FeatureSpace
-from reqsieve.model.screening import informative_columns
 from reqsieve.operators.frames import with_computed
-from reqsieve.operators.sampling import class_weight, label_sizes, oversample
+from reqsieve.operators.sampling import Lottery, class_weight, oversample
 from reqsieve.storage import files
 from reqsieve.storage.workspace import checkpoint
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown.
+    """How a forest is grown. Its trees always see every column of the matrix.
 
-    ``min_gain`` ends branches that are pure but for a few wrong labels. ``terms_per_block=None``
-    hands the trees every column, unscreened.
+    Spark holds each training row densely, in 80 kB at full width. So a label with more than
+    ``max_rows_per_label`` rows is represented by a uniform draw of that many; ``None`` fits on all.
+    Bootstrap draws depend on the number of ``partitions``, which therefore follows neither the cluster
+    nor the data. ``split_memory_mb`` is what a task may spend on the nodes of one pass.
     """
 
     trees: int = 300
-    max_depth: int = 14
+    max_depth: int = 16
     min_leaf_rows: int = 2
-    min_gain: float = 0.001
-    max_bins: int = 8
-    terms_per_block: int | None = 192
+    max_rows_per_label: int | None = 10_000
+    partitions: int = 8
+    split_memory_mb: int = 512
     oversample: bool = True
     class_weights: bool = True
     seed: int = SEED
 
 
-def _partitions(n_rows: int) -> int:
-    """Bootstrap draws depend on the partitioning, so it follows from the rows and not the cluster."""
-    return max(1, min(n_rows // 1_000, 8), n_rows // 50_000)
-
-
 def class_index(code: Column, n_classes: int) -> Column:
     """A ``target`` column that tells Spark ML how many classes exist, even if one has no rows."""
     return code.cast("double").alias("target", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
@@ -56,71 +49,62 @@ def with_probabilities(rows: DataFrame, probabilities: list[Column]) -> DataFram
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Balanced rows of ``label``, ``weight`` and the ``screened`` columns, in a repeatable order."""
+    """Balanced rows of ``label``, ``weight`` and ``features``, in a repeatable order."""
 
     rows: DataFrame
     n_rows: int
-    slicer: VectorSlicer
 
     @classmethod
-    def of(cls, matrix: DataFrame, space: FeatureSpace, settings: ForestSettings) -> "TrainingSet":
+    def of(cls, matrix: DataFrame, settings: ForestSettings) -> "TrainingSet":
         """Prepare a stored matrix of ``row_id``, ``label`` and ``features``."""
-        sizes = label_sizes(matrix)
-        if not sizes:
+        lottery = Lottery(matrix, "training rows", settings.seed)
+        if not lottery.sizes:
             raise ValueError("there are no labelled rows to train on")
-        if settings.terms_per_block is None:
-            columns = list(range(space.width))
-        else:
-            columns = informative_columns(matrix, space, sizes, settings.terms_per_block)
-        slicer = VectorSlicer(inputCol="features", outputCol="screened", indices=columns)
-        rows = slicer.transform(matrix).select("row_id", "label", "screened")
+        sizes = {label: min(size, settings.max_rows_per_label or size) for label, size in lottery.sizes.items()}
+        rows = matrix.where(*lottery.among_first(sizes)).select("row_id", "label", "features")
         if settings.oversample:
             rows, sizes = oversample(rows, settings.seed), dict.fromkeys(sizes, max(sizes.values()))
         else:
             rows = rows.withColumn("copy_no", F.lit(0))
-        n_rows = sum(sizes.values())
-        ordered = rows.repartition(_partitions(n_rows), "row_id", "copy_no").sortWithinPartitions("row_id", "copy_no")
+        n_rows, order = sum(sizes.values()), ("row_id", "copy_no")
+        ordered = rows.repartition(settings.partitions, *order).sortWithinPartitions(*order)
         weight = class_weight(sizes) if settings.class_weights else F.lit(1.0)
-        return cls(checkpoint(ordered.select("label", "screened", weight.alias("weight"))), n_rows, slicer)
+        return cls(checkpoint(ordered.select("label", "features", weight.alias("weight"))), n_rows)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest together with the choice of columns that it reads."""
+    """A fitted forest."""
 
-    slicer: VectorSlicer
     trees: RandomForestClassificationModel
 
     @classmethod
-    def fit(cls, matrix: DataFrame, space: FeatureSpace, settings: ForestSettings) -> "Forest":
+    def fit(cls, matrix: DataFrame, settings: ForestSettings) -> "Forest":
         """Balance a stored matrix of ``row_id``, ``label`` and ``features``, and grow a forest."""
-        return cls.grow(TrainingSet.of(matrix, space, settings), settings)
+        return cls.grow(TrainingSet.of(matrix, settings), settings)
 
     @classmethod
     def grow(cls, training: TrainingSet, settings: ForestSettings) -> "Forest":
         """Grow a forest on rows that are already balanced."""
         learner = RandomForestClassifier(
-            featuresCol="screened",
             labelCol="target",
             weightCol="weight",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
-            minInfoGain=settings.min_gain,
-            maxBins=settings.max_bins,
             featureSubsetStrategy="sqrt",
+            maxMemoryInMB=settings.split_memory_mb,
             cacheNodeIds=True,
             seed=settings.seed,
         )
         trees = learner.fit(training.rows.select("*", class_index(label_number(), len(LABELS))))
-        return cls(training.slicer, trees.setRawPredictionCol("").setPredictionCol(""))
+        return cls(trees.setRawPredictionCol("").setPredictionCol(""))
 
     def predict(self, matrix: DataFrame) -> DataFrame:
         """Add the class probabilities and the ``predicted`` class to rows with ``features``."""
-        scored = self.trees.transform(self.slicer.transform(matrix))
-        scored = with_computed(scored, "probability", vector_to_array("probability"))
+        scored = with_computed(self.trees.transform(matrix), "probability", vector_to_array("probability"))
         by_class = [F.col("probability")[code] for code in range(len(LABELS))]
-        return with_probabilities(scored, by_class).drop("screened", "probability")
+        return with_probabilities(scored, by_class).drop("probability")
 
     def predict_timed(self, matrix: DataFrame) -> DataFrame:
         """Like ``predict``, adding each row's ``latency_ms`` as measured where it is scored.
@@ -132,10 +116,10 @@ class Forest:
         return scored.withColumn("latency_ms", (nanoseconds - F.col("started")) / 1e6).drop("started")
 
     def save(self, path: str) -> None:
-        """Write the forest as an ordinary Spark ML pipeline model."""
-        PipelineModel([self.slicer, self.trees]).save(path)
+        """Write the forest as an ordinary Spark ML model."""
+        self.trees.save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read what ``save`` wrote."""
-        return cls(*PipelineModel.load(files.require(spark, path, "the forest")).stages)
+        return cls(RandomForestClassificationModel.load(files.require(spark, path, "the forest")))

@@ -19,6 +19,7 @@ from reqsieve.plans.collection import (
     cap_wordlist_sample,
     check_source_delivery,
     collect_corpus,
+    land_raw_files,
     parse_http_logs,
     read_csv_sources,
     read_wordlists,
@@ -51,6 +52,7 @@ from reqsieve.plans.evaluation import (
 )
 from reqsieve.plans.features import (
     approx_char_vocabulary,
+    attack_token_sequences,
     build_feature_matrix,
     char_ngram_counts,
     char_tfidf,
@@ -77,6 +79,7 @@ from reqsieve.plans.live import (
     vocabulary_drift,
 )
 from reqsieve.plans.mistakes import (
+    draft_benign_templates,
     false_positive_advice,
     false_positive_cues,
     false_positive_report,
@@ -111,6 +114,7 @@ from reqsieve.plans.training import (
     compare_balancing,
     cross_validate_forest,
     enrich_until_gate_passes,
+    forest_feature_importance,
     forest_size_tradeoff,
     run_all_stages,
     train_and_validate,
@@ -118,96 +122,100 @@ from reqsieve.plans.training import (
 )
 
 __all__ = [
-    "collect_corpus",
-    "check_source_delivery",
-    "read_csv_sources",
-    "audit_csv_files",
-    "parse_http_logs",
-    "read_wordlists",
-    "cap_wordlist_sample",
-    "reload_interim_csv",
-    "validate_payloads",
-    "curate_corpus",
-    "clean_payloads",
-    "decode_until_stable",
-    "dedup_payloads",
-    "curation_funnel",
-    "label_conflicts",
-    "label_distribution",
-    "source_distribution",
+    "acceptance_gate",
+    "analyse_false_positives",
+    "approx_char_vocabulary",
     "approx_distinct_payloads",
-    "merge_new_collections",
-    "generate_benign_traffic",
-    "generate_xss_by_category",
-    "top_up_benign",
-    "wrap_request_context",
-    "sample_attacks",
-    "sqli_variants",
-    "xss_variants",
-    "variant_families",
+    "approx_latency_percentiles",
+    "attack_token_sequences",
+    "audit_csv_files",
+    "boosted_ensemble",
     "build_feature_matrix",
-    "manual_features",
-    "scale_manual_features",
-    "feature_profile_by_label",
-    "keyword_hit_rates",
-    "word_ngram_counts",
+    "cap_wordlist_sample",
     "char_ngram_counts",
-    "word_vocabulary",
-    "char_vocabulary",
-    "approx_char_vocabulary",
-    "word_tfidf",
     "char_tfidf",
-    "matrix_stats",
-    "vectorize_requests",
+    "char_vocabulary",
+    "check_source_delivery",
     "class_marker_terms",
-    "split_stratified",
-    "split_grouped",
-    "split_by_family",
-    "stratified_folds",
-    "oversample_training",
+    "class_report",
     "class_weights",
-    "split_sizes",
-    "split_leakage_audit",
-    "export_dataset",
-    "run_all_stages",
-    "train_and_validate",
-    "analyse_false_positives",
-    "cross_validate_forest",
+    "clean_payloads",
+    "collect_corpus",
     "compare_balancing",
-    "forest_size_tradeoff",
-    "variant_robustness",
-    "boosted_ensemble",
-    "enrich_until_gate_passes",
-    "threat_decisions",
+    "compare_block_policies",
     "confusion_matrix",
-    "class_report",
+    "cross_validate_forest",
+    "curate_corpus",
+    "curation_funnel",
     "cv_summary",
-    "acceptance_gate",
-    "metrics_document",
-    "version_comparison",
-    "compare_block_policies",
-    "threshold_sweep",
-    "tune_thresholds",
-    "false_positive_report",
-    "top_false_positives",
+    "decode_until_stable",
+    "dedup_payloads",
+    "draft_benign_templates",
+    "enrich_until_gate_passes",
+    "export_dataset",
+    "extract_request_payloads",
     "false_positive_advice",
     "false_positive_cues",
+    "false_positive_report",
     "false_positives_by_source",
+    "feature_profile_by_label",
+    "forest_feature_importance",
+    "forest_size_tradeoff",
+    "generate_benign_traffic",
+    "generate_xss_by_category",
+    "keyword_hit_rates",
+    "label_conflicts",
+    "label_distribution",
+    "land_raw_files",
+    "manual_features",
+    "matrix_stats",
+    "merge_new_collections",
+    "merge_reviewed_errors",
+    "metrics_document",
     "missed_attacks",
+    "oversample_training",
+    "parse_http_logs",
     "prediction_changes",
-    "extract_request_payloads",
-    "score_request_batch",
     "probe_foreign_text",
-    "vocabulary_drift",
-    "approx_latency_percentiles",
-    "upsert_review_verdicts",
-    "merge_reviewed_errors",
+    "read_csv_sources",
+    "read_wordlists",
+    "reload_interim_csv",
     "retrain_with_reviews",
+    "run_all_stages",
+    "sample_attacks",
+    "scale_manual_features",
+    "score_request_batch",
+    "source_distribution",
+    "split_by_family",
+    "split_grouped",
+    "split_leakage_audit",
+    "split_sizes",
+    "split_stratified",
+    "sqli_variants",
+    "stratified_folds",
+    "stream_attack_bursts",
+    "stream_block_rate",
     "stream_collect_files",
     "stream_curate_upsert",
-    "stream_filter_requests",
     "stream_decision_log",
-    "stream_block_rate",
+    "stream_filter_requests",
     "stream_fpr_monitor",
-    "stream_attack_bursts",
+    "threat_decisions",
+    "threshold_sweep",
+    "top_false_positives",
+    "top_up_benign",
+    "train_and_validate",
+    "tune_thresholds",
+    "upsert_review_verdicts",
+    "validate_payloads",
+    "variant_families",
+    "variant_robustness",
+    "vectorize_requests",
+    "version_comparison",
+    "vocabulary_drift",
+    "word_ngram_counts",
+    "word_tfidf",
+    "word_vocabulary",
+    "wrap_request_context",
+    "xss_variants",
 ]

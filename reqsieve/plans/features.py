@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reqsieve.functions.structure import FEATURE_NAMES, structure_features
 from reqsieve.model.detector import FEATURE_SPACE_FILE
 from reqsieve.model.features import FeatureSpace, block_statistics, vector_parts, vector_summary
-from reqsieve.operators import profiles, terms
-from reqsieve.operators.curation import labelled
+from reqsieve.operators import profiles, sequences, terms
+from reqsieve.operators.curation import deduplicate, labelled
 from reqsieve.operators.frames import spread
 from reqsieve.operators.ngrams import CHARS, WORDS
 from reqsieve.operators.sampling import label_sizes
@@ -129,6 +129,12 @@ def vectorize_requests(spark: SparkSession, data_dir: str, model_dir: str | None
     return space.with_features(requests).select("request_id", *vector_summary())
 
 
+def attack_token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered patterns of two or three tokens in 2% of an attack class, and how often harmless text has them."""
+    documents = materialize(deduplicate(read_table(spark, data_dir, "payloads")).select("label", "payload"))
+    return sequences.frequent_sequences(spread(documents))
+
+
 def class_marker_terms(spark: SparkSession, data_dir: str, top: int = profiles.MARKER_TERMS) -> DataFrame:
     """The word terms most typical of each class, where accidental cues show up."""
     documents = _documents(spark, data_dir)

@@ -18,7 +18,8 @@ from reqsieve.operators.frames import record, spread
 from reqsieve.operators.numbering import with_row_id
 from reqsieve.operators.terms import WORD_RULE, fit_vocabulary
 from reqsieve.plans.curation import dedup_payloads
-from reqsieve.reports import summarise
+from reqsieve.plans.training import saved_model
+from reqsieve.reports import publish_summary
 from reqsieve.sources.tables import read_table, read_tables
 from reqsieve.storage.releases import Releases
 from reqsieve.storage.workspace import materialize
@@ -26,15 +27,6 @@ from reqsieve.storage.workspace import materialize
 RETRAINING_CUT_OFF = datetime(2025, 3, 22, tzinfo=timezone.utc)
 
 
-def saved_detector(spark: SparkSession, data_dir: str, model_dir: str | None, forest: ForestSettings) -> Detector:
-    """Load the newest detector in ``model_dir``; without one, train and save it on the whole corpus."""
-    models = Releases.of_job(spark, "detector", model_dir)
-    if model_dir is None:
-        with models.publish() as release:
-            Detector.fit(dedup_payloads(spark, data_dir), forest).save(release)
-    return Detector.load(models.require("the model"))
-
-
 def extract_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that the detector sees of each logged request."""
     requests = traffic.with_payload(read_table(spark, data_dir, "live_requests"))
@@ -49,25 +41,30 @@ def score_request_batch(
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """A saved detector's threat class, confidence and block decision for each logged request."""
-    detector = saved_detector(spark, data_dir, model_dir, forest)
+    detector = Detector.load(saved_model(spark, data_dir, model_dir, forest))
     decided = detector.decide(spread(extract_request_payloads(spark, data_dir)), threshold)
     probabilities = record({label: F.col(f"proba_{label}") for label in LABELS}).alias("probabilities")
     return decided.select("request_id", "payload", "threat", "confidence", "allow", probabilities, "ml_decision")
 
 
 def probe_foreign_text(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, forest: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    forest: ForestSettings = ForestSettings(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Score harmless prose and web pages unlike the corpus, to find false alarms not yet known."""
     documents, pages = read_tables(spark, data_dir, "documents", "pages")
     texts = documents.selectExpr("'documents' AS origin", "doc_id AS text_id", "text AS payload").unionByName(
         pages.selectExpr("'pages' AS origin", "page_id AS text_id", "html AS payload")
     )
-    decided = saved_detector(spark, data_dir, model_dir, forest).decide(spread(texts))
+    decided = Detector.load(saved_model(spark, data_dir, model_dir, forest)).decide(spread(texts))
     fp_group, blocked = false_positive_group(F.col("cleaned")).alias("fp_group"), F.col("ml_decision").alias("blocked")
     probed = materialize(decided.select("origin", "text_id", fp_group, "threat", "confidence", blocked))
     shares = F.count("*").alias("n_texts"), F.avg(F.col("blocked").cast("int")).alias("blocked_share")
-    summarise("blocked foreign texts", probed.groupBy("origin", "fp_group").agg(*shares))
+    per_group = probed.groupBy("origin", "fp_group").agg(*shares)
+    publish_summary(Releases.of_job(spark, "probe_foreign_text", out_dir), "blocked foreign texts", per_group)
     return probed
 
 
@@ -88,10 +85,12 @@ def upsert_review_verdicts(
 ) -> DataFrame:
     """Bring the stored table of analyst verdicts up to date, one period of reviews at a time."""
     reviews = read_table(spark, data_dir, "request_reviews")
-    summarise("reviews without a valid label", reviews.agg(F.count_if(~has_valid_label()).alias("ignored")))
+    releases = Releases.of_job(spark, "upsert_review_verdicts", out_dir)
+    ignored = reviews.agg(F.count_if(~has_valid_label()).alias("ignored"))
+    publish_summary(releases.nested("ignored"), "reviews without a valid label", ignored)
     day = utc_day("reviewed_at")
     period = day - F.pmod(F.unix_date(day), F.lit(days_per_delivery))
-    return upserts.merge_reviews(Releases.of_job(spark, "upsert_review_verdicts", out_dir), reviews, period)
+    return upserts.merge_reviews(releases, reviews, period)
 
 
 def merge_reviewed_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

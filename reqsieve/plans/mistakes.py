@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reqsieve.operators import mistakes
+from reqsieve.operators import drafts, mistakes
 from reqsieve.operators.curation import labelled
 from reqsieve.operators.metrics import DEPLOYED_VERSION, PREVIOUS_VERSION
 from reqsieve.plans.evaluation import recorded_scores
@@ -33,6 +33,14 @@ def false_positive_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return mistakes.advice_by_group(_alarms(spark, data_dir), read_table(spark, data_dir, "fp_advice"))
 
 
+def draft_benign_templates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A draft template for each pattern that the false alarms follow, also written out for review."""
+    with Releases.of_job(spark, "draft_benign_templates", out_dir).publish() as release:
+        patterns = release.write("drafts", drafts.draft_patterns(_alarms(spark, data_dir)))
+        release.write("payload_templates.parquet", drafts.as_templates(patterns))
+    return patterns
+
+
 def false_positive_cues(spark: SparkSession, data_dir: str, top: int = mistakes.CUES_PER_ALARM) -> DataFrame:
     """The terms that make each false alarm look like an attack, which new templates should contain."""
     return mistakes.misleading_terms(_alarms(spark, data_dir), labelled(read_table(spark, data_dir, "payloads")), top)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reqsieve.functions.decisions import BLOCK_THRESHOLD
+from reqsieve.model.detector import Detector
 from reqsieve.model.forest import ForestSettings
-from reqsieve.plans.live import saved_detector
+from reqsieve.plans.training import saved_model
 from reqsieve.streaming import bursts, corpus, decisions, monitors
 from reqsieve.streaming.runner import Pace, StreamJob
 
@@ -34,7 +35,8 @@ def stream_filter_requests(
 ) -> DataFrame:
     """Decide on each arriving request with a saved detector, failing open, and log the decision."""
     job = StreamJob.named("stream_filter_requests", spark, data_dir, out_dir, pace)
-    return decisions.filter_arriving_requests(job, saved_detector(spark, data_dir, model_dir, forest), threshold)
+    detector = Detector.load(saved_model(spark, data_dir, model_dir, forest))
+    return decisions.filter_arriving_requests(job, detector, threshold)
 
 
 def stream_decision_log(

@@ -12,9 +12,12 @@ from reqsieve.model.detector import Detector
 from reqsieve.model.enrichment import HISTORY_SCHEMA, Enrichment, EnrichmentSettings
 from reqsieve.model.experiments import SplitMatrix
 from reqsieve.model.forest import ForestSettings
+from reqsieve.model.importance import block_importance, column_importance
+from reqsieve.operators.frames import spread
 from reqsieve.operators.metrics import recorded_split
 from reqsieve.operators.sampling import TRAIN, in_split, with_split
 from reqsieve.plans.curation import dedup_payloads
+from reqsieve.reports import summarise
 from reqsieve.sources.synthetic import load_templates
 from reqsieve.sources.tables import read_table
 from reqsieve.stages.analyse import analyse
@@ -22,20 +25,30 @@ from reqsieve.stages.collect import CollectSettings
 from reqsieve.stages.run import RunSettings, run_stages
 from reqsieve.stages.train import train
 from reqsieve.stages.vectorize import vectorize
-from reqsieve.storage.releases import Releases
+from reqsieve.storage.releases import Release, Releases
 from reqsieve.storage.workspace import materialize, output_folder
 
-# A tenth of the synthetic rows and a sixth of the trees of a release run; all files are still read.
-TRIAL_RUN = RunSettings(collect=CollectSettings(benign_rows=15_000, xss_rows=20_000), forest=ForestSettings(trees=50))
-
 
 def _split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The de-duplicated corpus, split as the deployed version had it."""
     return dedup_payloads(spark, data_dir).join(recorded_split(read_table(spark, data_dir, "eval_scores")), "row_id")
 
 
+def _split_matrix(spark: SparkSession, data_dir: str) -> SplitMatrix:
+    return SplitMatrix.of(_split_corpus(spark, data_dir))
+
+
+def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None, forest: ForestSettings) -> Release:
+    """The newest release in ``model_dir``; without that, a detector is trained on the corpus and saved."""
+    models = Releases.of_job(spark, "detector", model_dir)
+    if model_dir is None:
+        with models.publish() as release:
+            Detector.fit(dedup_payloads(spark, data_dir), forest).save(release)
+    return models.require("the model")
+
+
 def run_all_stages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RunSettings = TRIAL_RUN
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RunSettings = RunSettings()
 ) -> DataFrame:
     """Run the six stages from raw files to exported data sets; the same ``out_dir`` resumes a run."""
     releases = run_stages(spark, data_dir, output_folder(spark, "run_all_stages", out_dir), settings)
@@ -82,24 +95,36 @@ def analyse_false_positives(
     return scores.select("row_id", "payload", "source", fp_group, "predicted", *PROBABILITIES, is_false_positive)
 
 
-def cross_validate_forest(spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
+def cross_validate_forest(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings(), out_dir: str | None = None
+) -> DataFrame:
     """Predict each training row with a forest that saw neither it nor a copy of it."""
-    return experiments.cross_validate(SplitMatrix.of(_split_corpus(spark, data_dir)), forest)
+    with Releases.of_job(spark, "cross_validate_forest", out_dir).publish() as release:
+        return experiments.cross_validate(_split_matrix(spark, data_dir), forest, release.report)
 
 
-def compare_balancing(spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
+def compare_balancing(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings(), out_dir: str | None = None
+) -> DataFrame:
     """Test predictions after balancing by oversampling, by weights and by both."""
-    return experiments.balancing_trials(SplitMatrix.of(_split_corpus(spark, data_dir)), forest)
+    with Releases.of_job(spark, "compare_balancing", out_dir).publish() as release:
+        return experiments.balancing_trials(_split_matrix(spark, data_dir), forest, release.report)
 
 
-def forest_size_tradeoff(spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
+def forest_size_tradeoff(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings(), out_dir: str | None = None
+) -> DataFrame:
     """Validation predictions of smaller forests, to see what speed would cost in quality."""
-    return experiments.size_trials(SplitMatrix.of(_split_corpus(spark, data_dir)), forest)
+    with Releases.of_job(spark, "forest_size_tradeoff", out_dir).publish() as release:
+        return experiments.size_trials(_split_matrix(spark, data_dir), forest, release.report)
 
 
-def variant_robustness(spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
+def variant_robustness(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings(), out_dir: str | None = None
+) -> DataFrame:
     """Whether training on respellings helps against respellings of attacks never seen."""
-    return experiments.augmentation_trial(_split_corpus(spark, data_dir), forest)
+    with Releases.of_job(spark, "variant_robustness", out_dir).publish() as release:
+        return experiments.augmentation_trial(_split_corpus(spark, data_dir), forest, release.report)
 
 
 def boosted_ensemble(
@@ -107,9 +132,26 @@ def boosted_ensemble(
     data_dir: str,
     forest: ForestSettings = ForestSettings(),
     boosting: BoostingSettings = BoostingSettings(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Test probabilities of the forest, of boosted trees and of the two averaged."""
-    return experiments.ensemble_trial(SplitMatrix.of(_split_corpus(spark, data_dir)), forest, boosting)
+    with Releases.of_job(spark, "boosted_ensemble", out_dir).publish() as release:
+        return experiments.ensemble_trial(_split_matrix(spark, data_dir), forest, boosting, release.report)
+
+
+def forest_feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """How much a saved detector's forest relies on each word, character and hand-made column."""
+    model = saved_model(spark, data_dir, model_dir, forest)
+    with Releases.of_job(spark, "forest_feature_importance", out_dir).publish() as release:
+        columns = release.write("columns", column_importance(model, spread(dedup_payloads(spark, data_dir))))
+        release.report["blocks"] = summarise("importance per block", block_importance(columns))
+    return columns
 
 
 def enrich_until_gate_passes(

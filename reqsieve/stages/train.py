@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsieve.concurrency import run_concurrently
 from reqsieve.errors import MissingInputError
 from reqsieve.functions.decisions import PROBABILITIES
 from reqsieve.model.detector import FEATURE_SPACE_FILE, Detector
@@ -35,13 +34,9 @@ def train(release: Release, features: Release, settings: ForestSettings = Forest
     """
     matrix = _split_matrix(features, settings.seed)
     release.write_counted("split", matrix.rows.select("row_id", "split"), rows_in=F.count("*"), rows_out=F.count("*"))
-
-    def held_out() -> DataFrame:
-        forest = Forest.fit(matrix.part(TRAIN), matrix.space, settings)
-        Detector(matrix.space, forest).save(release)
-        return forest.predict_timed(matrix.part(VAL, TEST))
-
-    tested, validated = run_concurrently(release.spark, held_out, lambda: out_of_fold(matrix, settings))
+    forest = Forest.fit(matrix.part(TRAIN), settings)
+    Detector(matrix.space, forest).save(release)
+    tested, validated = forest.predict_timed(matrix.part(VAL, TEST)), out_of_fold(matrix, settings)
     predictions = tested.unionByName(validated, allowMissingColumns=True).withColumn(VERSION, F.lit(release.name))
     scores = release.write(
         "scores",

@@ -21,7 +21,7 @@ def spark(request, tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "10g",
     }
     settings.update(option.split("=", 1) for option in request.config.getoption("--spark"))
     session = build_session("local[*]", settings)

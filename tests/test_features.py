@@ -4,6 +4,7 @@ import re
 import statistics
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -224,3 +225,22 @@ def test_vocabulary_drift(spark, data, space):
     totals = {day: list(map(sum, zip(*requests))) for day, requests in days.items()}
     expected = [(day, n, terms, new, new / terms, mostly) for day, (n, terms, new, mostly) in totals.items()]
     assert_rows(plans.vocabulary_drift(spark, data.dir), expected)
+
+
+def test_token_sequences_match_all_combinations(spark, folder):
+    rng, words = random.Random(4), ["select", "from", "where", "(", "a", *(f"rare{n}" for n in range(25))]
+    labels = ["sqli"] * 150 + ["xss"] * 30 + ["benign"] * 50
+    texts = [(f"{' '.join(rng.choices(words, k=rng.randrange(9)))} Row{n}", label) for n, label in enumerate(labels)]
+    folder.add(payloads=[{"row_id": n, "payload": text, "label": label} for n, (text, label) in enumerate(texts * 2)])
+    held = Counter(
+        (label, " ".join(tokens))
+        for text, label in texts
+        for tokens in {*combinations(text.split(), 2), *combinations(text.split(), 3)}
+    )
+    expected = [
+        (label, tokens, n, held["benign", tokens], n / labels.count(label), held["benign", tokens] / 50)
+        for (label, tokens), n in held.items()
+        if label != "benign" and n >= {"sqli": 3, "xss": 2}[label]
+    ]
+    assert {len(row[1].split()) for row in expected} == {2, 3}
+    assert_rows(plans.attack_token_sequences(spark, folder.dir), expected)

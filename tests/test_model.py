@@ -15,18 +15,21 @@ from reqsieve.errors import MissingInputError
 from reqsieve.functions.causes import false_positive_group
 from reqsieve.model.boosting import BoostingSettings
 from reqsieve.model.detector import Detector
-from reqsieve.model.enrichment import EnrichmentSettings, targeted_rows
+from reqsieve.model.enrichment import Enrichment, EnrichmentSettings, targeted_rows
 from reqsieve.model.features import FeatureSpace
-from reqsieve.model.forest import Forest, ForestSettings
+from reqsieve.model.forest import Forest, ForestSettings, TrainingSet
+from reqsieve.operators.sampling import with_split
 from reqsieve.plans.live import RETRAINING_CUT_OFF
 from reqsieve.sources.synthetic import load_templates
+from reqsieve.sources.tables import read_table
 from reqsieve.storage.releases import Releases
+from reqsieve.storage.workspace import materialize
 from reqsieve.streaming.decisions import filter_arriving_requests
 from reqsieve.streaming.runner import StreamJob
 from tests.support import plain
 from tests.support.tables import assert_rows, records, tuples
 
-SMALL = ForestSettings(trees=20, max_depth=8)
+SMALL = ForestSettings(trees=30, partitions=4)
 
 
 def macro_f1(rows):
@@ -92,6 +95,45 @@ def test_training_predicts_held_out_rows_and_records_its_metrics(spark, sample,
     assert document["split_sizes"]["train_balanced"] == 3 * max(map(len, grouped(splits["train"], "label").values()))
 
 
+@pytest.fixture(scope="module")
+def default_model(spark, sample, tmp_path_factory):
+    """A release with a detector of default settings, and its predictions for rows that it never saw."""
+    corpus = with_split(materialize(plans.dedup_payloads(spark, sample.dir)))
+    with Releases(spark, str(tmp_path_factory.mktemp("default"))).publish() as release:
+        Detector.fit(corpus.where("split = 'train'")).save(release)
+    detector = Detector.load(release)
+    return release, detector, records(detector.predict(corpus.where("split != 'train'")))
+
+
+def test_the_default_forest_sees_every_column_and_finds_every_class(default_model):
+    _, detector, held_out = default_model
+    assert (detector.forest.trees.numFeatures, detector.forest.trees.getNumTrees) == (detector.space.width, 300)
+    assert macro_f1(held_out) >= 0.95
+    for rows in grouped(held_out, "label").values():
+        assert sum(row.predicted == row.label for row in rows) >= 0.9 * len(rows)
+
+
+def test_importance_covers_the_whole_matrix(spark, sample, default_model, out_dir):
+    release, detector, _ = default_model
+    rows = records(plans.forest_feature_importance(spark, sample.dir, out_dir, release.root))
+    assert sorted(row.feature_no for row in rows) == list(range(detector.space.width))
+    assert 2 * sum(row.n_splits for row in rows) + 300 == detector.forest.trees.totalNumNodes
+    assert math.isclose(sum(row.importance for row in rows if row.n_splits), 1)
+    assert sum(row.n_splits > 0 for row in rows) >= 1_000
+    (select,) = (row for row in rows if (row.block, row.name) == ("word", "select"))
+    corpus = plain.first_rows(plain.labelled(sample.payloads))
+    assert select.n_nonzero == sum("select" in plain.word_terms(text) for text, _ in corpus)
+    blocks = Releases(spark, out_dir).latest().report["blocks"]
+    assert {b["block"]: b["used_columns"] + b["unused_columns"] for b in blocks} == Counter(row.block for row in rows)
+
+
+def test_only_labels_above_the_bound_are_drawn_down(spark):
+    matrix = spark.range(110).selectExpr("id AS row_id", "if(id < 10, 'xss', 'benign') AS label", "id AS features")
+    training = grouped(records(TrainingSet.of(matrix, ForestSettings(max_rows_per_label=40)).rows), "label")
+    sizes = {label: (len(rows), len({row.features for row in rows})) for label, rows in training.items()}
+    assert sizes == {"benign": (40, 40), "xss": (40, 10)}
+
+
 def test_false_positive_analysis_uses_the_saved_model_and_split(spark, sample, trained, out_dir):
     model_dir, rows = trained
     analysed = records(plans.analyse_false_positives(spark, sample.dir, out_dir, model_dir))
@@ -110,7 +152,15 @@ def test_false_positive_analysis_can_train_on_the_recorded_split(spark, sample):
     assert all(row.is_false_positive == (row.predicted != "benign") for row in rows)
 
 
-@pytest.mark.parametrize("job", [plans.analyse_false_positives, plans.score_request_batch, plans.vectorize_requests])
+@pytest.mark.parametrize(
+    "job",
+    [
+        plans.analyse_false_positives,
+        plans.forest_feature_importance,
+        plans.score_request_batch,
+        plans.vectorize_requests,
+    ],
+)
 def test_a_missing_model_is_named(spark, sample, out_dir, job):
     with pytest.raises(MissingInputError, match="nothing is published"):
         job(spark, sample.dir, model_dir=out_dir)
@@ -159,6 +209,21 @@ def test_a_request_that_cannot_be_scored_passes_without_stopping_the_stream(spar
     assert_rows(log.select("request_id", "status", "threat", "allow"), expected)
 
 
+@pytest.mark.parametrize("failing", [[5], list(range(8))], ids=["one request", "every request"])
+def test_a_failure_in_the_forest_lets_only_its_requests_pass(spark, model_dir, folder, out_dir, failing):
+    class Fragile(Forest):
+        def predict(self, matrix):
+            chance = F.when(F.col("request_id").isin(failing), F.raise_error("simulated")).otherwise(F.col("proba_xss"))
+            return super().predict(matrix).withColumn("proba_xss", chance)
+
+    detector = Detector.load(Releases(spark, model_dir).latest())
+    attack = {"ts": RETRAINING_CUT_OFF, "query": "id=1' union select name from users --"}
+    job = StreamJob(spark, folder.add(live_requests=[attack | {"request_id": n} for n in range(8)]).dir, out_dir)
+    log = filter_arriving_requests(job, replace(detector, forest=Fragile(detector.forest.trees)))
+    expected = [(n, "error", None, True) if n in failing else (n, "scored", "sqli", False) for n in range(8)]
+    assert_rows(log.select("request_id", "status", "threat", "allow"), expected)
+
+
 def test_foreign_texts_are_scored_whole(spark, model_dir, folder, reports):
     prose = "plain words about nothing in particular. " * 2_000
     folder.add(
@@ -171,16 +236,16 @@ def test_foreign_texts_are_scored_whole(spark, model_dir, folder, reports):
     assert "origin='pages'  fp_group='html_tag_legit'  n_texts=1" in reports.text
 
 
-def test_training_is_repeatable_and_works_unscreened_with_a_class_absent(spark, hostile):
+def test_training_is_repeatable_and_works_with_a_class_absent(spark, hostile):
     corpus = plans.dedup_payloads(spark, hostile.dir).where("label != 'benign'")
-    settings = ForestSettings(trees=4, max_depth=3, terms_per_block=None)
+    settings = ForestSettings(trees=4, max_depth=3)
     first, second = Detector.fit(corpus, settings), Detector.fit(corpus.orderBy("payload").repartition(3), settings)
     assert first.forest.trees.numFeatures == first.space.width
     assert {row.proba_benign for row in records(first.predict(corpus))} == {0.0}
     assert_rows(first.predict(corpus), second.predict(corpus))
 
 
-def test_no_fold_is_seen_by_the_forest_that_predicts_it(spark, sample, monkeypatch, reports):
+def test_no_fold_is_seen_by_the_forest_that_predicts_it(spark, sample, monkeypatch, reports, out_dir):
     fit, seen = Forest.fit, []
 
     def recording_fit(matrix, *arguments):
@@ -188,11 +253,12 @@ def test_no_fold_is_seen_by_the_forest_that_predicts_it(spark, sample, monkeypat
         return fit(matrix, *arguments)
 
     monkeypatch.setattr(Forest, "fit", recording_fit)
-    rows = records(plans.cross_validate_forest(spark, sample.dir, SMALL))
+    rows = records(plans.cross_validate_forest(spark, sample.dir, SMALL, out_dir))
     assert_covers(rows, recorded(sample, "train"))
     assert set(seen) == {frozenset(row.row_id for row in rows if row.fold != fold) for fold in (1, 2, 3)}
     assert all(macro_f1(fold) > 0.93 for fold in grouped(rows, "fold").values())
     assert "metric='f1_macro'  mean=0.9" in reports.text
+    assert [fold["fold"] for fold in Releases(spark, out_dir).latest().report["folds"]] == [1, 2, 3]
 
 
 def test_balancing_strategies(spark, sample, reports):
@@ -208,7 +274,7 @@ def test_balancing_strategies(spark, sample, reports):
 def test_forest_sizes(spark, sample):
     settings = grouped(records(plans.forest_size_tradeoff(spark, sample.dir, SMALL)), "setting")
     full, half, shallow = (settings[name][0] for name in ("full", "half", "shallow"))
-    assert (full.n_trees, half.n_trees, shallow.n_trees) == (20, 10, 10)
+    assert (full.n_trees, half.n_trees, shallow.n_trees) == (30, 15, 15)
     assert full.n_nodes > half.n_nodes > shallow.n_nodes
     for rows in settings.values():
         assert_covers(rows, recorded(sample, "val"))
@@ -277,3 +343,22 @@ def test_enrichment_retrains_on_more_rows_while_the_gate_fails(spark, sample, ou
     assert set(zip(first.targeted_groups, first.advice)) <= {(row.fp_group, row.advice) for row in sample.fp_advice}
     assert first.test_fpr is None and second.test_fpr is not None
     assert Detector.load(Releases(spark, out_dir).latest()).forest.trees.getNumTrees == 3
+
+
+@pytest.mark.parametrize(
+    "template, outcome, final_fpr", [("<b>bold {int:1:999}</b>", "passed", 0), ("price > {int:1:999}", "no_gain", 0.5)]
+)
+def test_enrichment_goes_on_until_the_gate_passes_or_nothing_is_gained(spark, folder, template, outcome, final_fpr):
+    """In this made-up corpus, only the held-out rows have harmless markup."""
+    patterns = {"id={}' or 1=1 --": "sqli", "<b><script>alert({})</script></b>": "xss", "plain words {}": "benign"}
+    texts = [(pattern.format(n), label, "train") for pattern, label in patterns.items() for n in range(40)]
+    patterns["<b>bold {}</b>"] = "benign"
+    texts += [(p.format(n), label, ("val", "test")[n % 2]) for p, label in patterns.items() for n in range(40, 50)]
+    rows = [(row_id, *text) for row_id, text in enumerate(texts)]
+    corpus = materialize(spark.createDataFrame(rows, "row_id long, payload string, label string, split string"))
+    templates = [{"template_id": 1, "label": "benign", "category": "markup", "pattern": template}]
+    folder.add(payload_templates=templates, slot_words=[], fp_advice=[])
+    advice, forest = read_table(spark, folder.dir, "fp_advice"), replace(SMALL, partitions=1)
+    loop = Enrichment(load_templates(spark, folder.dir), advice, forest, EnrichmentSettings())
+    _, _, history = loop.run(corpus.withColumn("source", F.lit("made up")))
+    assert [(attempt["outcome"], attempt["fpr"]) for attempt in history] == [("enriched", 0.5), (outcome, final_fpr)]

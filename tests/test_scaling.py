@@ -86,6 +86,8 @@ def test_time_stays_linear_in_the_length_of_a_text(spark, repetitive, job):
         plans.export_dataset,
         plans.metrics_document,
         plans.stream_attack_bursts,
+        plans.attack_token_sequences,
+        plans.draft_benign_templates,
     ],
 )
 def test_empty_tables_give_empty_results(spark, folder, job):
