@@ -3,7 +3,7 @@
 The kernel of two sentences is the sum of the kernels of their words, so an insult counts even with letters
 inserted, dropped or spaced out. Nystroem landmarks turn each sentence into a short vector, on which a linear
 machine is trained. Its margin then is a sum over words, and scoring evaluates the kernel only once per
-distinct word of a batch, without a shuffle.
+distinct word of a task, without a shuffle.
 
 Labels belong to documents, and most sentences of a toxic document are harmless. So the labelled sentences
 are those of clean documents, against those that hold a toxic document's most telling words. A logistic
@@ -16,6 +16,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -31,8 +32,9 @@ from reqsieve.operators.batches import in_slices
 from reqsieve.operators.frames import spread
 
 THRESHOLD = 0.3
-# Larger slices repeat more of their words, and need about twenty times their size in memory.
 SCORING_SLICE_BYTES = 8 << 20
+# A task remembers what the first so many distinct words add to a margin; the common ones are among them.
+REMEMBERED_WORDS = 1_000_000
 EMBEDDING_SLICE_BYTES = 256 << 10
 # A word is as telling as the most telling run of this many of its letters, which rare inflections share.
 STEM_LETTERS = 5
@@ -89,9 +91,14 @@ class SentenceMachine:
 
         @F.arrow_udf("array<double>")
         def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            known, values = pa.array([], pa.string()), np.empty(0)
             for texts in in_slices(batches, SCORING_SLICE_BYTES):
-                split = split_sentences(texts)
-                per_word = self.landmarks.project(split.vocabulary, self.weights)
+                split = split_sentences(texts.cast(pa.string()))
+                known, values = known[:REMEMBERED_WORDS], values[:REMEMBERED_WORDS]
+                new = split.vocabulary.filter(pc.invert(pc.is_in(split.vocabulary, known)))
+                known = pa.concat_arrays([known, new])
+                values = np.append(values, self.landmarks.project(new, self.weights))
+                per_word = values[pc.index_in(split.vocabulary, known).to_numpy()]
                 margins, starts = np.bincount(split.sentence, per_word[split.word]) + self.bias, split.offsets[:-1]
                 worst, excess = np.maximum.reduceat(margins, starts), np.add.reduceat(margins.clip(0), starts)
                 yield rows_as_lists(np.stack([worst.clip(-1, 1), np.log1p(excess), np.log(np.diff(split.offsets))], 1))
