@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from reqsieve.llm.arrays import enumerate_runs
 from reqsieve.llm.deletion_keys import EditBound
-from reqsieve.llm.frames import IDENTITY_TYPE, carry, identity, let, restore, stage, text_of
+from reqsieve.llm.frames import IDENTITY_TYPE, carry, identity, let, restore, stage, text_of, with_texts
 from reqsieve.operators.batches import in_slices
 from reqsieve.operators.joins import join_salted
 
@@ -52,7 +52,7 @@ def _suspects(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
-    picked = texts.join(wanted, "doc").select("doc", F.inline(let(F.split("text", "\n"), pick)))
+    picked = with_texts(wanted, texts).select("doc", F.inline(let(F.split("text", "\n"), pick)))
     return picked.select(F.struct("doc", "line_no").alias("place"), "rank", "line")
 
 
