@@ -23,7 +23,9 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, estimated_bytes // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_small = estimated_bytes < cores * min(SMALL_INPUT_BYTES_PER_CORE, split_bytes)
+    return rows.repartition(tasks) if tasks > 1 and is_small else rows
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
