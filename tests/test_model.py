@@ -356,7 +356,7 @@ def test_enrichment_goes_on_until_the_gate_passes_or_nothing_is_gained(spark, fo
     texts += [(p.format(n), label, ("val", "test")[n % 2]) for p, label in patterns.items() for n in range(40, 50)]
     rows = [(row_id, *text) for row_id, text in enumerate(texts)]
     corpus = materialize(spark.createDataFrame(rows, "row_id long, payload string, label string, split string"))
-    templates = [{"template_id": 1, "label": "benign", "category": "markup", "pattern": template}]
+    templates = [{"template_id": n, "label": "benign", "category": "markup", "pattern": template} for n in range(40)]
     folder.add(payload_templates=templates, slot_words=[], fp_advice=[])
     advice, forest = read_table(spark, folder.dir, "fp_advice"), replace(SMALL, partitions=1)
     loop = Enrichment(load_templates(spark, folder.dir), advice, forest, EnrichmentSettings())
