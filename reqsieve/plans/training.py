@@ -21,7 +21,6 @@ from reqsieve.reports import summarise
 from reqsieve.sources.synthetic import load_templates
 from reqsieve.sources.tables import read_table
 from reqsieve.stages.analyse import analyse
-from reqsieve.stages.collect import CollectSettings
 from reqsieve.stages.run import RunSettings, run_stages
 from reqsieve.stages.train import train
 from reqsieve.stages.vectorize import vectorize

@@ -346,18 +346,20 @@ def test_enrichment_retrains_on_more_rows_while_the_gate_fails(spark, sample, ou
 
 
 @pytest.mark.parametrize(
-    "template, outcome, final_fpr", [("<b>bold {int:1:999}</b>", "passed", 0), ("price > {int:1:999}", "no_gain", 0.5)]
+    "harmless, outcome, final_fpr",
+    [("<b>bold {}</b>", "passed", 0), ("<b><script>alert({}0)</script></b>", "no_gain", 0.5)],
+    ids=["like the template", "like an attack"],
 )
-def test_enrichment_goes_on_until_the_gate_passes_or_nothing_is_gained(spark, folder, template, outcome, final_fpr):
+def test_enrichment_goes_on_until_the_gate_passes_or_nothing_is_gained(spark, folder, harmless, outcome, final_fpr):
     """In this made-up corpus, only the held-out rows have harmless markup."""
     patterns = {"id={}' or 1=1 --": "sqli", "<b><script>alert({})</script></b>": "xss", "plain words {}": "benign"}
     texts = [(pattern.format(n), label, "train") for pattern, label in patterns.items() for n in range(40)]
-    patterns["<b>bold {}</b>"] = "benign"
+    patterns[harmless] = "benign"
     texts += [(p.format(n), label, ("val", "test")[n % 2]) for p, label in patterns.items() for n in range(40, 50)]
     rows = [(row_id, *text) for row_id, text in enumerate(texts)]
     corpus = materialize(spark.createDataFrame(rows, "row_id long, payload string, label string, split string"))
-    templates = [{"template_id": n, "label": "benign", "category": "markup", "pattern": template} for n in range(40)]
-    folder.add(payload_templates=templates, slot_words=[], fp_advice=[])
+    template = {"label": "benign", "category": "markup", "pattern": "<b>bold {int:1:999}</b>"}
+    folder.add(payload_templates=[template | {"template_id": n} for n in range(40)], slot_words=[], fp_advice=[])
     advice, forest = read_table(spark, folder.dir, "fp_advice"), replace(SMALL, partitions=1)
     loop = Enrichment(load_templates(spark, folder.dir), advice, forest, EnrichmentSettings())
     _, _, history = loop.run(corpus.withColumn("source", F.lit("made up")))
