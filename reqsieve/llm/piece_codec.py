@@ -19,8 +19,9 @@ from reqsieve.llm.frames import carry, restore, text_of
 from reqsieve.llm.piece_model import SPACE_MARK, PieceModel, PrefixTable
 from reqsieve.operators.batches import in_slices
 
-# Larger slices repeat more of their words, and need about ten times their size in memory.
-ENCODING_SLICE_BYTES = 16 << 20
+# Larger batches repeat more of their words, and need a few times their size in memory.
+BATCH_BYTES = 16 << 20
+WORD_SLICE_BYTES = 256 << 10
 UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -49,26 +50,31 @@ class BatchCodec:
             opening[piece_id] = piece.removeprefix(" ").encode()
         self._surfaces = pa.array(model.surfaces + opening)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        words, first_words = _spaced_words(texts)
-        words = pc.dictionary_encode(words)
-        order, ids, ends = pc.sort_indices(words.dictionary).to_numpy(), array("i"), array("i", [0])
-        for word in words.dictionary.take(order).to_numpy(zero_copy_only=False):
-            ids.extend(self._table.encode(word))
-            ends.append(len(ids))
-        per_distinct = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(np.argsort(order))
-        per_word = per_distinct.take(words.indices)
-        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
-
-    def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        """The text of each list of ids."""
-        return pa.concat_arrays(map(self._decode_slice, in_slices([id_lists])))
-
-    def round_trip(self, texts: pa.Array) -> pa.StructArray:
-        """The ``ids`` of each text, and the text ``decoded`` from them."""
-        ids = self.encode(texts)
-        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text, a slice at a time. Only word numbers are held for the whole batch."""
+        numbered = [(pc.dictionary_encode(words), first) for words, first in map(_spaced_words, in_slices([texts]))]
+        known = pc.dictionary_encode(pa.concat_arrays(words.dictionary for words, _ in numbered))
+        ids, starts = self._encode_words(known.dictionary), offsets_of([len(words.dictionary) for words, _ in numbered])
+        for (words, first_words), start in zip(numbered, starts):
+            per_word = ids.take(known.indices[start:].take(words.indices))
+            yield pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+
+    def decode(self, id_lists: pa.ListArray) -> Iterator[pa.Array]:
+        """The text of each list of ids, a slice at a time."""
+        return map(self._decode_slice, in_slices([id_lists]))
+
+    def round_trip(self, texts: pa.Array) -> Iterator[pa.StructArray]:
+        """The ``ids`` of each text and the text ``decoded`` from them, a slice at a time."""
+        for ids in self.encode(texts):
+            yield pa.StructArray.from_arrays([ids, self._decode_slice(ids)], ["ids", "decoded"])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        order, ids, ends = pc.sort_indices(words).to_numpy(), array("i"), array("i", [0])
+        for some in in_slices([words.take(order)], WORD_SLICE_BYTES):
+            for word in some.to_numpy(zero_copy_only=False):
+                ids.extend(self._table.encode(word))
+                ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(np.argsort(order))
 
     def _decode_slice(self, id_lists: pa.ListArray) -> pa.Array:
         ids, n_ids = id_lists.flatten().fill_null(-1).to_numpy(), len(self._is_control)
@@ -81,12 +87,14 @@ class BatchCodec:
         return pa.array((text if text.isascii() else UNDECODED_BYTE.sub("�", text) for text in texts), pa.string())
 
 
-def _in_tasks(model: PieceModel, step: Callable[[BatchCodec, pa.Array], pa.Array], result: str) -> Callable:
+def _in_tasks(model: PieceModel, step: Callable[[BatchCodec, pa.Array], Iterator[pa.Array]], result: str) -> Callable:
     @F.arrow_udf(result)
     def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = BatchCodec(model)
-        for batch in in_slices(batches, ENCODING_SLICE_BYTES):
-            yield step(codec, batch)
+        for batch in in_slices(batches, BATCH_BYTES):
+            yield from step(codec, batch)
+            # Workers outlive their tasks, and Arrow's allocator would keep their peak for good.
+            pa.default_memory_pool().release_unused()
 
     return convert
 

@@ -20,6 +20,10 @@ from tests.support.tables import assert_rows, tuples
 FRAGMENTS = [" ", "  ", " " * 9, "a", "aa", "th", "e", "ing", "=", "-", "\n", "▁", "é", "漢", "𐍈", "<s>", "<0x41>", "1"]
 
 
+def values(slices) -> list:
+    return [value for some in slices for value in some.to_pylist()]
+
+
 @pytest.fixture(scope="module")
 def library():
     return SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL_FILE)))
@@ -38,19 +42,19 @@ def codec(model):
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1))
 def test_ids_are_those_of_the_library(codec, library, texts):
-    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+    assert values(codec.encode(pa.array(texts))) == library.encode(texts, num_threads=1)
 
 
 def test_every_piece_encodes_as_in_the_library(codec, library, model):
     texts = [piece + piece[::-1] for piece in model.ids] + list(model.ids)
-    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert values(codec.encode(pa.array(texts * 5))) == library.encode(texts) * 5
 
 
 @settings(deadline=None, max_examples=300)
 @given(ids=st.lists(st.integers(3, 300) | st.integers(3, 31_999) | st.just(0), max_size=12))
 def test_any_ids_decode_as_in_the_library(codec, library, ids):
     framed = [1, *ids, 2]
-    assert codec.decode(pa.array([ids, framed], pa.list_(pa.int32()))).to_pylist() == [library.decode(framed)] * 2
+    assert values(codec.decode(pa.array([ids, framed], pa.list_(pa.int32())))) == [library.decode(framed)] * 2
 
 
 def test_odd_rows(spark, model, library):
