@@ -12,7 +12,8 @@ def _leaders(edges: DataFrame, level: int) -> DataFrame:
     lowest = F.min_by("leader", Draw.of(F.col("leader"), "contraction", level).bits).alias("leader")
     steps = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "via"))
     one_step = steps.select("via", F.explode(F.array("via", "node")).alias("leader")).groupBy("via").agg(lowest)
-    return steps.join(one_step, "via").groupBy("node").agg(lowest)
+    # Adaptive execution splits a skewed join only if neither side comes straight from an aggregation.
+    return steps.join(materialize(one_step), "via").groupBy("node").agg(lowest)
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reqsieve.operators.frames import shuffle_partitions
+
 ROWS_PER_SALT = 500_000
+MIN_ROWS_PER_SALT = 16
+SALTS_PER_PARTITION = 2
 MAX_SALTED_KEYS = 100_000
 MAX_BROADCAST_KEYS = 4_000_000
 
@@ -20,15 +24,10 @@ def narrow_to_keys(large: DataFrame, wanted: DataFrame, n_wanted: int, *key: Col
     return large.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
 
 
-def join_salted(
-    rows: DataFrame, lookup: DataFrame, on: list[str], size: str, row_key: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """Inner join with a ``lookup`` that has one row per key and knows, in ``size``, how many match.
-
-    The rows of the largest keys are dealt by ``row_key`` over as many salts as they need, and the
-    lookup row is repeated for each. Every other key joins with salt 0, so the limit on salted keys
-    only bounds the broadcast and never changes the result.
-    """
+def _salted_sides(
+    rows: DataFrame, lookup: DataFrame, on: list[str], size: str, row_key: str, rows_per_salt: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows``, each with one ``salt``, and the ``lookup`` rows with every salt of their key."""
     key_hash = F.xxhash64(*on).alias("key_hash")
     largest = (
         lookup.where(F.col(size) > rows_per_salt)
@@ -44,5 +43,35 @@ def join_salted(
         return marked.select(*side.columns, salt.alias("salt"))
 
     dealt = salted(rows, F.pmod(F.xxhash64(row_key), n_salts))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt, salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: list[str], size: str, row_key: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Inner join with a ``lookup`` that has one row per key and knows, in ``size``, how many match.
+
+    The rows of the largest keys are dealt by ``row_key`` over as many salts as they need, and the
+    lookup row is repeated for each. Every other key joins with salt 0, so the limit on salted keys
+    only bounds the broadcast and never changes the result.
+    """
+    dealt, repeated = _salted_sides(rows, lookup, on, size, row_key, rows_per_salt)
     return dealt.join(repeated, [*on, "salt"]).drop("salt")
+
+
+def fair_share(groups: DataFrame, size: str) -> int:
+    """A number of rows that fills a part of an average partition, given the ``size`` of all ``groups``."""
+    n_rows = groups.agg(F.zeroifnull(F.sum(size))).first()[0]
+    return max(n_rows // (SALTS_PER_PARTITION * shuffle_partitions(groups.sparkSession)), MIN_ROWS_PER_SALT)
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, on: list[str], size: str, row_key: str, rows_per_salt: int | None = None
+) -> DataFrame:
+    """``join_salted`` with narrow, stored aggregates of the ``rows``, which grow with them and so are shuffled.
+
+    Adaptive execution can't split a join that directly follows an aggregation on its key. Here any key
+    with more than its ``fair_share`` of the rows is salted, so few keys are, however large the input.
+    """
+    dealt, repeated = _salted_sides(rows, groups, on, size, row_key, rows_per_salt or fair_share(groups, size))
+    return dealt.join(repeated.hint("shuffle_hash"), [*on, "salt"]).drop("salt")

@@ -2,11 +2,13 @@
 
 import re
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from reqsieve import plans
+from reqsieve.operators.joins import join_groups
 from reqsieve.sources.tables import SCHEMAS
 from tests.support.tables import DataFolder, assert_rows, tuples
 
@@ -47,6 +49,20 @@ def test_metrics_read_no_text_and_push_their_split_into_the_scan(spark, hostile,
     assert "EqualTo(split,test)" in plan
 
 
+def test_a_key_with_half_of_the_rows_is_joined_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    rows = session.range(20_000).withColumn("key", F.greatest(F.col("id") - 10_000, F.lit(0)))
+    joined = tuples(
+        join_groups(rows, rows.groupBy("key").count(), ["key"], "count", "id").select(
+            "id", "count", F.spark_partition_id()
+        )
+    )
+    assert sorted(row[:2] for row in joined) == [(n, 10_001 if n <= 10_000 else 1) for n in range(20_000)]
+    assert max(Counter(partition for *_, partition in joined).values()) < 2_000
+
+
 @pytest.mark.parametrize("job", [plans.variant_families, plans.merge_new_collections])
 def test_a_result_survives_the_loss_of_everything_that_executors_hold(spark, hostile, job):
     result = job(spark, hostile.dir)
