@@ -32,9 +32,8 @@ ROWS_PER_BATCH = 10_000
 def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:
     turns, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(TOTALS, 0)
     for segment in segments:
-        turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in segment["turns"]).encode())
-        loss.update(segment["learnt"].encode())
-        segment.update(n_turns=len(segment["turns"]), loss_chars=len(segment["learnt"]))
+        turns.update(segment["said"])
+        loss.update(segment["learnt"])
         totals = {name: total + segment[name] for name, total in totals.items()}
     return totals | {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
@@ -53,11 +52,15 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
     are digested where they lie. A longer one streams through one task, a segment at a time, as SHA-256 demands.
     """
     formatted = F.col("formatted")
-    read_back = segments.select(
+    parsed = {"turns": read_turns(formatted), "learnt": F.array_join(learnt_texts(formatted, F.col("loss_spans")), "")}
+    said = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    read_back = segments.withColumns(parsed).select(
         "conv_id",
         "segment_no",
-        read_turns(formatted).alias("turns"),
-        F.array_join(learnt_texts(formatted, F.col("loss_spans")), "").alias("learnt"),
+        F.array_join(said, "").cast("binary").alias("said"),
+        F.size("turns").alias("n_turns"),
+        F.length("learnt").alias("loss_chars"),
+        F.col("learnt").cast("binary").alias("learnt"),
         F.length(formatted).alias("formatted_chars"),
         F.size("attachments").alias("n_attachments"),
         "n_tokens",

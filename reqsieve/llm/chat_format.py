@@ -22,6 +22,10 @@ from reqsieve.operators.frames import record
 
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 TURN_START, ROLE_END, TURN_END = '<turn role="', '">', "</turn>\n"
+MARKERS_PER_TURN = 2
+SEGMENT = ("conv_id", "segment_no")
+# The row number only keeps the pieces of fully repeated rows apart; their order can't change the text.
+TURN_ORDER = ("turn", "role", "parts_hash", "row_no")
 # A bracket before a marker's name, before a backslash, or so near a part's end that the next could finish a name.
 RISKY_BRACKET = r"<(?=/?turn|image|audio|document|\\|/?[a-z]{0,7}\z)"
 
@@ -128,21 +132,38 @@ class ChatTemplate:
 
 
 def _pieces(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """One row per marker and part, with the ``order`` of its turn and its ``piece_no`` there."""
-    flattener, role, turn = template.flattener, text_of("role"), F.col("turn").cast("long")
-    opening = flattener.piece("start", F.concat(F.lit(TURN_START), F.url_encode(role), F.lit(ROLE_END)), n_tokens=1)
-    flattened = F.transform(F.coalesce("parts", F.array()), lambda part: flattener.visit(part))
-    pieces = F.concat(F.array(opening), flattened, F.array(flattener.piece("end", TURN_END, n_tokens=1)))
-    segment_no = F.zeroifnull(F.call_function("div", turn, F.lit(template.turns_per_segment))).alias("segment_no")
-    # The last field only keeps the pieces of fully repeated rows apart; their order can't change the text.
-    order = F.struct(turn.isNull(), turn, role, F.xxhash64("parts"), F.monotonically_increasing_id()).alias("order")
-    numbered = turns.select("conv_id", segment_no, order, role.alias("role"), pieces.alias("pieces"))
+    """One row per part, or an empty one for a turn without parts, with all that ``TURN_ORDER`` needs."""
+    flattener, turn = template.flattener, F.col("turn").cast("long")
+    flattened = F.when(F.array_size("parts") > 0, F.transform("parts", lambda part: flattener.visit(part)))
+    numbered = turns.select(
+        "conv_id",
+        F.zeroifnull(F.call_function("div", turn, F.lit(template.turns_per_segment))).alias("segment_no"),
+        turn.alias("turn"),
+        text_of("role").alias("role"),
+        F.xxhash64("parts").alias("parts_hash"),
+        F.monotonically_increasing_id().alias("row_no"),
+        F.greatest(F.array_size("parts"), F.lit(1)).alias("n_pieces"),
+        flattened.otherwise(F.array(flattener.piece("empty", ""))).alias("pieces"),
+    )
     rows = numbered.select("*", F.posexplode("pieces").alias("piece_no", "piece"))
-    rows = rows.select("conv_id", "segment_no", "order", "piece_no", "role", "piece.*")
+    rows = rows.select(*SEGMENT, *TURN_ORDER, "n_pieces", "piece_no", "piece.*")
     text = F.when(F.col("kind") == "text", F.col("rendered")).otherwise("")
     return rows.withColumn("n_tokens", F.col("n_tokens") + template.count_tokens(text))
 
 
+def _placed(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``start`` and ``stop`` in its segment, and its text ``framed`` by its turn's markers.
+
+    The markers are attached after the shuffle, which so carries little besides the texts.
+    """
+    opening = F.when(F.col("piece_no") == 0, F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit(ROLE_END)))
+    closing = F.when(F.col("piece_no") == F.col("n_pieces") - 1, TURN_END).otherwise("")
+    framed = pieces.repartition(*SEGMENT).withColumn("framed", F.concat_ws("", opening, "rendered", closing))
+    so_far = Window.partitionBy(*SEGMENT).orderBy(*map(F.asc_nulls_last, TURN_ORDER), "piece_no")
+    stop = F.sum(F.length("framed")).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.length(closing)
+    return framed.withColumn("stop", stop).withColumn("start", F.col("stop") - F.length("rendered"))
+
+
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per ``conv_id`` and ``segment_no``, from rows of ``conv_id``, ``turn``, ``role`` and ``parts``.
 
@@ -155,20 +176,18 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     turn numbers end segment 0. A null role is empty, null parts are none, and null ids form one conversation.
     Other columns are neither read nor returned.
     """
-    so_far = Window.partitionBy("conv_id", "segment_no").orderBy("order", "piece_no")
-    stop = F.sum(F.length("rendered")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    placed = _pieces(turns, template).withColumn("stop", stop).withColumn("start", F.col("stop") - F.length("rendered"))
 
     def in_order(wanted: Column, *fields: str) -> Column:
         return F.sort_array(F.collect_list(F.when(wanted, F.struct("start", *fields))))
 
-    kind = F.col("kind")
-    return placed.groupBy("conv_id", "segment_no").agg(
-        F.array_join(in_order(F.lit(True), "rendered")["rendered"], "").alias("formatted"),
+    kind, n_turns = F.col("kind"), F.count_if(F.col("piece_no") == 0)
+    segments = _placed(_pieces(turns, template)).groupBy(*SEGMENT)
+    return segments.agg(
+        F.array_join(in_order(F.lit(True), "piece_no", "framed")["framed"], "").alias("formatted"),
         in_order((kind == "text") & F.col("role").isin(*template.learnt_roles), "stop").alias("loss_spans"),
-        in_order(~kind.isin("start", "text", "end"), "kind", "uri", "n_tokens").alias("attachments"),
-        F.count_if(kind == "start").alias("n_turns"),
-        F.sum("n_tokens").alias("n_tokens"),
+        in_order(~kind.isin("text", "empty"), "kind", "uri", "n_tokens").alias("attachments"),
+        n_turns.alias("n_turns"),
+        (F.sum("n_tokens") + MARKERS_PER_TURN * n_turns).alias("n_tokens"),
     )
 
 

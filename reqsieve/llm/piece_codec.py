@@ -25,7 +25,7 @@ WORD_SLICE_BYTES = 256 << 10
 UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, each with the spaces before it, and the offsets of the texts among them."""
     texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
     dummy_prefix = pc.if_else(pc.equal(texts, ""), "", " ")
@@ -52,7 +52,7 @@ class BatchCodec:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, a slice at a time. Only word numbers are held for the whole batch."""
-        numbered = [(pc.dictionary_encode(words), first) for words, first in map(_spaced_words, in_slices([texts]))]
+        numbered = [(pc.dictionary_encode(words), first) for words, first in map(spaced_words, in_slices([texts]))]
         known = pc.dictionary_encode(pa.concat_arrays(words.dictionary for words, _ in numbered))
         ids, starts = self._encode_words(known.dictionary), offsets_of([len(words.dictionary) for words, _ in numbered])
         for (words, first_words), start in zip(numbered, starts):

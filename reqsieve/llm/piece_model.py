@@ -63,10 +63,16 @@ def _check_supported(model: ModelProto) -> None:
         raise ValueError(f"unsupported SentencePiece model: it has {', '.join(found)}")
 
 
+def read_model_file(path: str) -> bytes:
+    """The content of a ``.model`` file, or a ``ValueError`` if the model doesn't encode word by word."""
+    serialized = Path(path).read_bytes()
+    _check_supported(ModelProto.FromString(serialized))
+    return serialized
+
+
 def read_piece_model(path: str) -> PieceModel:
     """Read a ``.model`` file, which only the submitting process needs to see."""
-    model, kinds = ModelProto.FromString(Path(path).read_bytes()), ModelProto.SentencePiece
-    _check_supported(model)
+    model, kinds = ModelProto.FromString(read_model_file(path)), ModelProto.SentencePiece
     ids, scores, byte_ids, surfaces = {}, {}, {}, []
     for piece_id, entry in enumerate(model.pieces):
         if entry.type == kinds.NORMAL:

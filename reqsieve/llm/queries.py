@@ -13,9 +13,10 @@ from reqsieve.llm.language_id import TextModel, content_text, declared_language,
 from reqsieve.llm.line_dedup import dedup_lines
 from reqsieve.llm.mixing import mix_sources
 from reqsieve.llm.page_differencing import extract_main_text
-from reqsieve.llm.piece_codec import encode, tokenize
-from reqsieve.llm.piece_model import PieceModel, read_piece_model
+from reqsieve.llm.piece_codec import tokenize
+from reqsieve.llm.piece_model import PieceModel, read_model_file, read_piece_model
 from reqsieve.llm.quality_rules import COUNTS, apply_quality_rules
+from reqsieve.llm.token_counts import count_pieces
 from reqsieve.llm.toxicity import ToxicityModel
 from reqsieve.llm.urls import host_of
 from reqsieve.operators.frames import spread
@@ -35,9 +36,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(files.require(spark, f"{data_dir}/{name}.parquet", f"table {name}"))
 
 
+def piece_model_path(tokenizer_dir: str | None = None) -> str:
+    """The SentencePiece model's file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+
+
 def load_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
-    """The SentencePiece model in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return read_piece_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    """The model at ``piece_model_path``."""
+    return read_piece_model(piece_model_path(tokenizer_dir))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +118,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_text_turns(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format turns that each hold one ``text``, counting their SentencePiece tokens."""
-    model = load_piece_model(tokenizer_dir)
-    template = ChatTemplate(count_tokens=lambda text: F.size(encode(text, model)))
+    model = read_model_file(piece_model_path(tokenizer_dir))
+    template = ChatTemplate(count_tokens=lambda text: count_pieces(text, model))
     return format_conversations(turns.withColumn("parts", text_parts("text")), template)
 
 

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from reqsieve.llm import queries
 from reqsieve.llm.piece_codec import BatchCodec, decode, encode, tokenize
 from reqsieve.llm.piece_model import read_piece_model
+from reqsieve.llm.token_counts import count_pieces
 from tests.llm.support import frame, odd_documents, with_clashes, without_clashes
 from tests.support.tables import assert_rows, tuples
 
@@ -65,6 +67,14 @@ def test_odd_rows(spark, model, library):
     assert tokenize(docs.limit(0), model).isEmpty()
 
 
+def test_counting_by_distinct_words_gives_the_length_of_the_whole_encoding(spark, library):
+    rng, count = random.Random(1), count_pieces("text", library.serialized_model_proto())
+    rows = [*odd_documents(), *((n, "".join(rng.choices(FRAGMENTS, k=n % 12))) for n in range(600))]
+    for some in (rows, [(1, None), (2, "")]):
+        expected = [(*row, len(library.encode(row[1] or ""))) for row in some]
+        assert_rows(frame(spark, some).withColumn("n", count), expected)
+
+
 def test_the_two_directions_as_columns(spark, model):
     rows = frame(spark, [(None, b"a\xffb"), ([None, -1, 264, 99_999], None)], "ids array<int>, data binary")
     both = rows.select(decode(F.col("ids"), model), decode(encode(F.col("data").cast("string"), model), model))
