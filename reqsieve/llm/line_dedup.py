@@ -5,8 +5,8 @@ bound as hashed keys, each is paired with the earliest holder of each of its key
 those pairs is verified. Two steps keep that join small without losing a pair. Exact repeats are folded
 first, and a line that shares no segment with any other has no partner, so it needn't emit its variants.
 
-Holders of a key are aggregated, never paired among themselves. A line that a third of all documents hold,
-with or without a changing word, therefore costs what any other line costs.
+Holders of a key are aggregated, never paired among themselves, and a frequent key is salted. A line that a
+third of all documents hold, with or without a changing word, therefore costs what any other line costs.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from reqsieve.llm.arrays import enumerate_runs
 from reqsieve.llm.deletion_keys import EditBound
 from reqsieve.llm.frames import IDENTITY_TYPE, carry, identity, let, restore, stage, text_of, with_texts
 from reqsieve.operators.batches import in_slices
-from reqsieve.operators.joins import join_salted
+from reqsieve.operators.joins import join_groups, join_salted
 
 LINE_SCHEMA = f"place struct<doc: {IDENTITY_TYPE}, line_no: int>, digest binary, segments array<long>"
 
@@ -45,7 +45,8 @@ def _describe_lines(texts: DataFrame, bound: EditBound) -> DataFrame:
 def _suspects(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``line`` at each ``place`` that shares a segment with another, and its ``rank`` in corpus order."""
     held = firsts.select("place", F.explode(F.array_distinct("segments")).alias("segment"))
-    places = held.join(held.groupBy("segment").count().where("count > 1"), "segment").select("place").distinct()
+    shared = stage(held.groupBy("segment").count().where("count > 1"))
+    places = join_groups(held, shared, ["segment"], "count", "place").select("place").distinct()
     ranked = stage(places.orderBy("place").select("place.*", F.monotonically_increasing_id().alias("rank")))
     wanted = ranked.groupBy("doc").agg(F.collect_list(F.struct("line_no", "rank")).alias("wanted"))
 
@@ -71,7 +72,8 @@ def _near_repeats(suspects: DataFrame, bound: EditBound) -> DataFrame:
 
     variants = suspects.select("rank", "line").mapInArrow(emit_variants, "key long, rank long")
     shared = variants.groupBy("key").agg(F.min("rank").alias("earlier"), F.count("*").alias("n")).where("n > 1")
-    pairs = variants.join(shared, "key").where("earlier < rank").select("rank", "earlier").distinct()
+    matched = join_groups(variants, stage(shared), ["key"], "n", "rank")
+    pairs = matched.where("earlier < rank").select("rank", "earlier").distinct()
     earlier_lines = suspects.select("rank", "line").toDF("earlier", "earlier_line")
     compared = pairs.join(suspects, "rank").join(earlier_lines, "earlier")
     return compared.mapInArrow(verify, suspects.select("place").schema)
