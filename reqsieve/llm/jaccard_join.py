@@ -20,7 +20,7 @@ from reqsieve.llm.lsh_forest import LshForest
 from reqsieve.llm.shingles import SHINGLE_WORDS, jaccard_matrix
 from reqsieve.operators.components import connected_components
 from reqsieve.operators.frames import shuffle_partitions
-from reqsieve.operators.joins import join_salted
+from reqsieve.operators.joins import fair_share, join_groups
 
 BUCKET = ["tree", "prefix"]
 
@@ -59,24 +59,28 @@ def _earliest(doc: str) -> Column:
     return F.min_by(doc, F.struct(F.col(doc)["doc_id"].isNull(), doc))
 
 
-def _home_blocks(buckets: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
+def _home_blocks(candidates: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """Send each node with candidates to the lowest of them, and deal those that meet there into blocks."""
-    lowest = buckets.groupBy(BUCKET).agg(F.min("node").alias("home"), F.count("*").alias("n")).where("n > 1")
-    homes = buckets.join(lowest, BUCKET).groupBy("node").agg(F.min("home").alias("home"))
+    homes = candidates.groupBy("node").agg(F.min("lowest").alias("home"))
     share_of_block = F.greatest(F.col("n_bytes") / join.block_bytes, F.lit(1 / join.block_texts))
     homes = stage(homes.join(nodes.select("node", "doc", "copies", share_of_block.alias("load")), "node"))
-    crowded = homes.groupBy("home").agg(F.ceil(F.sum(F.col("load").cast("decimal(18, 9)"))).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc"), F.col("n_blocks").cast("long"))).alias("block")
-    return homes.join(crowded.where("n_blocks > 1"), "home", "left").select("node", "doc", "copies", block)
+    n_blocks = F.ceil(F.sum(F.col("load").cast("decimal(18, 9)"))).cast("long").alias("n_blocks")
+    crowds = stage(homes.groupBy("home").agg(n_blocks, F.count("*").alias("n_nodes")))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("doc"), "n_blocks")).alias("block")
+    return join_groups(homes, crowds, ["home"], "n_nodes", "node").select("node", "doc", "copies", block)
 
 
 def _links(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The output of ``verify`` for every tile. Adaptive execution splits the joins of a very full bucket."""
+    """The output of ``verify`` for every tile. The joins of a very full bucket are salted."""
     buckets = stage(join.forest.buckets(nodes, join.forest.prefix_length(nodes, join.threshold)))
-    blocks = _home_blocks(buckets, nodes, join)
-    residents = stage(with_texts(blocks, texts).dropDuplicates(["doc"]).drop("doc"))
-    placed = buckets.join(residents.select("node", "block"), "node")
-    visits = buckets.join(placed.select(*BUCKET, F.col("block").alias("other")).distinct(), BUCKET)
+    sizes = buckets.groupBy(BUCKET).agg(F.min("node").alias("lowest"), F.count("*").alias("n_nodes"))
+    shared = stage(sizes.where("n_nodes > 1"))
+    nodes_per_salt = fair_share(shared, "n_nodes")
+    candidates = stage(join_groups(buckets, shared, BUCKET, "n_nodes", "node", nodes_per_salt))
+    residents = stage(with_texts(_home_blocks(candidates, nodes, join), texts).dropDuplicates(["doc"]).drop("doc"))
+    placed = candidates.join(residents.select("node", "block"), "node")
+    hosts = stage(placed.select(*BUCKET, "n_nodes", F.col("block").alias("other")).distinct())
+    visits = join_groups(candidates.select(*BUCKET, "node"), hosts, BUCKET, "n_nodes", "node", nodes_per_salt)
     tile = F.sort_array(F.array("block", "other")).alias("tile")
     return (
         residents.join(visits.select("node", "other").distinct(), "node")
@@ -109,9 +113,10 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
     totals = {"n_links": F.zeroifnull("n_links") + F.col("copies") - 1, "component": F.coalesce("component", "node")}
     members = stage(nodes.drop("paths").join(linked, "node", "left").withColumns(totals).where("n_links > 0"))
-    classes = members.join(members.groupBy("component").agg(_earliest("doc").alias("leader")), "component")
+    leaders = stage(members.groupBy("component").agg(_earliest("doc").alias("leader"), F.count("*").alias("n_nodes")))
+    classes = join_groups(members, leaders, ["component"], "n_nodes", "node")
     classes = stage(classes.select("digest", "copies", "n_links", "leader"))
-    verdicts = join_salted(signed.select("doc", "digest"), classes, ["digest"], "copies", "doc")
+    verdicts = join_groups(signed.select("doc", "digest"), classes, ["digest"], "copies", "doc")
     verdicts = stage(verdicts.select("doc", "n_links", "leader").distinct())
 
     leader = F.coalesce("leader", "doc")
