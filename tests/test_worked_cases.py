@@ -16,11 +16,11 @@ def add_payloads(folder, *rows):
     return folder.add(payloads=[row | {"row_id": n, "collected_at": START} for n, row in enumerate(named)])
 
 
-def add_scores(folder, version, split, chances, latency_ms=None):
-    """Scores for the rows from 0 on."""
-    common = {"model_version": version, "split": split, "latency_ms": latency_ms}
+def add_scores(folder, version, split, chances, latency_ms=None, first=0, fold=None):
+    """Scores for the rows from ``first`` on."""
+    common = {"model_version": version, "split": split, "latency_ms": latency_ms, "fold": fold}
     named = (dict(zip(("proba_sqli", "proba_xss", "proba_benign"), row)) for row in chances)
-    return folder.add(eval_scores=[common | row | {"row_id": n} for n, row in enumerate(named)])
+    return folder.add(eval_scores=[common | row | {"row_id": n} for n, row in enumerate(named, first)])
 
 
 def test_the_first_cause_that_fits_is_named(spark, folder):
@@ -65,6 +65,52 @@ def test_ties_and_values_on_a_threshold(spark, folder):
     assert_rows(missed, [(0, "low_confidence", 0.5), (2, "called_benign", 0.7)])
 
 
+def test_thresholds_at_percents_that_a_double_falls_just_short_of(spark, folder):
+    add_payloads(folder, *[("text", label) for label in "sqli sqli xss benign benign xss benign".split()])
+    validation = [(0.29, 0.0, 0.71), (0.57, 0.0, 0.43), (0.9, 0.58, 0.0), (0.29, 0.57, 0.14), (0.0, 0.0, 1.0)]
+    add_scores(folder, "v1", "val", validation)
+    add_scores(folder, "v1", "test", [(0.56, 1.0, 0.0), (0.57, 0.0, 0.43)], first=5)
+    expected = [
+        ("sqli", 0, 2, 2, 1.0, 1.0),
+        ("sqli", 29, 2, 1, 1.0, 0.5),
+        ("sqli", 57, 1, 0, 0.5, 0.0),
+        ("sqli", 58, 0, 0, 0.0, 0.0),
+        ("xss", 0, 1, 2, 1.0, 1.0),
+        ("xss", 29, 1, 1, 1.0, 0.5),
+        ("xss", 57, 1, 1, 1.0, 0.5),
+        ("xss", 58, 1, 0, 1.0, 0.0),
+    ]
+    curves = plans.threshold_sweep(spark, folder.dir).drop("model_version")
+    assert_rows(curves.where("threshold_pct in (0, 29, 57, 58)"), expected)
+    assert_rows(plans.tune_thresholds(spark, folder.dir), [("v1", 57, 101, 2 / 3, 0.0, 0.0, 1.0)])
+
+
+def test_one_false_alarm_in_a_second_fold_and_in_a_later_version(spark, folder):
+    add_payloads(folder, *[("a", "sqli"), ("b", "xss"), ("c", "benign")] * 2)
+    flawless, one_alarm = [AS_SQLI, AS_XSS, AS_BENIGN], [AS_SQLI, AS_XSS, AS_SQLI]
+    add_scores(folder, "v1", "train", flawless, fold=1)
+    add_scores(folder, "v1", "train", one_alarm, first=3, fold=2)
+    add_scores(folder, "v10", "test", flawless)
+    add_scores(folder, "v2", "test", one_alarm)
+    spreads = [
+        ("v1", "recall_sqli", 2, 1.0, 0.0, None),
+        ("v1", "recall_xss", 2, 1.0, 0.0, None),
+        ("v1", "recall_benign", 2, 0.5, 0.5, None),
+        ("v1", "f1_macro", 2, 0.7778, 0.2222, None),
+        ("v1", "fpr", 2, 0.5, 0.5, None),
+    ]
+    assert_rows(plans.cv_summary(spark, folder.dir), spreads)
+    changes = [
+        ("v2", "accuracy", "v10", 1.0, 2 / 3, -100 / 3),
+        ("v2", "recall_sqli", "v10", 1.0, 1.0, 0.0),
+        ("v2", "recall_xss", "v10", 1.0, 1.0, 0.0),
+        ("v2", "recall_benign", "v10", 1.0, 0.0, -100.0),
+        ("v2", "f1_macro", "v10", 1.0, 5 / 9, -400 / 9),
+        ("v2", "fpr", "v10", 0.0, 1.0, 100.0),
+    ]
+    assert_rows(plans.version_comparison(spark, folder.dir), changes)
+
+
 def test_limits_that_are_met_exactly_pass(spark, folder):
     add_payloads(folder, *[("a", "sqli")] * 20, *[("b", "xss")] * 20, *[("c", "benign")] * 200)
     for version, wrong, latency_ms in (("exact", 1, 50.0), ("beyond", 2, 50.5)):
