@@ -26,7 +26,7 @@ from reqsieve.llm.html_lines import CHROME, page_lines
 from reqsieve.llm.urls import domain_of, suffix_of
 from reqsieve.operators.batches import in_slices
 from reqsieve.operators.frames import collect_at_most, constant, with_computed
-from reqsieve.operators.joins import join_salted
+from reqsieve.operators.joins import fair_share, join_groups, join_salted
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -154,8 +154,10 @@ def _site_votes(rows: DataFrame, n_languages: int) -> tuple[DataFrame, list[floa
     sites = rows.groupBy("declared", "host").agg(votes.alias("votes"), F.count("*").alias("n_rows"))
     parents = {"domain": or_empty(domain_of(F.col("host"))), "suffix": or_empty(suffix_of(F.col("host")))}
     described = sites = stage(sites.withColumns(parents))
+    sites_per_salt = fair_share(sites.withColumn("n_sites", F.lit(1)), "n_sites")
     for level in LEVELS:
-        described = described.join(sites.groupBy(level).agg(votes.alias(f"{level}_votes")), level)
+        totals = stage(sites.groupBy(level).agg(votes.alias(f"{level}_votes"), F.count("*").alias("n_sites")))
+        described = join_groups(described, totals, [level], "n_sites", "host", sites_per_salt).drop("n_sites")
     overall = np.array(sites.agg(votes).first()[0]) + 1
     return stage(described.drop("votes")), (overall / overall.sum()).tolist()
 
