@@ -4,38 +4,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsieve.functions.draws import Draw
+from reqsieve.operators.joins import ROWS_PER_SALT, join_salted
 from reqsieve.storage.workspace import materialize
 
 
-def _leaders(edges: DataFrame, level: int) -> DataFrame:
-    """Each node's ``leader``: whichever node within two steps of it draws the lowest number."""
+def _leaders(edges: DataFrame, level: int, edges_per_salt: int) -> DataFrame:
+    """Each node's ``degree`` and its ``leader``: whichever node within two steps of it draws the lowest number."""
     lowest = F.min_by("leader", Draw.of(F.col("leader"), "contraction", level).bits).alias("leader")
     steps = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "via"))
-    one_step = steps.select("via", F.explode(F.array("via", "node")).alias("leader")).groupBy("via").agg(lowest)
-    # Adaptive execution splits a skewed join only if neither side comes straight from an aggregation.
-    return steps.join(materialize(one_step), "via").groupBy("node").agg(lowest)
+    ends = steps.select("via", F.explode(F.array("via", "node")).alias("leader"))
+    one_step = materialize(ends.groupBy("via").agg(lowest, (F.count("*") / 2).alias("degree")))
+    two_steps = join_salted(steps, one_step, ["via"], "degree", "node", edges_per_salt)
+    return two_steps.groupBy("node").agg(lowest, F.count("*").alias("degree"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, edges_per_salt: int) -> DataFrame:
     """The edges between different leaders."""
+    edges = edges.withColumn("edge", F.xxhash64("a", "b"))
     for end in ("a", "b"):
-        edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        led = join_salted(edges, leaders.withColumnRenamed("node", end), [end], "degree", "edge", edges_per_salt)
+        edges = led.drop(end, "degree").withColumnRenamed("leader", end)
     return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _expand(leaders: DataFrame, components: DataFrame, edges_per_salt: int) -> DataFrame:
+    """Hand the ``components`` of a level's leaders on to the nodes that follow them."""
+    groups = leaders.groupBy("leader").count().join(components.toDF("leader", "component"), "leader", "left")
+    followed = join_salted(leaders, materialize(groups), ["leader"], "count", "node", edges_per_salt)
+    return followed.select("node", F.coalesce("component", "leader").alias("component"))
+
+
+def connected_components(edges: DataFrame, edges_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """``node, component`` for the ends of the undirected edges ``a, b``; a component is a member's id.
 
     Each level merges nodes into a random one nearby, until no edge is left. That shrinks any graph
     by a constant factor, so long chains need only logarithmically many levels, and a star needs one.
-    Adaptive execution splits the partition of a node with very many edges.
+    A node with more than ``edges_per_salt`` edges or followers is salted in every join.
     """
     edges, levels = materialize(edges), []
     while not levels or not edges.isEmpty():
-        levels.append(materialize(_leaders(edges, len(levels))))
-        edges = materialize(_contract(edges, levels[-1]))
-    components = levels.pop().toDF("node", "component")
+        levels.append(materialize(_leaders(edges, len(levels), edges_per_salt)))
+        edges = materialize(_contract(edges, levels[-1], edges_per_salt))
+    components = levels.pop().select("node", F.col("leader").alias("component"))
     for leaders in reversed(levels):
-        followed = leaders.join(components.toDF("leader", "component"), "leader", "left")
-        components = followed.select("node", F.coalesce("component", "leader").alias("component"))
+        components = _expand(leaders, components, edges_per_salt)
     return components
