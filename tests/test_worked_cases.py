@@ -172,6 +172,55 @@ def test_where_raw_rows_are_lost(spark, folder, out_dir):
     assert Releases(spark, out_dir).latest().report["summary"] == refused
 
 
+def test_sources_are_compared_exactly_and_null_joins_unknown(spark, folder):
+    unknown = [("a", "sqli", None), ("a", "xss", "unknown"), (None, None, "unknown"), ("A", "SQLi", None)]
+    add_payloads(folder, *unknown, ("", "benign", ""), ("b", "benign", "Web"), *[(None, "xss ", "web")] * 2)
+    expected = [
+        ("unknown", 4, 1, 1, 0, 2, 2, 50.0),
+        ("", 1, 0, 0, 1, 0, 1, 12.5),
+        ("Web", 1, 0, 0, 1, 0, 1, 12.5),
+        ("web", 2, 0, 0, 0, 2, 0, 25.0),
+    ]
+    assert_rows(plans.source_distribution(spark, folder.dir), expected)
+
+
+def test_a_file_counts_as_delivered_only_in_its_listed_kind(spark, folder):
+    listed = [("csv", "sqli"), ("csv", None), ("http_log", "xss"), ("wordlist", "XSS"), ("http_log", "benign")]
+    folder.add(
+        source_files=[
+            {"file_id": n, "file_name": f"file{n}", "kind": kind, "label": label}
+            for n, (kind, label) in enumerate(listed)
+        ],
+        csv_files=[{"file_id": n, "content": data} for n, data in {0: b"", 1: None, 8: None, 9: "é".encode()}.items()],
+        http_log_lines=[{"file_id": 4, "line_no": n, "line": line} for n, line in enumerate(["GET / HTTP/1.1", ""])],
+        wordlist_lines=[{"file_id": file_id, "line_no": 7, "line": "entry"} for file_id in (2, 3)],
+    )
+    expected = [
+        ("csv", 0, "file0", "sqli", "ok", 0),
+        ("csv", 1, "file1", None, "missing", None),
+        ("csv", 9, None, None, "unlisted", 2),
+        ("http_log", 2, "file2", "xss", "missing", None),
+        ("http_log", 4, "file4", "benign", "ok", 2),
+        ("wordlist", 2, None, None, "unlisted", 1),
+        ("wordlist", 3, "file3", "XSS", "bad_label", 1),
+    ]
+    assert_rows(plans.check_source_delivery(spark, folder.dir), expected)
+
+
+def test_advice_counts_repeated_texts_and_may_be_absent(spark, folder):
+    add_payloads(folder, *[(text, "benign") for text in ("n=1", "n=1", "n=2", "<b>", "fine")], ("n=3", "sqli"))
+    add_scores(folder, "v1", "val", [AS_SQLI, AS_XSS, (0.5, 0.0, 0.5), AS_XSS, AS_BENIGN, AS_SQLI])
+    add_scores(folder, "v2", "val", [AS_BENIGN, (1.5, 0.0, 0.0), AS_BENIGN, AS_XSS])
+    add_scores(folder, "v3", "test", [AS_SQLI])
+    folder.add(fp_advice=[{"fp_group": "param_numeric", "advice": "Add numbers"}])
+    expected = [
+        ("v1", "param_numeric", 3, 75.0, "Add numbers"),
+        ("v1", "html_tag_legit", 1, 25.0, None),
+        ("v2", "html_tag_legit", 1, 100.0, None),
+    ]
+    assert_rows(plans.false_positive_advice(spark, folder.dir), expected)
+
+
 def test_false_alarms_become_draft_templates(spark, folder, out_dir):
     texts = ["id=7&q=a-b", "id=007&q=a-é", "id=12%26q=a-b", "id=12&q=a-b", "n=1", "a.b c", "a.1 d", "((((", "w=w 100%"]
     add_scores(add_payloads(folder, *[(text, "benign") for text in texts]), "v1", "val", [AS_XSS] * len(texts))
