@@ -4,12 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from reqsieve.functions.text import or_empty
 from reqsieve.storage.workspace import materialize
 
 IDENTITY_TYPE = "struct<doc_id: long, text_hash: long>"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Where whole documents go through a salted join, its salts are kept small.
+DOCUMENTS_PER_SALT = 20_000
 
 
 def text_of(column: Column | str = "text") -> Column:
@@ -41,6 +44,12 @@ def carry(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select("*", *working.values()).toDF(*carried, *working)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's numbers and strings, which tells copies of a text apart by whatever id they have."""
+    plain = (place for place, field in enumerate(rows.schema) if isinstance(field.dataType, NumericType | StringType))
+    return F.xxhash64(*[rows[place] for place in plain])
+
+
 def restore(worked: DataFrame, rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that were carried from ``rows`` under their own names, and the ``results``."""
     named = {name: result.alias(name) for name, result in results.items()}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reqsieve.functions.text import or_empty
 from reqsieve.llm.arrays import BASE, rows_as_lists, utf8_bytes
-from reqsieve.llm.frames import carry, let, restore, stage, text_of
+from reqsieve.llm.frames import DOCUMENTS_PER_SALT, carry, let, restore, row_hash, stage, text_of
 from reqsieve.llm.html_lines import CHROME, page_lines
 from reqsieve.llm.urls import domain_of, suffix_of
 from reqsieve.operators.batches import in_slices
@@ -208,7 +208,9 @@ def identify_languages(
         place = F.array_position(chances, F.array_max(chances)).cast("int")
         return F.when(has_letters, F.element_at(languages, place)).otherwise(UNDETERMINED)
 
-    judged = with_computed(join_salted(voters, sites, ["declared", "host"], "n_rows", "logs"), "posterior", posterior)
+    keyed = voters.withColumn("row", row_hash(voters))
+    located = join_salted(keyed, sites, ["declared", "host"], "n_rows", "row", DOCUMENTS_PER_SALT)
+    judged = with_computed(located, "posterior", posterior)
     language, confidence = likeliest("posterior"), F.when(has_letters, F.array_max("posterior")).otherwise(0.0)
     accepted = [name for name in model.languages[:-1] if fusion.accepted is None or name in fusion.accepted]
     kept = language.isin(accepted) & (confidence >= fusion.min_confidence)

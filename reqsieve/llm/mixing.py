@@ -18,13 +18,10 @@ from pyspark.sql import functions as F
 from reqsieve.functions.draws import SEED, Draw
 from reqsieve.functions.numbers import ratio
 from reqsieve.functions.text import or_empty
-from reqsieve.llm.frames import carry, identity, restore, stage
+from reqsieve.llm.frames import DOCUMENTS_PER_SALT, carry, identity, restore, stage
 from reqsieve.operators.frames import constant, repeated, with_computed
 from reqsieve.operators.joins import join_salted
 
-# Whole documents go through the join with their source's rate, so its salts are kept small.
-DOCUMENTS_PER_SALT = 20_000
-
 
 @dataclass(frozen=True)
 class Mixture:

@@ -1,14 +1,16 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reqsieve.llm import queries
+from reqsieve.llm.frames import DOCUMENTS_PER_SALT
 from reqsieve.llm.language_id import Fusion, TextModel, declared_language, identify_languages
 from reqsieve.llm.urls import domain_of, host_of, path_of, suffix_of
 from tests.llm.support import frame, odd_documents, prose, with_clashes, without_clashes
-from tests.support.tables import records
+from tests.support.tables import records, tuples
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +80,16 @@ def test_odd_rows_and_unwanted_languages_are_rejected(spark, model):
     assert identify_languages(docs.limit(0), model, logs).isEmpty()
 
 
+def test_copies_of_one_text_on_one_host_are_judged_in_several_tasks(spark, model):
+    session, n_copies = spark.newSession(), 8 * DOCUMENTS_PER_SALT
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    copies = session.range(n_copies).withColumn("headers", F.create_map(F.lit("server"), F.lit("any")))
+    found = identify_languages(copies, model, F.lit([30.0, 0.0, 0.0]), host=F.lit("www.blatt.com"))
+    per_task = Counter(tuples(found.where("kept and language = 'de'").select(F.spark_partition_id())))
+    assert per_task.total() == n_copies and max(per_task.values()) < n_copies / 2
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample):
     docs = queries.read_table(spark, sample.dir, "documents").dropna()
     model = TextModel.fit(docs.where("doc_id % 2 = 0"))
