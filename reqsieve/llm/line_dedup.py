@@ -5,8 +5,9 @@ bound as hashed keys, each is paired with the earliest holder of each of its key
 those pairs is verified. Two steps keep that join small without losing a pair. Exact repeats are folded
 first, and a line that shares no segment with any other has no partner, so it needn't emit its variants.
 
-Holders of a key are aggregated, never paired among themselves, and a frequent key is salted. A line that a
-third of all documents hold, with or without a changing word, therefore costs what any other line costs.
+Holders of a key are aggregated, never paired among themselves. A frequent key is salted, and so is a line
+that many others are verified against. A line that a third of all documents hold, with or without a changing
+word, therefore costs what any other line costs.
 """
 
 from collections.abc import Iterator
@@ -71,11 +72,13 @@ def _near_repeats(suspects: DataFrame, bound: EditBound) -> DataFrame:
             yield batch.select(["place"]).filter(bound.holds(lines, others))
 
     variants = suspects.select("rank", "line").mapInArrow(emit_variants, "key long, rank long")
-    shared = variants.groupBy("key").agg(F.min("rank").alias("earlier"), F.count("*").alias("n")).where("n > 1")
-    matched = join_groups(variants, stage(shared), ["key"], "n", "rank")
+    holders = variants.groupBy("key").agg(F.min("rank").alias("earlier"), F.count("*").alias("n"))
+    shared = stage(holders.where("n > 1"))
+    matched = join_groups(variants, shared, ["key"], "n", "rank")
     pairs = matched.where("earlier < rank").select("rank", "earlier").distinct()
     earlier_lines = suspects.select("rank", "line").toDF("earlier", "earlier_line")
-    compared = pairs.join(suspects, "rank").join(earlier_lines, "earlier")
+    resembled = stage(shared.groupBy("earlier").agg(F.sum("n").alias("n")).join(earlier_lines, "earlier"))
+    compared = join_groups(pairs.join(suspects, "rank"), resembled, ["earlier"], "n", "rank")
     return compared.mapInArrow(verify, suspects.select("place").schema)
 
 

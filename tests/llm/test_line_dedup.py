@@ -88,6 +88,12 @@ def test_random_and_odd_rows_match_all_pairs(spark, bound):
     assert_rows(without_clashes(dedup_lines(docs, bound)), brute_force(rows, bound))
 
 
+def test_a_line_with_a_counter_in_every_document_stays_only_in_the_first(spark):
+    rows = [(n, f"Page {n}\nYou are visitor number {n} of this site since Monday") for n in range(3_000)]
+    expected = [(0, rows[0][1], 0, 0), *((n, f"Page {n}", 0, 1) for n, _ in rows[1:])]
+    assert_rows(dedup_lines(frame(spark, rows)), expected)
+
+
 def test_no_rows(spark):
     assert dedup_lines(frame(spark, [])).isEmpty()
 
