@@ -1,7 +1,5 @@
 """How the operators read a document, store a step and keep clear of the caller's columns."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -57,11 +55,6 @@ def restore(worked: DataFrame, rows: DataFrame, **results: Column) -> DataFrame:
     return worked.select(*own, *named.values())
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once per row, even where the body uses it in a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """``materialize``, freeing the executors' disks of the shuffle files that the stored table supersedes."""
     settings = rows.sparkSession.conf

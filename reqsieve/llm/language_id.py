@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from reqsieve.functions.text import or_empty
 from reqsieve.llm.arrays import BASE, rows_as_lists, utf8_bytes
-from reqsieve.llm.frames import DOCUMENTS_PER_SALT, carry, let, restore, row_hash, stage, text_of
+from reqsieve.llm.frames import DOCUMENTS_PER_SALT, carry, restore, row_hash, stage, text_of
 from reqsieve.llm.html_lines import CHROME, page_lines
 from reqsieve.llm.urls import domain_of, suffix_of
 from reqsieve.operators.batches import in_slices
-from reqsieve.operators.frames import collect_at_most, constant, with_computed
+from reqsieve.operators.frames import collect_at_most, constant, let, with_computed
 from reqsieve.operators.joins import fair_share, join_groups, join_salted
 
 UNDETERMINED = "und"

@@ -20,8 +20,9 @@ from xxhash import xxh3_128_digest
 
 from reqsieve.llm.arrays import enumerate_runs
 from reqsieve.llm.deletion_keys import EditBound
-from reqsieve.llm.frames import IDENTITY_TYPE, carry, identity, let, restore, stage, text_of, with_texts
+from reqsieve.llm.frames import IDENTITY_TYPE, carry, identity, restore, stage, text_of, with_texts
 from reqsieve.operators.batches import in_slices
+from reqsieve.operators.frames import let
 from reqsieve.operators.joins import join_groups, join_salted
 
 LINE_SCHEMA = f"place struct<doc: {IDENTITY_TYPE}, line_no: int>, digest binary, segments array<long>"

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsieve.functions.numbers import ratio
-from reqsieve.llm.frames import carry, let, restore, text_of
-from reqsieve.operators.frames import record
+from reqsieve.llm.frames import carry, restore, text_of
+from reqsieve.operators.frames import let, record
 
 SYMBOL = "[#*$%&|<>]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
