@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsieve.llm.chat_format import ChatTemplate, format_conversations, text_parts
+from reqsieve.llm.clustering import cluster_vectors, quantize
+from reqsieve.llm.conversation_repair import repair_conversations, repair_report
 from reqsieve.llm.exact_dedup import exact_duplicates, normalized_bytes
 from reqsieve.llm.frames import stage
 from reqsieve.llm.jaccard_join import similarity_classes
 from reqsieve.llm.language_id import TextModel, content_text, declared_language, identify_languages
+from reqsieve.llm.license_scan import scan_licenses
 from reqsieve.llm.line_dedup import dedup_lines
 from reqsieve.llm.mixing import mix_sources
 from reqsieve.llm.page_differencing import extract_main_text
@@ -19,11 +22,12 @@ from reqsieve.llm.quality_rules import COUNTS, apply_quality_rules
 from reqsieve.llm.token_counts import count_pieces
 from reqsieve.llm.toxicity import ToxicityModel
 from reqsieve.llm.urls import host_of
-from reqsieve.operators.frames import spread
+from reqsieve.operators.frames import constant, spread
 from reqsieve.storage import files
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "embeddings": "vec_id long, embedding array<double>",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
@@ -126,3 +130,36 @@ def format_text_turns(turns: DataFrame, tokenizer_dir: str | None = None) -> Dat
 def chat_format(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The conversations as training text, with loss masks and token counts."""
     return format_text_turns(read_table(spark, data_dir, "conversations"), tokenizer_dir)
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's cluster and squared distance, with the sums of those and a digest of its centroid."""
+    centroids, members = cluster_vectors(quantize(spread(read_table(spark, data_dir, "embeddings"))))
+    inertia = dict(members.groupBy("cluster").agg(F.sum("distance")).collect())
+    facts = [{"inertia": inertia.get(no), "centroid": ",".join(map(str, row))} for no, row in enumerate(centroids)]
+    cluster = constant(facts, "array<struct<inertia: long, centroid: string>>")[F.col("cluster")]
+    return members.select(
+        "*",
+        cluster["inertia"].alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"),
+        F.sha2(cluster["centroid"], 256).alias("centroid_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document mentions by a phrase, its base, and those whose notices it holds."""
+    return scan_licenses(spread(read_table(spark, data_dir, "documents"))).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each conversation, and the cheapest edits that mend it."""
+    return repair_report(repair_conversations(read_table(spark, data_dir, "conversations")))
