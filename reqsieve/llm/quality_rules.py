@@ -31,19 +31,18 @@ STOP_WORDS = {
 
 
 class Rule(NamedTuple):
-    """A document of at least ``from_words`` words passes if its ``measure`` lies within the limits."""
+    """A document passes if its ``measure`` lies within the limits."""
 
     measure: str
     at_least: float = -math.inf
     at_most: float = math.inf
-    from_words: int = 0
 
 
 # After the filters of Rae et al. (2021), with limits that suit all four languages.
 RULES = (
     Rule("mean_word_length", at_least=3, at_most=12),
     Rule("symbols_per_word", at_most=0.1),
-    Rule("stop_word_share", at_least=0.04, from_words=50),
+    Rule("stop_word_share", at_least=0.04),
     Rule("stutter_share", at_most=0.3),
     Rule("dup_line_share", at_most=0.5),
     Rule("bullet_line_share", at_most=0.9),
@@ -140,7 +139,7 @@ def compile_rules(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     def judge(doc: Column, counts: Column) -> Column:
         def failure(rule: Rule) -> Column:
             within = let(MEASURES[rule.measure](doc, counts), lambda value: value.between(rule.at_least, rule.at_most))
-            return F.when((counts["n_words"] >= rule.from_words) & ~within, rule.measure)
+            return F.when(~within, rule.measure)
 
         too_repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
         failed_rules = F.array_compact(F.array(*map(failure, rules)).cast("array<string>"))

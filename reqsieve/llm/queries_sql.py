@@ -43,7 +43,7 @@ WITH split AS (
            concat_ws(',',
                CASE WHEN word_chars / greatest(n_words, 1) NOT BETWEEN 3 AND 12 THEN 'mean_word_length' END,
                CASE WHEN 10 * n_symbols > n_words THEN 'symbols_per_word' END,
-               CASE WHEN n_words >= 50 AND 25 * stops < n_words THEN 'stop_word_share' END,
+               CASE WHEN 25 * coalesce(stops, 0) < greatest(n_words, 1) THEN 'stop_word_share' END,
                CASE WHEN 10 * stutters > 3 * n_words THEN 'stutter_share' END,
                CASE WHEN 2 * n_dup_lines > len(lines) THEN 'dup_line_share' END,
                CASE WHEN 10 * len([1 FOR line IN lines IF regexp_matches(line, '^ *[-*•]')]) > 9 * len(lines)

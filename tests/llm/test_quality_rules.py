@@ -42,7 +42,8 @@ def test_each_rule_fails_its_own_kind_of_junk(spark):
         lines("the item{0} of list{0} is") + "#" * 11: ["symbols_per_word"],
         lines("a {0} to"): ["mean_word_length"],
         lines("item{0} list{0} shop"): ["stop_word_share"],
-        lines("item{0} list{0}"): [],
+        lines("item{0} list{0}"): ["stop_word_share"],
+        lines("item{0} list{0}", 12) + " the": [],
         lines("the item{0} item{0}"): ["stutter_share"],
         lines("the item{0} list{0}\nback\nnext"): ["dup_line_share"],
         lines("- the items{0}"): ["bullet_line_share"],
