@@ -8,9 +8,6 @@ import pyarrow.compute as pc
 
 from reqsieve.llm.arrays import distinct, number_values, offsets_of
 
-# Longer sentences and words are read in parts of this size.
-SENTENCE_WORDS = 32
-WORD_CHARACTERS = 64
 # This many single letters in a row are taken for one word that is s p e l t out.
 SPELT_OUT_LETTERS = 4
 
@@ -35,33 +32,27 @@ def _join_spelt_out(word: np.ndarray, vocabulary: pa.Array, starts_line: np.ndar
     first, last = np.flatnonzero(np.diff(continues, prepend=False, append=False)).reshape(-1, 2).T
     long_enough, spelt = last - first + 1 >= SPELT_OUT_LETTERS, []
     for run_first, run_last in zip(first[long_enough], last[long_enough]):
-        for start in range(run_first, run_last + 1, WORD_CHARACTERS):
-            part = slice(start, min(start + WORD_CHARACTERS, run_last + 1))
-            spelt.append("".join(vocabulary.take(word[part]).to_pylist()))
-            word[part] = len(vocabulary) + len(spelt) - 1
+        run = slice(run_first, run_last + 1)
+        spelt.append("".join(vocabulary.take(word[run]).to_pylist()))
+        word[run] = len(vocabulary) + len(spelt) - 1
     return pa.concat_arrays([vocabulary, pa.array(spelt, vocabulary.type)])
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
     """Sentences end with a line or at ``.``, ``!`` or ``?``. Words keep only their letters, in lower case.
 
-    Every text has a sentence and every sentence a word, though that may be empty.
+    Every text has a sentence and every sentence a word, though that may be empty. Neither is ever cut short.
     """
     lines = pc.split_pattern(pc.utf8_lower(texts), "\n")
     tokens = pc.utf8_split_whitespace(lines.flatten())
     token, spellings = number_values(tokens.flatten())
-    if pc.max(pc.utf8_length(spellings)).as_py() > WORD_CHARACTERS:
-        parted = pc.replace_substring_regex(lines.flatten(), rf"[^\s\pZ]{{{WORD_CHARACTERS}}}", r"\0 ")
-        tokens = pc.utf8_split_whitespace(parted)
-        token, spellings = number_values(tokens.flatten())
     word_of_token, vocabulary = number_values(pc.replace_substring_regex(spellings, r"[^\pL\pM]+", ""))
     word, first_tokens = word_of_token[token], offsets_of(tokens.value_lengths().to_numpy())
     starts = np.zeros(len(token), bool)
     starts[first_tokens[:-1]] = True
     vocabulary = _join_spelt_out(word, vocabulary, starts)
     starts[1:] |= pc.match_substring_regex(spellings, "[.!?]$").to_numpy(False)[token[:-1]]
-    place = np.arange(len(token))
-    sentence = np.cumsum((place - np.maximum.accumulate(place * starts)) % SENTENCE_WORDS == 0) - 1
+    sentence = np.cumsum(starts) - 1
     offsets = np.append(sentence, sentence[-1] + 1)[first_tokens[offsets_of(lines.value_lengths().to_numpy())]]
     cells = distinct(sentence << 32 | word)
     return Sentences(vocabulary, cells >> 32, cells & 0xFFFFFFFF, offsets)

@@ -13,6 +13,14 @@ from reqsieve.operators.batches import in_slices
 CODE_POINT_BITS = 21
 # A word is compared with all landmarks at once, so few words at a time keep the arrays in the cache.
 WORD_SLICE_BYTES = 16 << 10
+# A letter starts ten subsequences, so those of a very long word are added up a stretch at a time.
+LETTERS_PER_PASS = 1 << 16
+
+
+def _summed(word: np.ndarray, code: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+    column, codes = number_values(code)
+    cell, cells = number_values(word * len(codes) + column)
+    return *np.divmod(cells.to_numpy(), len(codes)), np.bincount(cell, weight), codes.to_numpy()
 
 
 @dataclass(frozen=True)
@@ -31,19 +39,16 @@ class SubsequenceKernel:
         """The cells ``word, column, weight`` of the words' unit vectors, and the letters of each column."""
         letters = np.frombuffer("".join(f" {word} " for word in words).encode("utf-32-le"), np.uint32).astype(np.int64)
         sizes = np.array([len(word) + 2 for word in words], np.int64)
-        word, place = enumerate_runs(sizes)
-        room, found = sizes[word] - place, []
-        for second, third in combinations(range(1, self.max_span), 2):
-            (at,) = np.nonzero(room > third)
-            code = (letters[at] << CODE_POINT_BITS | letters[at + second]) << CODE_POINT_BITS | letters[at + third]
-            found.append((word[at], code, np.full(len(at), third - 2)))
-        word, code, skipped = map(np.concatenate, zip(*found))
-        column, codes = number_values(code)
-        cell, skipped = np.divmod(np.sort((word * len(codes) + column) * self.max_span + skipped), self.max_span)
-        is_new = np.diff(cell, prepend=-1) > 0
-        weight = np.bincount(np.cumsum(is_new) - 1, (self.decay ** np.arange(self.max_span))[skipped])
-        word, column = np.divmod(cell[is_new], max(len(codes), 1))
-        return word, column, weight / np.sqrt(np.bincount(word, weight**2))[word], codes.to_numpy()
+        owner, place = enumerate_runs(sizes)
+        room, (word, column, weight, codes) = sizes[owner] - place, np.empty((4, 0), np.int64)
+        for start in range(0, len(letters), LETTERS_PER_PASS):
+            found = [(word, codes[column], weight)]
+            for second, third in combinations(range(1, self.max_span), 2):
+                at = start + np.flatnonzero(room[start : start + LETTERS_PER_PASS] > third)
+                code = (letters[at] << CODE_POINT_BITS | letters[at + second]) << CODE_POINT_BITS | letters[at + third]
+                found.append((owner[at], code, np.full(len(at), self.decay ** (third - 2))))
+            word, column, weight, codes = _summed(*map(np.concatenate, zip(*found)))
+        return word, column, weight / np.sqrt(np.bincount(word, weight**2))[word], codes
 
 
 class Landmarks:

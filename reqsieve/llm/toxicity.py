@@ -38,9 +38,6 @@ REMEMBERED_WORDS = 1_000_000
 EMBEDDING_SLICE_BYTES = 256 << 10
 # A word is as telling as the most telling run of this many of its letters, which rare inflections share.
 STEM_LETTERS = 5
-# A toxic document points at this many words at most, each at least this share as telling as its best.
-TELLING_WORDS = 8
-TELLING_SHARE = 0.3
 
 
 @dataclass(frozen=True)
@@ -48,11 +45,15 @@ class ToxicitySettings:
     """How a model is fitted. The two ``per_label`` bounds limit what fitting reads; scoring reads everything.
 
     ``landmarks`` are at most so many words: two thirds telling ones, the rest harmless ones that resemble them.
+    A toxic document's sentences are labelled by at most ``telling_words`` of its words, each at least
+    ``telling_share`` as telling as its best.
     """
 
     documents_per_label: int = 2_000
     sentences_per_label: int = 40_000
     landmarks: int = 240
+    telling_words: int = 8
+    telling_share: float = 0.3
     kernel: SubsequenceKernel = SubsequenceKernel()
     regularization: float = 1e-4
     seed: int = SEED
@@ -130,7 +131,9 @@ def _sentences_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield owners.append_column("words", split.as_lists())
 
 
-def _telling_words(sentences: DataFrame, n_documents: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+def _telling_words(
+    sentences: DataFrame, n_documents: dict[int, int], settings: ToxicitySettings
+) -> tuple[DataFrame, DataFrame]:
     """The most telling ``word`` rows of each toxic ``family``; and per word, its ``n_clean`` documents."""
     held = sentences.select("family", "label", F.explode("words").alias("word")).where("word != ''").distinct()
     counts = F.sum("label").alias("n_toxic"), F.sum(1 - F.col("label")).alias("n_clean")
@@ -145,7 +148,7 @@ def _telling_words(sentences: DataFrame, n_documents: dict[int, int]) -> tuple[D
     best_first = Window.partitionBy("family").orderBy(F.desc("lift"), "word")
     standing = {"rank": F.row_number().over(best_first), "share": F.col("lift") / F.first("lift").over(best_first)}
     ranked = held.where("label = 1").join(strengths, "word").withColumns(standing)
-    telling = ranked.where((F.col("rank") <= TELLING_WORDS) & (F.col("share") >= TELLING_SHARE))
+    telling = ranked.where((F.col("rank") <= settings.telling_words) & (F.col("share") >= settings.telling_share))
     return stage(telling.select("family", "word")), words
 
 
@@ -196,8 +199,9 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> Self:
         """Learn from the ``text`` of the documents that ``labels`` mark as ``toxic``, 1 or 0, by ``doc_id``.
 
-        Null ids and other labels are ignored, and copies count once. Unless there are clean documents as well as
-        toxic ones with words, every text gets the toxic share of the documents, as if there were one more clean.
+        Null ids and other labels are ignored. Copies count once, and a document with both labels counts once for
+        each. Unless there are clean documents as well as toxic ones with words, every text gets the toxic share of
+        the documents, as if there were one more clean.
         """
         sample = spread(stage(_sample(docs, labels, settings)))
         n_documents = {0: 0, 1: 0} | dict(sample.groupBy("label").count().collect())
@@ -205,7 +209,7 @@ class ToxicityModel:
         if not all(n_documents.values()):
             return constant
         sentences = stage(sample.mapInArrow(_sentences_of, "family long, label int, words array<string>"))
-        telling, words = _telling_words(sentences, n_documents)
+        telling, words = _telling_words(sentences, n_documents, settings)
         if telling.isEmpty():
             return constant
         landmarks = _choose_landmarks(telling, words, settings)

@@ -1,37 +1,43 @@
 import math
 import random
+import re
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from reqsieve.llm import queries
+from reqsieve.llm import queries, string_kernel
 from reqsieve.llm.sentences import split_sentences
 from reqsieve.llm.string_kernel import Landmarks, SubsequenceKernel
-from reqsieve.llm.toxicity import ToxicityModel
+from reqsieve.llm.toxicity import SentenceMachine, ToxicityModel
 from tests.llm.support import frame, odd_documents, prose, with_clashes, without_clashes
 from tests.support.tables import records, tuples
 
+KERNEL = SubsequenceKernel()
 LABEL_SCHEMA = "doc_id long, toxic int"
 # Made-up insults.
 INSULTS = ["blockbrain", "muckface", "grumpkin"]
 
 
-def test_the_kernel_is_the_cosine_of_all_gapped_subsequences():
-    kernel = SubsequenceKernel()
+@cache
+def vector(word: str) -> dict:
+    weights, padded = Counter(), f" {word} "
+    for i, j, k in combinations(range(len(padded)), 3):
+        weights[padded[i], padded[j], padded[k]] += KERNEL.decay ** (k - i - 2) * (k - i < KERNEL.max_span)
+    return {letters: weight / math.hypot(*weights.values()) for letters, weight in weights.items()}
 
-    def vector(word: str) -> dict:
-        weights, padded = Counter(), f" {word} "
-        for i, j, k in combinations(range(len(padded)), 3):
-            weights[padded[i], padded[j], padded[k]] += kernel.decay ** (k - i - 2) * (k - i < kernel.max_span)
-        return {letters: weight / math.hypot(*weights.values()) for letters, weight in weights.items()}
 
-    def similarity(a: str, b: str) -> float:
-        return sum(weight * vector(b).get(letters, 0) for letters, weight in vector(a).items()) ** kernel.degree
+def similarity(a: str, b: str) -> float:
+    return sum(weight * vector(b).get(letters, 0) for letters, weight in vector(a).items()) ** KERNEL.degree
 
+
+@pytest.mark.parametrize("letters_per_pass", [3, string_kernel.LETTERS_PER_PASS])
+def test_the_kernel_is_the_cosine_of_all_gapped_subsequences(monkeypatch, letters_per_pass):
+    monkeypatch.setattr(string_kernel, "LETTERS_PER_PASS", letters_per_pass)
     landmarks, words = Landmarks([*INSULTS, "aaaa", "é"]), ["blockxbrain", "muck", "", "aaaaaaa", "é", "漢😀"]
     expected = [[similarity(word, landmark) for landmark in landmarks.words] for word in words]
     assert np.allclose(landmarks.similarities(words), expected, atol=1e-6)
@@ -40,10 +46,29 @@ def test_the_kernel_is_the_cosine_of_all_gapped_subsequences():
 
 
 def test_sentences_are_sets_of_undisguised_words():
-    split = split_sentences(pa.array(["You m.u.c.k!! So so\nG r u m p y one", "", "x" * 70]))
-    expected = [{"you", "muck"}, {"so"}, {"grumpy", "one"}, {""}, {"x" * 64, "x" * 6}]
+    split = split_sentences(pa.array(["You m.u.c.k!! So so\nG r u m p y one", "", "x" * 70, "ab " * 40 + "cd"]))
+    expected = [{"you", "muck"}, {"so"}, {"grumpy", "one"}, {""}, {"x" * 70}, {"ab", "cd"}]
     assert [set(words) for words in split.as_lists().to_pylist()] == expected
-    assert split.offsets.tolist() == [0, 3, 4, 5]
+    assert split.offsets.tolist() == [0, 3, 4, 5, 6]
+
+
+def test_scores_match_brute_force(spark):
+    weights, bias, slopes, intercept = [2.0, 1.5, -0.5], -0.7, (1.0, 2.0, -0.3), 0.2
+
+    def margin(sentence: str) -> float:
+        words = {re.sub("[^a-z]", "", word) for word in sentence.split()}
+        return bias + sum(w * similarity(word, insult) for word in words for w, insult in zip(weights, INSULTS))
+
+    def score(text: str | None) -> float:
+        margins = np.array([margin(sentence) for sentence in re.split(r"\n|(?<=[.!?]) ", (text or "").lower())])
+        evidence = margins.max().clip(-1, 1), math.log1p(margins.clip(0).sum()), math.log(len(margins))
+        return 1 / (1 + math.exp(-intercept - np.dot(slopes, evidence)))
+
+    rng, words = random.Random(2), [*INSULTS, "Muck-face!", "blockxbrain.", "so\nwell", *["grump", "the", "face"] * 9]
+    texts = [None, *(" ".join(rng.choices(words, k=rng.randrange(90))) for _ in range(40))]
+    model = ToxicityModel(SentenceMachine(Landmarks(INSULTS), np.float32(weights), bias), slopes, intercept)
+    scored = records(model.score(frame(spark, list(enumerate(texts)))))
+    assert [row.score for row in scored] == pytest.approx([score(row.text) for row in scored], abs=1e-5)
 
 
 def test_disguised_insults_are_caught_and_odd_rows_are_harmless(spark):
@@ -58,6 +83,7 @@ def test_disguised_insults_are_caught_and_odd_rows_are_harmless(spark):
     labels = [*((n, int(n < 40)) for n in range(120)), (0, 1), (None, 1), (9_000, 1), (9_001, None), (-1, 1)]
     model = ToxicityModel.fit(frame(spark, toxic + clean + odd_documents()), frame(spark, labels, LABEL_SCHEMA))
     disguises = ["MUCKFACE!!", "blockxbrain", "grummpkin", "m.u.c.k.f.a.c.e", "g r u m p k i n", "bl*ckbrain"]
+    disguises += ["-" * padding + "blockbrain" for padding in (50, 59, 5_000)]
     probes = [document(word, word) for word in disguises] + [document(*INSULTS, n_sentences=3_000)]
     rows = [*enumerate(probes), (100, document()), *odd_documents()]
     scored = without_clashes(model.score(with_clashes(frame(spark, rows), "score")))
@@ -66,8 +92,8 @@ def test_disguised_insults_are_caught_and_odd_rows_are_harmless(spark):
     assert model.score(frame(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("labels, score", [([], 0), ([(1, 1)], 0.5)])
-def test_without_both_labels_the_score_is_constant(spark, labels, score):
+@pytest.mark.parametrize("labels, score", [([], 0), ([(1, 1)], 0.5), ([(2, 0), (2, 1)], 1 / 3)])
+def test_without_words_for_both_labels_the_score_is_constant(spark, labels, score):
     docs = frame(spark, [(1, "some words"), (2, None)])
     scored = ToxicityModel.fit(docs, frame(spark, labels, LABEL_SCHEMA)).score(docs)
     assert [row.score for row in records(scored)] == pytest.approx([score, score], abs=1e-5)
