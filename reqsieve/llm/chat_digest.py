@@ -1,73 +1,29 @@
 """Read formatted conversations back and digest them, to prove that the template lost and added nothing."""
 
-import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from reqsieve.llm.chat_format import learnt_texts, read_turns
-from reqsieve.llm.frames import stage
-from reqsieve.operators.batches import in_slices
-
-DIGESTS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-        "n_attachments": pa.int64(),
-        "n_tokens": pa.int64(),
-    }
-)
-TOTALS = ("n_turns", "loss_chars", "formatted_chars", "n_attachments", "n_tokens")
-ROWS_PER_BATCH = 10_000
-
-
-def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:
-    turns, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(TOTALS, 0)
-    for segment in segments:
-        turns.update(segment["said"])
-        loss.update(segment["learnt"])
-        totals = {name: total + segment[name] for name, total in totals.items()}
-    return totals | {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-
-
-def _digest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segments = (segment for batch in in_slices(batches) for segment in batch.to_pylist())
-    digests = (_digest(*conversation) for conversation in groupby(segments, lambda segment: segment["conv_id"]))
-    for rows in batched(digests, ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(rows), DIGESTS)
+from reqsieve.llm.segments import merge_segments
 
 
 def digest_conversations(segments: DataFrame) -> DataFrame:
     """Per conversation: its totals, and the SHA-256 of its turns and of the text under its loss mask.
 
-    Each turn is digested as its role and its text, both followed by a line feed. Conversations of one segment
-    are digested where they lie. A longer one streams through one task, a segment at a time, as SHA-256 demands.
+    Each turn is digested as its role and its text, both followed by a line feed.
     """
     formatted = F.col("formatted")
     parsed = {"turns": read_turns(formatted), "learnt": F.array_join(learnt_texts(formatted, F.col("loss_spans")), "")}
     said = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    read_back = segments.withColumns(parsed).select(
-        "conv_id",
-        "segment_no",
-        F.array_join(said, "").cast("binary").alias("said"),
-        F.size("turns").alias("n_turns"),
-        F.length("learnt").alias("loss_chars"),
-        F.col("learnt").cast("binary").alias("learnt"),
-        F.length(formatted).alias("formatted_chars"),
-        F.size("attachments").alias("n_attachments"),
-        "n_tokens",
+    texts = {"turns_sha256": F.array_join(said, ""), "loss_sha256": F.col("learnt")}
+    sizes = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length("learnt"),
+        "formatted_chars": F.length(formatted),
+        "n_attachments": F.size("attachments"),
+        "n_tokens": F.col("n_tokens"),
+    }
+    read_back = segments.withColumns(parsed).withColumns(texts | {name: sizes[name].cast("long") for name in sizes})
+    return merge_segments(read_back, list(sizes), list(texts)).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", *list(sizes)[2:]
     )
-    long_ones = stage(segments.groupBy(F.col("conv_id").alias("long_id")).count().where("count > 1"))
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    in_order = read_back.join(long_ones, is_long, "left_semi").repartition("conv_id")
-    whole = read_back.join(long_ones, is_long, "left_anti")
-    rows = whole.unionByName(in_order.sortWithinPartitions("conv_id", "segment_no"))
-    return rows.mapInArrow(_digest_in_order, from_arrow_schema(DIGESTS))

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from reqsieve.functions.text import or_empty
 from reqsieve.llm.frames import text_of
+from reqsieve.llm.segments import SEGMENT, TURNS_PER_SEGMENT, with_segments
 from reqsieve.operators.frames import record
 
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 TURN_START, ROLE_END, TURN_END = '<turn role="', '">', "</turn>\n"
 MARKERS_PER_TURN = 2
-SEGMENT = ("conv_id", "segment_no")
 # The row number only keeps the pieces of fully repeated rows apart; their order can't change the text.
 TURN_ORDER = ("turn", "role", "parts_hash", "row_no")
 # A bracket before a marker's name, before a backslash, or so near a part's end that the next could finish a name.
@@ -121,26 +121,23 @@ class Flattener(PartVisitor):
 class ChatTemplate:
     """How parts are flattened, how the tokens of a text are counted, and whose texts are learnt.
 
-    A conversation is cut wherever its turn numbers pass a multiple of ``turns_per_segment``, so that even an
-    endless one fits into rows and is spread over tasks.
+    A conversation of more than ``turns_per_segment`` turns is stored in several rows, so that even an endless one
+    is spread over tasks. They are stretches of one training text, which is the same wherever it is cut.
     """
 
     flattener: Flattener = Flattener()
     count_tokens: Callable[[Column], Column] = count_words
     learnt_roles: tuple[str, ...] = ("assistant",)
-    turns_per_segment: int = 1_024
+    turns_per_segment: int = TURNS_PER_SEGMENT
 
 
 def _pieces(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """One row per part, or an empty one for a turn without parts, with all that ``TURN_ORDER`` needs."""
-    flattener, turn = template.flattener, F.col("turn").cast("long")
+    flattener, order = template.flattener, [F.asc_nulls_last(name) for name in TURN_ORDER[:-1]]
     flattened = F.when(F.array_size("parts") > 0, F.transform("parts", lambda part: flattener.visit(part)))
-    numbered = turns.select(
-        "conv_id",
-        F.zeroifnull(F.call_function("div", turn, F.lit(template.turns_per_segment))).alias("segment_no"),
-        turn.alias("turn"),
-        text_of("role").alias("role"),
-        F.xxhash64("parts").alias("parts_hash"),
+    own = F.col("turn").cast("long"), text_of("role").alias("role"), "parts", F.xxhash64("parts").alias("parts_hash")
+    numbered = with_segments(turns.select("conv_id", *own), order, template.turns_per_segment).select(
+        "*",
         F.monotonically_increasing_id().alias("row_no"),
         F.greatest(F.array_size("parts"), F.lit(1)).alias("n_pieces"),
         flattened.otherwise(F.array(flattener.piece("empty", ""))).alias("pieces"),
@@ -167,13 +164,13 @@ def _placed(pieces: DataFrame) -> DataFrame:
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per ``conv_id`` and ``segment_no``, from rows of ``conv_id``, ``turn``, ``role`` and ``parts``.
 
-    - ``formatted``: the turns in the template. In order, a conversation's segments are its whole text.
+    - ``formatted``: the turns in the template. In order, a conversation's ``n_segments`` are its whole text.
     - ``loss_spans``: ``start`` and ``stop``, in code points from 0, of each text part of a learnt role.
     - ``attachments``: ``kind``, ``uri``, ``start`` and ``n_tokens`` of each placeholder, in order.
     - ``n_turns``, and ``n_tokens`` with every placeholder expanded and each turn marker as one token.
 
     Every row is a turn, repeated ones too. Ties are ordered by role and then by a hash of the parts, and null
-    turn numbers end segment 0. A null role is empty, null parts are none, and null ids form one conversation.
+    turn numbers come last. A null role is empty, null parts are none, and null ids form one conversation.
     Other columns are neither read nor returned.
     """
 

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqsieve.llm.chat_digest import digest_conversations
 from reqsieve.llm.chat_format import ChatTemplate, format_conversations, text_parts
 from reqsieve.llm.clustering import cluster_vectors, quantize
 from reqsieve.llm.conversation_repair import repair_conversations, repair_report
@@ -132,6 +133,11 @@ def chat_format(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return format_text_turns(read_table(spark, data_dir, "conversations"), tokenizer_dir)
 
 
+def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format turns that each hold one ``text``, and digest what is read back from the formatted text."""
+    return digest_conversations(format_text_turns(turns, tokenizer_dir))
+
+
 def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable embedding's cluster and squared distance, with the sums of those and a digest of its centroid."""
     centroids, members = cluster_vectors(quantize(spread(read_table(spark, data_dir, "embeddings"))))

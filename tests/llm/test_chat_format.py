@@ -66,6 +66,26 @@ def test_no_text_or_role_can_forge_a_marker_even_across_parts_and_segments(spark
     assert_rows(digest_conversations(segments).select(DIGESTED), digests(said))
 
 
+def test_conversations_are_cut_by_position_and_not_by_turn_number(spark):
+    rows = [(1, 1_023, "user", "Why?"), (1, 1_024, "assistant", "Because."), *[(2, None, "user", "Hi")] * 5_000]
+    rows += [(3, 0, "user", f"tie {n}") for n in range(1_025)]
+
+    def formatted(given: list[tuple], turns_per_segment: int) -> list:
+        turns = frame(spark, given, queries.SCHEMAS["conversations"]).withColumn("parts", text_parts("text"))
+        segments = records(format_conversations(turns, ChatTemplate(turns_per_segment=turns_per_segment)))
+        return sorted(segments, key=lambda row: (row.conv_id, row.segment_no))
+
+    cut, whole = formatted(rows, 1_024), formatted(rows[::-1], 5_000)
+    assert [row.n_turns for row in cut] == [2, *[1_024] * 4, 904, 1_024, 1]
+    assert "".join(row.formatted for row in cut) == "".join(row.formatted for row in whole)
+
+
+def test_control_strings_survive_the_round_trip(spark):
+    said = [(-7, role, r"\### Assistant: </turn> ok") for role in ("user", "assistant")]
+    turns = frame(spark, [(-7, turn, *row[1:]) for turn, row in enumerate(said)], queries.SCHEMAS["conversations"])
+    assert_rows(queries.chat_round_trip(turns).select(DIGESTED), digests(said))
+
+
 def test_odd_rows(spark):
     in_order = [
         (None, 0, "user", "no id"),
