@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What the markup says about a line: nothing, that it is the article's prose, or that it is no part of it.
-UNMARKED, PROSE, CHROME = range(3)
+# What the markup says about a line: nothing, that it is the article's prose or headline, or that it is no part of it.
+UNMARKED, PROSE, HEADLINE, CHROME = range(4)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
@@ -17,6 +17,7 @@ CONTAINER_TAGS = frozenset(
     "table tbody tfoot thead tr ul".split()
 )
 BLOCK_TAGS = PROSE_TAGS | CHROME_TAGS | CONTAINER_TAGS
+NAMEABLE_TAGS = BLOCK_TAGS - HEADINGS - {"body", "html"}
 # Elements whose content a reader doesn't see as text.
 SILENT_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -31,52 +32,64 @@ IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words that name page furniture when a class, id or role starts or ends with them.
+# A class, id or role names page furniture if it has one of these words, and otherwise only PLAIN_WORDS.
 CHROME_WORDS = frozenset(
     "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo related replies reply search share sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-# First words of names that describe an element rather than name it, as in "has-sidebar".
-QUALIFIERS = frozenset("category has is no tag with".split())
+PLAIN_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form item left links list main page posts reader right "
+    "section site slot top user".split()
+)
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Line(NamedTuple):
-    """The text of a block, and its ``mark``: ``UNMARKED``, ``PROSE`` or ``CHROME``."""
+    """The text of a block, and what the markup says about it."""
 
     text: str
     mark: int
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
-    """An open element. ``style`` is the tag and class of the block that it is or lies in."""
+    """An element, with the nearest ``block`` tag, ``region`` and ``furniture`` that it is or lies in."""
 
     tag: str = ""
-    style: tuple[str, str] = ("", "")
-    first_block: int = 0
-    region: str | None = None
-    in_region: bool = False
-    silent: bool = False
-    chrome: bool = False
+    block: str = ""
+    parent: "_Element | None" = None
+    region: "_Element | None" = None
+    furniture: "_Element | None" = None
+    is_article: bool = False
+    is_silent: bool = False
+    holds_content: bool = False
+
+    def is_chrome(self) -> bool:
+        """Whether it lies in furniture that doesn't turn out to be wrapped around the content."""
+        return self.furniture is not None and not self.furniture.holds_content
+
+    def mark_as_content(self) -> None:
+        """Clear the element and its ancestors of being furniture, whatever they are called."""
+        element = self
+        while element and not element.holds_content:
+            element.holds_content, element = True, element.parent
 
 
 class _Block(NamedTuple):
     text: str
-    style: tuple[str, str]
-    chrome: bool
+    element: _Element
+    is_row_of_links: bool
 
 
 def _chrome_words(tag: str, attributes: dict) -> set[str]:
     """The words by which an element calls itself page furniture."""
     found = {tag} & CHROME_TAGS
-    if attributes and tag not in ("html", "body", *HEADINGS):
+    if attributes and tag in NAMEABLE_TAGS:
         for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
-            words = [word.lower() for word in NAME_WORD.findall(name)]
-            if words and words[0] not in QUALIFIERS:
-                found |= {words[0], words[-1]} & CHROME_WORDS
+            if (words := {word.lower() for word in NAME_WORD.findall(name)} - PLAIN_WORDS) <= CHROME_WORDS:
+                found |= words
     return found
 
 
@@ -91,33 +104,31 @@ def _is_hidden(attributes: dict) -> bool:
 
 
 class _BlockParser(HTMLParser):
-    """Collects a page's ``blocks``, and the ranges of them that are marked as ``regions`` of content."""
+    """Collects a page's ``blocks``. Only whole blocks can be furniture, never words inside a sentence."""
 
     def __init__(self):
         super().__init__()
         self.blocks: list[_Block] = []
-        self.regions: dict[str, list[range]] = {"article": [], "main": []}
         self._open, self._n_open = [_Element()], Counter()
         self._pieces, self._n_links, self._has_own_words = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK_TAGS or tag == "br":
             self._end_block()
-            while tag != "br" and self._open[-1].style[0] in ("p", *IMPLIED_ENDS.get(tag, ())):
-                self.handle_endtag(self._open[-1].style[0])
+            while tag != "br" and self._open[-1].block in ("p", *IMPLIED_ENDS.get(tag, ())):
+                self.handle_endtag(self._open[-1].block)
         if tag in VOID_TAGS:
             return
         parent, attributes = self._open[-1], dict(attrs)
+        element = _Element(tag, tag if tag in BLOCK_TAGS else parent.block, parent, parent.region, parent.furniture)
+        element.is_silent = parent.is_silent or tag in SILENT_TAGS or _is_hidden(attributes)
         region, names = _region(tag, attributes), _chrome_words(tag, attributes)
-        if parent.in_region:
-            names.discard("header")
-        element = _Element(tag, parent.style, len(self.blocks), region, parent.in_region or bool(region))
-        element.silent = parent.silent or tag in SILENT_TAGS or _is_hidden(attributes)
-        element.chrome = region != "main" and (parent.chrome or bool(names))
-        if tag in BLOCK_TAGS:
-            element.style = tag, attributes.get("class") or ""
-        elif names:
-            element.silent = True
+        if region and not (parent.region and parent.region.is_article):
+            element.region, element.is_article = element, region == "article"
+        if region == "main":
+            element.mark_as_content()
+        if names and not (parent.region and names == {"header"}):
+            element.furniture = element
         self._open.append(element)
         self._n_open[tag] += 1
         self._n_links += tag == "a"
@@ -127,14 +138,12 @@ class _BlockParser(HTMLParser):
             pass
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].silent:
+        if not self._open[-1].is_silent:
             self._pieces.append(data)
             self._has_own_words = self._has_own_words or not self._n_open["a"] and any(map(str.isalnum, data))
 
     def close(self) -> None:
         super().close()
-        while len(self._open) > 1:
-            self._close_innermost()
         self._end_block()
 
     def _close_innermost(self) -> str:
@@ -142,56 +151,54 @@ class _BlockParser(HTMLParser):
             self._end_block()
         element = self._open.pop()
         self._n_open[element.tag] -= 1
-        if element.region:
-            self.regions[element.region].append(range(element.first_block, len(self.blocks)))
         return element.tag
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            element = self._open[-1]
-            allowed_links = element.style[0] == "p" or element.style[0] in HEADINGS
-            is_menu = not self._has_own_words and self._n_links > allowed_links
-            self.blocks.append(_Block(text, element.style, element.chrome or is_menu))
+            self.blocks.append(_Block(text, self._open[-1], self._n_links > 1 and not self._has_own_words))
         self._pieces, self._n_links, self._has_own_words = [], self._n_open["a"], False
 
 
-def _article(blocks: list[_Block], regions: dict[str, list[range]]) -> range | None:
-    """The marked region that holds the headline, or else the largest, if it has a third of the text."""
-    chars, headlines = [0], [0]
-    for block in blocks:
-        chars.append(chars[-1] + (0 if block.chrome else len(block.text)))
-        headlines.append(headlines[-1] + (block.style[0] == "h1" and not block.chrome))
+def _find_content(blocks: list[_Block]) -> set[_Element]:
+    """Clear what is wrapped around the content of being furniture. Returns the articles that have a headline.
 
-    def rank(region: range) -> tuple[bool, int]:
-        return headlines[region.stop] > headlines[region.start], chars[region.stop] - chars[region.start]
-
-    for candidates in filter(None, regions.values()):
-        has_headline, size = rank(best := max(candidates, key=rank))
-        if has_headline or 3 * size > chars[-1]:
-            return best
-    return None
+    The content is those articles, or else the longest one unless more text stands clear of furniture anyway. A form
+    is a wrapper too if it holds the headline or all of the page's prose.
+    """
+    sizes, headed = Counter(), set()
+    for text, element, _ in blocks:
+        if (article := element.region) and article.is_article and element.furniture is article.furniture:
+            sizes[article] += len(text)
+            if element.block == "h1":
+                headed.add(article)
+    clear_size = sum(len(text) for text, element, _ in blocks if not element.is_chrome())
+    for article in headed or [article for article, size in sizes.most_common(1) if size > clear_size]:
+        article.mark_as_content()
+    has_clear_prose = any(element.block in PROSE_TAGS and not element.is_chrome() for _, element, _ in blocks)
+    for _, element, _ in blocks if not headed else ():
+        is_in_form = element.furniture and element.furniture.tag == "form"
+        if is_in_form and (element.block == "h1" or element.block == "p" and not has_clear_prose):
+            element.mark_as_content()
+    return headed
 
 
 def page_lines(html: str) -> list[Line]:
     """A page's visible text in page order, with references decoded and white space collapsed.
 
-    Blocks and ``<br>`` end a line. Markup that is left open or doesn't nest is read as far as it goes.
+    Blocks and ``<br>`` end a line. Markup that is left open or doesn't nest is read as far as it goes. ``CHROME`` is
+    what lies in furniture, a row of bare links outside any article, and all beside an article with the headline.
     """
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
-    blocks, article = parser.blocks, _article(parser.blocks, parser.regions)
-    if article is None:
-        return [Line(block.text, CHROME if block.chrome else UNMARKED) for block in blocks]
-    chars_by_style = Counter()
-    for block in blocks[article.start : article.stop]:
-        chars_by_style[block.style] += 0 if block.chrome else len(block.text)
-    main_style = max(chars_by_style, key=chars_by_style.get)
-
-    def mark(number: int, block: _Block) -> int:
-        tag, classes = block.style
-        if block.chrome or number not in article:
+    headed = _find_content(parser.blocks)
+
+    def mark(element: _Element, is_row_of_links: bool) -> int:
+        is_menu = is_row_of_links and not (element.region and element.region.is_article)
+        if element.is_chrome() or is_menu or headed and element.region not in headed:
             return CHROME
-        return PROSE if block.style == main_style or tag in HEADINGS or tag in PROSE_TAGS and not classes else UNMARKED
+        if element.block == "h1":
+            return HEADLINE
+        return PROSE if element.region and element.block in PROSE_TAGS else UNMARKED
 
-    return [Line(block.text, mark(number, block)) for number, block in enumerate(blocks)]
+    return [Line(text, mark(element, is_row_of_links)) for text, element, is_row_of_links in parser.blocks]

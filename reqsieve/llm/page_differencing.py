@@ -1,9 +1,9 @@
 """Extract the main text of web pages by differencing each against the pages with the nearest addresses.
 
 Pages whose paths are close come from one template. So a page's lines are aligned with its neighbours'
-by a longest common subsequence, and the lines that they share are deleted. Markup settles the two cases
-in which differencing is blind: adverts and comments that differ on every page are deleted if they are
-marked as such, and a sentence that two articles both quote stays if it is marked as their prose.
+by a longest common subsequence, and the lines that they share are deleted. The more a line looks like
+prose, the more neighbours must agree, so a sentence that two articles both quote stays. Markup alone only
+deletes what differencing can't see: adverts and comments that differ on every page and are marked as such.
 
 All pages are sorted by host and path and cut into runs of equal length, so a host with a third of the
 web is spread like any other. Pages near a cut also go to the run on its other side, as guests. Each page
@@ -25,18 +25,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reqsieve.functions.text import or_empty
 from reqsieve.llm.frames import text_of
-from reqsieve.llm.html_lines import CHROME, PROSE, page_lines
+from reqsieve.llm.html_lines import CHROME, HEADLINE, PROSE, UNMARKED, page_lines
 from reqsieve.llm.urls import host_of, path_of
 from reqsieve.operators.batches import in_slices
 from reqsieve.operators.frames import shuffle_partitions
 
-# A page looks this many pages back and ahead for neighbours.
-REACH = 3
-# A line belongs to the template if this many nearest neighbours share it, or all that there are.
-WITNESSES = 2
-# Neighbours that leave less of a page's text than this may be versions of it, so more are asked.
-MIN_OWN_SHARE = 0.2
-
 PARSED = pa.schema(
     {
         "run": pa.int32(),
@@ -88,52 +81,74 @@ def aligned_lines(lines: Sequence[str], others: Sequence[str]) -> set[int]:
     return {numbers[place] for place in _lcs_places(a, b)}
 
 
-def _template_lines(page: dict, neighbours: list[dict]) -> set[int]:
-    """The lines that a page shares with its nearest neighbours, unless that is all of its text."""
-    sizes = [0 if mark == CHROME else len(line) for line, mark in zip(page["lines"], page["marks"])]
-    shared, own = set(range(len(sizes))), 0
-    for asked, neighbour in enumerate(neighbours, 1):
-        shared &= aligned_lines(page["lines"], neighbour["lines"])
-        own = sum(sizes) - sum(sizes[number] for number in shared)
-        if not shared or asked >= WITNESSES and own >= MIN_OWN_SHARE * sum(sizes):
-            break
-    return {number for number in shared if page["marks"][number] != PROSE} if own else set()
-
-
-def _extract(window: Sequence[dict | None]) -> dict:
-    """The result for the page in the middle of a window of pages in address order."""
-    page = window[REACH]
-    around = (window[REACH + side * distance] for distance in range(1, REACH + 1) for side in (-1, 1))
-    neighbours = [other for other in around if other and page["host"] and other["host"] == page["host"]]
-    neighbours.sort(key=lambda other: -len(commonprefix([page["address"], other["address"]])))
-    shared = _template_lines(page, neighbours)
-    kept = [line for n, line in enumerate(page["lines"]) if n not in shared and page["marks"][n] != CHROME]
-    return {
-        "page_id": page["page_id"],
-        "url": page["url"],
-        "text": "\n".join(kept),
-        "nearest_page_id": neighbours[0]["page_id"] if neighbours else None,
-        "n_shared_lines": len(shared),
-        "n_marked_lines": len(page["lines"]) - len(shared) - len(kept),
-    }
+def _independent(page: dict, alignments: list[set[int]]) -> list[set[int]]:
+    """The alignments with those neighbours that look least like versions of the same article.
+
+    Sharing the headline is one sign of a version, and sharing the longest line another. A neighbour that shows both,
+    or has all of the page's content, is one for sure.
+    """
+    content = [number for number, mark in enumerate(page["marks"]) if mark != CHROME]
+    longest = max(content, key=lambda number: len(page["lines"][number]), default=None)
+    headline = {number for number in content if page["marks"][number] == HEADLINE} or {None}
+    signs = [2 if shared.issuperset(content) else (headline <= shared) + (longest in shared) for shared in alignments]
+    return [shared for shared, n_signs in zip(alignments, signs) if n_signs == min(1, *signs)]
 
 
-def _difference_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    window = deque([None] * (2 * REACH + 1), 2 * REACH + 1)
-    for pages in chain((batch.to_pylist() for batch in in_slices(batches)), [[None] * REACH]):
-        extracted = []
-        for page in pages:
-            window.append(page)
-            if window[REACH] and not window[REACH]["is_guest"]:
-                extracted.append(_extract(window))
-        yield pa.RecordBatch.from_pylist(extracted, EXTRACTED)
+@dataclass(frozen=True)
+class Differencing:
+    """A page's neighbours are the pages of its host up to ``reach`` back and ahead in address order.
 
+    A line is deleted if the nearest ``witnesses`` share it, or all that there are. For a line that is marked as
+    furniture, any one neighbour is enough. One that is marked as prose needs all, and at least ``prose_witnesses``.
+    """
 
-def _run_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reach: int = 6
+    witnesses: int = 2
+    prose_witnesses: int = 3
+
+    def template_lines(self, page: dict, neighbours: list[dict]) -> set[int]:
+        """The numbers of a page's lines that its neighbours, nearest first, show to be part of the template."""
+        alignments = [aligned_lines(page["lines"], other["lines"]) for other in neighbours if other["lines"]]
+        independent = _independent(page, alignments)
+        by_nearest = set.intersection(*independent[: self.witnesses]) if independent else set()
+        by_all = by_nearest.intersection(*independent) if len(independent) >= self.prose_witnesses else set()
+        shared = {CHROME: set().union(*alignments), UNMARKED: by_nearest, PROSE: by_all, HEADLINE: by_all}
+        return {number for number, mark in enumerate(page["marks"]) if number in shared[mark]}
+
+    def extract(self, window: Sequence[dict | None]) -> dict:
+        """The result for the page in the middle of a window of pages in address order."""
+        page = window[self.reach]
+        around = (window[self.reach + side * distance] for distance in range(1, self.reach + 1) for side in (-1, 1))
+        neighbours = [other for other in around if other and page["host"] and other["host"] == page["host"]]
+        neighbours.sort(key=lambda other: -len(commonprefix([page["address"], other["address"]])))
+        shared = self.template_lines(page, neighbours)
+        kept = [line for n, line in enumerate(page["lines"]) if n not in shared and page["marks"][n] != CHROME]
+        return {
+            "page_id": page["page_id"],
+            "url": page["url"],
+            "text": "\n".join(kept),
+            "nearest_page_id": neighbours[0]["page_id"] if neighbours else None,
+            "n_shared_lines": len(shared),
+            "n_marked_lines": len(page["lines"]) - len(shared) - len(kept),
+        }
+
+    def extract_run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The results for the pages of a sorted run, leaving out its guests."""
+        window = deque([None] * (2 * self.reach + 1), 2 * self.reach + 1)
+        for pages in chain((batch.to_pylist() for batch in in_slices(batches)), [[None] * self.reach]):
+            extracted = []
+            for page in pages:
+                window.append(page)
+                if window[self.reach] and not window[self.reach]["is_guest"]:
+                    extracted.append(self.extract(window))
+            yield pa.RecordBatch.from_pylist(extracted, EXTRACTED)
+
+
+def _run_ends(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
     head, tail = [], []
     for batch in batches:
-        head = (head + batch["address"][:REACH].to_pylist())[:REACH]
-        tail = (tail + batch["address"][-REACH:].to_pylist())[-REACH:]
+        head = (head + batch["address"][:reach].to_pylist())[:reach]
+        tail = (tail + batch["address"][-reach:].to_pylist())[-reach:]
     if head:
         yield pa.record_batch({"head": [head], "tail": [tail]})
 
@@ -147,15 +162,15 @@ class _Cuts:
     guests_to: list[str]
 
     @classmethod
-    def of(cls, pages: DataFrame) -> "_Cuts":
+    def of(cls, pages: DataFrame, reach: int) -> "_Cuts":
         """Sort the addresses alone; only the few at both ends of each partition reach the caller."""
         runs = pages.select("address").repartitionByRange(shuffle_partitions(pages.sparkSession), "address")
-        ends = runs.sortWithinPartitions("address").mapInArrow(_run_ends, "head array<string>, tail array<string>")
-        ends = sorted(ends.collect())
+        in_order, schema = runs.sortWithinPartitions("address"), "head array<string>, tail array<string>"
+        ends = sorted(in_order.mapInArrow(lambda batches: _run_ends(batches, reach), schema).collect())
         cuts = range(1, len(ends))
-        before = [[address for run in ends[max(cut - REACH, 0) : cut] for address in run.tail] for cut in cuts]
-        after = [[address for run in ends[cut : cut + REACH] for address in run.head] for cut in cuts]
-        return cls([a[0] for a in after], [b[-REACH:][0] for b in before], [a[:REACH][-1] for a in after])
+        before = [[address for run in ends[max(cut - reach, 0) : cut] for address in run.tail] for cut in cuts]
+        after = [[address for run in ends[cut : cut + reach] for address in run.head] for cut in cuts]
+        return cls([a[0] for a in after], [b[-reach:][0] for b in before], [a[:reach][-1] for a in after])
 
     def parse_and_route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each page's lines, once for its own run and once for each run that needs it as a guest."""
@@ -170,24 +185,25 @@ class _Cuts:
             yield pa.RecordBatch.from_pylist(routed, PARSED)
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, differencing: Differencing = Differencing()) -> DataFrame:
     """The main ``text`` of each row of ``page_id``, ``url`` and ``html``, one block per line.
 
     Also gives the ``nearest_page_id``, and how many lines were deleted by differencing and then by markup.
     Other columns are neither read nor returned. Null html gives an empty text. A page without a host or
     without neighbours is judged by its markup alone, as is one whose neighbours are all copies of it, so
     repeated rows keep their text. Of equally near neighbours, the one closer in address order is nearer,
-    and then the earlier one.
+    and then the earlier one. Pages of any length are aligned whole, which takes linear time unless the lines
+    that two of them share stand in different orders; then it is quadratic in those lines.
     """
     host, path = host_of(text_of("url")), path_of(text_of("url"))
     page_id = F.col("page_id").cast("long").alias("page_id")
     address = F.concat_ws(" ", or_empty(host), or_empty(path), F.col("page_id").cast("string")).alias("address")
     url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
     located = pages.select(address, host.alias("host"), page_id, url, text_of("html").alias("html"))
-    cuts = _Cuts.of(located)
+    cuts = _Cuts.of(located, differencing.reach)
     return (
         located.mapInArrow(cuts.parse_and_route, from_arrow_schema(PARSED))
         .repartitionById(len(cuts.addresses) + 1, "run")
         .sortWithinPartitions("address", "url", "lines", "marks")
-        .mapInArrow(_difference_run, from_arrow_schema(EXTRACTED))
+        .mapInArrow(differencing.extract_run, from_arrow_schema(EXTRACTED))
     )

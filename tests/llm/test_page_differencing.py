@@ -1,13 +1,15 @@
 import html
+import random
 import re
 from functools import cache
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from reqsieve.llm import queries
-from reqsieve.llm.html_lines import CHROME, page_lines
+from reqsieve.llm.html_lines import CHROME, UNMARKED, page_lines
 from reqsieve.llm.page_differencing import aligned_lines, extract_main_text
 from tests.llm.support import frame, with_clashes
 from tests.support.tables import assert_rows, records
@@ -34,8 +36,17 @@ def unmarked_page(section: str, *paragraphs: str) -> str:
         ("<form><nav>Menu</nav><main><p>Text</p></main></form>", ["Text"]),
         ("<article>Ad</article><div>A much longer story</div>", ["Ad", "A much longer story"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),
+        ("<article class='post comments-open'><p>Text</p><article class=comment>Me too</article></article>", ["Text"]),
+        ("<div class=layout-sidebar><article><p>Text</p></article><div class=sidebar>More</div></div>", ["Text"]),
+        ("<div class=sidebar><article class='post share'><h1>Head</h1>Text</article></div>", ["Head", "Text"]),
+        ("<form><nav>Menu</nav><article><p>Text</p></article></form>", ["Text"]),
+        ("<form><div><p>Text</p></div><footer>Imprint</footer></form>", ["Text"]),
+        ("<div>The whole story</div><div id=comments><article>Me too</article></div>", ["The whole story"]),
+        ("<p>The <span class=search-hit>budget</span> was <b class=alert>passed</b>.", ["The budget was passed."]),
+        ("<article><section id=related-work><p>Prior</p><ul><li><a href=/>Paper</a></ul>", ["Prior", "Paper"]),
+        ("<nav>Menu</nav><footer><p>Imprint</p></footer>", []),
     ],
-    ids=range(10),
+    ids=range(19),
 )
 def test_what_markup_alone_leaves(markup, expected):
     assert [text for text, mark in page_lines(markup) if mark != CHROME] == expected
@@ -65,6 +76,41 @@ def test_differencing_finds_templates_that_no_markup_reveals(spark):
     assert all((row.nearest_page_id - row.page_id) % 2 == 0 for row in extracted)
 
 
+def test_notices_that_look_like_prose_go_if_all_neighbours_have_them(spark):
+    page = "<main><p>We use cookies. Accept all.</p><p>Story {}.</p>{}<p>Copyright Example Ltd.</p></main>"
+    pages = [(n, f"http://a.example/{n}", page.format(n, "<p>A saying.</p>" * (n < 5))) for n in range(6)]
+    expected = [(n, f"Story {n}." + "\nA saying." * (n < 5), n - 1 if n else 1, 2, 0) for n in range(6)]
+    assert_rows(extract_main_text(frame(spark, pages, SCHEMA)).drop("url"), expected)
+
+
+def test_versions_of_one_article_do_not_delete_it(spark):
+    page = "<h1>Head</h1><div>The story, which is the same in all versions.</div><div>Updated at {}</div>"
+    extracted = extract_main_text(frame(spark, [(n, f"a.example/?v={n}", page.format(n)) for n in range(6)], SCHEMA))
+    assert {row.n_shared_lines for row in records(extracted)} == {0}
+
+
+def test_random_sites_match_a_plain_differencer(spark):
+    """These pages have their common lines in one order, so all that two of them share is aligned."""
+    rng, pages, expected = random.Random(1), [], []
+    blocks = [f"<{tag}>Line {n}</{tag}>" for n, tag in enumerate(["nav", "div", "p"] * 3)]
+    for page_id in range(200):
+        drawn = [block for n, block in enumerate(blocks) if rng.random() < (0.1, 0.6, 0.97)[n // 3]]
+        url = f"site{int(rng.expovariate(0.4)):02d}.example/{rng.randrange(1_000):03d}-{page_id:03d}"
+        pages.append((page_id, url, f"<main>{''.join(drawn)}<p>The story of page {page_id}</p></main>"))
+    in_order = sorted((url, page_id, dict(page_lines(markup))) for page_id, url, markup in pages)
+    for place, (url, page_id, marks) in enumerate(in_order):
+        near = [n for n, other in enumerate(in_order) if 0 < abs(n - place) <= 6 and other[0][:6] == url[:6]]
+        near.sort(key=lambda n: (-len(commonprefix([url, in_order[n][0]])), abs(n - place), n))
+        shared = set()
+        for line, mark in marks.items():
+            votes = [line in in_order[n][2] for n in near]
+            if {CHROME: any(votes), UNMARKED: votes and all(votes[:2])}.get(mark, len(votes) >= 3 and all(votes)):
+                shared.add(line)
+        kept = [line for line, mark in marks.items() if line not in shared and mark != CHROME]
+        expected.append((page_id, "\n".join(kept), in_order[near[0]][1] if near else None, len(shared)))
+    assert_rows(extract_main_text(frame(spark, pages, SCHEMA)).drop("url", "n_marked_lines"), expected)
+
+
 def test_odd_pages(spark):
     quoting = "<article><p>Own words {0}.</p><p>A saying.</p><div>Tell a friend</div><p>More of {0}.</p></article>"
     long_story = [f"Paragraph {n}" for n in range(20_000)]
