@@ -71,3 +71,10 @@ def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application created removed when the application ends."""
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+
+
+def delete_early(spark: SparkSession, path: str) -> None:
+    """Remove a folder now that ``delete_on_exit`` was called for. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

@@ -52,6 +52,11 @@ class _PartedTable:
     match_on: Sequence[str] = ()
     bucket_by: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return StructType.fromDDL(self.schema).names
+
     def read(self) -> DataFrame:
         """The table as of the last complete delivery."""
         return self._rows_of(self._parts())
@@ -70,6 +75,11 @@ class _PartedTable:
 
         return self._rows_of(parts, buckets, narrow) if n_rows else self._empty()
 
+    def append(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Store rows without looking at their keys, unless a ``delivery`` of that name is known."""
+        if delivery is None or self.releases.latest(delivery) is None:
+            self._add_part(delivery or "append", rows, rows.count())
+
     def apply(
         self, delivery: str, incoming: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame], **counts: Column
     ) -> DataFrame:
@@ -133,7 +143,7 @@ class _PartedTable:
         rows = reader.parquet(f"{self.releases.root}/{part['path']}")
         if buckets:
             rows = rows.where(f"bucket IN ({', '.join({str(bucket % part['buckets']) for bucket in buckets})})")
-        return rows.select(StructType.fromDDL(self.schema).names)
+        return rows.select(self.columns)
 
     def _rows_of(self, parts: list[dict], buckets: Sequence[int] = (), narrow: Step = lambda rows: rows) -> DataFrame:
         """The current rows of some parts. ``buckets`` and ``narrow`` pick keys before versions are compared."""
@@ -147,11 +157,6 @@ class _PartedTable:
 class AppendLog(_PartedTable):
     """A table whose rows never change once written, so that reading it is a plain scan."""
 
-    def append(self, rows: DataFrame, delivery: str | None = None) -> None:
-        """Append rows without looking at their keys, unless a ``delivery`` of that name is known."""
-        if delivery is None or self.releases.latest(delivery) is None:
-            self._add_part(delivery or "append", rows, rows.count())
-
     def append_new(self, delivery: str, incoming: DataFrame, complete: Step = lambda rows: rows) -> DataFrame:
         """Append one row per key not seen before, after passing those rows through ``complete``."""
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reqsieve.errors import MissingInputError
 from reqsieve.storage import files
+from reqsieve.storage.buckets import Buckets
 from reqsieve.storage.workspace import output_folder, write_table
 
 log = logging.getLogger(__name__)
@@ -46,21 +47,37 @@ class Release:
         """Where a table or file of this release lies."""
         return f"{self.root}/{self.name}/{part}"
 
-    def write(self, part: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Store a Parquet table and return a frame that reads it."""
-        return write_table(rows, self.path(part), *partition_by)
-
-    def write_counted(self, part: str, rows: DataFrame, *partition_by: str, **counts: Column) -> DataFrame:
+    def write(self, part: str, rows: DataFrame, *partition_by: str, buckets: Buckets | None = None) -> DataFrame:
+        """Store a Parquet table, in folders or else in ``buckets``, and return a frame that reads it."""
+        if buckets is None:
+            return write_table(rows, self.path(part), *partition_by)
+        if partition_by:
+            raise ValueError("a table is divided into folders or into buckets, not both")
+        buckets.write(rows, self.path(part))
+        self.report.setdefault("bucketed", {})[part] = {"buckets": buckets._asdict(), "schema": rows.schema.toDDL()}
+        return self.read(part)
+
+    def write_counted(
+        self, part: str, rows: DataFrame, *partition_by: str, buckets: Buckets | None = None, **counts: Column
+    ) -> DataFrame:
         """Like ``write``, adding aggregates over the rows to the report without a second pass."""
         observation = Observation()
         totals = [F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()]
-        stored = self.write(part, rows.observe(observation, *totals), *partition_by)
+        stored = self.write(part, rows.observe(observation, *totals), *partition_by, buckets=buckets)
         self.report.update(observation.get)
         return stored
 
     def read(self, part: str) -> DataFrame:
-        """A Parquet table of this release."""
-        return self.spark.read.parquet(files.require(self.spark, self.path(part), f"table {part}"))
+        """A Parquet table of this release. Spark is told the buckets that it was written in, if any."""
+        path = files.require(self.spark, self.path(part), f"table {part}")
+        if buckets := self.buckets(part):
+            return buckets.read(self.spark, path, self.report["bucketed"][part]["schema"])
+        return self.spark.read.parquet(path)
+
+    def buckets(self, part: str) -> Buckets | None:
+        """The buckets that a table was written in, if any."""
+        layout = self.report.get("bucketed", {}).get(part)
+        return Buckets(**layout["buckets"]) if layout else None
 
 
 @dataclass(frozen=True)

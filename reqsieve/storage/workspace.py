@@ -1,7 +1,11 @@
 """Folders on the cluster's shared storage, for intermediate tables and unnamed outputs."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,9 @@ from reqsieve.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By thread, the tables made within ``short_lived_scratch``. Unlike a context variable, a dict can travel with a task.
+_short_lived: dict[int, list[str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without."""
@@ -49,9 +56,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors.
 
-    The scratch table is removed when the application ends.
+    The scratch table is removed when the application ends, or the enclosing ``short_lived_scratch``.
     """
     path = output_folder(rows.sparkSession, "scratch")
     stored = write_table(rows, path, *partition_by)
     files.delete_on_exit(rows.sparkSession, path)
+    _short_lived.get(threading.get_ident(), []).append(path)
     return stored
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch tables that this thread made in it. Blocks don't nest."""
+    _short_lived[threading.get_ident()] = []
+    try:
+        yield
+    finally:
+        for path in _short_lived.pop(threading.get_ident()):
+            files.delete_early(spark, path)
+
+
+def read_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of stored, unpartitioned tables of one schema as a single scan, however many they are."""
+    paths = [unquote(uri) for table in tables for uri in table.inputFiles()]
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*paths)

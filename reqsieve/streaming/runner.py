@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reqsieve.sources.tables import read_table, stream_table
 from reqsieve.storage.releases import Releases
-from reqsieve.storage.workspace import output_folder
+from reqsieve.storage.workspace import output_folder, short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,15 @@ class StreamJob:
         return stream_table(self.spark, self.data_dir, table, self.pace.files_per_batch)
 
     def follow(self, stream: DataFrame, handle: Callable[[str, DataFrame], object]) -> None:
-        """Call ``handle(delivery, rows)`` for each batch of a stream."""
+        """Call ``handle(delivery, rows)`` for each batch of a stream. A batch's scratch tables end with it."""
+
+        def handle_batch(rows: DataFrame, batch_no: int) -> None:
+            with short_lived_scratch(self.spark):
+                handle(f"batch-{batch_no}", rows)
+
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         (
-            stream.writeStream.foreachBatch(lambda rows, batch_no: handle(f"batch-{batch_no}", rows))
+            stream.writeStream.foreachBatch(handle_batch)
             .option("checkpointLocation", f"{self.out_dir}/checkpoint")
             .trigger(**trigger)
             .start()

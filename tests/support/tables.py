@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -91,3 +91,15 @@ def assert_rows(actual, expected) -> None:
 def assert_near_expectation(count: int, trials: int, chance: float) -> None:
     """A count of random successes lies within five standard deviations of its mean."""
     assert abs(count - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance)), (count, trials, chance)
+
+
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that plans small tables as it would large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def assert_joins_in_place(result: DataFrame) -> None:
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan, plan
