@@ -1,8 +1,8 @@
 """Third-party CSV files, each held as bytes in one row and each with its own layout and encoding.
 
-Spark's CSV reader wants one schema and one encoding for all files, and can't tell a record with
-too many fields from one with too few. So files are cut into records and fields by regular
-expressions. All quantifiers are possessive: matching takes linear time and no stack.
+Spark's CSV reader wants one schema and one encoding for all files, can't tell a record with too many fields from
+one with too few, and gives a file with quoted line breaks to a single task. So files are cut into runs of records,
+which many tasks parse by regular expressions. No result depends on ``chunk_bytes``, the size of those runs.
 """
 
 from collections.abc import Sequence
@@ -10,95 +10,57 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsieve.functions.text import is_utf8
 from reqsieve.operators.frames import spread, with_computed
+from reqsieve.sources.csv_chunks import CHUNK_BYTES, record_runs
+from reqsieve.sources.csv_syntax import raw_fields, unquote
 from reqsieve.sources.delivery import CSV, listed
-from reqsieve.storage.workspace import materialize
-
-# A quote opens quoting only at the start of a field; text may follow the closing quote.
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_BARE = r"[^,\r\n]*+"
-_FIELD = f'(?:"{_INSIDE_QUOTES}"?+)?+{_BARE}'
-_CLOSED_FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!")){_BARE}'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
-
-RECORDS_PER_RUN = 10_000
-RECORD_COLUMNS = ("file_id", "record_no", "payload", "label", "source")
-
-
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
-
-def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+RECORD_COLUMNS = ("file_id", "record_no", "payload", "label", "source")
 
 
-def _open(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by its ``encoding``, ``records``, ``header``, ``column_no`` and ``status``."""
-    content, records, header = F.col("content"), F.col("records"), F.col("header")
-    encoding = F.when(is_utf8(content), "utf-8").when(content.isNotNull(), "latin-1")
-    utf8 = F.regexp_replace(content.cast("string"), r"\A\x{FEFF}", "")
-    text = F.when(F.col("encoding") == "utf-8", utf8).otherwise(F.decode(content, "ISO-8859-1"))
+def _open(files: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The ``record_runs`` with their ``header`` as fields, the wanted ``column_no`` and the file's ``status``."""
+    header = F.col("header")
     exact = F.array_position(header, F.col("text_column"))
     any_case = F.array_position(F.transform(header, lambda name: F.lower(name)), F.lower("text_column"))
-    # An unclosed quote runs to the end of the file, so it can only be in the last record.
     status = (
         F.when(F.col("encoding").isNull(), "missing")
-        .when(F.size(records) == 0, "empty")
-        .when(~F.try_element_at(records, F.lit(-1)).rlike(_CLOSED_RECORD), "unreadable")
+        .when(F.size("records") == 0, "empty")
+        .when(~F.col("is_closed"), "unreadable")
         .when(F.col("column_no").isNull(), "no_column")
         .otherwise("ok")
     )
     return (
-        files.withColumn("encoding", encoding)
-        .transform(with_computed, "records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-        .transform(with_computed, "header", F.transform(_raw_fields(F.get(records, 0)), _unquote))
+        with_computed(record_runs(files, chunk_bytes), "header", F.transform(raw_fields(header), unquote))
         .withColumn("column_no", F.when(exact > 0, exact).when(any_case > 0, any_case).cast("int") - 1)
         .transform(with_computed, "status", status)
-        .drop("content")
     )
 
 
-def _cut_into_records(files: DataFrame) -> DataFrame:
-    usable = F.when(F.col("status") == "ok", F.slice("records", 2, F.size("records")))
-    return (
-        _open(files)
-        .withColumns({"used_column": F.get("header", F.col("column_no")), "n_columns": F.array_size("header")})
-        .select("*", F.posexplode_outer(usable).alias("position", "record"))
-        .drop("records", "header")
-    )
-
+def _parse(runs: DataFrame) -> DataFrame:
+    """One row per record after the header, with its ``payload`` and an ``outcome``: 'too_long', 'empty' or 'loaded'.
 
-def _parse_records(records: DataFrame) -> DataFrame:
+    A run that is skipped, or has only a header, still gives one row, with a null ``record_no`` and ``outcome``.
+    """
+    starts_file = F.col("records_before") == 0
+    usable = F.when(F.col("status") == "ok", F.slice("records", starts_file.cast("int") + 1, F.size("records")))
     outcome = (
         F.when(F.array_size("fields") > F.col("n_columns"), "too_long")
         .when(F.col("payload") != "", "loaded")
         .when(F.col("record_no").isNotNull(), "empty")
     )
     return (
-        records.withColumn("record_no", F.col("position").cast("long") + 1)
-        .withColumn("fields", _raw_fields(F.col("record")))
-        .transform(with_computed, "payload", _unquote(F.get("fields", F.col("column_no"))))
+        runs.withColumns({"used_column": F.get("header", F.col("column_no")), "n_columns": F.array_size("header")})
+        .select("*", F.posexplode_outer(usable).alias("position", "record"))
+        .withColumn("record_no", F.greatest("records_before", F.lit(1)) + F.col("position"))
+        .withColumn("fields", raw_fields(F.col("record")))
+        .transform(with_computed, "payload", unquote(F.get("fields", F.col("column_no"))))
         .withColumns({"outcome": outcome, "source": F.col("file_name")})
-        .drop("record", "fields", "position", "column_no", "n_columns")
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per record after the header of each ``content``, given the wanted ``text_column``.
-
-    A record's ``outcome`` is 'too_long', 'empty' or 'loaded'. A file that is skipped, or has only
-    a header, still gives one row with its ``status`` and a null ``record_no`` and ``outcome``.
-
-    The task that reads a file only finds the ends of its records. These are then dealt out in runs,
-    so that all later work on a large file is shared.
-    """
-    runs = _cut_into_records(files).repartition("file_id", F.floor(F.col("position") / RECORDS_PER_RUN))
-    return _parse_records(runs)
+def _loaded(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _parse(runs).where(F.col("outcome") == "loaded").select(*columns)
 
 
 def _expected(source_files: DataFrame, csv_files: DataFrame) -> DataFrame:
@@ -109,41 +71,36 @@ def _for_every_listed(source_files: DataFrame, findings: DataFrame) -> DataFrame
     return listed(source_files, CSV).join(findings, "file_id", "left").fillna({"status": "missing"})
 
 
-def read_records(source_files: DataFrame, csv_files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """Every loadable record of every listed file."""
-    parsed = parse_files(_expected(source_files, csv_files))
-    return parsed.where(F.col("outcome") == "loaded").select(*columns)
-
-
 def _reasons(files: DataFrame, status: Column) -> DataFrame:
     return files.where(status != "ok").select(F.lit(CSV).alias("kind"), "file_id", "file_name", status.alias("reason"))
 
 
-def load_files(source_files: DataFrame, csv_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From one scan of the files: their loadable records, and the listed files that can't be loaded.
-
-    The records are stored before their fields are parsed, which lets many tasks share a large file.
-    """
-    records = materialize(_cut_into_records(_expected(source_files, csv_files)))
-    statuses = records.where(F.zeroifnull("position") == 0).select("file_id", "status")
-    loaded = _parse_records(records).where(F.col("outcome") == "loaded").select(*RECORD_COLUMNS)
-    return loaded, _reasons(_for_every_listed(source_files, statuses), F.col("status"))
+def load_files(
+    source_files: DataFrame, csv_files: DataFrame, chunk_bytes: int = CHUNK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """From one scan of the files: their loadable records, and the listed files that can't be loaded."""
+    runs = _open(_expected(source_files, csv_files), chunk_bytes)
+    statuses = runs.where("records_before = 0").select("file_id", "status")
+    return _loaded(runs, RECORD_COLUMNS), _reasons(_for_every_listed(source_files, statuses), F.col("status"))
 
 
-def rejected_arrivals(source_files: DataFrame, csv_files: DataFrame) -> DataFrame:
-    """The delivered files that can't be loaded, including those that nobody listed, each with its ``reason``."""
-    opened = _open(csv_files.join(listed(source_files, CSV), "file_id", "left"))
-    return _reasons(opened, F.when(F.col("file_name").isNull(), "unlisted").otherwise(F.col("status")))
+def load_arrivals(
+    source_files: DataFrame, csv_files: DataFrame, chunk_bytes: int = CHUNK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """``load_files`` for one delivery: records keep ``arrived_at``; unlisted files are reported, absent ones not."""
+    runs = _open(spread(csv_files).join(listed(source_files, CSV), "file_id", "left"), chunk_bytes)
+    reason = F.when(F.col("file_name").isNull(), "unlisted").otherwise(F.col("status"))
+    return _loaded(runs, (*RECORD_COLUMNS, "arrived_at")), _reasons(runs.where("records_before = 0"), reason)
 
 
-def audit_files(source_files: DataFrame, csv_files: DataFrame) -> DataFrame:
+def audit_files(source_files: DataFrame, csv_files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """For each listed file, whether and how it loads, and what becomes of its records."""
     loads = F.col("status") == "ok"
     counts = {"n_records": F.count("record_no")} | {
         f"n_{outcome}": F.count_if(F.col("outcome") == outcome) for outcome in ("too_long", "empty", "loaded")
     }
     findings = (
-        parse_files(_expected(source_files, csv_files))
+        _parse(_open(_expected(source_files, csv_files), chunk_bytes))
         .groupBy("file_id", "status", "encoding", F.when(loads, F.col("used_column")).alias("used_column"))
         .agg(*[F.when(loads, count).alias(name) for name, count in counts.items()])
     )

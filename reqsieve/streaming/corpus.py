@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reqsieve.operators.curation import first_occurrence, keep_first, usable, validate
 from reqsieve.operators.upserts import CORPUS_SCHEMA, PAIR
 from reqsieve.reports import report_skipped_files
-from reqsieve.sources.csv_files import RECORD_COLUMNS, read_records, rejected_arrivals
+from reqsieve.sources.csv_files import load_arrivals
 from reqsieve.storage.incremental import AppendLog, KeyedTable
 from reqsieve.streaming.runner import StreamJob
 
@@ -17,15 +17,13 @@ def collect_arriving_files(job: StreamJob) -> DataFrame:
     """Append the valid records of each arriving CSV file; other files are reported and passed over."""
     records, skipped = AppendLog(job.releases("records"), RECORDS_SCHEMA, ["file_id"]), job.releases("skipped")
 
-    def valid_records(files: DataFrame) -> DataFrame:
-        loaded = read_records(job.read("source_files"), files, (*RECORD_COLUMNS, "arrived_at"))
-        return validate(loaded).where(F.col("outcome") == "ok")
-
     def handle(delivery: str, files: DataFrame) -> None:
-        records.append_new(delivery, files, valid_records)
+        loaded, rejected = load_arrivals(job.read("source_files"), files.dropDuplicates(["file_id"]))
+        valid = validate(loaded).where(F.col("outcome") == "ok")
+        records.append_new(delivery, files.select("file_id"), lambda unseen: valid.join(unseen, "file_id"))
         if skipped.latest(delivery) is None:
             with skipped.publish(delivery) as release:
-                report_skipped_files(release, rejected_arrivals(job.read("source_files"), files))
+                report_skipped_files(release, rejected)
 
     job.follow(job.stream("csv_files"), handle)
     return records.read()

@@ -8,12 +8,14 @@ from itertools import takewhile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reqsieve import plans
 from reqsieve.errors import MissingInputError
 from reqsieve.plans.collection import INTERIM_SCHEMA
 from reqsieve.plans.collection_sql import WORDLIST_ENTRIES
 from reqsieve.sources import csv_files
+from reqsieve.sources.csv_chunks import record_runs
 from reqsieve.sources.http_logs import parse_requests
 from reqsieve.sources.raw_folder import land_download_folder
 from reqsieve.sources.tables import read_table, read_tables
@@ -22,7 +24,7 @@ from reqsieve.storage.releases import Releases
 from reqsieve.storage.text_formats import read_csv
 from tests.support import hostile as hostile_rows
 from tests.support import plain
-from tests.support.tables import DataFolder, assert_rows, records, tuples
+from tests.support.tables import DataFolder, assert_rows, records, tuples, without_broadcasts
 
 
 def listed(data, kind):
@@ -90,18 +92,46 @@ def test_csv_records_and_skipped_files(spark, data, out_dir):
     assert_rows(Releases(spark, out_dir).latest().read("skipped_files"), skipped)
 
 
-def test_csv_audit(spark, data):
+def csv_audit(data):
     expected = []
     for file, status, encoding, column, fields in opened_csv_files(data):
         counts = len(fields), fields.count(None), fields.count(""), sum(map(bool, fields))
         expected.append((file.file_id, status, encoding, column, *(counts if status == "ok" else [None] * 4)))
-    assert_rows(plans.audit_csv_files(spark, data.dir), expected)
+    return expected
+
 
+def deliver_csv_files(folder, contents):
+    listing = {"file_name": "f", "kind": "csv", "label": "sqli", "text_column": "Query"}
+    return folder.add(
+        source_files=[listing | {"file_id": -n} for n, _ in enumerate(contents, 1)],
+        csv_files=[{"file_id": -n, "arrived_at": hostile_rows.START, "content": c} for n, c in enumerate(contents, 1)],
+    )
 
-def test_large_csv_files_give_the_same_records_when_dealt_out(spark, hostile, monkeypatch):
-    monkeypatch.setattr(csv_files, "RECORDS_PER_RUN", 2)
-    loaded = csv_files.read_records(*read_tables(spark, hostile.dir, "source_files", "csv_files"))
-    assert_rows(loaded, csv_records(hostile))
+
+def test_csv_audit(spark, data):
+    assert_rows(plans.audit_csv_files(spark, data.dir), csv_audit(data))
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 64])
+def test_csv_results_do_not_depend_on_where_a_file_is_cut(spark, hostile, folder, chunk_bytes):
+    # Made-up files: characters and quoted line breaks to be cut, damage at the very end, and marks before quotes.
+    text = 'Query,é\r\n"😀€\n""\r\n,",x\n\n\N{ZERO WIDTH NO-BREAK SPACE}a"b\n""c"\r'.encode() * 4
+    contents = [text + ending for ending in (b"", b"\xff", b"\xe2\x82", b"\x80" * 9, b'"open\n')]
+    contents += [b'\xef\xbb\xbf"a\nb",' + content for content in contents[:2]] + [b"\xef\xbb\xbf" + b"\r\n" * 40]
+    folder.add(source_files=hostile.arrow("source_files"), csv_files=hostile.arrow("csv_files"))
+    tables = read_tables(spark, deliver_csv_files(folder, contents).dir, "source_files", "csv_files")
+    assert_rows(csv_files.load_files(*tables, chunk_bytes)[0], csv_records(folder))
+    assert_rows(csv_files.audit_files(*tables, chunk_bytes), csv_audit(folder))
+
+
+def test_no_task_builds_all_records_of_a_large_file(spark, folder):
+    session = without_broadcasts(spark)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    deliver_csv_files(folder, [b"Query\n" + b'"line\nbreak"\n' * 20_000])
+    runs = record_runs(read_table(session, folder.dir, "csv_files"), chunk_bytes=2_600)
+    sizes = tuples(runs.select(F.spark_partition_id(), F.size("records")))
+    assert sum(size for _, size in sizes) == 20_001 and max(size for _, size in sizes) <= 201
+    assert max(Counter(task for task, _ in sizes).values()) < len(sizes) / 4
 
 
 def test_csv_files_are_scanned_once(spark, hostile, capsys):
