@@ -15,6 +15,7 @@ from reqsieve.operators.frames import with_computed
 from reqsieve.operators.metrics import MAX_LATENCY_MS, VERSION
 from reqsieve.operators.terms import Vocabulary, known_occurrences
 
+DECISION_COLUMNS = ["request_id", "scored_at", VERSION, "threat", "confidence", "allow"]
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # A quantile estimate is off by at most one part in this many of the ranks.
 LATENCY_SKETCH_ACCURACY = 2_000
@@ -41,6 +42,18 @@ def with_decision(live_scores: DataFrame) -> DataFrame:
     return live_scores.withColumns(fields).withColumns(decision_columns())
 
 
+def with_status(joined: DataFrame) -> DataFrame:
+    """For requests beside their ``DECISION_COLUMNS``, if any: add the ``status``, and allow those without a score."""
+    status = F.when(F.isnull("scored_at"), "unscored").when(F.isnull("threat"), "error").otherwise("scored")
+    return joined.withColumn("status", status).fillna({"allow": True})
+
+
+def decided_requests(requests: DataFrame, live_scores: DataFrame) -> DataFrame:
+    """Each request once, with its ``status`` and the ``DECISION_COLUMNS`` of its score."""
+    decisions = once_per_request(with_decision(live_scores).select(DECISION_COLUMNS))
+    return with_status(once_per_request(requests).join(decisions, "request_id", "left"))
+
+
 def latest_review(column: str) -> Column:
     """An aggregate that takes a column from the latest review; ties go to the highest id."""
     return F.max_by(column, F.struct("reviewed_at", "review_id")).alias(column)

@@ -1,6 +1,6 @@
 """Jobs that keep stored tables up to date while files, rows, requests and reviews arrive.
 
-No row is ever too late here, which rules out watermarks, and without a watermark Spark's state
-store would grow for ever. So the jobs keep no streaming state: what they have seen is in their
-stored tables. A micro-batch is one delivery to those tables, which makes its replay harmless.
+No row is ever too late here, which rules out watermarks. Spark's state store holds only what has an end: requests
+and scores that wait for each other. All else that the jobs have seen is in their stored tables. A micro-batch is one
+delivery to those tables, which makes its replay harmless.
 """

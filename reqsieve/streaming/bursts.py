@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reqsieve.functions.labels import ATTACKS
 from reqsieve.functions.times import MINUTE_MICROS, period_start, utc_day
-from reqsieve.storage.incremental import AppendLog, KeyedTable
+from reqsieve.storage.incremental import KeyedTable
+from reqsieve.streaming.pairing import follow_paired
 from reqsieve.streaming.runner import StreamJob
-from reqsieve.streaming.scores import follow_with_scores
 
 MAX_PAUSE_MICROS = 30 * MINUTE_MICROS
 BURST_SCHEMA = "client_id long, first_ts timestamp, last_ts timestamp, n_sqli long, n_xss long, absorbed boolean"
@@ -44,14 +44,10 @@ def _merge_spans(spans: DataFrame, stored: DataFrame) -> DataFrame:
 
 def track_bursts(job: StreamJob) -> DataFrame:
     """Keep the bursts up to date; a late request or score may extend one or join two."""
-    schema = "request_id long, client_id long, ts timestamp, threat string, day date"
-    ledger = AppendLog(job.releases("blocked"), schema, ["request_id"], ["day"])
     bursts = KeyedTable(job.releases("bursts"), BURST_SCHEMA, ["client_id", "first_ts"], match_on=["client_id"])
 
     def handle(delivery: str, requests: DataFrame) -> None:
-        blocked = requests.where(~F.col("allow")).withColumn("day", utc_day("ts"))
-        bursts.apply(delivery, _spans(ledger.append_new(delivery, blocked)), _merge_spans)
+        bursts.apply(delivery, _spans(requests.where(~F.col("allow")).dropna(subset="client_id")), _merge_spans)
 
-    requests = job.stream("live_requests").select("request_id", "client_id", "ts")
-    follow_with_scores(job, requests.dropna(subset="client_id"), handle)
+    follow_paired(job, job.stream("live_requests").select("request_id", "client_id", "ts"), handle)
     return bursts.read().where(~F.col("absorbed")).drop("absorbed")

@@ -15,11 +15,11 @@ from reqsieve.functions.decisions import BLOCK_THRESHOLD
 from reqsieve.functions.times import utc_day
 from reqsieve.model.detector import Detector
 from reqsieve.operators.frames import spread
-from reqsieve.operators.traffic import once_per_request, with_payload
+from reqsieve.operators.traffic import with_payload, with_status
 from reqsieve.storage.incremental import AppendLog, KeyedTable, Step
 from reqsieve.storage.workspace import materialize
+from reqsieve.streaming.pairing import follow_paired
 from reqsieve.streaming.runner import StreamJob
-from reqsieve.streaming.scores import follow_with_scores
 
 _OUTCOME = "method string, path string, status string, threat string, confidence double, allow boolean"
 _JOB_FAILURES = (PySparkException, Py4JJavaError)
@@ -72,14 +72,6 @@ def filter_arriving_requests(job: StreamJob, detector: Detector, threshold: floa
 def log_recorded_decisions(job: StreamJob) -> DataFrame:
     """Log what the deployed model's score made of each request. A late score appends a correction."""
     log = KeyedTable(job.releases("decisions"), f"request_id long, day date, {_OUTCOME}", ["request_id"], ["day"])
-    status = F.when(F.isnull("scored_at"), "unscored").when(F.isnull("threat"), "error").otherwise("scored")
-
-    def news(entries: DataFrame, stored: DataFrame) -> DataFrame:
-        return entries.join(stored, ["request_id", "status"], "left_anti").select(stored.columns)
-
-    def handle(delivery: str, requests: DataFrame) -> None:
-        log.apply(delivery, once_per_request(requests).withColumn("status", status).fillna({"allow": True}), news)
-
     requests = job.stream("live_requests").select("request_id", utc_day("ts").alias("day"), "method", "path")
-    follow_with_scores(job, requests, handle)
+    follow_paired(job, requests, lambda delivery, paired: log.append(with_status(paired).select(log.columns), delivery))
     return log.read()

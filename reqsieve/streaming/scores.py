@@ -1,16 +1,18 @@
-"""Match a stream with the deployed model's scores, whichever of the two arrives first."""
+"""Match a stream of reviews with the deployed model's scores, whichever of the two arrives first.
+
+A request may be reviewed again at any time, so its score is never done with. That is why the scores are kept in a
+table here, and not in the state that ``pairing`` uses for the requests themselves.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsieve.operators.traffic import with_decision
+from reqsieve.operators.traffic import DECISION_COLUMNS, with_decision
 from reqsieve.storage.incremental import AppendLog, nearby_ids
 from reqsieve.streaming.runner import StreamJob
 
-DECISION_COLUMNS = ["request_id", "scored_at", "model_version", "threat", "confidence", "allow"]
-
 
 def follow_with_scores(job: StreamJob, stream: DataFrame, handle: Callable[[str, DataFrame], object]) -> None:
     """Call ``handle(delivery, rows)`` with each batch of a stream, joined by ``request_id`` with its decisions.

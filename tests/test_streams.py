@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from reqsieve import plans
 from reqsieve.plans import streams_sql
 from reqsieve.storage import files
-from reqsieve.streaming.runner import Pace
+from reqsieve.storage.workspace import materialize
+from reqsieve.streaming.runner import Pace, StreamJob
 from tests.support.hostile import START
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, tuples
 
 STREAMS = {
     plans.stream_curate_upsert: ("payloads", streams_sql.CURATED_PAIRS),
@@ -54,6 +55,29 @@ def test_scores_may_come_after_their_requests_and_reviews(spark, hostile, folder
     assert_rows(job(spark, folder.add(live_scores=scores[50:]).dir, out_dir), hostile.query(sql))
 
 
+def test_a_request_leaves_the_state_when_it_meets_its_score(spark, folder, out_dir):
+    def deliver(request_ids, score_ids):
+        folder.add(live_requests=[{"request_id": n, "ts": START} for n in request_ids])
+        folder.add(live_scores=[{"request_id": n, "scored_at": START} for n in score_ids])
+        log = plans.stream_decision_log(spark, folder.dir, out_dir).select("request_id", "status")
+        blocks = spark.read.format("statestore").load(f"{out_dir}/checkpoint").select("value.groupState.*").collect()
+        waiting = [{n for block in blocks for n in block[side]} for side in ("requests", "scores")]
+        return sorted(tuples(log)), *waiting
+
+    far = -(1 << 62)
+    assert deliver([1, 2, 2, far], [1, 3]) == ([(far, "unscored"), (1, "error"), (2, "unscored")], {2, far}, {3})
+    # Copies of request 1 and of its score come again, and don't wait for each other.
+    assert deliver([1, 3], [2, far]) == ([(n, "error") for n in (far, 1, 2, 3)], set(), set())
+    assert deliver([], [1]) == ([(n, "error") for n in (far, 1, 2, 3)], set(), set())
+
+
+def test_scratch_tables_end_with_their_batch(spark, hostile, out_dir):
+    earlier, made = materialize(spark.range(3)), []
+    job = StreamJob(spark, hostile.dir, out_dir)
+    job.follow(job.stream("fp_advice"), lambda _, rows: made.extend(materialize(rows).inputFiles()))
+    assert made and not any(files.exists(spark, path) for path in made) and earlier.count() == 3
+
+
 def test_late_requests_extend_and_join_bursts(spark, folder, out_dir):
     def at(minute):
         return START + timedelta(minutes=minute)
