@@ -7,6 +7,7 @@ from reqsieve.functions.text import SPACE, WORD, or_empty
 
 # Punctuation that attacks depend on; each of these characters is a token of its own.
 SYMBOL_TOKENS = "<>'\";()%="
+CHAR_GRAM_SIZES = range(3, 6)
 
 
 def word_tokens(text: Column) -> Column:
@@ -18,3 +19,17 @@ def padded_pieces(text: Column) -> Column:
     """The lower-cased text with exactly one space before, between and after its pieces."""
     framed = F.concat(F.lit(" "), F.lower(or_empty(text)), F.lit(" "))
     return F.regexp_replace(framed, f"{SPACE}++", " ")
+
+
+def word_grams(tokens: Column) -> list[Column]:
+    """All occurrences of single ``word_tokens``, and of two successive ones."""
+    pairs = F.transform(tokens, lambda token, place: F.concat(token, F.lit(" "), F.get(tokens, place + 1)))
+    return [tokens, F.array_compact(pairs)]
+
+
+def char_grams(pieces: Column) -> list[Column]:
+    """For each of ``CHAR_GRAM_SIZES``, all occurrences within the ``padded_pieces``.
+
+    A look-ahead finds overlapping ones in one pass, whereas ``substring`` would count from the start each time.
+    """
+    return [F.regexp_extract_all(pieces, F.lit(f"(?s)(?=(.[^ ]{{{size - 2}}}.))."), 1) for size in CHAR_GRAM_SIZES]

@@ -1,9 +1,8 @@
-"""Count word and character n-grams inside each row, without a shuffle.
+"""Count word and character n-grams inside each row, without a shuffle, in either of two ways.
 
-Spark tokenises; the counting runs on Arrow batches. Built-in functions could only do it by
-exploding every occurrence into a string and grouping by row, which moves about a hundred times
-the input through an aggregation. Here an n-gram is an integer, and only a batch's distinct
-n-grams ever become strings.
+Where each row's terms are the result, built-in functions sort its occurrences and measure the runs. Where they are
+only summed over the corpus or looked up in a vocabulary, the counting runs on Arrow batches. There an n-gram is an
+integer, and only a batch's distinct n-grams ever become strings.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,8 +13,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from reqsieve.functions.tokens import padded_pieces, word_tokens
+from reqsieve.functions.tokens import CHAR_GRAM_SIZES, char_grams, padded_pieces, word_grams, word_tokens
+from reqsieve.operators.frames import let, record
 
 
 class TermCounts(NamedTuple):
@@ -31,13 +32,34 @@ class TermCounts(NamedTuple):
         return np.bincount(self.term, self.tf).astype(np.int64)
 
 
+def _run_lengths(occurrences: Column) -> Column:
+    """``struct<term, tf>`` for each distinct element of an array."""
+
+    def of_sorted(terms: Column) -> Column:
+        def measured(ends: Column) -> Column:
+            def run(end: Column, run_no: Column) -> Column:
+                return record({"term": terms[end], "tf": end - F.coalesce(F.get(ends, run_no - 1), F.lit(-1))})
+
+            return F.transform(ends, run)
+
+        run_ends = F.transform(terms, lambda term, place: F.when(~term.eqNullSafe(F.get(terms, place + 1)), place))
+        return let(F.array_compact(run_ends), measured)
+
+    return let(F.sort_array(occurrences), of_sorted)
+
+
 class Analyzer(NamedTuple):
-    """One way to cut texts into terms: a Spark expression and the counter for its output."""
+    """One way to cut texts into terms: a Spark expression, its output's ``grams`` by size, and their Arrow counter."""
 
     name: str
     prepare: Callable[[Column], Column]
+    grams: Callable[[Column], list[Column]]
     count_terms: Callable[[pa.Array], Iterator[TermCounts]]
 
+    def counts(self, text: Column) -> Column:
+        """An array of ``struct<term, tf>`` for the distinct terms of a text, by built-in functions alone."""
+        return let(self.prepare(text), lambda prepared: F.concat(*map(_run_lengths, self.grams(prepared))))
+
 
 def _count_grams(
     alphabet: pa.Array,
@@ -78,11 +100,11 @@ def _count_char_terms(texts: pa.Array) -> Iterator[TermCounts]:
     code_points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")
     symbol, used = pd.factorize(code_points)
     alphabet = pa.array(map(chr, used), pa.string())
-    return _count_grams(alphabet, symbol, pc.utf8_length(texts), range(3, 6), "", code_points == ord(" "))
+    return _count_grams(alphabet, symbol, pc.utf8_length(texts), CHAR_GRAM_SIZES, "", code_points == ord(" "))
 
 
-WORDS = Analyzer("word", word_tokens, _count_word_terms)
+WORDS = Analyzer("word", word_tokens, word_grams, _count_word_terms)
 """Single tokens and pairs of successive tokens."""
 
-CHARS = Analyzer("char", padded_pieces, _count_char_terms)
+CHARS = Analyzer("char", padded_pieces, char_grams, _count_char_terms)
 """Sequences of 3 to 5 code points within a space-padded piece."""

@@ -2,7 +2,8 @@
 
 Patterns grow a token at a time, as in PrefixSpan: a text continues a prefix with whatever follows the
 prefix's earliest match. Only frequent prefixes are continued, and each length is one aggregation of counts,
-so no text is shuffled and the work on a text is linear in its length.
+so no text is shuffled. A text is read once per frequent prefix that it holds, and a text with k different frequent
+tokens can hold up to k³ patterns of three.
 """
 
 from fractions import Fraction

@@ -75,13 +75,8 @@ def _expand_rows(documents: DataFrame, analyzer: Analyzer, expand: Callable, add
 
 
 def term_counts(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """One row per document and distinct ``term``, with its occurrences ``tf``."""
-
-    def expand(prepared: pa.Array) -> Iterator[tuple]:
-        for counts in analyzer.count_terms(prepared):
-            yield counts.row, counts.terms.take(counts.term), counts.tf.astype(np.int32)
-
-    return _expand_rows(documents, analyzer, expand, "term string, tf int")
+    """One row per document and distinct ``term``, with its occurrences ``tf``. No row leaves the JVM."""
+    return documents.select(*documents.drop("payload").columns, F.inline(analyzer.counts(F.col("payload"))))
 
 
 def term_weights(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
