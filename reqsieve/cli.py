@@ -40,7 +40,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = RunSettings(
         CollectSettings(benign_rows=args.benign_rows, xss_rows=args.xss_rows),
         CurateSettings(variant_share=args.variant_share),
-        ForestSettings(trees=args.trees, max_depth=args.max_depth, max_rows_per_label=args.rows_per_label or None),
+        ForestSettings(
+            trees=args.trees,
+            max_depth=args.max_depth,
+            max_rows_per_label=args.rows_per_label or None,
+            shard_rows=args.shard_rows,
+            concurrent_fits=args.concurrent_fits,
+        ),
     )
     if args.stage:
         run_stage(spark, args.stage, args.data, args.out, settings)
@@ -83,6 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--trees", type=int, default=ForestSettings.trees)
     run.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     run.add_argument("--rows-per-label", type=int, default=ForestSettings.max_rows_per_label, help="0 fits on all")
+    run.add_argument("--shard-rows", type=int, default=ForestSettings.shard_rows, help="the most rows in one fit")
+    run.add_argument("--concurrent-fits", type=int, help="how many shards are fitted at once, by default one per core")
 
     summaries = (f"  {name}\n      {inspect.getdoc(getattr(plans, name)).splitlines()[0]}" for name in plans.__all__)
     listing = {"epilog": "jobs:\n" + "\n".join(summaries), "formatter_class": argparse.RawDescriptionHelpFormatter}

@@ -4,9 +4,11 @@ Unlike ``rand()``, they come out the same however the rows are partitioned or or
 lost task is run again.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 SEED = 42
 TOKEN_ALPHABET = string.ascii_lowercase + string.digits
 HEX_ALPHABET = "0123456789ABCDEF"
+FRACTION_BITS = 52
+# With a mean of 1, the chance of a larger count is too small for a fraction to express.
+MAX_POISSON_COUNT = 18
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,16 @@ class Draw:
         """An integer from ``low`` to ``high`` inclusive."""
         return self.below(high - low + 1) + low
 
+    def fraction(self) -> Column:
+        """A number strictly between 0 and 1."""
+        return (self.below(1 << FRACTION_BITS) + 0.5) / float(1 << FRACTION_BITS)
+
+    def poisson(self, at_least: int = 0) -> Column:
+        """How often a bootstrap draws a row, a Poisson count with mean 1, given that it is ``at_least`` so often."""
+        odds = list(accumulate(1 / math.factorial(n) for n in range(at_least, MAX_POISSON_COUNT + 1)))
+        steps = F.lit([reached / odds[-1] for reached in odds])
+        return at_least + F.size(F.filter(steps, lambda step: step < self.fraction()))
+
     def one_of(self, options: Column | Sequence[str]) -> Column:
         """One element of an array column or of a short list."""
         options = options if isinstance(options, Column) else F.lit(list(options))

@@ -22,6 +22,7 @@ from reqsieve.operators.ngrams import CHARS, WORDS
 from reqsieve.operators.terms import CHAR_RULE, WORD_RULE, Cells, Vocabulary, VocabularyRule, fit_vocabulary
 from reqsieve.storage import files
 
+FEATURE_SPACE_FILE = "feature_space.json"
 MANUAL = "manual"
 ANALYZERS = (WORDS, CHARS)
 
@@ -44,7 +45,7 @@ def _unscaled_cells(vocabularies: Sequence[Vocabulary], inputs: pa.StructArray)
     return tuple(map(np.concatenate, zip(*blocks)))
 
 
-def _sparse_vectors(cells: Cells, n_rows: int, scales: np.ndarray) -> pa.StructArray:
+def sparse_vectors(cells: Cells, n_rows: int, scales: np.ndarray) -> pa.StructArray:
     """Scaled cells in the layout of Spark ML's sparse vectors."""
     row, column, value = cells
     order = np.argsort(row << 32 | column, kind="stable")
@@ -58,6 +59,13 @@ def _sparse_vectors(cells: Cells, n_rows: int, scales: np.ndarray) -> pa.StructA
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
+def cells_of(vectors: pa.StructArray) -> Cells:
+    """The cells of a batch of ``vector_parts``, by row and then by column."""
+    indices, values = vectors.field("indices"), vectors.field("values")
+    row = np.repeat(np.arange(len(vectors)), indices.value_lengths())
+    return row, indices.flatten().to_numpy().astype(np.int64), values.flatten().to_numpy()
+
+
 def _isolate_failures(encode: Callable[[pa.Array], pa.Array], inputs: pa.Array, blank: pa.Array) -> pa.Array:
     """``struct<vector, failed>`` per row, halving a failing batch until single rows are to blame."""
     try:
@@ -141,7 +149,7 @@ class FeatureSpace:
     def encode(self, inputs: pa.StructArray) -> pa.StructArray:
         """The vectors of one Arrow batch of prepared texts. Runs inside tasks."""
         return pa.concat_arrays(
-            _sparse_vectors(_unscaled_cells(self.vocabularies, texts), len(texts), self.scales)
+            sparse_vectors(_unscaled_cells(self.vocabularies, texts), len(texts), self.scales)
             for texts in in_slices([inputs])
         )
 
@@ -156,7 +164,7 @@ class FeatureSpace:
 
     def try_vectorize(self, text: Column) -> Column:
         """``struct<vector, failed>``: a text that can't be vectorised is flagged instead of raising."""
-        blank = _sparse_vectors(tuple(np.empty((3, 0), np.int64)), 1, self.scales)
+        blank = sparse_vectors(tuple(np.empty((3, 0), np.int64)), 1, self.scales)
 
         @F.arrow_udf(StructType().add("vector", VectorUDT()).add("failed", "boolean"))
         def attempts(inputs: pa.Array) -> pa.Array:
@@ -168,21 +176,30 @@ class FeatureSpace:
         """Add ``features``, the vector of ``payload``."""
         return rows.withColumn("features", self.vectorize(F.col("payload")))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write both vocabularies with their idf, and the column scales, as one JSON file."""
+    def to_json(self) -> str:
+        """Both vocabularies with their idf, and the column scales."""
         saved = {v.analyzer.name: {"terms": v.terms.to_pylist(), "idf": v.idf.tolist()} for v in self.vocabularies}
-        files.write_text(spark, path, json.dumps(saved | {"scales": self.scales.tolist()}))
+        return json.dumps(saved | {"scales": self.scales.tolist()})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FeatureSpace":
-        """Read what ``save`` wrote."""
-        saved = json.loads(files.read_text(spark, files.require(spark, path, "the fitted features")))
+    def from_json(cls, text: str) -> "FeatureSpace":
+        """The inverse of ``to_json``."""
+        saved = json.loads(text)
         vocabularies = [
             Vocabulary(a, pa.array(saved[a.name]["terms"], pa.string()), np.array(saved[a.name]["idf"]))
             for a in ANALYZERS
         ]
         return cls(vocabularies, np.array(saved["scales"]))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the space as one JSON file."""
+        files.write_text(spark, path, self.to_json())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeatureSpace":
+        """Read what ``save`` wrote."""
+        return cls.from_json(files.read_text(spark, files.require(spark, path, "the fitted features")))
+
 
 def vector_parts() -> Column:
     """The sparse ``features`` as a plain ``struct<size, indices, values>``."""

@@ -1,40 +1,60 @@
-"""The random forest: balanced training rows in, class probabilities out."""
+"""The random forest: training rows in, class probabilities out.
 
-from dataclasses import dataclass
+Spark ML holds each training row densely, in 80 kB at full width, and every task keeps statistics for every open
+node. So the forest isn't grown in one fit. Each bag of bounded size gets a fit of its own, many of which run side
+by side, and their trees are pooled into one ordinary Spark ML model.
+"""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqsieve.concurrency import map_concurrently
 from reqsieve.functions.decisions import PROBABILITIES, likeliest_class
 from reqsieve.functions.draws import SEED
 from reqsieve.functions.labels import LABELS, label_number
+from reqsieve.model.bagging import BagLayout, Bags
 from reqsieve.operators.frames import with_computed
-from reqsieve.operators.sampling import Lottery, class_weight, oversample
-from reqsieve.storage import files
-from reqsieve.storage.workspace import checkpoint
+from reqsieve.operators.sampling import Lottery, oversample
+
+# Spark ML grows no deeper trees.
+MAX_DEPTH = 30
+# Each running fit takes a thread and some tens of megabytes on the driver.
+MAX_DEFAULT_FITS = 64
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How a forest is grown. Its trees always see every column of the matrix.
 
-    Spark holds each training row densely, in 80 kB at full width. So a label with more than
-    ``max_rows_per_label`` rows is represented by a uniform draw of that many; ``None`` fits on all.
-    Bootstrap draws depend on the number of ``partitions``, which therefore follows neither the cluster
-    nor the data. ``split_memory_mb`` is what a task may spend on the nodes of one pass.
+    A fit holds at most ``shard_rows`` rows. The trees are shared out over at least ``min_bags`` bags, and if
+    there are more bags than ``trees``, each bag gets one. Deep trees grow with their rows, so the model's size
+    is bounded by ``max_rows_per_label``: a larger label is represented by a uniform draw of that many rows, and
+    ``None`` fits on all. ``concurrent_fits``, by default one per core, doesn't change the model.
     """
 
     trees: int = 300
-    max_depth: int = 16
+    max_depth: int = MAX_DEPTH
     min_leaf_rows: int = 2
-    max_rows_per_label: int | None = 10_000
-    partitions: int = 8
-    split_memory_mb: int = 512
+    max_rows_per_label: int | None = 1_000_000
+    shard_rows: int = 5_000
+    min_bags: int = 8
     oversample: bool = True
     class_weights: bool = True
     seed: int = SEED
+    concurrent_fits: int | None = field(default=None, repr=False)
+
+    def __post_init__(self):
+        if min(self.trees, self.shard_rows, self.min_bags) < 1:
+            raise ValueError("a forest needs at least one tree, one bag and one row per shard")
+
+    def fits_at_once(self, spark: SparkSession) -> int:
+        """How many bags are worked on side by side."""
+        return self.concurrent_fits or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_FITS)
 
 
 def class_index(code: Column, n_classes: int) -> Column:
@@ -47,64 +67,96 @@ def with_probabilities(rows: DataFrame, probabilities: list[Column]) -> DataFram
     return rows.withColumns(dict(zip(PROBABILITIES, probabilities))).withColumn("predicted", likeliest_class())
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Balanced rows of ``label``, ``weight`` and ``features``, in a repeatable order."""
+def with_class_probabilities(scored: DataFrame) -> DataFrame:
+    """Replace Spark ML's vector ``probability`` by the three probability columns."""
+    unpacked = with_computed(scored, "probability", vector_to_array("probability"))
+    by_class = {name: F.col("probability")[code] for code, name in enumerate(PROBABILITIES)}
+    return unpacked.withColumns(by_class).drop("probability")
 
-    rows: DataFrame
-    n_rows: int
 
-    @classmethod
-    def of(cls, matrix: DataFrame, settings: ForestSettings) -> "TrainingSet":
-        """Prepare a stored matrix of ``row_id``, ``label`` and ``features``."""
-        lottery = Lottery(matrix, "training rows", settings.seed)
-        if not lottery.sizes:
-            raise ValueError("there are no labelled rows to train on")
-        sizes = {label: min(size, settings.max_rows_per_label or size) for label, size in lottery.sizes.items()}
-        rows = matrix.where(*lottery.among_first(sizes)).select("row_id", "label", "features")
-        if settings.oversample:
-            rows, sizes = oversample(rows, settings.seed), dict.fromkeys(sizes, max(sizes.values()))
-        else:
-            rows = rows.withColumn("copy_no", F.lit(0))
-        n_rows, order = sum(sizes.values()), ("row_id", "copy_no")
-        ordered = rows.repartition(settings.partitions, *order).sortWithinPartitions(*order)
-        weight = class_weight(sizes) if settings.class_weights else F.lit(1.0)
-        return cls(checkpoint(ordered.select("label", "features", weight.alias("weight"))), n_rows)
+def training_bags(matrix: DataFrame, settings: ForestSettings) -> Bags:
+    """Balance a stored matrix of ``row_id``, ``label`` and ``features`` as the settings say, and draw its bags."""
+    lottery = Lottery(matrix, "training rows", settings.seed)
+    if not lottery.sizes:
+        raise ValueError("there are no labelled rows to train on")
+    sizes = {label: min(size, settings.max_rows_per_label or size) for label, size in lottery.sizes.items()}
+    rows = matrix.where(*lottery.among_first(sizes)).select("row_id", "label", "features")
+    if settings.oversample:
+        rows, n_rows = oversample(rows, settings.seed), len(sizes) * max(sizes.values())
+    else:
+        rows, n_rows = rows.withColumn("copy_no", F.lit(0)), sum(sizes.values())
+    layout = BagLayout.of(n_rows, settings.shard_rows, min(settings.min_bags, settings.trees, n_rows))
+    return Bags.draw(rows, n_rows, layout, settings.class_weights, settings.seed)
 
 
-@dataclass(frozen=True)
-class Forest:
-    """A fitted forest."""
+def _probabilities_only(trees: RandomForestClassificationModel) -> RandomForestClassificationModel:
+    return trees.setRawPredictionCol("").setPredictionCol("")
 
-    trees: RandomForestClassificationModel
 
-    @classmethod
-    def fit(cls, matrix: DataFrame, settings: ForestSettings) -> "Forest":
-        """Balance a stored matrix of ``row_id``, ``label`` and ``features``, and grow a forest."""
-        return cls.grow(TrainingSet.of(matrix, settings), settings)
+def grow_members(bags: Bags, settings: ForestSettings, n_trees: int | None = None) -> list["Forest"]:
+    """A small forest per bag. Together they have ``n_trees``, by default at least one for every bag."""
+    spark = bags.rows.sparkSession
+    shares = bags.share_out(n_trees or max(settings.trees, bags.layout.n_bags))
 
-    @classmethod
-    def grow(cls, training: TrainingSet, settings: ForestSettings) -> "Forest":
-        """Grow a forest on rows that are already balanced."""
+    def grow(bag_no: int) -> Forest:
         learner = RandomForestClassifier(
             labelCol="target",
             weightCol="weight",
-            numTrees=settings.trees,
+            bootstrap=False,
+            numTrees=shares[bag_no],
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy="sqrt",
-            maxMemoryInMB=settings.split_memory_mb,
-            cacheNodeIds=True,
-            seed=settings.seed,
+            seed=settings.seed * len(shares) + bag_no,
         )
-        trees = learner.fit(training.rows.select("*", class_index(label_number(), len(LABELS))))
-        return cls(trees.setRawPredictionCol("").setPredictionCol(""))
+        rows = bags.bag(bag_no).select("*", class_index(label_number(), len(LABELS)))
+        return Forest(_probabilities_only(learner.fit(rows)))
+
+    return map_concurrently(spark, grow, range(len(shares)), settings.fits_at_once(spark))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A fitted forest and, unless it was loaded, the ``bags`` that it was grown on."""
+
+    trees: RandomForestClassificationModel
+    bags: Bags | None = None
+
+    @classmethod
+    def fit(cls, matrix: DataFrame, settings: ForestSettings) -> "Forest":
+        """Balance a stored matrix of ``row_id``, ``label`` and ``features``, and grow a forest."""
+        return cls.grow(training_bags(matrix, settings), settings)
+
+    @classmethod
+    def grow(cls, bags: Bags, settings: ForestSettings, n_trees: int | None = None) -> "Forest":
+        """Grow a forest on bags that are already drawn."""
+        return cls.pool(grow_members(bags, settings, n_trees), bags)
+
+    @classmethod
+    def pool(cls, members: Sequence["Forest"], bags: Bags | None = None) -> "Forest":
+        """One forest in which every tree of the members has one vote. Only the JVM can put a model together."""
+        gateway, first = SparkSession.active().sparkContext._gateway, members[0].trees
+        package = gateway.jvm.org.apache.spark.ml.classification
+        grown = [tree for member in members for tree in member.trees._java_obj.trees()]
+        trees = gateway.new_array(package.DecisionTreeClassificationModel, len(grown))
+        trees[:] = grown
+        pooled = package.RandomForestClassificationModel(first.uid, trees, first.numFeatures, first.numClasses)
+        pooled.set("numTrees", len(grown))
+        return cls(_probabilities_only(RandomForestClassificationModel._from_java(pooled)), bags)
+
+    @property
+    def n_trees(self) -> int:
+        """The number of trees."""
+        return self.trees.getNumTrees
+
+    def describe(self) -> dict[str, int]:
+        """The forest's size and, if known, how many balanced rows it learnt from, in how many shards and bags."""
+        learnt_from = {"fitted_rows": self.bags.n_rows} | asdict(self.bags.layout) if self.bags else {}
+        return {"n_trees": self.n_trees, "n_nodes": self.trees.totalNumNodes} | learnt_from
 
     def predict(self, matrix: DataFrame) -> DataFrame:
         """Add the class probabilities and the ``predicted`` class to rows with ``features``."""
-        scored = with_computed(self.trees.transform(matrix), "probability", vector_to_array("probability"))
-        by_class = [F.col("probability")[code] for code in range(len(LABELS))]
-        return with_probabilities(scored, by_class).drop("probability")
+        return with_class_probabilities(self.trees.transform(matrix)).withColumn("predicted", likeliest_class())
 
     def predict_timed(self, matrix: DataFrame) -> DataFrame:
         """Like ``predict``, adding each row's ``latency_ms`` as measured where it is scored.
@@ -114,12 +166,3 @@ class Forest:
         nanoseconds = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
         scored = self.predict(matrix.withColumn("started", nanoseconds))
         return scored.withColumn("latency_ms", (nanoseconds - F.col("started")) / 1e6).drop("started")
-
-    def save(self, path: str) -> None:
-        """Write the forest as an ordinary Spark ML model."""
-        self.trees.save(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Forest":
-        """Read what ``save`` wrote."""
-        return cls(RandomForestClassificationModel.load(files.require(spark, path, "the forest")))

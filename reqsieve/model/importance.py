@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsieve.functions.structure import FEATURE_NAMES
-from reqsieve.model.detector import FOREST_FOLDER, Detector
+from reqsieve.model.detector import DETECTOR_FOLDER, Detector
 from reqsieve.model.features import MANUAL, column_profile
 from reqsieve.storage.releases import Release
 
@@ -23,7 +23,7 @@ def column_importance(model: Release, documents: DataFrame) -> DataFrame:
         "name": [name for names in blocks.values() for name in names],
         "importance": detector.forest.trees.featureImportances.toArray(),
     }
-    nodes = spark.read.parquet(model.path(f"{FOREST_FOLDER}/data"))
+    nodes = spark.read.parquet(model.path(f"{DETECTOR_FOLDER}/stages/*/data"))
     splits = nodes.groupBy("nodeData.split.featureIndex").count().toDF("feature_no", "n_splits")
     filled = column_profile(documents, detector.space.vocabularies).withColumnRenamed("column_no", "feature_no")
     described = spark.createDataFrame(pa.table(columns)).join(filled, "feature_no", "left")

@@ -21,14 +21,14 @@ def _placed(rows: DataFrame, order: Sequence[str], size: Column) -> DataFrame:
     return placed.withColumn("before", F.get(constant(starts, "array<long>"), "partition"))
 
 
-def with_row_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``row_id``, from 0 in the given order, which must be free of ties.
+def with_row_id(rows: DataFrame, order: Sequence[str], name: str = "row_id") -> DataFrame:
+    """Add a column ``name`` that counts from 0 in the given order, which must be free of ties.
 
     The rows are range-sorted and stored, which fixes their partitions; then each partition's
     positions are shifted by the sizes of the partitions before it.
     """
     row_id = F.col("before") + F.col("place") % (1 << POSITION_BITS)
-    return _placed(rows, order, F.lit(1)).select(row_id.alias("row_id"), *rows.columns)
+    return _placed(rows, order, F.lit(1)).select(row_id.alias(name), *rows.columns)
 
 
 def with_row_id_by_position(rows: DataFrame, file: Sequence[str], position: str) -> DataFrame:

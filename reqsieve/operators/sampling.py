@@ -1,7 +1,8 @@
-"""Exact, repeatable samples, splits, folds and class balancing, none of which sorts the rows."""
+"""Exact, repeatable samples, splits, folds and class balancing, none of which sorts a label in one task."""
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from reqsieve.functions.draws import SEED, Draw
 from reqsieve.functions.labels import ATTACKS, BENIGN, LABELS, count_per_label, has_valid_label, is_attack
 from reqsieve.operators.frames import repeated
+from reqsieve.operators.numbering import with_row_id
 
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
 HELD_OUT_SHARE = Fraction(3, 10)
@@ -26,6 +28,11 @@ def _per_stratum(stratum: Column, values: dict[str, object]) -> Column:
     return F.coalesce(*[F.when(stratum == name, F.lit(value)) for name, value in values.items()], F.lit(None))
 
 
+def per_label(values: dict[str, object]) -> Column:
+    """The value for the row's label, or null if it has none."""
+    return _per_stratum(F.col("label"), values)
+
+
 class Lottery:
     """The rows of each stratum in random order, without ever sorting them.
 
@@ -143,17 +150,32 @@ def oversample(rows: DataFrame, seed: int = SEED) -> DataFrame:
     lottery = Lottery(rows, "oversampling", seed)
     largest = max(lottery.sizes.values(), default=0)
     (one_more,) = lottery.among_first({label: largest % size for label, size in lottery.sizes.items()})
-    copies = _per_stratum(F.col("label"), {label: largest // size for label, size in lottery.sizes.items()})
+    copies = per_label({label: largest // size for label, size in lottery.sizes.items()})
     counted = rows.withColumn("n_copies", copies.cast("int") + one_more.cast("int"))
     balanced = repeated(counted, "n_copies", "row_id", largest / min(lottery.sizes.values(), default=1))
     return balanced.select(*rows.columns, F.col("copy_no").cast("int").alias("copy_no"))
 
 
+def thinned_evenly(rows: DataFrame, max_rows_per_label: int | None, seed: int = SEED) -> DataFrame:
+    """The same share of every label, rounded up, such that the largest has at most so many rows."""
+    lottery = Lottery(rows, "thinning", seed)
+    largest = max(lottery.sizes.values(), default=1)
+    share = min(Fraction(max_rows_per_label or largest, largest), 1)
+    return rows.where(*lottery.among_first({label: math.ceil(share * n) for label, n in lottery.sizes.items()}))
+
+
 def label_sizes(rows: DataFrame) -> Quota:
     """The number of rows of each label that occurs."""
     return {label: size for label, size in zip(LABELS, rows.agg(*count_per_label()).first()) if size}
 
 
+def with_place_in_label(rows: DataFrame, order: Sequence[str], sizes: Quota) -> DataFrame:
+    """Add ``place``, from 0 within each label of the given ``sizes``. A range sort spreads even the largest."""
+    labels = sorted(sizes)
+    before = per_label(dict(zip(labels, accumulate((sizes[label] for label in labels), initial=0))))
+    return with_row_id(rows, ["label", *order], "place").withColumn("place", F.col("place") - before)
+
+
 def benign_shortfall(sizes: Quota) -> int:
     """How many harmless rows are lacking for them to match the attacks."""
     return max(sum(sizes.get(label, 0) for label in ATTACKS) - sizes.get(BENIGN, 0), 0)
@@ -162,4 +184,4 @@ def benign_shortfall(sizes: Quota) -> int:
 def class_weight(sizes: Quota) -> Column:
     """A row's weight such that every label weighs the same and the mean weight is 1."""
     weights = {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
-    return _per_stratum(F.col("label"), weights).cast("double")
+    return per_label(weights).cast("double")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reqsieve.functions.structure import FEATURE_NAMES, structure_features
-from reqsieve.model.detector import FEATURE_SPACE_FILE
-from reqsieve.model.features import FeatureSpace, block_statistics, vector_parts, vector_summary
+from reqsieve.model.features import FEATURE_SPACE_FILE, FeatureSpace, block_statistics, vector_parts, vector_summary
 from reqsieve.operators import profiles, sequences, terms
 from reqsieve.operators.curation import deduplicate, labelled
 from reqsieve.operators.frames import spread

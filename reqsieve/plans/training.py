@@ -11,11 +11,15 @@ from reqsieve.model.boosting import BoostingSettings
 from reqsieve.model.detector import Detector
 from reqsieve.model.enrichment import HISTORY_SCHEMA, Enrichment, EnrichmentSettings
 from reqsieve.model.experiments import SplitMatrix
+from reqsieve.model.features import vector_summary
 from reqsieve.model.forest import ForestSettings
 from reqsieve.model.importance import block_importance, column_importance
+from reqsieve.model.interpolation import interpolate_minorities
+from reqsieve.model.label_audit import audit_labels
+from reqsieve.model.neighbours import NeighbourSearch
 from reqsieve.operators.frames import spread
 from reqsieve.operators.metrics import recorded_split
-from reqsieve.operators.sampling import TRAIN, in_split, with_split
+from reqsieve.operators.sampling import TRAIN, in_split, label_sizes, with_split
 from reqsieve.plans.curation import dedup_payloads
 from reqsieve.reports import summarise
 from reqsieve.sources.synthetic import load_templates
@@ -27,6 +31,10 @@ from reqsieve.stages.vectorize import vectorize
 from reqsieve.storage.releases import Release, Releases
 from reqsieve.storage.workspace import materialize, output_folder
 
+# The staged run adds 350,000 synthetic rows to any input and grows four forests. As a job it fits each on a draw of
+# 5,000 rows per label, which fills one round of eight shards. The command ``run`` has no such low bound.
+QUICK_RUN = RunSettings(forest=ForestSettings(max_rows_per_label=5_000, shard_rows=2_000))
+
 
 def _split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The de-duplicated corpus, split as the deployed version had it."""
@@ -47,7 +55,7 @@ def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None, fores
 
 
 def run_all_stages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RunSettings = RunSettings()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RunSettings = QUICK_RUN
 ) -> DataFrame:
     """Run the six stages from raw files to exported data sets; the same ``out_dir`` resumes a run."""
     releases = run_stages(spark, data_dir, output_folder(spark, "run_all_stages", out_dir), settings)
@@ -153,6 +161,32 @@ def forest_feature_importance(
     return columns
 
 
+def full_forest_label_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Grow a detector on every corpus row, and let the trees that never saw a row say whether its label looks wrong."""
+    with Releases.of_job(spark, "full_forest_label_audit", out_dir).publish() as release:
+        return audit_labels(release, materialize(dedup_payloads(spark, data_dir)), forest)
+
+
+def interpolate_minority_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, search: NeighbourSearch = NeighbourSearch()
+) -> DataFrame:
+    """Balance the training matrix with new vectors between neighbours instead of copies; returns a digest of each.
+
+    The table ``balanced`` holds the training vectors and, with ``is_new``, the interpolated ones.
+    """
+    training = materialize(_split_corpus(spark, data_dir).where(in_split(TRAIN)))
+    with Releases.of_job(spark, "interpolate_minority_rows", out_dir).publish() as release:
+        matrix = vectorize(release, training).select("row_id", "label", "features")
+        sizes = label_sizes(matrix)
+        added = interpolate_minorities(matrix, sizes, search)
+        both = matrix.unionByName(added, allowMissingColumns=True).withColumn("is_new", F.isnotnull("new_no"))
+        balanced = release.write("balanced", both, "is_new")
+        release.report.update(rows_before=sizes, rows_after=label_sizes(balanced))
+    return balanced.where("is_new").select(*added.drop("features").columns, *vector_summary())
+
+
 def enrich_until_gate_passes(
     spark: SparkSession,
     data_dir: str,

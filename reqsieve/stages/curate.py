@@ -11,6 +11,7 @@ from reqsieve.functions.text import is_long_enough
 from reqsieve.operators.curation import cleaned, keep_first, with_defaults
 from reqsieve.operators.sampling import ATTACK_SAMPLE_SHARE, drawn_attacks
 from reqsieve.operators.variants import with_variants
+from reqsieve.storage.buckets import Buckets
 from reqsieve.storage.releases import Release
 
 
@@ -27,10 +28,17 @@ def _label_totals(moment: str, rows: Column) -> dict[str, Column]:
     return {f"{name}_{moment}": F.sum(F.when(belongs, rows)) for name, belongs in members.items()}
 
 
-def curate(release: Release, payloads: DataFrame, settings: CurateSettings = CurateSettings()) -> DataFrame:
+def _row_id() -> Column:
+    return F.col("origin_id") * 10 + F.col("variant_no")
+
+
+def curate(
+    release: Release, payloads: DataFrame, settings: CurateSettings = CurateSettings(), buckets: Buckets | None = None
+) -> DataFrame:
     """Write ``corpus`` (origin_id, variant_no, payload, label, source, drawn).
 
-    Variants aren't cleaned again, since their encodings are the point.
+    Variants aren't cleaned again, since their encodings are the point. A corpus that is stored in ``buckets``
+    also gets the ``row_id`` of ``curated_rows``, to serve as their key.
     """
     copies, kept = F.col("copies"), is_long_enough("payload")
     base = release.write_counted(
@@ -52,7 +60,8 @@ def curate(release: Release, payloads: DataFrame, settings: CurateSettings = Cur
     )
     return release.write_counted(
         "corpus",
-        curated,
+        curated.withColumn("row_id", _row_id()) if buckets else curated,
+        buckets=buckets,
         removed_duplicate_variants=F.sum(F.col("spellings") - 1),
         variants=F.count_if(F.col("variant_no") > 0),
         **_label_totals("after", F.lit(1)),
@@ -62,5 +71,6 @@ def curate(release: Release, payloads: DataFrame, settings: CurateSettings = Cur
 
 def curated_rows(release: Release) -> DataFrame:
     """A curated corpus with one ``row_id`` per row: its origin's id followed by its variant digit."""
-    row_id = F.col("origin_id") * 10 + F.col("variant_no")
-    return release.read("corpus").select(row_id.alias("row_id"), "payload", "label", "source")
+    corpus = release.read("corpus")
+    row_id = "row_id" if "row_id" in corpus.columns else _row_id().alias("row_id")
+    return corpus.select(row_id, "payload", "label", "source")

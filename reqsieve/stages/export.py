@@ -19,10 +19,14 @@ from reqsieve.storage.workspace import materialize
 PUBLISHED_SPLITS = {TRAIN: "treino", VAL: "validacao", TEST: "teste"}
 
 
+def rows_with_split(corpus: DataFrame, split: DataFrame) -> DataFrame:
+    """The labelled rows with their ``split``. If both are stored in the same buckets of ``row_id``, neither moves."""
+    return with_defaults(labelled(corpus)).select("row_id", "payload", "label", "source").join(split, "row_id")
+
+
 def export(release: Release, corpus: DataFrame, split: DataFrame) -> DataFrame:
     """Write ``dataset_train``, ``dataset_val`` and ``dataset_test`` as CSV; returns them as read back."""
-    rows = with_defaults(labelled(corpus)).select("row_id", "payload", "label", "source")
-    rows = materialize(rows.join(split, "row_id"), "split")
+    rows = materialize(rows_with_split(corpus, split), "split")
     features = structure_features(F.col("payload"))
 
     def publish(name: str) -> DataFrame:

@@ -17,6 +17,7 @@ from reqsieve.stages.curate import CurateSettings, curate, curated_rows
 from reqsieve.stages.export import export
 from reqsieve.stages.train import train
 from reqsieve.stages.vectorize import vectorize
+from reqsieve.storage.buckets import Buckets
 from reqsieve.storage.releases import Release, Releases
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,8 @@ COLLECT, CURATE, VECTORIZE, TRAIN, ANALYSE, EXPORT = STAGE_NAMES = (
     "analyse_false_positives",
     "export_dataset",
 )
+# The curated corpus and its split share buckets of about this many rows, so the last two stages join them in place.
+ROWS_PER_BUCKET = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -49,14 +52,21 @@ class Stage(NamedTuple):
 
 
 def _stages(data_dir: str, settings: RunSettings) -> dict[str, Stage]:
+    def curate_into_buckets(out: Release, collected: Release) -> None:
+        n_buckets = max(collected.report["rows_out"] // ROWS_PER_BUCKET, out.spark.sparkContext.defaultParallelism)
+        curate(out, collected.read("corpus"), settings.curate, Buckets("row_id", n_buckets))
+
+    def train_with_same_buckets(out: Release, features: Release, curated: Release) -> None:
+        train(out, features, settings.forest, curated.buckets("corpus"))
+
     def analyse_with_advice(out: Release, curated: Release, model: Release) -> None:
         analyse(out, curated_rows(curated), model, read_table(out.spark, data_dir, "fp_advice"))
 
     return {
         COLLECT: Stage((), (data_dir, settings.collect), lambda out: collect(out, data_dir, settings.collect)),
-        CURATE: Stage((COLLECT,), settings.curate, lambda out, raw: curate(out, raw.read("corpus"), settings.curate)),
+        CURATE: Stage((COLLECT,), settings.curate, curate_into_buckets),
         VECTORIZE: Stage((CURATE,), None, lambda out, curated: vectorize(out, curated_rows(curated))),
-        TRAIN: Stage((VECTORIZE,), settings.forest, lambda out, features: train(out, features, settings.forest)),
+        TRAIN: Stage((VECTORIZE, CURATE), settings.forest, train_with_same_buckets),
         ANALYSE: Stage((CURATE, TRAIN), None, analyse_with_advice),
         EXPORT: Stage(
             (CURATE, TRAIN), None, lambda out, curated, model: export(out, curated_rows(curated), model.read("split"))

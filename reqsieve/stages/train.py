@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from reqsieve.errors import MissingInputError
 from reqsieve.functions.decisions import PROBABILITIES
-from reqsieve.model.detector import FEATURE_SPACE_FILE, Detector
+from reqsieve.model.detector import Detector
 from reqsieve.model.experiments import SplitMatrix, out_of_fold
-from reqsieve.model.features import FeatureSpace
+from reqsieve.model.features import FEATURE_SPACE_FILE, FeatureSpace
 from reqsieve.model.forest import Forest, ForestSettings
+from reqsieve.operators.frames import spread
 from reqsieve.operators.metrics import VERSION
 from reqsieve.operators.metrics_document import read_documents, write_documents
 from reqsieve.operators.sampling import TEST, TRAIN, VAL, with_split
 from reqsieve.reports import summarise
+from reqsieve.storage.buckets import Buckets
 from reqsieve.storage.releases import Release
 
 MATRIX_COLUMNS = ("row_id", "label", "features")
@@ -26,17 +28,20 @@ def _split_matrix(features: Release, seed: int) -> SplitMatrix:
     return SplitMatrix(with_split(rows.select(*MATRIX_COLUMNS), seed), space)
 
 
-def train(release: Release, features: Release, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Write ``split``, the detector, ``scores`` and ``metrics``; returns the scores.
+def train(
+    release: Release, features: Release, settings: ForestSettings = ForestSettings(), buckets: Buckets | None = None
+) -> DataFrame:
+    """Write ``split``, in ``buckets`` if given, the detector, ``scores`` and ``metrics``; returns the scores.
 
     Scores have the columns of the table ``eval_scores``, plus ``label`` and ``predicted``. Training
     rows are scored out of fold. A missed limit is reported, not raised.
     """
     matrix = _split_matrix(features, settings.seed)
-    release.write_counted("split", matrix.rows.select("row_id", "split"), rows_in=F.count("*"), rows_out=F.count("*"))
+    split = matrix.rows.select("row_id", "split")
+    release.write_counted("split", split, buckets=buckets, rows_in=F.count("*"), rows_out=F.count("*"))
     forest = Forest.fit(matrix.part(TRAIN), settings)
     Detector(matrix.space, forest).save(release)
-    tested, validated = forest.predict_timed(matrix.part(VAL, TEST)), out_of_fold(matrix, settings)
+    tested, validated = forest.predict_timed(spread(matrix.part(VAL, TEST))), out_of_fold(matrix, settings)
     predictions = tested.unionByName(validated, allowMissingColumns=True).withColumn(VERSION, F.lit(release.name))
     scores = release.write(
         "scores",

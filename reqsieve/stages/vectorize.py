@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsieve.functions.labels import has_valid_label, label_number
-from reqsieve.model.detector import FEATURE_SPACE_FILE
-from reqsieve.model.features import FeatureSpace, block_widths, vector_parts
+from reqsieve.model.features import FEATURE_SPACE_FILE, FeatureSpace, block_widths, vector_parts
 from reqsieve.operators.curation import labelled
 from reqsieve.operators.frames import spread
 from reqsieve.storage.releases import Release

@@ -2,22 +2,26 @@
 
 import json
 import math
-from collections import Counter, defaultdict
+import subprocess
+import sys
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import functions as F
 
 from reqsieve import plans
 from reqsieve.errors import MissingInputError
 from reqsieve.functions.causes import false_positive_group
 from reqsieve.model.boosting import BoostingSettings
-from reqsieve.model.detector import Detector
+from reqsieve.model.detector import DETECTOR_FOLDER, Detector
 from reqsieve.model.enrichment import Enrichment, EnrichmentSettings, targeted_rows
 from reqsieve.model.features import FeatureSpace
-from reqsieve.model.forest import Forest, ForestSettings, TrainingSet
+from reqsieve.model.forest import Forest, ForestSettings
+from reqsieve.model.ml_stages import PayloadVectorizerModel, detector_pipeline
 from reqsieve.operators.sampling import with_split
 from reqsieve.plans.live import RETRAINING_CUT_OFF
 from reqsieve.sources.synthetic import load_templates
@@ -27,40 +31,10 @@ from reqsieve.storage.workspace import materialize
 from reqsieve.streaming.decisions import filter_arriving_requests
 from reqsieve.streaming.runner import StreamJob
 from tests.support import plain
+from tests.support.models import assert_likeliest_is_predicted, grouped, macro_f1, probabilities, recorded
 from tests.support.tables import assert_rows, records, tuples
 
-SMALL = ForestSettings(trees=30, partitions=4)
-
-
-def macro_f1(rows):
-    hits = Counter(row.label for row in rows if row.label == row.predicted)
-    mentions = Counter(label for row in rows for label in (row.label, row.predicted))
-    return sum(2 * hits[label] / mentions[label] for label in plain.LABELS) / 3
-
-
-def grouped(rows, key):
-    groups = defaultdict(list)
-    for row in rows:
-        groups[getattr(row, key)].append(row)
-    return groups
-
-
-def probabilities(row):
-    return [row.proba_sqli, row.proba_xss, row.proba_benign]
-
-
-def assert_likeliest_is_predicted(rows):
-    for row in rows:
-        chances = probabilities(row)
-        assert min(chances) >= 0 and math.isclose(sum(chances), 1)
-        assert row.predicted == plain.LABELS[chances.index(max(chances))]
-
-
-def recorded(sample, split):
-    """(row_id, label, cleaned text) of the de-duplicated rows in one of the deployed version's splits."""
-    members = {row.row_id for row in sample.eval_scores if (row.model_version, row.split) == ("v2", split)}
-    corpus = plain.first_rows(plain.labelled(sample.payloads))
-    return [(row.row_id, label, text) for (text, label), row in corpus.items() if row.row_id in members]
+SMALL = ForestSettings(trees=30, min_bags=4)
 
 
 def assert_covers(rows, expected):
@@ -93,6 +67,7 @@ def test_training_predicts_held_out_rows_and_records_its_metrics(spark, sample,
     assert document["cv_summary"]["f1_macro"]["mean"] > 0.95
     assert 0 < document["latency_p95_ms"] < 50
     assert document["split_sizes"]["train_balanced"] == 3 * max(map(len, grouped(splits["train"], "label").values()))
+    assert release.report["forest"]["fitted_rows"] == document["split_sizes"]["train_balanced"]
 
 
 @pytest.fixture(scope="module")
@@ -127,11 +102,32 @@ def test_importance_covers_the_whole_matrix(spark, sample, default_model, out_di
     assert {b["block"]: b["used_columns"] + b["unused_columns"] for b in blocks} == Counter(row.block for row in rows)
 
 
-def test_only_labels_above_the_bound_are_drawn_down(spark):
-    matrix = spark.range(110).selectExpr("id AS row_id", "if(id < 10, 'xss', 'benign') AS label", "id AS features")
-    training = grouped(records(TrainingSet.of(matrix, ForestSettings(max_rows_per_label=40)).rows), "label")
-    sizes = {label: (len(rows), len({row.features for row in rows})) for label, rows in training.items()}
-    assert sizes == {"benign": (40, 40), "xss": (40, 10)}
+def test_the_saved_detector_is_a_pipeline_that_another_application_can_load(spark, hostile, model_dir, tmp_path):
+    release, requests = Releases(spark, model_dir).latest(), str(tmp_path / "requests")
+    plans.extract_request_payloads(spark, hostile.dir).write.parquet(requests)
+    program = (
+        "import sys; from pyspark.ml import PipelineModel; from reqsieve.session import build_session;"
+        "rows = build_session('local[1]').read.parquet(sys.argv[2]);"
+        "PipelineModel.load(sys.argv[1]).transform(rows).write.parquet(sys.argv[3])"
+    )
+    arguments = release.path(DETECTOR_FOLDER), requests, str(tmp_path / "decided")
+    subprocess.run([sys.executable, "-c", program, *arguments], cwd=Path(__file__).parents[1], check=True, timeout=600)
+    assert_rows(spark.read.parquet(arguments[2]), Detector.load(release).decide(spark.read.parquet(requests)))
+
+
+def test_an_unfitted_pipeline_is_saved_tuned_and_fitted_like_any_other(spark, sample, out_dir):
+    detector_pipeline(replace(SMALL, max_rows_per_label=None)).save(out_dir)
+    pipeline = Pipeline.load(out_dir)
+    _, vectorizer, forest, decider = pipeline.getStages()
+    assert forest.getOrDefault(forest.max_rows_per_label) is None
+    corpus = materialize(plans.dedup_payloads(spark, sample.dir))
+    tuning = {vectorizer.word_terms: 300, vectorizer.char_terms: 700, forest.trees: 12}
+    model = pipeline.fit(corpus.where("row_id % 4 != 0"), tuning)
+    assert (model.stages[2].numFeatures, model.stages[2].getNumTrees) == (1_015, 12)
+    held_out = model.transform(corpus.where("row_id % 4 = 0"), {decider.threshold: 0.9})
+    rows = records(held_out.withColumnRenamed("threat", "predicted"))
+    assert macro_f1(rows) > 0.95
+    assert all(row.allow == (row.predicted == "benign" or row.confidence <= 0.9) for row in rows)
 
 
 def test_false_positive_analysis_uses_the_saved_model_and_split(spark, sample, trained, out_dir):
@@ -193,7 +189,9 @@ def test_the_stream_decides_like_the_batch(spark, hostile, model_dir, folder, ou
     assert_rows(log, [(r.request_id, r.ts, r.method, r.path, "scored", *decisions[r.request_id]) for r in requests])
 
 
-def test_a_request_that_cannot_be_scored_passes_without_stopping_the_stream(spark, model_dir, folder, out_dir):
+def test_a_request_that_cannot_be_scored_passes_without_stopping_the_stream(
+    spark, model_dir, folder, out_dir, monkeypatch
+):
     class Fragile(FeatureSpace):
         def encode(self, inputs):
             if pc.any(pc.match_substring(inputs.field("char"), "poison")).as_py():
@@ -201,7 +199,7 @@ def test_a_request_that_cannot_be_scored_passes_without_stopping_the_stream(spar
             return super().encode(inputs)
 
     detector = Detector.load(Releases(spark, model_dir).latest())
-    detector = replace(detector, space=Fragile(detector.space.vocabularies, detector.space.scales))
+    monkeypatch.setattr(PayloadVectorizerModel, "space", lambda _: Fragile(**vars(detector.space)))
     queries = {n: f"id=1' union select {'poison' if n == 17 else 'name'} from users --" for n in range(100)}
     folder.add(live_requests=[{"request_id": n, "ts": RETRAINING_CUT_OFF, "query": q} for n, q in queries.items()])
     log = filter_arriving_requests(StreamJob(spark, folder.dir, out_dir), detector)
@@ -211,15 +209,16 @@ def test_a_request_that_cannot_be_scored_passes_without_stopping_the_stream(spar
 
 @pytest.mark.parametrize("failing", [[5], list(range(8))], ids=["one request", "every request"])
 def test_a_failure_in_the_forest_lets_only_its_requests_pass(spark, model_dir, folder, out_dir, failing):
-    class Fragile(Forest):
-        def predict(self, matrix):
-            chance = F.when(F.col("request_id").isin(failing), F.raise_error("simulated")).otherwise(F.col("proba_xss"))
-            return super().predict(matrix).withColumn("proba_xss", chance)
+    class Failure(Transformer):
+        def _transform(self, scored):
+            failure = F.when(F.col("request_id").isin(failing), F.raise_error("simulated"))
+            return scored.withColumn("probability", failure.otherwise(F.col("probability")))
 
     detector = Detector.load(Releases(spark, model_dir).latest())
     attack = {"ts": RETRAINING_CUT_OFF, "query": "id=1' union select name from users --"}
     job = StreamJob(spark, folder.add(live_requests=[attack | {"request_id": n} for n in range(8)]).dir, out_dir)
-    log = filter_arriving_requests(job, replace(detector, forest=Fragile(detector.forest.trees)))
+    fragile = Forest(PipelineModel([detector.forest.trees, Failure()]))
+    log = filter_arriving_requests(job, replace(detector, forest=fragile))
     expected = [(n, "error", None, True) if n in failing else (n, "scored", "sqli", False) for n in range(8)]
     assert_rows(log.select("request_id", "status", "threat", "allow"), expected)
 
@@ -360,7 +359,7 @@ def test_enrichment_goes_on_until_the_gate_passes_or_nothing_is_gained(spark, fo
     corpus = materialize(spark.createDataFrame(rows, "row_id long, payload string, label string, split string"))
     template = {"label": "benign", "category": "markup", "pattern": "<b>bold {int:1:999}</b>"}
     folder.add(payload_templates=[template | {"template_id": n} for n in range(40)], slot_words=[], fp_advice=[])
-    advice, forest = read_table(spark, folder.dir, "fp_advice"), replace(SMALL, partitions=1)
+    advice, forest = read_table(spark, folder.dir, "fp_advice"), SMALL
     loop = Enrichment(load_templates(spark, folder.dir), advice, forest, EnrichmentSettings())
     _, _, history = loop.run(corpus.withColumn("source", F.lit("made up")))
     assert [(attempt["outcome"], attempt["fpr"]) for attempt in history] == [("enriched", 0.5), (outcome, final_fpr)]

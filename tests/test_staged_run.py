@@ -8,10 +8,12 @@ from reqsieve.errors import MissingInputError, StageError
 from reqsieve.model.forest import ForestSettings
 from reqsieve.plans.curation_sql import LABEL_BALANCE
 from reqsieve.stages.collect import CollectSettings
+from reqsieve.stages.curate import curated_rows
+from reqsieve.stages.export import rows_with_split
 from reqsieve.stages.run import STAGE_NAMES, RunSettings, run_stage
 from reqsieve.stages.train import train
 from reqsieve.storage.releases import Releases
-from tests.support.tables import assert_rows, records
+from tests.support.tables import assert_joins_in_place, assert_rows, records, without_broadcasts
 
 RAW_TABLES = ("source_files", "csv_files", "http_log_lines", "wordlist_lines", "payload_templates", "slot_words")
 SETTINGS = RunSettings(CollectSettings(benign_rows=700, xss_rows=500), forest=ForestSettings(trees=5, max_depth=5))
@@ -39,6 +41,9 @@ def test_a_failed_run_names_its_stage_and_resumes_there(spark, sample, folder, o
     assert curate.rows_in == collect.rows_out
     assert {n for stage in (vectorize, train, export) for n in (stage.rows_in, stage.rows_out)} == {curate.rows_out}
     assert analyse.rows_out <= analyse.rows_in == math.ceil(3 * curate.rows_out / 10) // 2
+    as_if_large = Releases(without_broadcasts(spark), out_dir)
+    curated, model = (as_if_large.nested(row.stage).latest() for row in (curate, train))
+    assert_joins_in_place(rows_with_split(curated_rows(curated), model.read("split")))
 
     assert cli.main([*command, "--stage", "curate_corpus", "--variant-share", "0.1"]) == 0
     with pytest.raises(StageError, match="train_and_validate was built from an older output of curate_corpus"):
