@@ -73,6 +73,7 @@ from reqsieve.plans.live import (
     extract_request_payloads,
     merge_reviewed_errors,
     probe_foreign_text,
+    queue_suspected_misses,
     retrain_with_reviews,
     score_request_batch,
     upsert_review_verdicts,
@@ -94,6 +95,7 @@ from reqsieve.plans.splits import (
     oversample_training,
     split_by_family,
     split_grouped,
+    split_history,
     split_leakage_audit,
     split_sizes,
     split_stratified,
@@ -116,6 +118,8 @@ from reqsieve.plans.training import (
     enrich_until_gate_passes,
     forest_feature_importance,
     forest_size_tradeoff,
+    full_forest_label_audit,
+    interpolate_minority_rows,
     run_all_stages,
     train_and_validate,
     variant_robustness,
@@ -161,8 +165,10 @@ __all__ = [
     "feature_profile_by_label",
     "forest_feature_importance",
     "forest_size_tradeoff",
+    "full_forest_label_audit",
     "generate_benign_traffic",
     "generate_xss_by_category",
+    "interpolate_minority_rows",
     "keyword_hit_rates",
     "label_conflicts",
     "label_distribution",
@@ -177,6 +183,7 @@ __all__ = [
     "parse_http_logs",
     "prediction_changes",
     "probe_foreign_text",
+    "queue_suspected_misses",
     "read_csv_sources",
     "read_wordlists",
     "reload_interim_csv",
@@ -188,6 +195,7 @@ __all__ = [
     "source_distribution",
     "split_by_family",
     "split_grouped",
+    "split_history",
     "split_leakage_audit",
     "split_sizes",
     "split_stratified",

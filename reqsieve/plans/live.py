@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reqsieve.functions.causes import false_positive_group
 from reqsieve.functions.decisions import BLOCK_THRESHOLD
-from reqsieve.functions.labels import LABELS, has_valid_label
+from reqsieve.functions.labels import LABELS, has_valid_label, is_attack
 from reqsieve.functions.times import utc_day
 from reqsieve.model.detector import Detector
 from reqsieve.model.experiments import report_quality
@@ -16,6 +16,7 @@ from reqsieve.operators import traffic, upserts
 from reqsieve.operators.curation import cleaned, labelled
 from reqsieve.operators.frames import record, spread
 from reqsieve.operators.numbering import with_row_id
+from reqsieve.operators.suspects import allowed_near_blocks
 from reqsieve.operators.terms import WORD_RULE, fit_vocabulary
 from reqsieve.plans.curation import dedup_payloads
 from reqsieve.plans.training import saved_model
@@ -93,6 +94,31 @@ def upsert_review_verdicts(
     return upserts.merge_reviews(releases, reviews, period)
 
 
+def queue_suspected_misses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The requests allowed within 30 minutes of a block of their sender; those without a verdict are queued for review.
+
+    The report tells how many of the attacks that analysts know to have got through are among them.
+    """
+    requests, scores, reviews = read_tables(spark, data_dir, "live_requests", "live_scores", "request_reviews")
+    verdicts = traffic.verdicts(reviews).select("request_id", F.col("label").alias("verdict"))
+    decided = traffic.decided_requests(requests.select("request_id", "client_id", "ts"), scores)
+    decided = decided.select("request_id", "client_id", "ts", "status", "threat", "allow")
+    decided = materialize(decided.join(verdicts, "request_id", "left"))
+    found = allowed_near_blocks(decided)
+    with Releases.of_job(spark, "queue_suspected_misses", out_dir).publish() as release:
+        suspects = release.write_counted(
+            "suspects",
+            found.select(*found.drop("threat", "allow", "verdict").columns, "verdict"),
+            known_misses_listed=F.count_if(is_attack("verdict")),
+        )
+        unreviewed = suspects.where(F.isnull("verdict")).drop("verdict")
+        queue = traffic.request_texts(unreviewed.join(requests.drop("client_id", "ts"), "request_id"))
+        release.write_counted("queue", queue.select(*unreviewed.columns, "payload"), queued=F.count("*"))
+        known_misses = decided.where(F.col("allow") & is_attack("verdict")).count()
+        release.report["known_misses_not_listed"] = known_misses - release.report["known_misses_listed"]
+    return suspects
+
+
 def merge_reviewed_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the texts on which analysts overruled the filter to a stored copy of the corpus."""
     releases = Releases.of_job(spark, "merge_reviewed_errors", out_dir)

@@ -1,17 +1,18 @@
 """Divide the corpus for training and testing, balance it, and publish the parts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsieve.functions.draws import SEED
 from reqsieve.operators import sampling, variants
 from reqsieve.operators.curation import labelled
-from reqsieve.operators.frames import spread
-from reqsieve.operators.metrics import DEPLOYED_VERSION, recorded_split, sizes_by_split
+from reqsieve.operators.frames import shuffle_partitions, spread
+from reqsieve.operators.metrics import DEPLOYED_VERSION, VERSION, recorded_split, sizes_by_split
 from reqsieve.operators.sampling import FOLDS, SPLITS, TRAIN, in_split
 from reqsieve.plans.evaluation import recorded_scores
 from reqsieve.sources.tables import read_table, read_tables
-from reqsieve.stages.export import export
+from reqsieve.stages.export import export, rows_with_split
+from reqsieve.storage.buckets import Buckets
 from reqsieve.storage.releases import Releases
 from reqsieve.storage.workspace import materialize
 
@@ -81,6 +82,26 @@ def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.split_leakage(recorded_scores(spark, data_dir))
 
 
+def split_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which versions trained on each row and which held it out; only rows that none trained on compare them fairly.
+
+    The ``corpus`` and all recorded ``splits`` are stored in the same buckets of ``row_id``. So this result, and the
+    export of any version from the two tables, needs no shuffle.
+    """
+    payloads, eval_scores = read_tables(spark, data_dir, "payloads", "eval_scores")
+    buckets, recorded = Buckets("row_id", shuffle_partitions(spark)), eval_scores.where(in_split(*SPLITS))
+    with Releases.of_job(spark, "split_history", out_dir).publish() as release:
+        corpus = release.write("corpus", labelled(payloads), buckets=buckets)
+        splits = release.write("splits", recorded.select("row_id", VERSION, "split"), buckets=buckets)
+
+    def versions(split: str) -> Column:
+        names = F.sort_array(F.collect_set(F.when(in_split(split), F.col(VERSION))))
+        return F.array_join(names, ",").alias(f"{split}_versions")
+
+    never_trained_on = F.bool_and(~in_split(TRAIN)).alias("never_trained_on")
+    return rows_with_split(corpus, splits).groupBy("row_id", "label").agg(*map(versions, SPLITS), never_trained_on)
+
+
 def export_dataset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = DEPLOYED_VERSION
 ) -> DataFrame:

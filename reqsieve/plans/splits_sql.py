@@ -15,3 +15,13 @@ SELECT model_version, split, label, count(*) AS n_rows, 100 * count(*) / sum(cou
 FROM payloads JOIN eval_scores USING (row_id) WHERE label IN {LABELS}
 GROUP BY model_version, split, label WINDOW part AS (PARTITION BY model_version, split)
 """
+
+SPLIT_HISTORY = f"""
+SELECT row_id, label,
+       coalesce(string_agg(model_version, ',' ORDER BY model_version) FILTER (split = 'train'), '') AS train_versions,
+       coalesce(string_agg(model_version, ',' ORDER BY model_version) FILTER (split = 'val'), '') AS val_versions,
+       coalesce(string_agg(model_version, ',' ORDER BY model_version) FILTER (split = 'test'), '') AS test_versions,
+       count(*) FILTER (split = 'train') = 0 AS never_trained_on
+FROM payloads JOIN eval_scores USING (row_id) WHERE label IN {LABELS} AND split IN ('train', 'val', 'test')
+GROUP BY row_id, label
+"""

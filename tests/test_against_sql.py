@@ -19,6 +19,7 @@ RESTATED = {
     plans.merge_new_collections: curation_sql.MONTHLY_RELEASES,
     plans.class_weights: splits_sql.BALANCED_WEIGHTS,
     plans.split_sizes: splits_sql.SPLIT_SIZES,
+    plans.split_history: splits_sql.SPLIT_HISTORY,
     plans.threat_decisions: evaluation_sql.BLOCK_DECISIONS,
     plans.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     plans.class_report: evaluation_sql.CLASS_REPORT,
@@ -35,6 +36,7 @@ RESTATED = {
     plans.missed_attacks: mistakes_sql.UNBLOCKED_ATTACKS,
     plans.prediction_changes: mistakes_sql.CHANGED_PREDICTIONS,
     plans.upsert_review_verdicts: live_sql.CURRENT_VERDICTS,
+    plans.queue_suspected_misses: live_sql.ALLOWED_NEAR_BLOCKS,
     plans.stream_curate_upsert: streams_sql.CURATED_PAIRS,
     plans.stream_decision_log: streams_sql.DECISION_LOG,
     plans.stream_block_rate: streams_sql.HOURLY_BLOCK_RATE,

@@ -37,6 +37,11 @@ def test_number_of_shuffles_by_key(spark, hostile, capsys, job, shuffles):
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plan)
 
 
+@pytest.mark.parametrize("job", [plans.word_ngram_counts, plans.char_ngram_counts])
+def test_terms_are_counted_without_leaving_the_jvm(spark, hostile, capsys, job):
+    assert not re.search("Python|Arrow|Pandas", plan_of(job(spark, hostile.dir), capsys))
+
+
 def test_deduplication_cleans_once_and_folds_copies_before_the_shuffle(spark, hostile, capsys):
     plan = plan_of(plans.dedup_payloads(spark, hostile.dir), capsys)
     assert plan.count("UrlCodec.decode") == 1
@@ -104,6 +109,9 @@ def test_time_stays_linear_in_the_length_of_a_text(spark, repetitive, job):
         plans.stream_attack_bursts,
         plans.attack_token_sequences,
         plans.draft_benign_templates,
+        plans.queue_suspected_misses,
+        plans.interpolate_minority_rows,
+        plans.split_history,
     ],
 )
 def test_empty_tables_give_empty_results(spark, folder, job):
