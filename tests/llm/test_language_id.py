@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reqsieve.llm import queries
 from reqsieve.llm.frames import DOCUMENTS_PER_SALT
-from reqsieve.llm.language_id import Fusion, TextModel, declared_language, identify_languages
+from reqsieve.llm.language_id import N_BUCKETS, Fusion, TextModel, declared_language, identify_languages
 from reqsieve.llm.urls import domain_of, host_of, path_of, suffix_of
 from tests.llm.support import frame, odd_documents, prose, with_clashes, without_clashes
 from tests.support.tables import records, tuples
@@ -37,6 +38,34 @@ def test_the_parts_of_addresses_and_the_declared_language(spark):
     ]
 
 
+def test_likelihoods_and_the_declared_language_match_plain_bayes(spark):
+    def trigrams(text: str) -> list[str]:
+        return [f" {word} "[at : at + 3] for word in text.lower().split() for at in range(len(word))]
+
+    def chances(weights) -> np.ndarray:
+        return np.array(weights) / np.sum(weights)
+
+    def log_likelihood(text: str, known: Counter) -> float:
+        return sum(math.log(0.9 * known[gram] / known.total() * N_BUCKETS + 0.1) / 3 for gram in trigrams(text))
+
+    corpus = {"de": "der hund und die hand", "en": "the hand and the band"}
+    fitted = TextModel.fit(frame(spark, list(corpus.items()), "lang string, text string"))
+    declared = {"Hand": "en", "hand hund": "en", "and und": "de", "xyz": "de"}
+    logs = {text: [*(log_likelihood(text, Counter(trigrams(c))) for c in corpus.values()), 0] for text in declared}
+    votes = {text: chances(np.exp(logs[text])) for text in declared}
+    overall = chances(sum(votes.values()) + 1)
+
+    rows = frame(spark, list(declared.items()), "text string, tag string")
+    rows = rows.withColumn("own", fitted.log_likelihoods("text"))
+    for row in records(identify_languages(rows, fitted, F.col("own"), F.col("tag"))):
+        hinted = chances(overall * [20 if language == row.tag else 1 for language in fitted.languages])
+        alike = sum(votes[text] for text in declared if declared[text] == row.tag and text != row.text)
+        posterior = chances(np.exp(logs[row.text]) * (alike + 10 * hinted))
+        assert row.own == pytest.approx(logs[row.text], rel=1e-5)
+        assert row.language == fitted.languages[posterior.argmax()]
+        assert row.confidence == pytest.approx(posterior.max(), rel=1e-4)
+
+
 def test_context_decides_where_the_text_cannot(spark, model):
     german, english, either = [30.0, 0.0, 0.0], [0.0, 30.0, 0.0], [9.0, 9.0, 0.0]
     crowd = [(german, None, "www.blatt.com", "de")] * 41 + [(english, None, "www.paper.com", "en")] * 40
