@@ -43,7 +43,8 @@ def matrix(spark, sample):
 @pytest.fixture(scope="module")
 def sharded(matrix):
     """Four disjoint shards of the training rows, and the trees of each."""
-    settings = replace(WEIGHTS_ONLY, trees=30, shard_rows=800, min_bags=4, max_rows_per_label=None)
+    quarter = math.ceil(matrix.part("train").count() / 4)
+    settings = replace(WEIGHTS_ONLY, trees=30, shard_rows=quarter, min_bags=4, max_rows_per_label=None)
     bags = training_bags(matrix.part("train"), settings)
     return bags, grow_members(bags, settings)
 
