@@ -1,14 +1,16 @@
-"""Turn a folder of downloaded files into the tables that the collection stage reads."""
+"""Turn a folder of downloaded files into the tables that the collection stage reads.
 
+Each kind's folder is scanned as a whole, and the list of expected files is joined with what is found as a table.
+"""
+
+import posixpath
 import re
-from urllib.parse import unquote, urlsplit
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reqsieve.functions.text import decode_utf8
-from reqsieve.operators.frames import collect_at_most
 from reqsieve.reports import report_skipped_files
 from reqsieve.sources.delivery import CSV, HTTP_LOG, WORDLIST
 from reqsieve.sources.tables import SCHEMAS
@@ -19,8 +21,9 @@ from reqsieve.storage.workspace import materialize
 HAND_WRITTEN_TABLES = ("payload_templates", "slot_words", "fp_advice")
 LINE_TABLES = {HTTP_LOG: "http_log_lines", WORDLIST: "wordlist_lines"}
 BYTE_ORDER_MARK = "﻿"
-# Spark plans a scan from a list of its files. A larger delivery has to be landed in parts.
-MAX_FILES = 5_000_000
+# A CSV file becomes one binary value, which can't be longer. A longer one is reported as unreadable.
+MAX_CSV_BYTES = 2_000_000_000
+_SCHEME_AND_HOST = r"\A\w+:(//[^/]*)?"
 
 
 def by_kind_and_id() -> Column:
@@ -28,29 +31,41 @@ def by_kind_and_id() -> Column:
     return F.concat_ws("/", "kind", "file_id")
 
 
+def _uri(location: str) -> Column:
+    return F.regexp_replace(location, _SCHEME_AND_HOST, "").alias("uri")
+
+
 def _present_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The ``uri`` and the relative ``path`` of every file, including the empty ones that a scan passes over."""
-    uris = spark.read.format("binaryFile").load(raw_dir, recursiveFileLookup=True).inputFiles()
-    folder = re.sub(r"\A\w+:(//[^/]*)?", "", files.qualified(spark, raw_dir))
-    paths = [unquote(urlsplit(uri).path).removeprefix(f"{folder}/") for uri in uris]
-    locations = pa.array([urlsplit(uri).path for uri in uris], pa.string())
-    return spark.createDataFrame(pa.table({"uri": locations, "path": pa.array(paths, pa.string())}))
-
-
-def _scan(reader: DataFrameReader, raw_dir: str, wanted: DataFrame) -> DataFrame:
-    """The rows of the ``wanted`` files as far as they can be read, with ``kind``, ``file_id`` and a ``read_no``."""
-    found = collect_at_most(wanted.select("path").distinct(), MAX_FILES, "the list of raw files")
-    paths = [f"{raw_dir}/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in found]
-    rows = reader.load(paths, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    uri = F.regexp_replace("_metadata.file_path", r"\A\w+:(//[^/]*)?", "").alias("uri")
-    numbered = rows.select("*", "_metadata", uri, F.monotonically_increasing_id().alias("read_no"))
+    """The ``uri`` and the relative ``path`` of every file, and whether it ``is_empty``, so that scans pass over it."""
+    scan = spark.read.format("binaryFile").load(raw_dir, recursiveFileLookup=True)
+    filled = scan.select(_uri("_metadata.file_path"), "length")
+    folder = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, raw_dir))
+    path = F.substr(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), F.lit(len(folder) + 2))
+    listed = files.behind(scan).select(_uri("value")).join(filled, "uri", "left")
+    return listed.select("uri", path.alias("path"), F.isnull("length").alias("is_empty"))
+
+
+def _scan(reader: DataFrameReader, raw_dir: str, wanted: DataFrame, readable: str = "true") -> DataFrame:
+    """The rows of the ``wanted`` files as far as they can be read, with ``kind``, ``file_id`` and a ``read_no``.
+
+    The scan covers the innermost folder that holds them all, and only their extension if they all have the same.
+    """
+    extension = F.regexp_extract("path", r"\.\w+\z", 0)
+    shared_extension = F.when(F.min(extension) == F.max(extension), F.min(extension)).otherwise("")
+    first, last, ending = wanted.agg(F.min("path"), F.max("path"), shared_extension).first()
+    folder = posixpath.dirname(posixpath.commonprefix([first or "", last or ""]))
+    literally = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    tolerant = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    rows = tolerant.load(f"{raw_dir}/{literally}", pathGlobFilter=f"*{ending}").where(readable if first else "false")
+    read_no = F.monotonically_increasing_id().alias("read_no")
+    numbered = rows.select("*", "_metadata", _uri("_metadata.file_path"), read_no)
     return numbered.join(wanted.select("uri", "kind", "file_id"), "uri")
 
 
 def _read_whole_files(raw_dir: str, wanted: DataFrame) -> DataFrame:
-    """``file_id, arrived_at, content``. A file that even a scan of sizes passes over is empty."""
-    rows = _scan(wanted.sparkSession.read.format("binaryFile"), raw_dir, wanted)
-    blank = wanted.join(rows, "file_id", "left_anti").select("file_id", F.current_timestamp(), F.lit(b""))
+    """``file_id, arrived_at, content``."""
+    rows = _scan(wanted.sparkSession.read.format("binaryFile"), raw_dir, wanted, f"length <= {MAX_CSV_BYTES}")
+    blank = wanted.where("is_empty").select("file_id", F.current_timestamp(), F.lit(b""))
     return rows.select("file_id", F.col("modificationTime").alias("arrived_at"), "content").union(blank)
 
 
@@ -60,7 +75,9 @@ def _read_lines(raw_dir: str, wanted: DataFrame) -> DataFrame:
     Large files are read in splits, and each split's lines are numbered after those of the splits before it.
     Counting bytes shows which files couldn't be read to their end, and where the reader dropped a byte order mark.
     """
-    records = _scan(wanted.sparkSession.read.format("text").option("lineSep", "\n"), raw_dir, wanted)
+    reader = wanted.sparkSession.read.format("text").option("lineSep", "\n")
+    scans = (_scan(reader, raw_dir, wanted.where(F.col("kind") == kind)) for kind in LINE_TABLES)
+    records = reduce(DataFrame.union, scans)
     pieces = F.posexplode(F.split(F.regexp_replace(decode_utf8(F.col("value")), r"\r\z", ""), "\r"))
     lines = materialize(
         records.withColumn("n_bytes", F.octet_length("value") + 1)
@@ -95,7 +112,7 @@ def land_files(release: Release, raw_dir: str, source_files: DataFrame, path: Co
     for kind, table in LINE_TABLES.items():
         stored = release.write(f"{table}.parquet", lines.where(F.col("kind") == kind).drop("kind"))
         landed = landed.union(stored.select("file_id").distinct())
-    not_empty = _scan(spark.read.format("binaryFile"), raw_dir, wanted).select("file_id")
+    not_empty = wanted.where("NOT is_empty").select("file_id")
     unreadable = not_empty.join(landed, "file_id", "left_anti").withColumn("reason", F.lit("unreadable"))
     reason = F.when(F.isnull("uri"), "missing").when(F.isnull("file_id"), "unlisted").otherwise(F.col("reason"))
     name = F.coalesce("file_name", "path").alias("file_name")
