@@ -55,8 +55,8 @@ def _respelling_links(texts: DataFrame) -> DataFrame:
 def _cleaning_links(texts: DataFrame) -> DataFrame:
     """From each text to the first that is equal to it once cleaned, whatever their labels."""
     alike = cleaned(texts).select("payload", F.col("node").alias("a"))
-    firsts = alike.groupBy("payload").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return alike.join(firsts, "payload").where("a != b").select("a", "b")
+    firsts = materialize(alike.groupBy("payload").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1"))
+    return join_salted(alike, firsts, ["payload"], size="n", row_key="a").where("a != b").select("a", "b")
 
 
 def families(rows: DataFrame, once_cleaned: bool = False) -> DataFrame:

@@ -31,9 +31,9 @@ from reqsieve.stages.vectorize import vectorize
 from reqsieve.storage.releases import Release, Releases
 from reqsieve.storage.workspace import materialize, output_folder
 
-# The staged run adds 350,000 synthetic rows to any input and grows four forests. As a job it fits each on a draw of
-# 5,000 rows per label, which fills one round of eight shards. The command ``run`` has no such low bound.
-QUICK_RUN = RunSettings(forest=ForestSettings(max_rows_per_label=5_000, shard_rows=2_000))
+# The staged run adds 350,000 synthetic rows to any input and grows four forests. As a job it fits each on a small draw
+# and still scores every row, which is quick enough to try a delivery out. The command ``run`` has no such low bound.
+QUICK_RUN = RunSettings(forest=ForestSettings(max_rows_per_label=1_000, shard_rows=750, min_bags=4))
 
 
 def _split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
