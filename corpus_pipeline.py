@@ -1,19 +1,23 @@
 """Turn a table of documents into shuffled token ids for training a language model.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns of ``documents`` and no others. An empty table passes through every stage.
+last return the columns of ``documents`` and no others. An empty table passes through every stage, and every stage
+reads texts of any length whole.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsieve.llm.frames import stage
-from reqsieve.llm.jaccard_join import similarity_classes
-from reqsieve.llm.language_id import TextModel, identify_languages
+from reqsieve.llm.language_id import UNDETERMINED, TextModel, identify_languages
 from reqsieve.llm.line_dedup import dedup_lines
 from reqsieve.llm.mixing import mix_sources
+from reqsieve.llm.near_copies import drop_near_copies
 from reqsieve.llm.piece_codec import tokenize
 from reqsieve.llm.queries import load_piece_model, read_table
+from reqsieve.storage import files
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -21,10 +25,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that aren't likely to be in any of the languages that the corpus is tagged with.
 
-    Null and empty texts go, and so does everything if no document has a ``lang``. A null ``lang`` is filled
-    in, a null source is no evidence, and repeated rows share their fate.
+    Null and empty texts go. A null ``lang`` is filled in, a null source is no evidence, and repeated rows share
+    their fate. If no document has a ``lang`` to learn from, none can be rejected: all stay, with a warning.
     """
     model = TextModel.fit(docs)
+    if model.languages == (UNDETERMINED,):
+        logging.getLogger("reqsieve").warning("no document is tagged with a language, so none is rejected for its own")
+        return docs.select(COLUMNS).where(F.col("text") != "")
     identified = identify_languages(docs.select(COLUMNS), model, model.log_likelihoods("text"), host=F.col("source"))
     return identified.where("kept").withColumn("lang", F.coalesce("lang", "language")).select(COLUMNS)
 
@@ -39,8 +46,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of similar documents, that with the lowest id. Null and empty texts are a class."""
-    return similarity_classes(docs.select(COLUMNS)).where("kept").select(COLUMNS)
+    """Keep one row of each class of similar documents, that with the lowest id. Null and empty texts are a class.
+
+    Removing repeated lines leaves of a near copy only the lines in which it differs. So a document that has lost
+    lines is also compared as it stands in the folder's ``documents``, if there is such a table.
+    """
+    originals = read_table(spark, sf_dir, "documents") if files.exists(spark, f"{sf_dir}/documents.parquet") else None
+    return drop_near_copies(docs.select(COLUMNS), originals)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +64,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece ``ids``, none for a null or empty text, and whether they decode to its text."""
+    """Each row's SentencePiece ``ids``, none for a null or empty text, and whether they decode to its text.
+
+    ``position`` rises, with gaps, in the order of the rows, so that a reader can restore the shuffled epoch.
+    """
     round_trips = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
-    encoded = tokenize(docs.select(COLUMNS), load_piece_model())
-    return encoded.select("doc_id", "lang", "source", "ids", "n_tokens", round_trips)
+    encoded = tokenize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("position")), load_piece_model())
+    return encoded.select("doc_id", "lang", "source", "ids", "n_tokens", round_trips, "position")
 
 
 STAGES = [
