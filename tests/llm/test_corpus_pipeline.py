@@ -1,9 +1,12 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from reqsieve.llm.frames import stage
-from reqsieve.llm.queries import SCHEMAS
+from reqsieve.llm.queries import SCHEMAS, read_table
 from tests.llm.support import frame, odd_documents, prose, with_clashes
+from tests.llm.test_jaccard_join import brute_force
 from tests.support.tables import records
 
 
@@ -32,6 +35,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert all(row in kept["jaccard_join"] for row in kept["source_mix"])
     assert len(kept["sentencepiece"]) == len(kept["source_mix"]) > len({row.doc_id for row in kept["source_mix"]})
     assert all(row.round_trips and row.n_tokens == len(row.ids) > 0 for row in kept["sentencepiece"])
+    in_order = sorted(kept["sentencepiece"], key=lambda row: row.position)
+    assert [row.doc_id for row in in_order] == [row.doc_id for row in kept["source_mix"]]
+
+
+def test_no_near_copy_survives_by_losing_its_shared_lines_first(spark, sample):
+    docs = read_table(spark, sample.dir, "documents")
+    shortened = stage(corpus_pipeline.drop_repeated_lines(spark, docs, sample.dir))
+    kept = {row.doc_id for row in records(corpus_pipeline.drop_near_duplicates(spark, shortened, sample.dir))}
+    leaders = {class_id for _, class_id, _ in brute_force([(doc.doc_id, doc.text) for doc in sample.documents])}
+    remaining = {row.doc_id for row in records(shortened)}
+    assert kept == remaining & leaders != remaining
+
+
+@pytest.mark.parametrize(("name", "n_kept"), [("line_dedup", 8), ("jaccard_join", 8), ("sentencepiece", 12)])
+def test_a_later_stage_takes_the_odd_rows_by_itself(spark, name, n_kept):
+    docs = frame(spark, [(*row, None, None, None) for row in odd_documents()], SCHEMAS["documents"])
+    assert len(records(dict(corpus_pipeline.STAGES)[name](spark, with_clashes(docs), "unused"))) == n_kept
+
+
+def test_mixing_passes_odd_rows_on_unchanged(spark):
+    docs = frame(spark, [(*row, None, None, None) for row in odd_documents()], SCHEMAS["documents"])
+    mixed = {(row.doc_id, row.text) for row in records(corpus_pipeline.mix_to_target_weights(spark, docs, "unused"))}
+    assert mixed and mixed <= set(odd_documents())
+
+
+def test_an_untagged_corpus_is_kept_with_a_warning(spark, reports):
+    docs = frame(spark, [(1, "some words", None, None, 10), (2, None, None, None, 0)], SCHEMAS["documents"])
+    assert [row.doc_id for row in records(corpus_pipeline.keep_known_languages(spark, docs, "unused"))] == [1]
+    assert "no document is tagged" in reports.text
 
 
 def test_an_empty_table_passes_through(spark, folder):
