@@ -4,25 +4,33 @@ Copies are folded into one *node* first. An LSH forest puts nodes into buckets o
 Jaccard similarity decides. Pairs never become rows. Instead each node gets a home *block* of bounded size,
 mostly that of all its candidates, and travels to one *tile* for each block that it shares a bucket with.
 A tile compares the texts of one or two blocks in a matrix product and reports, per node, how many links it
-has there and what it is connected to. Every candidate pair meets in exactly one tile, so counts are exact,
-and a group of a million near copies is many small tasks.
+has there and what it is connected to. No pair meets in more than one tile, so counts are exact.
+
+A home of several blocks is first measured against a pivot, the shingles that most of its texts hold. Jaccard
+distance is a metric, so the texts within half the allowed distance of the pivot, its *core*, are all linked. They
+are counted without meeting, and a million close copies take linear work.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsieve.llm.frames import carry, identity, is_first_repeat, restore, stage, text_of, with_texts
 from reqsieve.llm.lsh_forest import LshForest
-from reqsieve.llm.shingles import SHINGLE_WORDS, jaccard_matrix
+from reqsieve.llm.shingles import SHINGLE_WORDS, jaccard_matrix, similarity_to_majority
 from reqsieve.operators.components import connected_components
 from reqsieve.operators.frames import shuffle_partitions
 from reqsieve.operators.joins import fair_share, join_groups
 
 BUCKET = ["tree", "prefix"]
+NO_CORE = -1
+# This many texts elect a home's pivot. Any pivot gives the same links; a central one saves more work.
+PIVOT_VOTERS = 7
+# Blocks shrink until there are enough of them for all partitions, but not below this many texts.
+MIN_BLOCK_TEXTS = 64
 
 
 @dataclass(frozen=True)
@@ -53,53 +61,96 @@ class JaccardJoin:
         n_links = np.bincount(a, copies[b], len(node)).astype(np.int64)
         return pa.table({"node": node, "n_links": n_links, "root": node[root]}).filter(n_links > 0)
 
+    def core_of(self, block: pa.Table) -> pa.Table:
+        """The members of a block that are close to the pivot which the rows with a vote elect."""
+        votes = block["votes"].to_numpy()
+        similarity = similarity_to_majority(block["text"].combine_chunks(), votes, self.shingle_words)
+        is_close = similarity > (1 + self.threshold) / 2 + 1e-9
+        return block.select(["node", "core", "copies"]).filter(is_close & ~votes)
+
 
 def _earliest(doc: str) -> Column:
     """The identity with the lowest id; a null id is chosen last."""
     return F.min_by(doc, F.struct(F.col(doc)["doc_id"].isNull(), doc))
 
 
-def _home_blocks(candidates: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
+def _dealt(nodes: DataFrame, group: list[str]) -> DataFrame:
+    """Deal the stored nodes of each group by their ``load`` into ``n_blocks`` blocks; adds the ``block_no``."""
+    n_blocks = F.ceil(F.sum(F.col("load").cast("decimal(18, 9)"))).cast("long").alias("n_blocks")
+    sizes = stage(nodes.groupBy(group).agg(n_blocks, F.count("*").alias("n_nodes")))
+    sized = join_groups(nodes, sizes, group, "n_nodes", "node").drop("n_nodes")
+    return sized.withColumn("block_no", F.pmod(F.xxhash64("node", *group), "n_blocks"))
+
+
+def _homes(candidates: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """Send each node with candidates to the lowest of them, and deal those that meet there into blocks."""
     homes = candidates.groupBy("node").agg(F.min("lowest").alias("home"))
-    share_of_block = F.greatest(F.col("n_bytes") / join.block_bytes, F.lit(1 / join.block_texts))
-    homes = stage(homes.join(nodes.select("node", "doc", "copies", share_of_block.alias("load")), "node"))
-    n_blocks = F.ceil(F.sum(F.col("load").cast("decimal(18, 9)"))).cast("long").alias("n_blocks")
-    crowds = stage(homes.groupBy("home").agg(n_blocks, F.count("*").alias("n_nodes")))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc"), "n_blocks")).alias("block")
-    return join_groups(homes, crowds, ["home"], "n_nodes", "node").select("node", "doc", "copies", block)
+    homes = stage(homes.join(nodes.select("node", "doc", "copies", "n_bytes"), "node"))
+    block_texts = min(join.block_texts, max(homes.count() // shuffle_partitions(nodes.sparkSession), MIN_BLOCK_TEXTS))
+    share_of_block = F.greatest(F.col("n_bytes") / join.block_bytes, F.lit(1 / block_texts))
+    return _dealt(homes.withColumn("load", share_of_block), ["home"])
+
+
+def _cores(crowds: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The ``core`` and ``copies`` of each ``node`` that is in one. Every block of a home gets the same voters."""
+    members = crowds.select("node", F.col("home").alias("core"), "copies", "n_blocks", "block_no", "text")
+    in_turn = F.row_number().over(Window.partitionBy("core").orderBy("node"))
+    voters = members.withColumn("turn", in_turn).where(F.col("turn") <= PIVOT_VOTERS).drop("turn")
+    voters = voters.withColumn("block_no", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return (
+        members.withColumn("votes", F.lit(False))
+        .unionByName(voters.withColumn("votes", F.lit(True)))
+        .repartition(shuffle_partitions(crowds.sparkSession), "core", "block_no")
+        .groupBy("core", "block_no")
+        .applyInArrow(lambda block: join.core_of(block), "node long, core long, copies long")
+    )
+
+
+def _links_in_cores(members: DataFrame) -> DataFrame:
+    totals = F.sum("copies").alias("n_rows"), F.min("node").alias("root"), F.count("*").alias("n_nodes")
+    cores = stage(members.groupBy("core").agg(*totals).where("n_nodes > 1"))
+    return join_groups(members, cores, ["core"], "n_nodes", "node").selectExpr("node", "n_rows - copies", "root")
+
+
+def _tiles(residents: DataFrame, blocks: DataFrame, candidates: DataFrame, nodes_per_salt: int) -> DataFrame:
+    """Each text once for every block that it shares a bucket with, except those of its own core."""
+    blocks = blocks.select("node", "core", F.xxhash64("home", "core", "block_no").alias("block"))
+    placed, key = candidates.join(blocks, "node"), [*BUCKET, "core"]
+    hosts = stage(placed.selectExpr(*BUCKET, "n_nodes", "core AS host_core", "block AS other").distinct())
+    guests = hosts.selectExpr(*BUCKET, "host_core AS core").distinct()
+    invited = stage(hosts.join(guests, BUCKET).where(f"core = {NO_CORE} OR core != host_core"))
+    visits = join_groups(placed.select(*key, "node", "block"), invited, key, "n_nodes", "node", nodes_per_salt)
+    visiting = residents.join(visits.select("node", "block", "other").distinct(), "node")
+    return visiting.select(F.sort_array(F.array("block", "other")).alias("tile"), "node", "block", "copies", "text")
 
 
 def _links(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The output of ``verify`` for every tile. The joins of a very full bucket are salted."""
+    """The output of ``verify`` for every tile, and the like for every core. Joins of a very full bucket are salted."""
     buckets = stage(join.forest.buckets(nodes, join.forest.prefix_length(nodes, join.threshold)))
     sizes = buckets.groupBy(BUCKET).agg(F.min("node").alias("lowest"), F.count("*").alias("n_nodes"))
     shared = stage(sizes.where("n_nodes > 1"))
     nodes_per_salt = fair_share(shared, "n_nodes")
     candidates = stage(join_groups(buckets, shared, BUCKET, "n_nodes", "node", nodes_per_salt))
-    residents = stage(with_texts(_home_blocks(candidates, nodes, join), texts).dropDuplicates(["doc"]).drop("doc"))
-    placed = candidates.join(residents.select("node", "block"), "node")
-    hosts = stage(placed.select(*BUCKET, "n_nodes", F.col("block").alias("other")).distinct())
-    visits = join_groups(candidates.select(*BUCKET, "node"), hosts, BUCKET, "n_nodes", "node", nodes_per_salt)
-    tile = F.sort_array(F.array("block", "other")).alias("tile")
-    return (
-        residents.join(visits.select("node", "other").distinct(), "node")
-        .select(tile, "node", "block", "copies", "text")
-        .repartition(shuffle_partitions(texts.sparkSession), "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda members: join.verify(members), "node long, n_links long, root long")
-    )
-
-
-def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Add ``class_id``, ``n_links`` and ``kept`` to rows of ``doc_id`` and ``text``.
-
-    Two rows are linked if their sets of shingles have a Jaccard similarity of at least the threshold. Words
-    are the lower-cased runs between white space, and a text that is shorter than a shingle is one shingle,
-    so null, empty and blank texts are linked to each other only. ``n_links`` counts the other rows that a
-    row is linked to, copies and repeats included. A class is all that chains of links connect. Its id is its
-    lowest ``doc_id``, null only if it has no other, and exactly one row with that id is kept.
-    """
+    residents = stage(with_texts(_homes(candidates, nodes, join), texts).dropDuplicates(["doc"]).drop("doc"))
+
+    def verified(blocks: DataFrame) -> DataFrame:
+        return (
+            _tiles(residents, blocks, candidates, nodes_per_salt)
+            .repartition(shuffle_partitions(texts.sparkSession), "tile")
+            .groupBy("tile")
+            .applyInArrow(lambda members: join.verify(members), "node long, n_links long, root long")
+        )
+
+    if (crowds := residents.where("n_blocks > 1")).isEmpty():
+        return verified(residents.withColumn("core", F.lit(NO_CORE).cast("long")))
+    members = stage(_cores(crowds, join))
+    divided = residents.select("node", "home", "load").join(members.select("node", "core"), "node", "left")
+    blocks = stage(_dealt(stage(divided.fillna({"core": NO_CORE})), ["home", "core"]))
+    return verified(blocks).union(_links_in_cores(members))
+
+
+def linked_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """The stored ``identity`` of each ``doc`` with links, with its ``n_links`` and that of its class's ``leader``."""
     texts = docs.select(identity().alias("doc"), text_of().alias("text"))
     digest, paths = F.unhex(F.sha2("text", 256)), join.forest.paths(F.col("text"), join.shingle_words)
     described = {"digest": digest, "n_bytes": F.octet_length("text"), "paths": paths}
@@ -117,11 +168,21 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     classes = join_groups(members, leaders, ["component"], "n_nodes", "node")
     classes = stage(classes.select("digest", "copies", "n_links", "leader"))
     verdicts = join_groups(signed.select("doc", "digest"), classes, ["digest"], "copies", "doc")
-    verdicts = stage(verdicts.select("doc", "n_links", "leader").distinct())
+    return stage(verdicts.select("doc", "n_links", "leader").distinct())
 
+
+def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """Add ``class_id``, ``n_links`` and ``kept`` to rows of ``doc_id`` and ``text``.
+
+    Two rows are linked if their sets of shingles have a Jaccard similarity of at least the threshold. Words
+    are the lower-cased runs between white space, and a text that is shorter than a shingle is one shingle,
+    so null, empty and blank texts are linked to each other only. ``n_links`` counts the other rows that a
+    row is linked to, copies and repeats included. A class is all that chains of links connect. Its id is its
+    lowest ``doc_id``, null only if it has no other, and exactly one row with that id is kept.
+    """
     leader = F.coalesce("leader", "doc")
     return restore(
-        carry(docs, doc=identity()).join(verdicts, "doc", "left"),
+        carry(docs, doc=identity()).join(linked_documents(docs, join), "doc", "left"),
         docs,
         class_id=leader["doc_id"],
         n_links=F.zeroifnull("n_links"),

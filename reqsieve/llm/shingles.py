@@ -29,14 +29,27 @@ def min_hashes(texts: pa.Array, n_hashes: int, seed: int, width: int = SHINGLE_W
     return scramble(np.stack(lowest, axis=1).astype(np.uint64))
 
 
-def jaccard_matrix(texts: pa.Array, width: int = SHINGLE_WORDS) -> np.ndarray:
-    """The similarity of the shingle sets of every two texts. Shingles are numbered, not hashed, so it is exact."""
+def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a shingle and a text that holds it, in order. Shingles are numbered, not hashed."""
     words, text_no, start, stop = _shingles(texts, width)
     word_no, shingle_no, n_texts = number_values(words)[0] + 1, 0, len(texts)
     for step in range(width):
         next_word = np.where(start + step < stop, word_no.take(start + step, mode="clip"), 0)
         shingle_no, _ = number_values(shingle_no * (len(words) + 1) + next_word)
-    shingle_no, text_no = np.divmod(distinct(shingle_no * n_texts + text_no), n_texts)
+    return np.divmod(distinct(shingle_no * n_texts + text_no), n_texts)
+
+
+def similarity_to_majority(texts: pa.Array, votes: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """Each text's exact similarity to the set of the shingles that most of the texts with a vote hold."""
+    shingle_no, text_no = _shingle_sets(texts, width)
+    is_elected = 2 * np.bincount(shingle_no, votes[text_no]) > votes.sum()
+    overlaps = np.bincount(text_no, is_elected[shingle_no])
+    return overlaps / (np.bincount(text_no) + is_elected.sum() - overlaps)
+
+
+def jaccard_matrix(texts: pa.Array, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """The exact similarity of the shingle sets of every two texts."""
+    (shingle_no, text_no), n_texts = _shingle_sets(texts, width), len(texts)
     sizes, is_shared = np.bincount(text_no), np.bincount(shingle_no) > 1
     column, text_no = (np.cumsum(is_shared) - 1)[shingle_no[is_shared[shingle_no]]], text_no[is_shared[shingle_no]]
     overlaps, n_columns = np.zeros((n_texts, n_texts)), is_shared.sum()

@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reqsieve.llm import queries
+from reqsieve.llm import jaccard_join, queries
 from reqsieve.llm.jaccard_join import JaccardJoin, similarity_classes
 from reqsieve.llm.lsh_forest import DEPTH, LshForest
+from reqsieve.llm.near_copies import drop_near_copies
 from reqsieve.llm.shingles import jaccard_matrix, min_hashes
 from tests.llm.support import frame, odd_documents, prose, with_clashes, without_clashes
 from tests.support.tables import assert_rows, tuples
@@ -85,6 +86,33 @@ def test_crowds_chains_and_odd_rows_match_all_pairs(spark):
     assert_rows(kept, [*{(class_id,) for _, class_id, _ in brute_force(rows)}, (9_100,)])
 
 
+def test_close_copies_are_counted_without_meeting_each_other(spark, monkeypatch):
+    rng, tiles, sent = random.Random(4), jaccard_join._tiles, []
+
+    def counting_tiles(*arguments):
+        sent.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting_tiles)
+    story = prose(rng, 150)
+    rows = list(enumerate(edited(rng, story, 1 if n < 600 else 3) for n in range(605)))
+    found = similarity_classes(frame(spark, rows), JaccardJoin(block_texts=16))
+    assert_rows(found.select("doc_id", "class_id", "n_links"), brute_force(rows))
+    # Each text meets the few distant ones, instead of all 38 blocks.
+    assert sent[0] <= 3 * len(rows)
+
+
+def test_a_shortened_near_copy_is_known_by_its_original(spark):
+    rng = random.Random(5)
+    story, ending, other = prose(rng, 200), prose(rng, 10), prose(rng, 200)
+    originals = [(1, story), (2, f"{story}\n{ending}"), (3, f"{other}\n{ending}"), (4, story), *odd_documents()]
+    # Document 4 isn't what is left of its original, so only its own text counts.
+    rows = [(1, story), (2, ending), (3, other), (4, prose(rng, 50)), *odd_documents()]
+    kept = without_clashes(drop_near_copies(with_clashes(frame(spark, rows)), frame(spark, originals)))
+    odd_ones = [9_000, 9_003, 9_004, 9_005, 9_006, 9_100, 9_100, None]
+    assert_rows(kept.select(["doc_id"]), [(doc_id,) for doc_id in (1, 3, 4, *odd_ones)])
+
+
 def test_no_rows(spark):
     assert similarity_classes(frame(spark, [])).isEmpty()
 
