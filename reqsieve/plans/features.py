@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reqsieve.functions.structure import FEATURE_NAMES, structure_features
+from reqsieve.model.detector import saved_feature_space
 from reqsieve.model.features import FEATURE_SPACE_FILE, FeatureSpace, block_statistics, vector_parts, vector_summary
 from reqsieve.operators import profiles, sequences, terms
 from reqsieve.operators.curation import deduplicate, labelled
@@ -123,7 +124,7 @@ def vectorize_requests(spark: SparkSession, data_dir: str, model_dir: str | None
     if model_dir is None:
         with fitted.publish() as release:
             FeatureSpace.fit(spread(_documents(spark, data_dir))).save(spark, release.path(FEATURE_SPACE_FILE))
-    space = FeatureSpace.load(spark, fitted.require("the fitted features").path(FEATURE_SPACE_FILE))
+    space = saved_feature_space(fitted.require("the fitted features"))
     requests = spread(request_texts(read_table(spark, data_dir, "live_requests")))
     return space.with_features(requests).select("request_id", *vector_summary())
 

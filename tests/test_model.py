@@ -174,6 +174,11 @@ def test_batch_scoring_agrees_with_the_analysts(spark, sample):
     assert outcomes[True, True] > 9 * outcomes[True, False] and outcomes[False, False] > 5 * outcomes[False, True]
 
 
+def test_requests_are_vectorised_in_the_space_of_a_saved_detector(spark, hostile, model_dir):
+    from_its_features = plans.vectorize_requests(spark, hostile.dir, f"{model_dir}/features")
+    assert_rows(plans.vectorize_requests(spark, hostile.dir, model_dir), from_its_features)
+
+
 def test_the_threshold_changes_without_retraining(spark, hostile, model_dir):
     rows = records(plans.score_request_batch(spark, hostile.dir, model_dir, threshold=0.8))
     attacks = [row for row in rows if row.threat != "benign"]
