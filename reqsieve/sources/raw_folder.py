@@ -49,6 +49,7 @@ def _scan(reader: DataFrameReader, raw_dir: str, wanted: DataFrame, readable: st
     """The rows of the ``wanted`` files as far as they can be read, with ``kind``, ``file_id`` and a ``read_no``.
 
     The scan covers the innermost folder that holds them all, and only their extension if they all have the same.
+    ``readable`` is a condition that it applies before it opens a file.
     """
     extension = F.regexp_extract("path", r"\.\w+\z", 0)
     shared_extension = F.when(F.min(extension) == F.max(extension), F.min(extension)).otherwise("")
