@@ -1,43 +1,41 @@
 """Keep one of each group of near copies, even after the lines that they shared were removed from all but the first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsieve.llm.frames import carry, identity, is_first_repeat, restore, stage, text_of, with_texts
-from reqsieve.llm.jaccard_join import JaccardJoin, similarity_classes
-from reqsieve.operators.joins import narrow_to_keys
+from reqsieve.llm.frames import carry, identity, is_first_repeat, restore, stage, text_of
+from reqsieve.llm.jaccard_join import JaccardJoin, linked_documents
+from reqsieve.operators.joins import join_groups
 
 
-def _outlines(docs: DataFrame) -> DataFrame:
-    lines = F.transform(F.split(text_of(), "\n"), lambda line: F.xxhash64(line))
-    return docs.select("doc_id", identity().alias("doc"), lines.alias("lines")).dropna(subset="doc_id")
+def _line_hashes() -> Column:
+    return F.transform(F.split(text_of(), "\n"), lambda line: F.xxhash64(line))
 
 
-def _former_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    """The ``doc_id`` and original ``text`` of each document, its ``owner``, that has since lost lines."""
-    is_certain = (F.min("doc.text_hash") == F.max("doc.text_hash")).alias("is_certain")
-    before = _outlines(originals).groupBy("doc_id").agg(F.first(F.struct("doc", "lines")).alias("before"), is_certain)
-    is_shortened = (F.col("doc") != F.col("before.doc")) & (F.size(F.array_except("lines", "before.lines")) == 0)
-    shortened = _outlines(docs).join(before.where("is_certain"), "doc_id").where(is_shortened)
-    wanted = stage(shortened.select(F.col("doc").alias("owner"), "before.doc").distinct())
-    texts = narrow_to_keys(originals.select(identity().alias("doc"), "doc_id", "text"), wanted, wanted.count(), "doc")
-    return stage(with_texts(wanted, texts).select("owner", "doc_id", "text"))
+def _former_copies(docs: DataFrame, originals: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each ``doc`` whose original is in one class with the original of a document with a lower id."""
+    outlines = originals.select(identity().alias("doc"), _line_hashes().alias("former_lines"))
+    linked = outlines.join(linked_documents(originals, join), "doc")
+    before = linked.groupBy("doc.doc_id").agg(F.min(F.struct("doc", "leader", "former_lines")).alias("before"))
+    now = docs.select("doc_id", identity().alias("doc"), _line_hashes().alias("lines"))
+    descendants = now.join(before, "doc_id").where(F.size(F.array_except("lines", "before.former_lines")) == 0)
+    members = stage(descendants.select("doc", "before.leader"))
+    classes = stage(members.groupBy("leader").agg(F.min("doc.doc_id").alias("lowest"), F.count("*").alias("n_rows")))
+    return join_groups(members, classes, ["leader"], "n_rows", "doc").where("doc.doc_id > lowest").select("doc")
 
 
 def drop_near_copies(
     docs: DataFrame, originals: DataFrame | None = None, join: JaccardJoin = JaccardJoin()
 ) -> DataFrame:
-    """One row of each of the ``similarity_classes``, that with the lowest ``doc_id``.
+    """The rows that ``similarity_classes`` keeps, less those that were near copies of an earlier one to begin with.
 
-    A document that is what remains of the text with its id in ``originals``, less some lines, takes part with both
-    texts, and stays only if neither is in the class of a lower id. Null ids, and ids with several original texts,
-    have no original. Null, empty and blank texts are one class, texts of any length are compared whole, one of
-    repeated rows stays, and other columns pass through.
+    A document's original is the text with its ``doc_id`` in ``originals``, provided that it holds all the document's
+    lines. Of the documents whose originals are in one class, the lowest id stays. A null id has no original, and of
+    several linked originals with one id that with the lowest hash counts. Null, empty and blank texts are one class,
+    texts of any length are compared whole, one of repeated rows stays, and other columns pass through.
     """
-    versions = docs.select(identity().alias("owner"), "doc_id", "text")
+    unwanted = linked_documents(docs, join).where("doc != leader").select("doc")
     if originals is not None:
-        versions = versions.union(_former_texts(docs, originals))
-    stays = (F.bool_or("kept") & F.bool_and(F.col("class_id").eqNullSafe(F.col("doc_id")))).alias("stays")
-    verdicts = similarity_classes(versions, join).groupBy(F.col("owner").alias("doc")).agg(stays)
-    staying = with_texts(stage(verdicts.where("stays").select("doc")), carry(docs, doc=identity()))
+        unwanted = unwanted.union(_former_copies(docs, originals, join))
+    staying = carry(docs, doc=identity()).join(stage(unwanted).hint("shuffle_hash"), "doc", "left_anti")
     return restore(staying.withColumn("is_first", is_first_repeat("doc")).where("is_first"), docs)
