@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsieve.functions.labels import ATTACKS
-from reqsieve.functions.times import MINUTE_MICROS, period_start, utc_day
+from reqsieve.functions.times import MINUTE_MICROS, period_start
 from reqsieve.storage.incremental import KeyedTable
 from reqsieve.streaming.pairing import follow_paired
 from reqsieve.streaming.runner import StreamJob
