@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reqsieve.llm.frames import carry, identity, is_first_repeat, restore, stage, text_of
 from reqsieve.llm.jaccard_join import JaccardJoin, linked_documents
 from reqsieve.operators.joins import join_groups
+from reqsieve.storage.workspace import checkpoint, short_lived_scratch
 
 
 def _line_hashes() -> Column:
@@ -34,8 +35,10 @@ def drop_near_copies(
     several linked originals with one id that with the lowest hash counts. Null, empty and blank texts are one class,
     texts of any length are compared whole, one of repeated rows stays, and other columns pass through.
     """
-    unwanted = linked_documents(docs, join).where("doc != leader").select("doc")
+    with short_lived_scratch(docs.sparkSession):
+        unwanted = checkpoint(linked_documents(docs, join).where("doc != leader").select("doc"))
     if originals is not None:
-        unwanted = unwanted.union(_former_copies(docs, originals, join))
-    staying = carry(docs, doc=identity()).join(stage(unwanted).hint("shuffle_hash"), "doc", "left_anti")
+        with short_lived_scratch(docs.sparkSession):
+            unwanted = unwanted.union(checkpoint(_former_copies(docs, originals, join)))
+    staying = carry(docs, doc=identity()).join(unwanted.hint("shuffle_hash"), "doc", "left_anti")
     return restore(staying.withColumn("is_first", is_first_repeat("doc")).where("is_first"), docs)
