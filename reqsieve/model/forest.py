@@ -5,8 +5,11 @@ node. So the forest isn't grown in one fit. Each bag of bounded size gets a fit
 by side, and their trees are pooled into one ordinary Spark ML model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
+from itertools import chain, islice
+from operator import call
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -93,9 +96,7 @@ def _probabilities_only(trees: RandomForestClassificationModel) -> RandomForestC
     return trees.setRawPredictionCol("").setPredictionCol("")
 
 
-def grow_members(bags: Bags, settings: ForestSettings, n_trees: int | None = None) -> list["Forest"]:
-    """A small forest per bag. Together they have ``n_trees``, by default at least one for every bag."""
-    spark = bags.rows.sparkSession
+def _member_fits(bags: Bags, settings: ForestSettings, n_trees: int | None = None) -> list[Callable[[], "Forest"]]:
     shares = bags.share_out(n_trees or max(settings.trees, bags.layout.n_bags))
 
     def grow(bag_no: int) -> Forest:
@@ -112,7 +113,13 @@ def grow_members(bags: Bags, settings: ForestSettings, n_trees: int | None = Non
         rows = bags.bag(bag_no).select("*", class_index(label_number(), len(LABELS)))
         return Forest(_probabilities_only(learner.fit(rows)))
 
-    return map_concurrently(spark, grow, range(len(shares)), settings.fits_at_once(spark))
+    return [partial(grow, bag_no) for bag_no in range(len(shares))]
+
+
+def grow_members(bags: Bags, settings: ForestSettings, n_trees: int | None = None) -> list["Forest"]:
+    """A small forest per bag. Together they have ``n_trees``, by default at least one for every bag."""
+    spark = bags.rows.sparkSession
+    return map_concurrently(spark, call, _member_fits(bags, settings, n_trees), settings.fits_at_once(spark))
 
 
 @dataclass(frozen=True)
@@ -127,6 +134,15 @@ class Forest:
         """Balance a stored matrix of ``row_id``, ``label`` and ``features``, and grow a forest."""
         return cls.grow(training_bags(matrix, settings), settings)
 
+    @classmethod
+    def fit_together(cls, matrices: Sequence[DataFrame], settings: ForestSettings) -> list["Forest"]:
+        """``fit`` for each matrix. The bags of all wait in one queue, so no core idles while any is left."""
+        spark = matrices[0].sparkSession
+        drawn = map_concurrently(spark, partial(training_bags, settings=settings), matrices, len(matrices))
+        fits = [_member_fits(bags, settings) for bags in drawn]
+        members = iter(map_concurrently(spark, call, chain(*fits), settings.fits_at_once(spark)))
+        return [cls.pool(list(islice(members, len(own))), bags) for own, bags in zip(fits, drawn)]
+
     @classmethod
     def grow(cls, bags: Bags, settings: ForestSettings, n_trees: int | None = None) -> "Forest":
         """Grow a forest on bags that are already drawn."""

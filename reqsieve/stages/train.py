@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reqsieve.errors import MissingInputError
 from reqsieve.functions.decisions import PROBABILITIES
 from reqsieve.model.detector import Detector
-from reqsieve.model.experiments import SplitMatrix, out_of_fold
+from reqsieve.model.experiments import Folds, SplitMatrix
 from reqsieve.model.features import FEATURE_SPACE_FILE, FeatureSpace
 from reqsieve.model.forest import Forest, ForestSettings
 from reqsieve.operators.frames import spread
@@ -39,9 +39,10 @@ def train(
     matrix = _split_matrix(features, settings.seed)
     split = matrix.rows.select("row_id", "split")
     release.write_counted("split", split, buckets=buckets, rows_in=F.count("*"), rows_out=F.count("*"))
-    forest = Forest.fit(matrix.part(TRAIN), settings)
+    folds = Folds.of(matrix, settings.seed)
+    forest, *fold_forests = Forest.fit_together([matrix.part(TRAIN), *folds.training_sets()], settings)
     Detector(matrix.space, forest).save(release)
-    tested, validated = forest.predict_timed(spread(matrix.part(VAL, TEST))), out_of_fold(matrix, settings)
+    tested, validated = forest.predict_timed(spread(matrix.part(VAL, TEST))), folds.predict(fold_forests)
     predictions = tested.unionByName(validated, allowMissingColumns=True).withColumn(VERSION, F.lit(release.name))
     scores = release.write(
         "scores",

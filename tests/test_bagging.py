@@ -120,6 +120,18 @@ def test_a_forest_over_shards_is_as_good_as_a_single_one(matrix, sharded):
     assert pooled > max(whole - 0.015, 0.95)
 
 
+def test_forests_fitted_together_equal_those_fitted_in_turn(matrix):
+    def votes(forest):
+        tested = forest.predict(matrix.part("test")).drop("features")
+        return {row.row_id: probabilities(row) for row in records(tested)}
+
+    settings = ForestSettings(trees=3, max_depth=4, min_bags=2, max_rows_per_label=60)
+    parts = [matrix.part("train"), matrix.part("val")]
+    together = [votes(forest) for forest in Forest.fit_together(parts, settings)]
+    assert together == [votes(Forest.fit(part, replace(settings, concurrent_fits=1))) for part in parts]
+    assert together[0] != together[1]
+
+
 def test_out_of_bag_probabilities_are_those_of_the_other_bags_trees(matrix, sharded):
     (bags, members), training = sharded, matrix.part("train")
     homes = dict(tuples(bags.rows.select("row_id", "bag")))

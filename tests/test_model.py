@@ -250,16 +250,16 @@ def test_training_is_repeatable_and_works_with_a_class_absent(spark, hostile):
 
 
 def test_no_fold_is_seen_by_the_forest_that_predicts_it(spark, sample, monkeypatch, reports, out_dir):
-    fit, seen = Forest.fit, []
+    fit, seen = Forest.fit_together, []
 
-    def recording_fit(matrix, *arguments):
-        seen.append(frozenset(row.row_id for row in records(matrix.select("row_id"))))
-        return fit(matrix, *arguments)
+    def recording_fit(matrices, *arguments):
+        seen.extend({row.row_id for row in records(matrix.select("row_id"))} for matrix in matrices)
+        return fit(matrices, *arguments)
 
-    monkeypatch.setattr(Forest, "fit", recording_fit)
+    monkeypatch.setattr(Forest, "fit_together", recording_fit)
     rows = records(plans.cross_validate_forest(spark, sample.dir, SMALL, out_dir))
     assert_covers(rows, recorded(sample, "train"))
-    assert set(seen) == {frozenset(row.row_id for row in rows if row.fold != fold) for fold in (1, 2, 3)}
+    assert seen == [{row.row_id for row in rows if row.fold != fold} for fold in (1, 2, 3)]
     assert all(macro_f1(fold) > 0.93 for fold in grouped(rows, "fold").values())
     assert "metric='f1_macro'  mean=0.9" in reports.text
     assert [fold["fold"] for fold in Releases(spark, out_dir).latest().report["folds"]] == [1, 2, 3]
