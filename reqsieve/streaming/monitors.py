@@ -67,11 +67,11 @@ def monitor_false_alarms(job: StreamJob) -> DataFrame:
     daily = RunningCounts(job.releases("daily"), "day", "date", conditions)
 
     def handle(delivery: str, reviews: DataFrame) -> None:
-        scored = labelled(reviews).dropna(subset="threat").withColumn("day", utc_day("scored_at"))
+        scored = reviews.dropna(subset="threat").withColumn("day", utc_day("scored_at"))
         changed = ledger.upsert(delivery, scored, combine)
         moves = [{"verdict": F.col("label"), "sign": 1}, {"verdict": F.col("previous_label"), "sign": -1}]
         daily.add(delivery, changed.select("day", VERSION, allow, one_row_each(moves)), F.col("sign"))
 
-    follow_with_scores(job, job.stream("request_reviews"), handle)
+    follow_with_scores(job, labelled(job.stream("request_reviews")), handle)
     fpr = ratio("n_false", "n_benign")
     return daily.table.read().withColumns({"fpr": fpr, "alert": fpr > MAX_FALSE_POSITIVE_RATE})

@@ -2,8 +2,7 @@
 
 A stream-stream join would keep both sides for ever, or drop the late ones at a watermark. Here only a side that
 still waits for the other is kept. When the two meet they leave the state, and one bit stays behind by which later
-copies are known. State is kept per block of successive ids, so that those bits are packed and Python is called
-once per block instead of once per request.
+copies are known.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,39 +10,33 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from reqsieve.operators.traffic import DECISION_COLUMNS, with_decision
+from reqsieve.streaming.id_blocks import IdSet, packed_fields, unpacked_fields, with_block_state
 from reqsieve.streaming.runner import StreamJob
 
-BLOCK_BITS = 10
 PAIR_SCHEMA = "request_id long, request string, score string"
 STATE_SCHEMA = "paired binary, requests map<long, string>, scores map<long, string>"
-# Rows wait as JSON, which by default would lose the microseconds of their time stamps.
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def _without_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold copies ahead of the shuffle, so that an endlessly repeated request doesn't flood its block."""
-    return (batch.drop_duplicates(["request_id", "is_score"]) for batch in batches)
-
-
-def _bit(request_id: int) -> int:
-    return 1 << request_id % (1 << BLOCK_BITS)
+def _without_copies(batch: pd.DataFrame) -> pd.DataFrame:
+    return batch.drop_duplicates(["request_id", "is_score"])
 
 
 def _pair_block(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     packed, requests, scores = state.get if state.exists else (b"", {}, {})
-    paired, announced = int.from_bytes(packed), set(requests)
+    paired, announced = IdSet(packed), set(requests)
     for batch in batches:
         for request_id, is_score, fields in zip(batch["request_id"].tolist(), batch["is_score"], batch["fields"]):
-            if not paired & _bit(request_id):
+            if request_id not in paired:
                 (scores if is_score else requests).setdefault(request_id, fields)
-    complete = requests.keys() & scores.keys()
-    news = [(request_id, requests.pop(request_id), scores.pop(request_id)) for request_id in complete]
+    news = []
+    for request_id in requests.keys() & scores.keys():
+        news.append((request_id, requests.pop(request_id), scores.pop(request_id)))
+        paired.add(request_id)
     news += [(request_id, requests[request_id], None) for request_id in requests.keys() - announced]
-    paired |= sum(map(_bit, complete))
-    state.update((paired.to_bytes(-(-paired.bit_length() // 8)), requests, scores))
+    state.update((bytes(paired), requests, scores))
     if news:
         yield pd.DataFrame(news, columns=["request_id", "request", "score"])
 
@@ -54,33 +47,17 @@ def pair_with_scores(requests: DataFrame, scores: DataFrame) -> DataFrame:
     Copies count once on both sides. Each request comes exactly once with its score. If that isn't there by the
     end of the request's own batch, it comes once before with nulls in its place.
     """
-    sides = {"request": requests.drop("request_id").schema, "score": scores.drop("request_id").schema}
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        fields = F.to_json(F.struct(*sides[side].names), _EXACT_JSON).alias("fields")
-        return rows.select("request_id", F.lit(side == "score").alias("is_score"), fields).dropna()
-
-    arrivals = packed(requests, "request").union(packed(scores, "score"))
-    blocks = arrivals.mapInPandas(_without_copies, arrivals.schema).withColumn(
-        "block", F.shiftright("request_id", BLOCK_BITS)
+    sides = {"request": requests, "score": scores}
+    first, second = (
+        rows.select("request_id", F.lit(side == "score").alias("is_score"), packed_fields(rows)).dropna()
+        for side, rows in sides.items()
     )
-    pairs = blocks.groupBy("block").applyInPandasWithState(
-        _pair_block, PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    unpacked = pairs.withColumns({side: F.from_json(side, schema, _EXACT_JSON) for side, schema in sides.items()})
+    pairs = with_block_state(first.union(second), _without_copies, _pair_block, PAIR_SCHEMA, STATE_SCHEMA)
+    unpacked = pairs.withColumns({side: unpacked_fields(side, rows) for side, rows in sides.items()})
     return unpacked.select("request_id", "request.*", "score.*")
 
 
 def follow_paired(job: StreamJob, requests: DataFrame, handle: Callable[[str, DataFrame], object]) -> None:
     """Call ``handle(delivery, rows)`` with each batch of ``pair_with_scores`` for the deployed model's decisions."""
-
-    def handle_whole(delivery: str, rows: DataFrame) -> None:
-        try:
-            # Only reading a batch advances the state, so even one that is known from before a crash is read.
-            rows.persist().count()
-            handle(delivery, rows)
-        finally:
-            rows.unpersist()
-
     decisions = with_decision(job.stream("live_scores")).select(DECISION_COLUMNS)
-    job.follow(pair_with_scores(requests, decisions), handle_whole)
+    job.follow_stateful(pair_with_scores(requests, decisions), handle)

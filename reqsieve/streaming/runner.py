@@ -59,3 +59,16 @@ class StreamJob:
             .start()
             .awaitTermination()
         )
+
+    def follow_stateful(self, stream: DataFrame, handle: Callable[[str, DataFrame], object]) -> None:
+        """``follow`` for a stream with keyed state, whose batches must each be computed once and whole."""
+
+        def handle_whole(delivery: str, rows: DataFrame) -> None:
+            try:
+                # Only reading a batch advances the state, so even one that is known from before a crash is read.
+                rows.persist().count()
+                handle(delivery, rows)
+            finally:
+                rows.unpersist()
+
+        self.follow(stream, handle_whole)

@@ -1,42 +1,76 @@
 """Match a stream of reviews with the deployed model's scores, whichever of the two arrives first.
 
-A request may be reviewed again at any time, so its score is never done with. That is why the scores are kept in a
-table here, and not in the state that ``pairing`` uses for the requests themselves.
+A request may be reviewed again at any time, so its score is never done with and is kept in a table. A review that
+comes ahead of its score waits in Spark's keyed state, and leaves it with the batch that brings the score. Beyond
+that, the state has one bit per scored request.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from reqsieve.operators.traffic import DECISION_COLUMNS, with_decision
 from reqsieve.storage.incremental import AppendLog, nearby_ids
+from reqsieve.streaming.id_blocks import IdSet, packed_fields, unpacked_fields, with_block_state
 from reqsieve.streaming.runner import StreamJob
 
+REVIEW_ORDER = ["reviewed_micros", "review_id"]
+RELEASE_SCHEMA = "request_id long, is_score boolean, fields string"
+STATE_SCHEMA = "scored binary, waiting map<long, struct<reviewed_micros: long, review_id: long, fields: string>>"
 
-def follow_with_scores(job: StreamJob, stream: DataFrame, handle: Callable[[str, DataFrame], object]) -> None:
-    """Call ``handle(delivery, rows)`` with each batch of a stream, joined by ``request_id`` with its decisions.
 
-    Scores are read once, as a stream of their own, into a table in which a batch looks up only its requests.
-    A row without a score is handed over with null decisions and kept as pending. It is handed over again in
-    the batch that brings its score, however late that is.
+def _latest_only(batch: pd.DataFrame) -> pd.DataFrame:
+    return batch.sort_values(REVIEW_ORDER).drop_duplicates(["request_id", "is_score"], keep="last")
+
+
+def _release_block(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The scores that are new, and the latest waiting review of each request that has a score by now."""
+    packed, waiting = state.get if state.exists else (b"", {})
+    scored, released = IdSet(packed), []
+    for batch in batches:
+        for arrival in batch.itertuples():
+            request_id = arrival.request_id
+            if not arrival.is_score:
+                review = arrival.reviewed_micros, arrival.review_id, arrival.fields
+                waiting[request_id] = max(waiting.get(request_id, review), review)
+            elif request_id not in scored:
+                released.append((request_id, True, arrival.fields))
+                scored.add(request_id)
+    ready = [request_id for request_id in waiting if request_id in scored]
+    released += [(request_id, False, waiting.pop(request_id)[-1]) for request_id in ready]
+    state.update((bytes(scored), waiting))
+    if released:
+        yield pd.DataFrame(released, columns=["request_id", "is_score", "fields"])
+
+
+def follow_with_scores(job: StreamJob, reviews: DataFrame, handle: Callable[[str, DataFrame], object]) -> None:
+    """Call ``handle(delivery, rows)`` with batches of a stream of reviews, joined with their requests' decisions.
+
+    A review is handed over once, as soon as its score is there, however late that is. Of the reviews of one request
+    that become due together only the latest is, by ``reviewed_at`` and then ``review_id``. Copies of a score count
+    once, and a batch looks up only its own requests in the table of scores.
     """
-    sides = {"score": with_decision(job.stream("live_scores")).select(DECISION_COLUMNS), "row": stream}
-    scores, pending = (
-        AppendLog(job.releases(table), side.schema.toDDL(), ["request_id"], bucket_by=nearby_ids("request_id"))
-        for table, side in zip(("scores", "pending"), sides.values())
+    decisions = with_decision(job.stream("live_scores")).select(DECISION_COLUMNS)
+    scores = AppendLog(
+        job.releases("scores"), decisions.schema.toDDL(), ["request_id"], bucket_by=nearby_ids("request_id")
     )
 
-    def match(delivery: str, batch: DataFrame) -> None:
-        arrived_scores, rows = (batch.dropna(subset=side).select(f"{side}.*") for side in sides)
-        new_scores = scores.append_new(delivery, arrived_scores)
-        overdue = pending.matching(new_scores).join(new_scores, "request_id")
-        current = rows.join(scores.matching(rows), "request_id", "left").persist()
-        try:
-            pending.append(current.where(F.isnull("scored_at")).select(rows.columns), delivery)
-            handle(delivery, current.unionByName(overdue))
-        finally:
-            current.unpersist()
-
-    first, second = (rows.select(F.struct("*").alias(side)) for side, rows in sides.items())
-    job.follow(first.unionByName(second, allowMissingColumns=True), match)
+    def arriving(rows: DataFrame, is_score: bool) -> DataFrame:
+        order = [F.lit(0), F.lit(0)] if is_score else [F.unix_micros(F.to_timestamp("reviewed_at")), "review_id"]
+        columns = "request_id", F.lit(is_score), *order, packed_fields(rows)
+        return rows.select(*columns).toDF("request_id", "is_score", *REVIEW_ORDER, "fields")
+
+    def match(delivery: str, released: DataFrame) -> None:
+        def side(rows: DataFrame, is_score: bool) -> DataFrame:
+            own = released.where(F.col("is_score") == is_score)
+            return own.withColumn("fields", unpacked_fields("fields", rows)).select("request_id", "fields.*")
+
+        scores.append(side(decisions, is_score=True), delivery)
+        due = side(reviews, is_score=False)
+        handle(delivery, due.join(scores.matching(due), "request_id"))
+
+    arrivals = arriving(reviews, is_score=False).union(arriving(decisions, is_score=True))
+    job.follow_stateful(with_block_state(arrivals, _latest_only, _release_block, RELEASE_SCHEMA, STATE_SCHEMA), match)

@@ -71,6 +71,28 @@ def test_a_request_leaves_the_state_when_it_meets_its_score(spark, folder, out_d
     assert deliver([], [1]) == ([(n, "error") for n in (far, 1, 2, 3)], set(), set())
 
 
+def test_only_the_latest_review_waits_and_only_until_its_score_comes(spark, folder, out_dir):
+    blocking = {"scored_at": START, "model_version": "v", "probabilities": {"sqli": 1.0, "xss": 0.0, "benign": 0.0}}
+
+    def review(review_id, request_id, label, microseconds=0):
+        reviewed_at = START + timedelta(microseconds=microseconds)
+        return {"review_id": review_id, "request_id": request_id, "label": label, "reviewed_at": reviewed_at}
+
+    def deliver(reviews, score_ids):
+        folder.add(request_reviews=reviews, live_scores=[blocking | {"request_id": n} for n in score_ids])
+        counts = plans.stream_fpr_monitor(spark, folder.dir, out_dir).select("n_false", "n_attacks")
+        blocks = spark.read.format("statestore").load(f"{out_dir}/checkpoint").select("value.groupState.*").collect()
+        return tuples(counts), {n: held.review_id for block in blocks for n, held in block.waiting.items()}
+
+    # Ids this large differ only as long as they never pass through a float.
+    far = (1 << 62) + 1
+    first = [review(1, 1, "benign"), review(2, 2, "sqli", 1), review(far, far, "xss"), review(far + 1, far, "benign")]
+    assert deliver(first, [1]) == ([(1, 0)], {2: 2, far: far + 1})
+    assert deliver([review(3, 2, "benign"), review(4, 2, "unsure", 2)], [1]) == ([(1, 0)], {2: 2, far: far + 1})
+    assert deliver([], [2, far, far]) == ([(2, 1)], {})
+    assert deliver([review(5, 1, "xss", 1)], [2]) == ([(1, 2)], {})
+
+
 def test_scratch_tables_end_with_their_batch(spark, hostile, out_dir):
     earlier, made = materialize(spark.range(3)), []
     job = StreamJob(spark, hostile.dir, out_dir)
