@@ -10,6 +10,18 @@ MIN_ROWS_PER_SALT = 16
 SALTS_PER_PARTITION = 2
 MAX_SALTED_KEYS = 100_000
 MAX_BROADCAST_KEYS = 4_000_000
+# A task's hash table can't spill. This many narrow rows take about 100 MB.
+MAX_HASHED_ROWS_PER_TASK = 500_000
+
+
+def shuffled(side: DataFrame, at_most_rows: int) -> DataFrame:
+    """Mark the narrow side of a join that grows with the data, so that it is never broadcast on an estimate.
+
+    It is hashed if a partition's share of its rows fits in memory, which spares the other side a sort.
+    Beyond that both sides are sorted, which can spill.
+    """
+    fits = at_most_rows <= MAX_HASHED_ROWS_PER_TASK * shuffle_partitions(side.sparkSession)
+    return side.hint("shuffle_hash" if fits else "merge")
 
 
 def narrow_to_keys(large: DataFrame, wanted: DataFrame, n_wanted: int, *key: Column | str) -> DataFrame:
@@ -74,4 +86,4 @@ def join_groups(
     with more than its ``fair_share`` of the rows is salted, so few keys are, however large the input.
     """
     dealt, repeated = _salted_sides(rows, groups, on, size, row_key, rows_per_salt or fair_share(groups, size))
-    return dealt.join(repeated.hint("shuffle_hash"), [*on, "salt"]).drop("salt")
+    return dealt.join(shuffled(repeated, groups.count()), [*on, "salt"]).drop("salt")

@@ -68,6 +68,17 @@ def test_a_key_with_half_of_the_rows_is_joined_in_many_tasks(spark):
     assert max(Counter(partition for *_, partition in joined).values()) < 2_000
 
 
+@pytest.mark.parametrize(("n_groups", "strategy"), [(80, "ShuffledHashJoin"), (81, "SortMergeJoin")])
+def test_groups_are_hashed_only_while_they_fit_the_tasks(spark, monkeypatch, capsys, n_groups, strategy):
+    monkeypatch.setattr("reqsieve.operators.joins.MAX_HASHED_ROWS_PER_TASK", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    rows = session.range(3 * n_groups).withColumn("key", F.col("id") % n_groups)
+    joined = join_groups(rows, rows.groupBy("key").count(), ["key"], "count", "id").select("id", "count")
+    assert set(re.findall("ShuffledHashJoin|SortMergeJoin", plan_of(joined, capsys))) == {strategy}
+    assert_rows(joined, [(n, 3) for n in range(3 * n_groups)])
+
+
 @pytest.mark.parametrize("job", [plans.variant_families, plans.merge_new_collections])
 def test_a_result_survives_the_loss_of_everything_that_executors_hold(spark, hostile, job):
     result = job(spark, hostile.dir)
