@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from reqsieve.functions.text import or_empty
+from reqsieve.operators.joins import shuffled
 from reqsieve.storage.workspace import materialize
 
 IDENTITY_TYPE = "struct<doc_id: long, text_hash: long>"
@@ -24,11 +25,11 @@ def identity() -> Column:
 
 
 def with_texts(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Join findings with whole documents on ``doc``, their ``identity``, without sorting the documents.
+    """Join findings, at most one per document, with whole documents on ``doc``, their ``identity``.
 
-    The findings grow with the corpus, so they are never broadcast on the strength of an estimate.
+    The documents are only sorted if there are too many of them to hash their findings.
     """
-    return texts.join(found.hint("shuffle_hash"), "doc")
+    return texts.join(shuffled(found, texts.count()), "doc")
 
 
 def is_first_repeat(key: str) -> Column:

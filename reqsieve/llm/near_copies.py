@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reqsieve.llm.frames import carry, identity, is_first_repeat, restore, stage, text_of
 from reqsieve.llm.jaccard_join import JaccardJoin, linked_documents
-from reqsieve.operators.joins import join_groups
+from reqsieve.operators.joins import join_groups, shuffled
 from reqsieve.storage.workspace import checkpoint, short_lived_scratch
 
 
@@ -40,5 +40,5 @@ def drop_near_copies(
     if originals is not None:
         with short_lived_scratch(docs.sparkSession):
             unwanted = unwanted.union(checkpoint(_former_copies(docs, originals, join)))
-    staying = carry(docs, doc=identity()).join(unwanted.hint("shuffle_hash"), "doc", "left_anti")
+    staying = carry(docs, doc=identity()).join(shuffled(unwanted, unwanted.count()), "doc", "left_anti")
     return restore(staying.withColumn("is_first", is_first_repeat("doc")).where("is_first"), docs)
