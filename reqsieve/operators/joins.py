@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsieve.operators.frames import shuffle_partitions
+from reqsieve.operators.frames import constant, shuffle_partitions
 
 ROWS_PER_SALT = 500_000
 MIN_ROWS_PER_SALT = 16
@@ -36,26 +36,21 @@ def narrow_to_keys(large: DataFrame, wanted: DataFrame, n_wanted: int, *key: Col
     return large.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
 
 
-def _salted_sides(
-    rows: DataFrame, lookup: DataFrame, on: list[str], size: str, row_key: str, rows_per_salt: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``rows``, each with one ``salt``, and the ``lookup`` rows with every salt of their key."""
-    key_hash = F.xxhash64(*on).alias("key_hash")
-    largest = (
+def _largest_keys(lookup: DataFrame, on: list[str], size: str, rows_per_salt: int) -> DataFrame:
+    """The ``key_hash`` and ``n_salts`` of at most ``MAX_SALTED_KEYS`` keys that need several salts, largest first."""
+    return (
         lookup.where(F.col(size) > rows_per_salt)
-        .groupBy(key_hash)
+        .groupBy(F.xxhash64(*on).alias("key_hash"))
         .agg(F.ceil(F.max(size) / rows_per_salt).alias("n_salts"))
         .orderBy(F.desc("n_salts"), "key_hash")
         .limit(MAX_SALTED_KEYS)
     )
-    n_salts = F.coalesce("n_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(largest), "key_hash", "left")
-        return marked.select(*side.columns, salt.alias("salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(row_key), n_salts))
-    return dealt, salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+def _salts(n_salts: Column, row_key: str) -> tuple[Column, Column]:
+    """One ``salt`` for a row, and a generator of every ``salt`` of its key."""
+    one, every = F.pmod(F.xxhash64(row_key), n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return one.alias("salt"), every.alias("salt")
 
 
 def join_salted(
@@ -67,8 +62,14 @@ def join_salted(
     lookup row is repeated for each. Every other key joins with salt 0, so the limit on salted keys
     only bounds the broadcast and never changes the result.
     """
-    dealt, repeated = _salted_sides(rows, lookup, on, size, row_key, rows_per_salt)
-    return dealt.join(repeated, [*on, "salt"]).drop("salt")
+    largest = F.broadcast(_largest_keys(lookup, on, size, rows_per_salt))
+    one, every = _salts(F.coalesce("n_salts", F.lit(1)), row_key)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", F.xxhash64(*on).alias("key_hash")).join(largest, "key_hash", "left")
+        return marked.select(*side.columns, salt)
+
+    return salted(rows, one).join(salted(lookup, every), [*on, "salt"]).drop("salt")
 
 
 def fair_share(groups: DataFrame, size: str) -> int:
@@ -83,7 +84,13 @@ def join_groups(
     """``join_salted`` with narrow, stored aggregates of the ``rows``, which grow with them and so are shuffled.
 
     Adaptive execution can't split a join that directly follows an aggregation on its key. Here any key
-    with more than its ``fair_share`` of the rows is salted, so few keys are, however large the input.
+    with more than its ``fair_share`` of the rows is salted. Those are a few per partition however large the
+    input, so their hashes go into the plan as constants and neither side needs a join to find its salts.
     """
-    dealt, repeated = _salted_sides(rows, groups, on, size, row_key, rows_per_salt or fair_share(groups, size))
-    return dealt.join(shuffled(repeated, groups.count()), [*on, "salt"]).drop("salt")
+    key_hash, n_salts = F.xxhash64(*on), F.lit(1).cast("long")
+    if largest := dict(_largest_keys(groups, on, size, rows_per_salt or fair_share(groups, size)).collect()):
+        hashes, counts = (constant(list(part), "array<long>") for part in (largest, largest.values()))
+        own_count = F.get(counts, F.array_position(hashes, key_hash).cast("int") - 1)
+        n_salts = F.when(key_hash.isin(list(largest)), own_count).otherwise(n_salts)
+    one, every = _salts(n_salts, row_key)
+    return rows.select("*", one).join(shuffled(groups.select("*", every), groups.count()), [*on, "salt"]).drop("salt")
