@@ -9,6 +9,9 @@ has there and what it is connected to. No pair meets in more than one tile, so c
 A home of several blocks is first measured against a pivot, the shingles that most of its texts hold. Jaccard
 distance is a metric, so the texts within half the allowed distance of the pivot, its *core*, are all linked. They
 are counted without meeting, and a million close copies take linear work.
+
+Tiles are verified in waves that each shuffle about as many bytes as the distinct texts have, so the executors' disks
+never hold all the journeys of a crowd at once.
 """
 
 from dataclasses import dataclass
@@ -24,6 +27,7 @@ from reqsieve.llm.shingles import SHINGLE_WORDS, jaccard_matrix, similarity_to_m
 from reqsieve.operators.components import connected_components
 from reqsieve.operators.frames import shuffle_partitions
 from reqsieve.operators.joins import fair_share, join_groups
+from reqsieve.storage.workspace import read_together
 
 BUCKET = ["tree", "prefix"]
 NO_CORE = -1
@@ -35,13 +39,14 @@ MIN_BLOCK_TEXTS = 64
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """What counts as similar, and how it is searched. The size of a block only shapes the work."""
+    """What counts as similar, and how it is searched. The sizes of blocks and waves only shape the work."""
 
     threshold: float = 0.8
     shingle_words: int = SHINGLE_WORDS
     forest: LshForest = LshForest()
     block_texts: int = 512
     block_bytes: int = 2 << 20
+    min_wave_bytes: int = 64 << 20
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
@@ -74,6 +79,10 @@ def _earliest(doc: str) -> Column:
     return F.min_by(doc, F.struct(F.col(doc)["doc_id"].isNull(), doc))
 
 
+def _total_bytes(nodes: DataFrame) -> int:
+    return nodes.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
+
+
 def _dealt(nodes: DataFrame, group: list[str]) -> DataFrame:
     """Deal the stored nodes of each group by their ``load`` into ``n_blocks`` blocks; adds the ``block_no``."""
     n_blocks = F.ceil(F.sum(F.col("load").cast("decimal(18, 9)"))).cast("long").alias("n_blocks")
@@ -112,16 +121,34 @@ def _links_in_cores(members: DataFrame) -> DataFrame:
     return join_groups(members, cores, ["core"], "n_nodes", "node").selectExpr("node", "n_rows - copies", "root")
 
 
-def _tiles(residents: DataFrame, blocks: DataFrame, candidates: DataFrame, nodes_per_salt: int) -> DataFrame:
-    """Each text once for every block that it shares a bucket with, except those of its own core."""
-    blocks = blocks.select("node", "core", F.xxhash64("home", "core", "block_no").alias("block"))
+def _visits(blocks: DataFrame, candidates: DataFrame, nodes_per_salt: int) -> DataFrame:
+    """A node's ``tile`` with every block that it shares a bucket with, except those of its own core."""
+    blocks = blocks.select("node", "n_bytes", "core", F.xxhash64("home", "core", "block_no").alias("block"))
     placed, key = candidates.join(blocks, "node"), [*BUCKET, "core"]
     hosts = stage(placed.selectExpr(*BUCKET, "n_nodes", "core AS host_core", "block AS other").distinct())
     guests = hosts.selectExpr(*BUCKET, "host_core AS core").distinct()
     invited = stage(hosts.join(guests, BUCKET).where(f"core = {NO_CORE} OR core != host_core"))
-    visits = join_groups(placed.select(*key, "node", "block"), invited, key, "n_nodes", "node", nodes_per_salt)
-    visiting = residents.join(visits.select("node", "block", "other").distinct(), "node")
-    return visiting.select(F.sort_array(F.array("block", "other")).alias("tile"), "node", "block", "copies", "text")
+    visitors = placed.select(*key, "node", "n_bytes", "block")
+    visits = join_groups(visitors, invited, key, "n_nodes", "node", nodes_per_salt)
+    tile = F.sort_array(F.array("block", "other")).alias("tile")
+    return visits.select("node", "n_bytes", "block", "other").distinct().select(tile, "node", "n_bytes", "block")
+
+
+def _verified(residents: DataFrame, visits: DataFrame, wave_bytes: int, join: JaccardJoin) -> DataFrame:
+    """The stored output of ``verify`` for every tile. A wave's shuffle files are freed before the next starts."""
+    n_waves = max(-(-_total_bytes(visits) // wave_bytes), 1)
+
+    def wave(wave_no: int) -> DataFrame:
+        due = visits.where(F.pmod(F.xxhash64("tile"), F.lit(n_waves)) == wave_no).drop("n_bytes")
+        return stage(
+            residents.select("node", "copies", "text")
+            .join(due, "node")
+            .repartition(shuffle_partitions(visits.sparkSession), "tile")
+            .groupBy("tile")
+            .applyInArrow(lambda members: join.verify(members), "node long, n_links long, root long")
+        )
+
+    return read_together([wave(wave_no) for wave_no in range(n_waves)])
 
 
 def _links(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -134,17 +161,13 @@ def _links(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     residents = stage(with_texts(_homes(candidates, nodes, join), texts).dropDuplicates(["doc"]).drop("doc"))
 
     def verified(blocks: DataFrame) -> DataFrame:
-        return (
-            _tiles(residents, blocks, candidates, nodes_per_salt)
-            .repartition(shuffle_partitions(texts.sparkSession), "tile")
-            .groupBy("tile")
-            .applyInArrow(lambda members: join.verify(members), "node long, n_links long, root long")
-        )
+        visits = stage(_visits(blocks, candidates, nodes_per_salt))
+        return _verified(residents, visits, max(_total_bytes(nodes), join.min_wave_bytes), join)
 
     if (crowds := residents.where("n_blocks > 1")).isEmpty():
         return verified(residents.withColumn("core", F.lit(NO_CORE).cast("long")))
     members = stage(_cores(crowds, join))
-    divided = residents.select("node", "home", "load").join(members.select("node", "core"), "node", "left")
+    divided = residents.select("node", "n_bytes", "home", "load").join(members.select("node", "core"), "node", "left")
     blocks = stage(_dealt(stage(divided.fillna({"core": NO_CORE})), ["home", "core"]))
     return verified(blocks).union(_links_in_cores(members))
 

@@ -87,13 +87,13 @@ def test_crowds_chains_and_odd_rows_match_all_pairs(spark):
 
 
 def test_close_copies_are_counted_without_meeting_each_other(spark, monkeypatch):
-    rng, tiles, sent = random.Random(4), jaccard_join._tiles, []
+    rng, tiles, sent = random.Random(4), jaccard_join._visits, []
 
     def counting_tiles(*arguments):
         sent.append(tiles(*arguments).count())
         return tiles(*arguments)
 
-    monkeypatch.setattr(jaccard_join, "_tiles", counting_tiles)
+    monkeypatch.setattr(jaccard_join, "_visits", counting_tiles)
     story = prose(rng, 150)
     rows = list(enumerate(edited(rng, story, 1 if n < 600 else 3) for n in range(605)))
     found = similarity_classes(frame(spark, rows), JaccardJoin(block_texts=16))
@@ -102,6 +102,21 @@ def test_close_copies_are_counted_without_meeting_each_other(spark, monkeypatch)
     assert sent[0] <= 3 * len(rows)
 
 
+def test_a_loose_crowd_is_verified_in_waves_without_losing_a_link(spark, monkeypatch):
+    rng, read, n_waves = random.Random(6), jaccard_join.read_together, []
+
+    def counting_read(waves):
+        n_waves.append(len(waves))
+        return read(waves)
+
+    monkeypatch.setattr(jaccard_join, "read_together", counting_read)
+    story = prose(rng, 80)
+    rows = [(n, edited(rng, story, 2)) for n in range(48)]
+    found = similarity_classes(frame(spark, rows), JaccardJoin(block_texts=16, min_wave_bytes=1))
+    assert_rows(found.select("doc_id", "class_id", "n_links"), brute_force(rows))
+    assert n_waves[0] > 1 and any(n_links for *_, n_links in brute_force(rows))
+
+
 def test_a_shortened_near_copy_is_known_by_its_original(spark):
     rng = random.Random(5)
     story, ending, other = prose(rng, 200), prose(rng, 10), prose(rng, 200)
