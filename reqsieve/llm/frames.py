@@ -1,6 +1,9 @@
 """How the operators read a document, store a step and keep clear of the caller's columns."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -56,12 +59,18 @@ def restore(worked: DataFrame, rows: DataFrame, **results: Column) -> DataFrame:
     return worked.select(*own, *named.values())
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """``materialize``, freeing the executors' disks of the shuffle files that the stored table supersedes."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, every action frees the executors' disks of its shuffle files as it ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """``materialize``, without leaving the shuffle files behind that the stored table supersedes."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)

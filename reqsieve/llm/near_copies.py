@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsieve.llm.frames import carry, identity, is_first_repeat, restore, stage, text_of
+from reqsieve.llm.frames import carry, freeing_shuffles, identity, is_first_repeat, restore, stage, text_of
 from reqsieve.llm.jaccard_join import JaccardJoin, linked_documents
 from reqsieve.operators.joins import join_groups, shuffled
 from reqsieve.storage.workspace import checkpoint, short_lived_scratch
@@ -35,10 +35,11 @@ def drop_near_copies(
     several linked originals with one id that with the lowest hash counts. Null, empty and blank texts are one class,
     texts of any length are compared whole, one of repeated rows stays, and other columns pass through.
     """
-    with short_lived_scratch(docs.sparkSession):
+    spark = docs.sparkSession
+    with short_lived_scratch(spark), freeing_shuffles(spark):
         unwanted = checkpoint(linked_documents(docs, join).where("doc != leader").select("doc"))
     if originals is not None:
-        with short_lived_scratch(docs.sparkSession):
+        with short_lived_scratch(spark), freeing_shuffles(spark):
             unwanted = unwanted.union(checkpoint(_former_copies(docs, originals, join)))
     staying = carry(docs, doc=identity()).join(shuffled(unwanted, unwanted.count()), "doc", "left_anti")
     return restore(staying.withColumn("is_first", is_first_repeat("doc")).where("is_first"), docs)
