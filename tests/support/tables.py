@@ -2,6 +2,7 @@
 
 import math
 import uuid
+import uuid
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
@@ -103,3 +104,14 @@ def without_broadcasts(spark: SparkSession) -> SparkSession:
 def assert_joins_in_place(result: DataFrame) -> None:
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan, plan
+
+
+def count_jobs(spark, work):
+    """How many Spark jobs ``work()`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
