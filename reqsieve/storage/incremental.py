@@ -3,8 +3,8 @@
 A delivery writes only the rows that it adds or changes, as a release tagged with its name. The
 table is the union of those parts, in which a key's newest row wins.
 
-Each part is divided by a hash of the key into as many buckets as its size calls for. A delivery
-reads only the buckets that its own keys fall into.
+Each part is divided by a hash of the key into as many buckets as its largest partition calls for.
+A delivery reads only the buckets that its own keys fall into.
 """
 
 from collections.abc import Callable, Sequence
@@ -78,7 +78,7 @@ class _PartedTable:
     def append(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Store rows without looking at their keys, unless a ``delivery`` of that name is known."""
         if delivery is None or self.releases.latest(delivery) is None:
-            self._add_part(delivery or "append", rows, rows.count())
+            self._add_part(delivery or "append", rows, self._largest_partition(rows))
 
     def apply(
         self, delivery: str, incoming: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame], **counts: Column
@@ -90,12 +90,18 @@ class _PartedTable:
         release = self.releases.latest(delivery)
         if release is None:
             try:
-                n_rows = incoming.persist().count()
+                n_rows = self._largest_partition(incoming.persist())
                 release = self._add_part(delivery, change(incoming, self.matching(incoming)), n_rows, **counts)
             finally:
                 incoming.unpersist()
         return self._read_part({"path": f"{release.name}/changes"})
 
+    def _largest_partition(self, rows: DataFrame) -> int:
+        """Its number of rows. Every partition has all buckets, so sizing them by the whole would make tiny files."""
+        if not self.partition_by:
+            return rows.count()
+        return rows.groupBy(*self.partition_by).count().agg(F.zeroifnull(F.max("count"))).first()[0]
+
     def _add_part(self, delivery: str, rows: DataFrame, n_expected: int, **counts: Column) -> Release:
         parts = self._parts()
         with self.releases.publish(delivery) as release:
@@ -106,10 +112,12 @@ class _PartedTable:
 
     def _compact(self, parts: list[dict], release: Release) -> list[dict]:
         kept, newest = parts[:-PARTS_PER_GENERATION], parts[-PARTS_PER_GENERATION:]
-        generation, n_rows = newest[-1]["generation"] + 1, sum(part["rows"] for part in newest)
+        generation = newest[-1]["generation"] + 1
         if len(newest) < PARTS_PER_GENERATION or newest[0]["generation"] != generation - 1:
             return parts
-        name = f"generation_{generation}"
+        name, n_rows = f"generation_{generation}", sum(part["rows"] for part in newest)
+        if self.partition_by and n_rows >= ROWS_PER_BUCKET:
+            n_rows = self._largest_partition(reduce(DataFrame.unionByName, map(self._read_part, newest)))
         merged = self._write_part(release, name, self._rows_of(newest), n_rows, **{name: F.count("*")})
         return self._compact([*kept, merged | {"generation": generation, "rows": release.report[name]}], release)
 

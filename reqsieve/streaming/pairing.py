@@ -16,6 +16,7 @@ from reqsieve.operators.traffic import DECISION_COLUMNS, with_decision
 from reqsieve.streaming.id_blocks import IdSet, packed_fields, unpacked_fields, with_block_state
 from reqsieve.streaming.runner import StreamJob
 
+ARRIVAL_COLUMNS = ("request_id", "is_score", "fields")
 PAIR_SCHEMA = "request_id long, request string, score string"
 STATE_SCHEMA = "paired binary, requests map<long, string>, scores map<long, string>"
 
@@ -28,7 +29,7 @@ def _pair_block(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     packed, requests, scores = state.get if state.exists else (b"", {}, {})
     paired, announced = IdSet(packed), set(requests)
     for batch in batches:
-        for request_id, is_score, fields in zip(batch["request_id"].tolist(), batch["is_score"], batch["fields"]):
+        for request_id, is_score, fields in zip(*(batch[name].tolist() for name in ARRIVAL_COLUMNS)):
             if request_id not in paired:
                 (scores if is_score else requests).setdefault(request_id, fields)
     news = []

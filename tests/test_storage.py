@@ -75,6 +75,19 @@ def test_a_delivery_to_a_table_keyed_by_text_reads_only_its_buckets(spark, out_d
     assert_rows(table.upsert("one", texts.where("text = 'text 7'"), total), [("text 7", 2)])
 
 
+def test_many_small_days_are_not_split_into_buckets(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 20)
+    monkeypatch.setattr(incremental, "PARTS_PER_GENERATION", 2)
+    log = AppendLog(Releases(spark, out_dir), "id long, day int", ["id"], ["day"])
+    rows = spark.range(150).selectExpr("id", "int(id % 5) AS day")
+    log.append(rows.where("id < 75"), "first")
+    log.append_new("second", rows.where("id >= 70"))
+    assert {folder.name for folder in Path(out_dir).glob("*/changes/day=*/bucket=*")} == {"bucket=0"}
+    assert len(list(Path(out_dir).glob("*/generation_1/day=*/bucket=*"))) == 5 * 2
+    assert_rows(log.read(), rows)
+    assert log.append_new("again", rows).isEmpty()
+
+
 def test_finding_a_release_does_not_list_the_history(spark, out_dir):
     releases = Releases(spark, out_dir)
     for number in range(1, 71):
