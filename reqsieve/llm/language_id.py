@@ -24,7 +24,7 @@ from reqsieve.llm.arrays import BASE, rows_as_lists, utf8_bytes
 from reqsieve.llm.frames import DOCUMENTS_PER_SALT, carry, restore, row_hash, stage, text_of
 from reqsieve.llm.html_lines import CHROME, page_lines
 from reqsieve.llm.urls import domain_of, suffix_of
-from reqsieve.operators.batches import in_slices
+from reqsieve.operators.batches import in_slices, small_batches
 from reqsieve.operators.frames import collect_at_most, constant, let, with_computed
 from reqsieve.operators.joins import fair_share, join_groups, join_salted
 
@@ -83,7 +83,9 @@ class TextModel:
         counts = rows.mapInArrow(_count_trigrams, "lang string, bucket long, n long")
         totals = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
         cells = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("cells"))
-        known = sorted(collect_at_most(cells.select("lang", "cells.bucket", "cells.n"), MAX_LANGUAGES, "languages"))
+        per_language = cells.select("lang", "cells.bucket", "cells.n")
+        with small_batches(labelled.sparkSession):
+            known = sorted(collect_at_most(per_language, MAX_LANGUAGES, "languages"))
         shares = np.zeros((len(known), N_BUCKETS))
         for number, (_, buckets, n) in enumerate(known):
             shares[number, buckets] = np.array(n) / sum(n)

@@ -23,6 +23,7 @@ from reqsieve.llm.quality_rules import COUNTS, apply_quality_rules
 from reqsieve.llm.token_counts import count_pieces
 from reqsieve.llm.toxicity import ToxicityModel
 from reqsieve.llm.urls import host_of
+from reqsieve.operators.batches import small_batches
 from reqsieve.operators.frames import constant, spread
 from reqsieve.storage import files
 
@@ -86,10 +87,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, pages = (spread(read_table(spark, data_dir, name)) for name in ("documents", "pages"))
     model = TextModel.fit(docs)
     markup = content_text("html").alias("text"), declared_language("html").alias("declared")
-    texts = docs.select("doc_id", "text", F.col("source").alias("host")).unionByName(
-        stage(pages.select("page_id", *markup, host_of(F.col("url")).alias("host"))), allowMissingColumns=True
-    )
-    scored = stage(texts.withColumn("logs", model.log_likelihoods("text")).drop("text"))
+    with small_batches(spark):
+        texts = docs.select("doc_id", "text", F.col("source").alias("host")).unionByName(
+            stage(pages.select("page_id", *markup, host_of(F.col("url")).alias("host"))), allowMissingColumns=True
+        )
+        scored = stage(texts.withColumn("logs", model.log_likelihoods("text")).drop("text"))
     identified = identify_languages(scored, model, F.col("logs"), F.col("declared"), F.col("host"))
     return identified.select("doc_id", "page_id", "language", "confidence", "text_language", "declared", "kept")
 

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from reqsieve.llm import queries
 from reqsieve.llm.frames import DOCUMENTS_PER_SALT
 from reqsieve.llm.language_id import N_BUCKETS, Fusion, TextModel, declared_language, identify_languages
 from reqsieve.llm.urls import domain_of, host_of, path_of, suffix_of
+from reqsieve.operators.batches import BATCH_BYTES_SETTING, SLICE_BYTES
 from tests.llm.support import frame, odd_documents, prose, with_clashes, without_clashes
 from tests.support.tables import records, tuples
 
@@ -131,3 +133,20 @@ def test_the_job_covers_documents_and_pages(spark, sample):
     pages = [row for row in found if row.doc_id is None]
     assert (len(found) - len(pages), len(pages)) == (len(sample.documents), len(sample.pages))
     assert np.mean([row.language == row.declared for row in pages if row.declared]) >= 0.97
+
+
+def test_pages_reach_python_in_batches_of_bounded_size(spark, folder, monkeypatch):
+    @F.arrow_udf("string")
+    def unless_too_large(pages: pa.Array) -> pa.Array:
+        if pages.nbytes > 1.5 * SLICE_BYTES:
+            raise MemoryError(f"a batch of {pages.nbytes} bytes")
+        return pages
+
+    monkeypatch.setattr(queries, "content_text", unless_too_large)
+    monkeypatch.setattr(queries, "spread", lambda rows: rows)
+    text, before = prose(random.Random(1), 10_000, "en"), spark.conf.get(BATCH_BYTES_SETTING)
+    pages = [{"page_id": n, "url": "http://a.example/", "html": text} for n in range(3 * SLICE_BYTES // len(text))]
+    documents = [{"doc_id": 1, "text": text, "lang": "en", "source": "a"}]
+    folder.add(pages=pa.Table.from_pylist(pages), documents=pa.Table.from_pylist(documents))
+    assert Counter(row.language for row in records(queries.language_id(spark, folder.dir))) == {"en": len(pages) + 1}
+    assert spark.conf.get(BATCH_BYTES_SETTING) == before
