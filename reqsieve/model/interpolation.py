@@ -11,40 +11,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsieve.functions.draws import Draw
-from reqsieve.model.features import cells_of, sparse_vectors, vector_parts
+from reqsieve.model.features import PackedRows, cells_of, sparse_vectors
 from reqsieve.model.neighbours import NeighbourSearch
 from reqsieve.operators.batches import in_slices
-from reqsieve.operators.frames import empty
+from reqsieve.operators.frames import empty, record
 from reqsieve.operators.sampling import Quota, with_place_in_label
 from reqsieve.storage.workspace import materialize
 
 DRAW_SCHEMA = "label string, new_no long, row_id long, neighbour_id long, gap double"
 
 
-def _interpolate(pairs: pa.StructArray) -> pa.StructArray:
-    (row, column, value), (other_row, other_column, other_value) = (cells_of(pairs.field(n)) for n in ("start", "end"))
+def _interpolate(starts: pa.StructArray, ends: pa.StructArray, gaps: pa.Array) -> pa.StructArray:
+    (row, column, value), (other_row, other_column, other_value) = cells_of(starts), cells_of(ends)
     cells, cell_no = np.unique(np.append(row << 32 | column, other_row << 32 | other_column), return_inverse=True)
     start = np.bincount(cell_no[: len(row)], value, len(cells))
     step = np.bincount(cell_no[len(row) :], other_value, len(cells)) - start
     row, column = cells >> 32, cells & 0xFFFFFFFF
-    between = start + pairs.field("gap").to_numpy()[row] * step
-    filled, unscaled = np.flatnonzero(between), np.ones(pairs.field("start").field("size")[0].as_py())
-    features = sparse_vectors((row[filled], column[filled], between[filled]), len(pairs), unscaled)
-    distance = np.sqrt(np.bincount(row, step * step, len(pairs)))
+    between = start + gaps.to_numpy()[row] * step
+    filled, unscaled = np.flatnonzero(between), np.ones(starts.field("size")[0].as_py())
+    features = sparse_vectors((row[filled], column[filled], between[filled]), len(gaps), unscaled)
+    distance = np.sqrt(np.bincount(row, step * step, len(gaps)))
     return pa.StructArray.from_arrays([distance, features], names=["distance", "features"])
 
 
-def _between() -> Column:
-    """The ``distance`` from vector ``start`` to ``end``, and the ``features`` at the share ``gap`` of the way."""
+def _between(packed: PackedRows) -> Column:
+    """The ``distance`` from packed ``start`` to ``end``, and the ``features`` at the share ``gap`` of the way."""
+    _, prepare, unpack = packed
 
     @F.arrow_udf(StructType().add("distance", "double").add("features", VectorUDT()))
     def interpolate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_interpolate, in_slices(batches))
+        for pairs in in_slices(batches):
+            yield _interpolate(unpack(pairs.field("start")), unpack(pairs.field("end")), pairs.field("gap"))
 
-    return interpolate(F.struct("start", "end", "gap"))
+    return interpolate(record({"start": prepare(F.col("start")), "end": prepare(F.col("end")), "gap": F.col("gap")}))
 
 
-def _draw_pairs(matrix: DataFrame, sizes: Quota, search: NeighbourSearch) -> DataFrame:
+def _draw_pairs(matrix: DataFrame, sizes: Quota, search: NeighbourSearch, packed: PackedRows) -> DataFrame:
     spark, largest = matrix.sparkSession, max(sizes.values(), default=0)
     short = {label: size for label, size in sizes.items() if 1 < size < largest}
     if not short:
@@ -55,20 +57,24 @@ def _draw_pairs(matrix: DataFrame, sizes: Quota, search: NeighbourSearch) -> Dat
         numbered = spark.range(1, largest - short[label] + 1).select(F.lit(label), "id").toDF("label", "new_no")
         return numbered.withColumn("place", draw.next("row").below(short[label]))
 
-    origins = with_place_in_label(materialize(search.run(matrix, short)), ["row_id"], short)
+    origins = with_place_in_label(materialize(search.run(matrix, short, packed)), ["row_id"], short)
     drawn = reduce(DataFrame.union, map(wanted, short)).join(origins, ["label", "place"])
     neighbour_id = draw.next("neighbour").one_of(F.col("neighbour_ids")).alias("neighbour_id")
     return drawn.select("label", "new_no", "row_id", neighbour_id, draw.next("gap").fraction().alias("gap"))
 
 
-def interpolate_minorities(matrix: DataFrame, sizes: Quota, search: NeighbourSearch = NeighbourSearch()) -> DataFrame:
+def interpolate_minorities(
+    matrix: DataFrame, sizes: Quota, search: NeighbourSearch = NeighbourSearch(), packed: PackedRows | None = None
+) -> DataFrame:
     """New ``features`` that make each label as large as the largest, numbered by ``new_no`` from 1 per ``label``.
 
     ``matrix`` is stored, with unique ``row_id``, ``label`` and ``features``, and has labels of the given ``sizes``.
     Each new vector lies at a uniform ``gap`` between a uniformly drawn ``row_id`` and one of its nearest of the same
     label, ``neighbour_id``, which is ``distance`` away. A label of one row gets none. Draws depend on the seed alone.
+    ``packed`` gives the same rows in a form that is cheaper to shuffle, and doesn't change the result.
     """
-    starts = matrix.select("row_id", vector_parts().alias("start"))
-    pairs = _draw_pairs(matrix, sizes, search)
+    packed = packed or PackedRows.of_vectors(matrix)
+    starts = packed.rows.select("row_id", F.col("packed").alias("start"))
+    pairs = _draw_pairs(matrix, sizes, search, packed)
     ends = pairs.join(starts, "row_id").join(starts.toDF("neighbour_id", "end"), "neighbour_id")
-    return ends.withColumn("between", _between()).select(*pairs.columns, "between.*")
+    return ends.withColumn("between", _between(packed)).select(*pairs.columns, "between.*")

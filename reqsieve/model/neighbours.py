@@ -6,7 +6,7 @@ distances within a block are exact, and a row keeps the nearest that it met in a
 block, however many vectors are alike, and a label that fits one block is searched exhaustively.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsieve.functions.draws import SEED, Draw
-from reqsieve.model.features import cells_of, vector_parts
+from reqsieve.model.features import PackedRows, cells_of, vector_parts
 from reqsieve.operators.batches import in_slices
 from reqsieve.operators.frames import shuffle_partitions
 from reqsieve.operators.sampling import Quota, per_label, with_place_in_label
@@ -41,6 +41,13 @@ def squared_distances(vectors: pa.StructArray) -> np.ndarray:
     return lengths[:, None] + lengths - 2 * products
 
 
+def _smallest(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's smallest values in order, ties by place, without sorting the others."""
+    row, place = np.nonzero(~(values > np.partition(values, count - 1)[:, [count - 1]]))
+    ranked = place[np.lexsort((values[row, place], row))]
+    return ranked[np.searchsorted(row, np.arange(len(values)))[:, None] + np.arange(count)]
+
+
 @dataclass(frozen=True)
 class NeighbourSearch:
     """How many neighbours to find, and how hard to look: every row meets ``orderings`` times ``block_rows`` others."""
@@ -85,31 +92,34 @@ class NeighbourSearch:
         block = F.call_function("div", (F.col("place") % n_rows).cast("decimal(18)") * n_blocks, n_rows)
         return placed.select("row_id", "ordering", block.alias("block"))
 
-    def nearest_in_block(self, block: pa.Table) -> pa.Table:
+    def nearest_in_block(self, block: pa.Table, unpack: Callable[[pa.StructArray], pa.StructArray]) -> pa.Table:
         """Each ``row_id`` with the ``neighbour_id`` and ``squared`` distance of its nearest in the block."""
         block = block.sort_by("row_id")
+        vectors = unpack(block["packed"].combine_chunks())
         # Rounded, so that the order in which a block adds up its products can't decide between equals.
-        squared, row_id = squared_distances(block["vector"].combine_chunks()).round(9), block["row_id"].to_numpy()
+        squared, row_id = squared_distances(vectors).round(9), block["row_id"].to_numpy()
         np.fill_diagonal(squared, np.inf)
-        nearest = np.argsort(squared, kind="stable")[:, : min(self.neighbours, len(block) - 1)]
+        nearest = _smallest(squared, min(self.neighbours, len(block) - 1))
         found = {"neighbour_id": row_id[nearest].ravel(), "squared": np.take_along_axis(squared, nearest, 1).ravel()}
         owner = np.arange(len(block)).repeat(nearest.shape[1])
         return pa.table({"label": block["label"].take(owner), "row_id": row_id[owner]} | found)
 
-    def run(self, matrix: DataFrame, sizes: Quota) -> DataFrame:
+    def run(self, matrix: DataFrame, sizes: Quota, packed: PackedRows | None = None) -> DataFrame:
         """Each ``label`` and ``row_id`` with the ``neighbour_ids`` found for it, nearest first and then by id.
 
         ``matrix`` is stored, and ``sizes`` has the exact number of its rows for every label that is to be searched.
-        A row that is alone in its label is left out.
+        A row that is alone in its label is left out. Every row is shuffled once per ordering, if given as ``packed``.
         """
         searched, key = matrix.where(F.col("label").isin(*sizes)), ["label", "ordering", "block"]
-        vectors = searched.select("label", "row_id", vector_parts().alias("vector"))
+        rows, prepare, unpack = packed or PackedRows.of_vectors(matrix)
         n_tasks = sum(sizes.values()) * self.orderings // (self.block_rows * BLOCKS_PER_TASK)
         found = (
-            vectors.join(self.blocks(searched, sizes), "row_id")
+            rows.where(F.col("label").isin(*sizes))
+            .join(self.blocks(searched, sizes), "row_id")
             .repartition(max(n_tasks, shuffle_partitions(matrix.sparkSession)), *key)
+            .withColumn("packed", prepare(F.col("packed")))
             .groupBy(key)
-            .applyInArrow(lambda block: self.nearest_in_block(block), FOUND_SCHEMA)
+            .applyInArrow(lambda block: self.nearest_in_block(block, unpack), FOUND_SCHEMA)
         )
         by_distance = F.sort_array(F.collect_set(F.struct("squared", "neighbour_id")))["neighbour_id"]
         nearest = F.slice(F.array_distinct(by_distance), 1, self.neighbours)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from reqsieve import plans
+from reqsieve.model.features import FEATURE_SPACE_FILE, FeatureSpace, PackedRows
 from reqsieve.model.interpolation import interpolate_minorities
 from reqsieve.model.neighbours import NeighbourSearch
 from reqsieve.operators.sampling import label_sizes
@@ -69,6 +70,15 @@ def test_neighbours_are_exact_in_one_block_and_near_in_many(balanced, block_rows
     assert len(hits) == 5 * n_rows and np.mean(hits) >= recall
 
 
+def test_shuffling_texts_in_place_of_vectors_gives_the_same_rows(spark, sample, balanced):
+    _, release, _ = balanced
+    matrix, sizes, search = release.read("matrix"), release.report["rows_before"], NeighbourSearch(orderings=2)
+    corpus = materialize(plans.dedup_payloads(spark, sample.dir).join(matrix, "row_id", "left_semi"))
+    texts = PackedRows.of_texts(corpus, FeatureSpace.load(spark, release.path(FEATURE_SPACE_FILE)))
+    by_text, by_vector = (interpolate_minorities(matrix, sizes, search, packed).collect() for packed in (texts, None))
+    assert dict(texts.rows.dtypes)["packed"] == "string" and by_text and sorted(by_text) == sorted(by_vector)
+
+
 def test_tiny_labels_and_equal_or_empty_vectors(spark):
     cells = {"benign": [{0: 1.0}] * 300, "sqli": [{}, {}, {1: 2.0, 3: 1.0}], "xss": [{2: 1.0}]}
     rows = [(label, Vectors.sparse(4, vector)) for label, vectors in cells.items() for vector in vectors]
