@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from reqsieve import plans
+from reqsieve.model.detector import Detector
 from reqsieve.model.experiments import SplitMatrix
 from reqsieve.model.forest import Forest, ForestSettings
 from reqsieve.operators.sampling import with_split
@@ -15,6 +16,10 @@ from tests.support.models import recorded
 TINY = ForestSettings(trees=4, min_bags=2)
 
 
+def python_steps(rows):
+    return rows._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython")
+
+
 @pytest.fixture(scope="module")
 def texts(spark, hostile):
     return SplitMatrix.of_texts(with_split(workspace.materialize(plans.dedup_payloads(spark, hostile.dir))))
@@ -49,3 +54,11 @@ def test_texts_give_the_same_trees_and_votes_as_their_stored_vectors(texts, fore
 def test_balancing_strategies_are_compared_without_storing_vectors(spark, sample, stored_columns):
     assert plans.compare_balancing(spark, sample.dir, TINY).count() == 3 * len(recorded(sample, "test"))
     assert "payload" in stored_columns and "features" not in stored_columns
+
+
+def test_a_detector_neither_stores_vectors_nor_returns_them_to_the_jvm(texts, stored_columns):
+    detector = Detector.fit(texts.part("train"), TINY)
+    assert "payload" in stored_columns and "features" not in stored_columns
+    scored, with_spark_ml = detector.predict(texts.rows), replace(detector, forest=Forest(detector.forest.trees))
+    assert python_steps(scored) == 1
+    assert sorted(scored.collect()) == sorted(with_spark_ml.predict(texts.rows).collect())
