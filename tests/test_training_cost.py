@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from reqsieve import plans
 from reqsieve.model.detector import Detector
@@ -43,6 +44,19 @@ def stored_columns(monkeypatch):
     return names
 
 
+@pytest.fixture
+def built_models(monkeypatch):
+    """The folders from which Spark ML builds a forest during the test."""
+    load, folders = RandomForestClassificationModel.load, []
+
+    def recording_load(folder):
+        folders.append(folder)
+        return load(folder)
+
+    monkeypatch.setattr(RandomForestClassificationModel, "load", recording_load)
+    return folders
+
+
 def test_texts_give_the_same_trees_and_votes_as_their_stored_vectors(texts, forest):
     vectors = workspace.materialize(texts.space.with_features(texts.rows))
     expected = Forest.fit(vectors.where("split = 'train'"), replace(TINY, concurrent_fits=1))
@@ -62,3 +76,9 @@ def test_a_detector_neither_stores_vectors_nor_returns_them_to_the_jvm(texts, st
     scored, with_spark_ml = detector.predict(texts.rows), replace(detector, forest=Forest(detector.forest.trees))
     assert python_steps(scored) == 1
     assert sorted(scored.collect()) == sorted(with_spark_ml.predict(texts.rows).collect())
+
+
+def test_false_positive_analysis_builds_a_spark_ml_model_only_to_save_it(spark, sample, built_models):
+    harmless = [row for row in recorded(sample, "val") if row[1] == "benign"]
+    assert plans.analyse_false_positives(spark, sample.dir, forest=TINY).count() == len(harmless)
+    assert len(built_models) == 1
