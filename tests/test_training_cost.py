@@ -12,6 +12,7 @@ from reqsieve.model.enrichment import EnrichmentSettings
 from reqsieve.model.experiments import SplitMatrix
 from reqsieve.model.forest import Forest, ForestSettings
 from reqsieve.operators.sampling import with_split
+from reqsieve.plans import training
 from reqsieve.storage import workspace
 from tests.support.models import recorded
 
@@ -107,3 +108,16 @@ def test_enrichment_scores_the_test_rows_once_with_its_last_detector(spark, samp
 def test_cross_validation_stores_no_vectors_and_builds_no_spark_ml_model(spark, sample, stored_columns, built_models):
     assert plans.cross_validate_forest(spark, sample.dir, TINY).count() == len(recorded(sample, "train"))
     assert "features" not in stored_columns and not built_models
+
+
+def test_importance_counts_cells_in_the_stored_corpus_instead_of_cleaning_it_again(spark, sample, monkeypatch):
+    importance, read = training.column_importance, []
+
+    def recording_importance(model, documents):
+        read.extend(documents.inputFiles())
+        return importance(model, documents)
+
+    monkeypatch.setattr(training, "column_importance", recording_importance)
+    columns = plans.forest_feature_importance(spark, sample.dir, forest=TINY).collect()
+    assert sum(row.importance for row in columns if row.n_nonzero) == pytest.approx(1)
+    assert read and not any("payloads.parquet" in path for path in read)
