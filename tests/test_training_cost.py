@@ -11,6 +11,7 @@ from reqsieve.model.detector import Detector
 from reqsieve.model.enrichment import EnrichmentSettings
 from reqsieve.model.experiments import SplitMatrix
 from reqsieve.model.forest import Forest, ForestSettings
+from reqsieve.operators import traffic
 from reqsieve.operators.sampling import with_split
 from reqsieve.plans import training
 from reqsieve.storage import workspace
@@ -121,3 +122,16 @@ def test_importance_counts_cells_in_the_stored_corpus_instead_of_cleaning_it_aga
     columns = plans.forest_feature_importance(spark, sample.dir, forest=TINY).collect()
     assert sum(row.importance for row in columns if row.n_nonzero) == pytest.approx(1)
     assert read and not any("payloads.parquet" in path for path in read)
+
+
+def test_retraining_folds_and_decodes_only_requests_that_were_reviewed(spark, sample, monkeypatch, stored_columns):
+    request_texts, decoded = traffic.request_texts, set()
+
+    def recording_texts(requests):
+        decoded.update(row.request_id for row in requests.select("request_id").collect())
+        return request_texts(requests)
+
+    monkeypatch.setattr(traffic, "request_texts", recording_texts)
+    tested = [row.request_id for row in plans.retrain_with_reviews(spark, sample.dir, forest=TINY).collect()]
+    assert set(tested) < decoded <= {review.request_id for review in sample.request_reviews}
+    assert len(tested) == len(set(tested)) > 0 and "features" not in stored_columns
