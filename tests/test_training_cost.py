@@ -135,3 +135,10 @@ def test_retraining_folds_and_decodes_only_requests_that_were_reviewed(spark, sa
     tested = [row.request_id for row in plans.retrain_with_reviews(spark, sample.dir, forest=TINY).collect()]
     assert set(tested) < decoded <= {review.request_id for review in sample.request_reviews}
     assert len(tested) == len(set(tested)) > 0 and "features" not in stored_columns
+
+
+def test_requests_get_the_decisions_of_the_pipeline_in_one_python_step(spark, hostile, texts, forest):
+    detector, requests = Detector(texts.space, forest), plans.extract_request_payloads(spark, hostile.dir)
+    decided, expected = detector.decide(requests, 0.6), detector.as_pipeline(0.6).transform(requests)
+    assert python_steps(decided) == 1
+    assert decided.dtypes == expected.dtypes and sorted(decided.collect()) == sorted(expected.collect())
