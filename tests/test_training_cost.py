@@ -10,7 +10,10 @@ from reqsieve import plans
 from reqsieve.model.detector import Detector
 from reqsieve.model.enrichment import EnrichmentSettings
 from reqsieve.model.experiments import SplitMatrix
+from reqsieve.model.features import sparse_vectors
 from reqsieve.model.forest import Forest, ForestSettings
+from reqsieve.model.trees import LEAF, Tree
+from reqsieve.model.voting import Voters
 from reqsieve.operators import traffic
 from reqsieve.operators.sampling import with_split
 from reqsieve.plans import training
@@ -142,3 +145,13 @@ def test_requests_get_the_decisions_of_the_pipeline_in_one_python_step(spark, ho
     decided, expected = detector.decide(requests, 0.6), detector.as_pipeline(0.6).transform(requests)
     assert python_steps(decided) == 1
     assert decided.dtypes == expected.dtypes and sorted(decided.collect()) == sorted(expected.collect())
+
+
+def test_a_batch_searches_the_thresholds_only_for_values_among_them(monkeypatch):
+    totals, children = np.array([[2.0, 2, 0, 4], [2, 0, 0, 2], [0, 2, 0, 2]]), np.array([[1, -1, -1], [2, -1, -1]])
+    voters = Voters([Tree(np.array([1, LEAF, LEAF]), np.array([0.5, 0, 0]), np.zeros(3), totals, *children)])
+    cells = np.arange(6), np.array([0, 1, 1, 1, 2, 7]), np.array([0.9, 0.25, 0.5, 0.9, 0.1, 0.9])
+    vectors, search, n_searched = sparse_vectors(cells, 6, np.ones(8)), np.searchsorted, []
+    monkeypatch.setattr(np, "searchsorted", lambda tests, keys: n_searched.append(len(keys)) or search(tests, keys))
+    (votes,) = voters.votes(vectors)
+    assert votes.argmax(axis=1).tolist() == [0, 0, 0, 1, 0, 0] and sum(n_searched) == 2
